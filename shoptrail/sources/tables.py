@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.schema import TRANS, VIEWS, Log
 
-_FEEDS = {VIEWS: "view_feed", TRANS: "trans_feed"}
-_ARCHIVES = {VIEWS: "view_lines", TRANS: "trans_lines"}
+FEEDS = {VIEWS: "view_feed", TRANS: "trans_feed"}
+ARCHIVES = {VIEWS: "view_lines", TRANS: "trans_lines"}
 
 LINES_SCHEMA = "file_name string, line_no long, line_text string, delivered_at timestamp"
 
@@ -40,9 +40,9 @@ def history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def feed(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     """The recorded feed of a log."""
-    return spark.read.schema(feed_schema(log)).parquet(f"{data_dir}/{_FEEDS[log]}.parquet")
+    return spark.read.schema(feed_schema(log)).parquet(f"{data_dir}/{FEEDS[log]}.parquet")
 
 
 def lines(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     """The archived CSV lines of a log."""
-    return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/{_ARCHIVES[log]}.parquet")
+    return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/{ARCHIVES[log]}.parquet")
