@@ -23,7 +23,7 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each field of the two unchecked feeds."""
     return stack(
         profile.profile_columns(tables.feed(spark, data_dir, log), log.fields).select(
-            F.lit(tables.FEEDS[log]).alias("table_name"), "*"
+            F.lit(log.feed.name).alias("table_name"), "*"
         )
         for log in LOGS
     )

@@ -9,7 +9,6 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
-    StructField,
     StructType,
     TimestampType,
     VarcharType,
@@ -23,27 +22,33 @@ STAMP = "created_on"
 
 NAME = VarcharType(50)
 
+_ARCHIVE_COLUMNS = {
+    "file_name": StringType(),
+    "line_no": LongType(),
+    "line_text": StringType(),
+    "delivered_at": TimestampType(),
+}
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A declared table. No column may be null, and text columns may limit their length."""
+    """A declared table. Text columns may limit their length, and by default none may be null."""
 
     name: str
     columns: dict[str, DataType]
+    nullable: bool = False
 
     @property
     def schema(self) -> StructType:
         """The columns as a DataFrame holds them, which is without length limits."""
-        return StructType(
-            [
-                StructField(name, StringType() if isinstance(kind, VarcharType) else kind, False)
-                for name, kind in self.columns.items()
-            ]
-        )
+        schema = StructType()
+        for name, kind in self.columns.items():
+            schema.add(name, StringType() if isinstance(kind, VarcharType) else kind, self.nullable)
+        return schema
 
     def with_columns(self, **columns: DataType) -> "Table":
         """The same table with columns added or retyped."""
-        return Table(self.name, self.columns | columns)
+        return Table(self.name, self.columns | columns, self.nullable)
 
 
 def _stamped_table(name: str, **columns: DataType) -> Table:
@@ -57,6 +62,8 @@ class Log:
     name: str
     time: str
     detail: str
+    feed_name: str
+    archive_name: str
     staging: Table
 
     @property
@@ -69,11 +76,43 @@ class Log:
         """The staging table of loaders that also record which file a row came from."""
         return self.staging.with_columns(file_name=StringType())
 
+    @property
+    def rejected_lines(self) -> Table:
+        """The table of CSV lines that staging refused, with the fields at fault."""
+        text = StringType()
+        return _stamped_table(
+            f"rejected_{self.name}_lines", file_name=text, line_text=text, faults=text
+        )
+
+    @property
+    def archive(self) -> Table:
+        """The lines of the log's delivered CSV files."""
+        return Table(self.archive_name, _ARCHIVE_COLUMNS)
+
+    @property
+    def refused_files(self) -> Table:
+        """All lines of the files that a strict load refused."""
+        return _stamped_table(f"refused_{self.name}_files", **_ARCHIVE_COLUMNS)
+
+    @property
+    def feed(self) -> Table:
+        """The log's typed rows as they arrive, before anyone has checked them."""
+        fields = dict.fromkeys(self.fields, StringType()) | {self.time: LongType()}
+        return Table(self.feed_name, fields | {"received_at": TimestampType()}, nullable=True)
+
+    @property
+    def rejected_rows(self) -> Table:
+        """The table of feed rows that staging refused, with the fields at fault."""
+        columns = self.feed.columns | {"faults": StringType(), STAMP: TimestampType()}
+        return Table(f"rejected_{self.name}", columns, nullable=True)
+
 
 VIEWS = Log(
     name="views",
     time="timestamp_page",
     detail="page",
+    feed_name="view_feed",
+    archive_name="view_lines",
     staging=_stamped_table(
         "staged_views", user_id=NAME, session_id=NAME, timestamp_page=IntegerType(), page=NAME
     ),
@@ -82,6 +121,8 @@ TRANS = Log(
     name="trans",
     time="timestamp_trans",
     detail="transaction_kind",
+    feed_name="trans_feed",
+    archive_name="trans_lines",
     staging=_stamped_table(
         "staged_trans",
         user_id=NAME,

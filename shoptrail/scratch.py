@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from shoptrail.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_own_folders: list[Folder] = []
+_folders_of_block: ContextVar[list[Folder]] = ContextVar("folders_of_block")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,24 +31,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """Create an empty working folder and return its path."""
     folder = Folder(spark, _shared_root(spark)) / f"shoptrail-{label}-{uuid.uuid4().hex}"
     folder.create()
-    _own_folders.append(folder)
+    _folders_of_block.get([]).append(folder)
     return folder.path
 
 
-def remove_own_folders() -> None:
-    """Delete the working folders this process created. DataFrames that read them stop working."""
-    while _own_folders:
-        folder = _own_folders.pop()
-        folder.file_system.delete(folder.hadoop_path, True)
+@contextmanager
+def cleaned_up() -> Iterator[None]:
+    """On leaving the block, delete the working folders that were created inside it.
+
+    DataFrames that read those folders stop working, so write results out within the block.
+    """
+    created: list[Folder] = []
+    token = _folders_of_block.set(created)
+    try:
+        yield
+    finally:
+        _folders_of_block.reset(token)
+        for folder in created:
+            folder.file_system.delete(folder.hadoop_path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a working table and return that table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a working table and return it, in another session if one is given.
 
     This cuts the lineage in a way that survives lost executors, and it gives the optimizer the
     true size of the data and column pruning for everything that follows.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)

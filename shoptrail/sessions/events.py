@@ -1,13 +1,13 @@
 """The shapes of the logs that most session analyses start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.time import wide
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.rows import stack
 from shoptrail.operators.timeline import with_next
-from shoptrail.schema import SESSION, TRANS, VIEWS
+from shoptrail.schema import SESSION, TRANS, VIEWS, Log
 
 # Views of the same second are ordered by page, so that every run sees the same sequence.
 VIEW_ORDER = ["time", "page"]
@@ -17,11 +17,12 @@ IDLE_SECONDS = 1800
 
 
 def events(views: DataFrame, trans: DataFrame) -> DataFrame:
-    """``user_id, session_id, time, is_view``: both logs as one."""
-    return stack(
-        rows.select(*SESSION, wide(log.time).alias("time"), F.lit(log is VIEWS).alias("is_view"))
-        for log, rows in ((VIEWS, views), (TRANS, trans))
-    )
+    """``user_id, session_id, time, is_view, page``: both logs as one; transactions have no page."""
+
+    def shared(log: Log) -> list[Column | str]:
+        return [*SESSION, wide(log.time).alias("time"), F.lit(log is VIEWS).alias("is_view")]
+
+    return stack([views.select(*shared(VIEWS), "page"), trans.select(*shared(TRANS))])
 
 
 def steps(views: DataFrame, *session_columns: str) -> DataFrame:

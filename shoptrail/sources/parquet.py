@@ -3,21 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail import scratch
 from shoptrail.schema import Table
 from shoptrail.sources.files import Folder
-
-
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Exactly the table's columns, in its order and with its types."""
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
-
-
-def no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    """An empty DataFrame with the table's columns."""
-    return conform(spark.range(0).withColumns(dict.fromkeys(table.columns, F.lit(None))), table)
+from shoptrail.sources.store import conform, no_rows
 
 
 @dataclass(frozen=True)
@@ -26,12 +16,17 @@ class ParquetStore:
 
     spark: SparkSession
     root: str
+    load: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "ParquetStore":
         """The store at ``root``, or an empty one in a new working folder."""
         return cls(spark, root or scratch.new_folder(spark, "store"))
 
+    def for_load(self, load: str) -> "ParquetStore":
+        """The same store, where an append takes the place of earlier attempts at this load."""
+        return ParquetStore(self.spark, self.root, load)
+
     def folder(self, name: str) -> Folder:
         """The folder of the table with this name."""
         return Folder(self.spark, self.root) / name
@@ -40,17 +35,15 @@ class ParquetStore:
         """All rows of a table; none if it was never written."""
         folder = self.folder(table.name)
         if not folder.exists():
-            return no_rows(self.spark, table)
+            return no_rows(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(folder.path, recursiveFileLookup=True)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        conform(rows, table).write.parquet(self.folder(table.name).path, mode="append")
-
-    def put_load(self, table: Table, rows: DataFrame, load: str) -> None:
-        """Add rows under the name of their load, in place of any earlier attempt at that load."""
-        folder = self.folder(table.name) / f"load={load}"
-        conform(rows, table).write.parquet(folder.path, mode="overwrite")
+        folder, mode = self.folder(table.name), "append"
+        if self.load is not None:
+            folder, mode = folder / f"load={self.load}", "overwrite"
+        conform(rows, table).write.parquet(folder.path, mode=mode)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""

@@ -3,6 +3,9 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shoptrail.schema import Table
 
@@ -13,10 +16,20 @@ class Store(Protocol):
     spark: SparkSession
 
     def read(self, table: Table) -> DataFrame:
-        """All rows of a table, fit to be scanned several times; none if it was never written."""
+        """All rows of a table, fit to be scanned several times."""
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it first if necessary."""
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
+
+
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """Exactly the table's columns, in its order and with its types."""
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)

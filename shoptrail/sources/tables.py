@@ -7,25 +7,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.schema import TRANS, VIEWS, Log
+from shoptrail.schema import LOGS, TRANS, VIEWS, Log, Table
 
-FEEDS = {VIEWS: "view_feed", TRANS: "trans_feed"}
-ARCHIVES = {VIEWS: "view_lines", TRANS: "trans_lines"}
 
-LINES_SCHEMA = "file_name string, line_no long, line_text string, delivered_at timestamp"
-
-
-def feed_schema(log: Log) -> str:
-    """The columns of a log's unchecked feed."""
-    return (
-        f"user_id string, session_id string, {log.time} long, {log.detail} string, "
-        "received_at timestamp"
-    )
+def _read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
 def staged(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     """The staged history of a log."""
-    return spark.read.schema(log.staging.schema).parquet(f"{data_dir}/{log.staging.name}.parquet")
+    return _read(spark, data_dir, log.staging)
 
 
 def views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +31,14 @@ def history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def feed(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     """The recorded feed of a log."""
-    return spark.read.schema(feed_schema(log)).parquet(f"{data_dir}/{FEEDS[log]}.parquet")
+    return _read(spark, data_dir, log.feed)
+
+
+def feeds(spark: SparkSession, data_dir: str) -> dict[Log, DataFrame]:
+    """The recorded feeds of both logs."""
+    return {log: feed(spark, data_dir, log) for log in LOGS}
 
 
 def lines(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     """The archived CSV lines of a log."""
-    return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/{ARCHIVES[log]}.parquet")
+    return _read(spark, data_dir, log.archive)
