@@ -5,7 +5,7 @@ scale. These operators cut each key's timeline into slices, work inside the slic
 and connect them through one or two rows per slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,13 +47,26 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 class Running(NamedTuple):
     """An aggregate over a key's rows up to the current one, or from it on if ``backward``.
 
-    ``combine`` must be able to merge its own results, as ``sum``, ``product``, ``min`` and
-    ``max`` are.
+    The current row counts unless ``exclusive`` is set. ``combine`` must be able to merge its own
+    results, as ``sum``, ``product``, ``min`` and ``max`` are.
     """
 
     combine: Callable[[Column], Column]
     value: Column
     backward: bool = False
+    exclusive: bool = False
+
+
+def _accumulated(
+    measures: Mapping[str, Running], partition: Sequence[str], order: Sequence[str]
+) -> dict[str, Column]:
+    columns = {}
+    for name, measure in measures.items():
+        direction = F.desc_nulls_first if measure.backward else F.asc_nulls_first
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        frame = window.rowsBetween(Window.unboundedPreceding, -1 if measure.exclusive else 0)
+        columns[name] = measure.combine(F.col(name)).over(frame)
+    return columns
 
 
 def with_running(
@@ -63,34 +76,25 @@ def with_running(
     slice_width: int | None = None,
     **measures: Running,
 ) -> DataFrame:
-    """Add one column per running aggregate; each includes the current row.
+    """Add one column per running aggregate.
 
     ``order`` starts with a whole number, by default a time in seconds, that is cut into slices of
     ``slice_width``. Every slice is headed by a seed row that sums up the slices before it.
     """
-
-    def accumulated(partition: Sequence[str], sort: Sequence[str], upto: int) -> dict[str, Column]:
-        columns = {}
-        for name, measure in measures.items():
-            direction = F.desc_nulls_first if measure.backward else F.asc_nulls_first
-            window = Window.partitionBy(*partition).orderBy(*map(direction, sort))
-            frame = window.rowsBetween(Window.unboundedPreceding, upto)
-            columns[name] = measure.combine(F.col(name)).over(frame)
-        return columns
-
     sliced = _sliced(rows, order[0], slice_width).withColumns(
         {name: measure.value for name, measure in measures.items()}
     )
+    before_slice = {name: measure._replace(exclusive=True) for name, measure in measures.items()}
     seeds = (
         sliced.groupBy(*keys, "_slice")
         .agg(*[measure.combine(F.col(name)).alias(name) for name, measure in measures.items()])
-        .withColumns(accumulated(keys, ["_slice"], upto=-1))
+        .withColumns(_accumulated(before_slice, keys, ["_slice"]))
         .dropna(how="all", subset=list(measures))
     )
     # Seed rows have no position, which sorts them first and tells them apart afterwards.
     return (
         sliced.unionByName(seeds, allowMissingColumns=True)
-        .withColumns(accumulated([*keys, "_slice"], order, upto=Window.currentRow))
+        .withColumns(_accumulated(measures, [*keys, "_slice"], order))
         .where(F.col(order[0]).isNotNull())
         .drop("_slice")
     )
