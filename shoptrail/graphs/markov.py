@@ -13,7 +13,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.propagation import propagate
 from shoptrail.operators.rows import stack
 from shoptrail.scratch import materialize
-from shoptrail.sessions.events import linked_steps, views_until_purchase
+from shoptrail.sessions.events import steps_until_purchase
 
 MAX_MOVES = 25
 
@@ -26,7 +26,7 @@ class PurchaseChain:
     """
 
     def __init__(self, views: DataFrame, trans: DataFrame):
-        steps = linked_steps(views_until_purchase(views, trans), "bought")
+        steps = steps_until_purchase(views, trans, buying_only=False)
         followers = materialize(
             steps.groupBy("page", F.col("next.page").alias("next_page")).agg(
                 F.count("*").alias("steps"),

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.pages import department, page_kind
-from shoptrail.operators.joins import Lanes
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import repeat
-from shoptrail.operators.timeline import Running, with_running
+from shoptrail.operators.slices import Running
+from shoptrail.operators.timeline import Timelines
 from shoptrail.schema import SESSION
 from shoptrail.scratch import materialize
-from shoptrail.sessions.events import VIEW_ORDER, steps
+from shoptrail.sessions.events import VIEW_ORDER, timed_views
 
 # The contexts that a prediction can rest on, the most specific first, and how often the favourite
 # next page must have followed in each. The department is the last one that the session has visited.
@@ -26,16 +27,17 @@ CONTEXTS = (
 def _situations(views: DataFrame) -> DataFrame:
     """Each step with its place in the session, its context so far and the page that follows."""
     here = department(F.col("page"))
-    swept = with_running(
-        steps(views),
-        SESSION,
-        VIEW_ORDER,
-        views_before=Running(F.sum, F.col("copies"), exclusive=True),
-        started=Running(F.min, F.col("time")),
-        browsing=Running(F.max, F.when(here != "", F.struct(*VIEW_ORDER))),
-        following=Running(F.min, F.struct(*VIEW_ORDER), backward=True, exclusive=True),
+    swept = (
+        Timelines.of(timed_views(views), HotKeys.find(views, SESSION), VIEW_ORDER)
+        .with_copies(distinct=True)
+        .with_next("page")
+        .with_running(
+            views_before=Running(F.sum, F.col("copies"), exclusive=True),
+            started=Running(F.min, F.col("time")),
+            browsing=Running(F.max, F.when(here != "", F.struct(*VIEW_ORDER))),
+        )
     )
-    return swept.select(
+    return swept.rows.select(
         *SESSION,
         "started",
         or_zero("views_before").alias("views_before"),
@@ -43,7 +45,7 @@ def _situations(views: DataFrame) -> DataFrame:
         "page",
         page_kind(F.col("page")).alias("kind"),
         department(F.col("browsing.page")).alias("department"),
-        F.col("following.page").alias("next_page"),
+        F.col("next.page").alias("next_page"),
     )
 
 
@@ -75,7 +77,7 @@ def next_page_prediction(views: DataFrame, cutoff: int) -> DataFrame:
     predicted = latest.withColumn("predicted_page", F.lit(None).cast("string"))
     for context, min_moves in CONTEXTS:
         predicted = (
-            Lanes.for_rows(latest, context)
+            HotKeys.find(latest, context)
             .join(predicted, _favourites(moves, context, min_moves), "left")
             .withColumn("predicted_page", F.coalesce("predicted_page", "favourite"))
             .drop("favourite")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.pages import PAGE_KINDS, page_kind
 from shoptrail.functions.time import wide
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
-from shoptrail.operators.timeline import Running, with_running
+from shoptrail.operators.slices import Running
+from shoptrail.operators.timeline import Timelines
 from shoptrail.schema import SESSION, TRANS, VIEWS
 from shoptrail.scratch import materialize
 from shoptrail.sessions.events import IDLE_SECONDS, VIEW_ORDER
@@ -82,15 +84,12 @@ def session_openings(views: DataFrame, trans: DataFrame) -> DataFrame:
     sessions = materialize(_sessions(views, trans))
     starts = sessions.where(F.col("started").isNotNull()).withColumn("time", F.col("started"))
     is_fact = F.col("session_id").isNull()
-    swept = with_running(
-        stack([starts, _facts(sessions)]).withColumn("is_fact", is_fact),
-        ["user_id"],
-        ["time", "is_fact"],
-        **{name: Running(F.sum, F.col(name)) for name in _PAST},
-    )
+    rows = stack([starts, _facts(sessions)]).withColumn("is_fact", is_fact)
+    timelines = Timelines.of(rows, HotKeys.find(sessions, ["user_id"]), ["time", "is_fact"])
+    swept = timelines.with_running(**{name: Running(F.sum, F.col(name)) for name in _PAST})
     bought_before_own_start = or_zero((F.col("first_trans_time") < F.col("started")).cast("int"))
     return (
-        swept.where(~is_fact)
+        swept.rows.where(~is_fact)
         .drop("time", "is_fact")
         .fillna(0.0, list(_PAST))
         .withColumn("buying_sessions", F.col("buying_sessions") - bought_before_own_start)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.pages import department, is_product
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.rows import repeat, stack
-from shoptrail.operators.timeline import Running, with_running
+from shoptrail.operators.slices import Running, sliced_running
 from shoptrail.schema import VIEWS
 from shoptrail.scratch import materialize
 
@@ -35,11 +35,11 @@ def _shelves(seen: DataFrame) -> DataFrame:
     """``shelf, position, page, share``: products by falling share of their shelf's viewers."""
     viewers = F.col("count")
     demand = -viewers * _TIE_SLICES + F.pmod(F.xxhash64("page"), F.lit(_TIE_SLICES))
-    numbered = with_running(
+    numbered = sliced_running(
         _on_shelves(seen.groupBy("page").count()).withColumn("demand", demand),
         ["shelf"],
         ["demand", "page"],
-        slice_width=1,
+        width=1,
         position=Running(F.sum, F.lit(1)),
         up_to_here=Running(F.sum, viewers),
         from_here=Running(F.sum, viewers, backward=True),

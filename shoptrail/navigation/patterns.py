@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.time import wide
-from shoptrail.operators.joins import Lanes
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
-from shoptrail.operators.timeline import with_next
+from shoptrail.operators.timeline import Timelines
 from shoptrail.reports.pages import users_per_page
 from shoptrail.schema import SESSION, VIEWS
 from shoptrail.scratch import materialize
@@ -149,13 +149,16 @@ def frequent_page_sequences(views: DataFrame, min_support: Fraction = MIN_SUPPOR
     two_items = with_span(with_span(spans, "b"), "c").where("first_b < last_c")
     pairs = materialize(vocabulary.frequent(two_items, "b", "c"))
 
-    middles = seen.withColumnRenamed("item", "b").join(pairs, "b", "semi").distinct()
-    middles = with_next(middles, [*SESSION, "b"], ["time"]).select(
-        *SESSION, "b", "time", F.col("next.time").alias("next_time")
+    hot = HotKeys.find(views, SESSION)
+    middles = (
+        Timelines.of(seen.withColumnRenamed("item", "b").join(pairs, "b", "semi"), hot, ["time"])
+        .with_copies()
+        .by("b")
+        .with_next("time")
     )
     endings = (
-        with_span(Lanes.for_rows(views, SESSION).join(middles, spans), "c")
-        .where("time < last_c AND (next_time IS NULL OR next_time >= last_c)")
+        with_span(hot.join(middles.rows, spans), "c")
+        .where("time < last_c AND (next IS NULL OR next.time >= last_c)")
         .join(pairs, ["b", "c"], "semi")
     )
     triples = vocabulary.frequent(with_span(endings, "a").where("first_a < time"), "a", "b", "c")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import Lanes, lookup
+from shoptrail.operators.joins import HotKeys, lookup
 from shoptrail.operators.rows import stack
 from shoptrail.scratch import materialize, materialize_counted
 
@@ -16,7 +16,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their ``label`` from a table of ``node, label``."""
-    lanes = Lanes.for_rows(both_ways(edges), ["node"])
+    lanes = HotKeys.find(both_ways(edges), ["node"])
     others = [name for name in edges.columns if name not in ("node", "neighbour")]
     for _ in range(2):
         edges = lanes.join(edges, labels.select("node", "label")).select(

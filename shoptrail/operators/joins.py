@@ -1,8 +1,8 @@
-"""Joins that spread hot keys over several tasks.
+"""Finding hot keys, and joins that spread them over several tasks.
 
-A hot key is given a number of lanes. One side of the join is dealt out over the lanes and the
-other is copied into each of them, so every match is still found exactly once. Spark remains free
-to broadcast a side that it measures to be small.
+A hot key is given a number of lanes, which is to say salts. One side of the join is dealt out over
+the lanes and the other is copied into each of them, so every match is still found exactly once.
+Spark remains free to broadcast a side that it measures to be small.
 """
 
 import math
@@ -10,78 +10,98 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail import settings
 
-# Bounds the table of hot keys, which is broadcast. A key that misses the list holds less than
-# one part in this many of the work, and is joined in a single lane.
+# Bounds the table of hot keys, which is collected and broadcast. A key that misses the list has
+# less than one part in this many of the work, and is handled whole like any ordinary key.
 MAX_HOT_KEYS = 10_000
 
-# A key that just fills a task shows up about this often in the sample that looks for hot keys.
-SAMPLED_ROWS_PER_TASK = 100
+# The smallest key that can be hot shows up about this often in the sample that looks for it.
+SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
-def _heaviest(keys: DataFrame, weight: Column) -> DataFrame | None:
-    found = keys.orderBy(weight.desc()).limit(MAX_HOT_KEYS).toArrow()
-    return keys.sparkSession.createDataFrame(found) if found.num_rows else None
+def _overloaded(loads: DataFrame) -> tuple[DataFrame | None, float]:
+    """The keys whose ``_load`` exceeds a fair load for one task, if any, and that fair load.
+
+    It is half the load of an average shuffle partition, but never less than is worth splitting.
+    """
+    spark, load = loads.sparkSession, F.col("_load")
+    fair = settings.min_hot_rows(spark)
+    everything = Observation()
+    heavy = (
+        loads.observe(everything, F.sum(load).alias("load"))
+        .where(load > fair)
+        .orderBy(load.desc())
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
+    )
+    if heavy.num_rows:
+        fair = max(fair, everything.get["load"] / (2 * settings.shuffle_partitions(spark)))
+        heavy = heavy.filter(pc.field("_load") > fair)
+    return (spark.createDataFrame(heavy) if heavy.num_rows else None), fair
 
 
 @dataclass(frozen=True)
-class Lanes:
-    """How many lanes each hot key gets. ``widths`` is None when no key is hot."""
+class HotKeys:
+    """The values of ``keys`` that are too common for one task, with the ``_lanes`` of each."""
 
     keys: Sequence[str]
-    widths: DataFrame | None
-    column: str = "_lane"
+    values: DataFrame | None
+    lane: str = "_lane"
 
     @classmethod
-    def for_rows(cls, rows: DataFrame, keys: Sequence[str]) -> "Lanes":
-        """Size the lanes from a sample of ``rows``. The sample only steers the partitioning."""
-        limit = settings.rows_per_task(rows.sparkSession)
-        fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
-        widths = (
-            rows.select(*keys)
-            .sample(fraction=fraction, seed=0)
-            .groupBy(*keys)
-            .agg(F.ceil(F.count("*") / (fraction * limit)).alias("_width"))
-        )
-        return cls(keys, _heaviest(widths.where("_width > 1"), F.col("_width")))
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Look for hot keys in a sample of ``rows``. The sample only steers the partitioning."""
+        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / settings.min_hot_rows(rows.sparkSession))
+        sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+        hot, fair = _overloaded(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_load")))
+        lanes = F.ceil(F.col("_load") / fair).alias("_lanes")
+        return cls(keys, None if hot is None else hot.select(*keys, lanes))
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which dealt and copied rows meet."""
-        return [*self.keys] if self.widths is None else [*self.keys, self.column]
+        return [*self.keys] if self.values is None else [*self.keys, self.lane]
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
+        if self.values is None:
+            return rows, None
+        hot, keys = F.broadcast(self.values), [*self.keys]
+        return rows.join(hot, keys, "anti"), rows.join(hot, keys, "semi")
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row in one of its key's lanes. The partition id separates identical rows."""
         spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-        return self._assign(rows, lambda width: F.pmod(spread, width))
+        return self._assign(rows, lambda lanes: F.when(lanes > 1, F.pmod(spread, lanes)).otherwise(0))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put each row in all of its key's lanes."""
-        return self._assign(rows, lambda width: F.explode(F.sequence(F.lit(0), width - 1)))
+        return self._assign(rows, lambda lanes: F.explode(F.sequence(F.lit(0), lanes - 1)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of skewed ``rows`` to a table with few rows per key."""
-        return self.deal(rows).join(self.copy(table), self.join_keys, how).drop(self.column)
+        return self.deal(rows).join(self.copy(table), self.join_keys, how).drop(self.lane)
 
-    def _assign(self, rows: DataFrame, lane: Callable[[Column], Column]) -> DataFrame:
-        if self.widths is None:
+    def _assign(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        if self.values is None:
             return rows
-        return rows.join(F.broadcast(self.widths), [*self.keys], "left").select(
-            *rows.columns, lane(F.coalesce("_width", F.lit(1))).alias(self.column)
+        return rows.join(F.broadcast(self.values), [*self.keys], "left").select(
+            *rows.columns, choose(F.coalesce("_lanes", F.lit(1))).alias(self.lane)
         )
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
-    ``rows`` is read once more to find the hot keys. Where that is costly, size ``Lanes`` from a
-    cheaper table with the same skew and join through them.
+    ``rows`` is read once more to find the hot keys. Where that is costly, find the ``HotKeys`` of
+    a cheaper table with the same skew and join through them.
     """
-    return Lanes.for_rows(rows, keys).join(rows, table, how)
+    return HotKeys.find(rows, keys).join(rows, table, how)
 
 
 @contextmanager
@@ -89,15 +109,15 @@ def repeated_lookup(
     rows: DataFrame, keys: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield an inner ``lookup`` of ``rows`` for use in a loop; ``rows`` is shuffled only once."""
-    lanes = Lanes.for_rows(rows, keys)
+    hot = HotKeys.find(rows, keys)
     dealt = (
-        lanes.deal(rows)
-        .repartition(settings.shuffle_partitions(rows.sparkSession), *lanes.join_keys)
-        .sortWithinPartitions(*lanes.join_keys)
+        hot.deal(rows)
+        .repartition(settings.shuffle_partitions(rows.sparkSession), *hot.join_keys)
+        .sortWithinPartitions(*hot.join_keys)
         .persist()
     )
     try:
-        yield lambda table: dealt.join(lanes.copy(table), lanes.join_keys).drop(lanes.column)
+        yield lambda table: dealt.join(hot.copy(table), hot.join_keys).drop(hot.lane)
     finally:
         dealt.unpersist()
 
@@ -105,30 +125,25 @@ def repeated_lookup(
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join that is balanced by its output rather than its input.
 
-    The matches of a key form a rectangle. A large one is cut into tiles of about one task's
-    worth of rows, and each side is sent only to the tiles in its row or column.
+    The matches of a key form a rectangle. A large one is cut into tiles that each make a fair
+    load for a task, and each side is sent only to the tiles in its row or column.
     """
-    spark = left.sparkSession
-    tile = settings.rows_per_task(spark)
-    area = F.col("_left").cast("double") * F.col("_right")
     sizes = (
         left.groupBy(*keys)
         .agg(F.count("*").alias("_left"))
         .join(right.groupBy(*keys).agg(F.count("*").alias("_right")), [*keys])
     )
-    large = _heaviest(sizes.where(area > tile), area)
-    if large is None:
-        return left.join(right, [*keys])
+    large, tile = _overloaded(sizes.withColumn("_load", F.col("_left") * 1.0 * F.col("_right")))
 
-    def lanes(side: str, other: str) -> Lanes:
+    def lanes(side: str, other: str) -> HotKeys:
         edge = F.greatest(F.lit(math.sqrt(tile)), tile / F.col(other))
-        widths = large.select(*keys, F.ceil(F.col(side) / edge).alias("_width"))
-        return Lanes(keys, widths, f"{side}_lane")
+        count = F.ceil(F.col(side) / edge).alias("_lanes")
+        return HotKeys(keys, None if large is None else large.select(*keys, count), f"{side}_lane")
 
     across, down = lanes("_left", "_right"), lanes("_right", "_left")
-    tile_keys = [*keys, across.column, down.column]
+    tile_keys = list(dict.fromkeys(across.join_keys + down.join_keys))
     # A fixed number of partitions keeps Spark from merging tiles because their input is small.
-    tasks = settings.shuffle_partitions(spark)
+    tasks = settings.shuffle_partitions(left.sparkSession)
     left_tiles = down.copy(across.deal(left)).repartition(tasks, *tile_keys)
     right_tiles = across.copy(down.deal(right)).repartition(tasks, *tile_keys)
-    return left_tiles.join(right_tiles, tile_keys).drop(across.column, down.column)
+    return left_tiles.join(right_tiles, tile_keys).drop(across.lane, down.lane)

@@ -1,100 +1,100 @@
-"""Order-dependent calculations within a key, without sorting any key in one task.
+"""Calculations along the timeline of each session or user, however long one of them is."""
 
-The guest account's session never ends, so a window over a whole session or user would not
-scale. These operators cut each key's timeline into slices, work inside the slices in parallel,
-and connect them through one or two rows per slice.
-"""
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import settings
-from shoptrail.functions.time import period
-
+from shoptrail.operators.joins import HotKeys
+from shoptrail.operators.ranking import first_ranked
+from shoptrail.operators.slices import Running, neighbours, sliced_neighbours, sliced_running
 
-def _sliced(rows: DataFrame, position: str, width: int | None) -> DataFrame:
-    width = width or settings.slice_seconds(rows.sparkSession)
-    return rows.withColumn("_slice", period(position, width))
+Transform = Callable[[DataFrame], DataFrame]
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``next``, the key's following row as a struct (null for its last), and ``is_first``.
+@dataclass(frozen=True)
+class Timelines:
+    """Rows ordered within their key, divided into the ``short`` timelines and the ``long`` ones.
 
-    ``order`` starts with a time in seconds and must tell a key's rows apart, so merge repeated
-    rows into one with a count first.
-    """
-    row = F.struct(*[name for name in rows.columns if name not in keys])
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    linked = _sliced(rows, order[0], None).select(
-        *rows.columns,
-        F.lead(row).over(in_slice).alias("next"),
-        (F.row_number().over(in_slice) == 1).alias("is_first"),
-    )
-
-    on_edge = F.col("is_first") | F.col("next").isNull()
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-    edges = linked.where(on_edge).select(
-        *rows.columns,
-        F.coalesce("next", F.lead(row).over(in_key)).alias("next"),
-        (F.row_number().over(in_key) == 1).alias("is_first"),
-    )
-    return linked.where(~on_edge).unionByName(edges)
-
-
-class Running(NamedTuple):
-    """An aggregate over a key's rows up to the current one, or from it on if ``backward``.
-
-    The current row counts unless ``exclusive`` is set. ``combine`` must be able to merge its own
-    results, as ``sum``, ``product``, ``min`` and ``max`` are.
+    Nearly all timelines are short. They are shuffled once, and every calculation on them is an
+    ordinary window. The timelines of hot keys, such as the guest account's endless session, are
+    cut into slices of time instead. ``order`` starts with a time in seconds.
     """
 
-    combine: Callable[[Column], Column]
-    value: Column
-    backward: bool = False
-    exclusive: bool = False
-
-
-def _accumulated(
-    measures: Mapping[str, Running], partition: Sequence[str], order: Sequence[str]
-) -> dict[str, Column]:
-    columns = {}
-    for name, measure in measures.items():
-        direction = F.desc_nulls_first if measure.backward else F.asc_nulls_first
-        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        frame = window.rowsBetween(Window.unboundedPreceding, -1 if measure.exclusive else 0)
-        columns[name] = measure.combine(F.col(name)).over(frame)
-    return columns
-
-
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_width: int | None = None,
-    **measures: Running,
-) -> DataFrame:
-    """Add one column per running aggregate.
-
-    ``order`` starts with a whole number, by default a time in seconds, that is cut into slices of
-    ``slice_width``. Every slice is headed by a seed row that sums up the slices before it.
-    """
-    sliced = _sliced(rows, order[0], slice_width).withColumns(
-        {name: measure.value for name, measure in measures.items()}
-    )
-    before_slice = {name: measure._replace(exclusive=True) for name, measure in measures.items()}
-    seeds = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*[measure.combine(F.col(name)).alias(name) for name, measure in measures.items()])
-        .withColumns(_accumulated(before_slice, keys, ["_slice"]))
-        .dropna(how="all", subset=list(measures))
-    )
-    # Seed rows have no position, which sorts them first and tells them apart afterwards.
-    return (
-        sliced.unionByName(seeds, allowMissingColumns=True)
-        .withColumns(_accumulated(measures, [*keys, "_slice"], order))
-        .where(F.col(order[0]).isNotNull())
-        .drop("_slice")
-    )
+    keys: Sequence[str]
+    order: Sequence[str]
+    short: DataFrame
+    long: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> "Timelines":
+        """One timeline for each value of ``hot.keys``."""
+        short, long = hot.split(rows)
+        return cls(hot.keys, order, short.repartition(*hot.keys), long)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all timelines."""
+        return self.short if self.long is None else self.short.unionByName(self.long)
+
+    def by(self, column: str) -> "Timelines":
+        """Each timeline divided into one per value of ``column``."""
+        return replace(self, keys=[*self.keys, column])
+
+    def transform(self, change: Transform) -> "Timelines":
+        """Apply a row-by-row change that keeps the keys."""
+        return self._map(change, change)
+
+    def with_copies(self, distinct: bool = False) -> "Timelines":
+        """Add ``copies``, the number of equal rows that a row stands for.
+
+        Long timelines have their equal rows merged, since no slicing could separate those. Short
+        ones keep them apart, which is cheaper, unless the rows have to be ``distinct``.
+        """
+
+        def merge(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("copies", F.lit(1).cast("long"))
+
+        return self._map(merge if distinct else keep, merge)
+
+    def with_next(self, *columns: str) -> "Timelines":
+        """Add ``is_first`` and ``next``, a struct of the following row's ``columns`` or null.
+
+        The order must tell the rows of a long timeline apart, as it does after ``with_copies``.
+        """
+        row = F.struct(*columns)
+        return self._map(
+            lambda rows: rows.withColumns(neighbours(row, self.keys, self.order)),
+            lambda rows: sliced_neighbours(rows, row, self.keys, self.order, self._slice_width),
+        )
+
+    def with_running(self, **measures: Running) -> "Timelines":
+        """Add one column per running aggregate."""
+        windows = {name: measure.over(self.keys, self.order) for name, measure in measures.items()}
+        return self._map(
+            lambda rows: rows.withColumns(windows),
+            lambda rows: sliced_running(rows, self.keys, self.order, self._slice_width, **measures),
+        )
+
+    def keep_least(self, value: Column) -> "Timelines":
+        """Keep the rows of each timeline that have its least ``value``, however many tie."""
+
+        def by_aggregate(rows: DataFrame) -> DataFrame:
+            # One row per hot key, of which there is a bounded number.
+            least = F.broadcast(rows.groupBy(*self.keys).agg(F.min(value).alias("_least")))
+            return rows.join(least, [*self.keys]).where(value == F.col("_least")).drop("_least")
+
+        return self._map(lambda rows: first_ranked(rows, self.keys, value), by_aggregate)
+
+    @property
+    def _slice_width(self) -> int:
+        return settings.slice_seconds(self.short.sparkSession)
+
+    def _map(self, short: Transform, long: Transform) -> "Timelines":
+        changed = None if self.long is None else long(self.long)
+        return replace(self, short=short(self.short), long=changed)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.time import instant
-from shoptrail.operators.joins import Lanes
+from shoptrail.operators.joins import HotKeys
 from shoptrail.plans.ingest import check
 from shoptrail.schema import STAMP, Log
 from shoptrail.scratch import materialize
@@ -23,7 +23,7 @@ def load_whole_files(
     A single invalid line refuses its file. Refused files are kept line for line in the archive's
     own format, so they can be repaired at ``first_bad_line`` and passed in again.
     """
-    by_file = Lanes.for_rows(lines, ["file_name"])
+    by_file = HotKeys.find(lines, ["file_name"])
     written = ~is_blank(F.col("line_text"))
     headers = materialize(
         lines.groupBy("file_name").agg(F.min(F.when(written, F.col("line_no"))).alias("header_no"))

@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.time import wide
-from shoptrail.operators.joins import Lanes
-from shoptrail.operators.timeline import with_next
+from shoptrail.operators.joins import HotKeys
+from shoptrail.operators.timeline import Timelines
 from shoptrail.schema import SESSION, TRANS, VIEWS
 from shoptrail.scratch import materialize
 
 
 def _buyers(trans: DataFrame) -> DataFrame:
-    times = trans.groupBy("user_id", wide(TRANS.time).alias("time")).count()
+    times = trans.select("user_id", wide(TRANS.time).alias("time"))
     # The median keeps one counter per distinct gap. A user's gaps add up to less than 2^32, so
     # there are fewer than 93,000 different ones.
     return (
-        with_next(times, ["user_id"], ["time"])
-        .groupBy("user_id")
+        Timelines.of(times, HotKeys.find(times, ["user_id"]), ["time"])
+        .with_copies(distinct=True)
+        .with_next("time")
+        .rows.groupBy("user_id")
         .agg(
-            F.sum("count").alias("trans_count"),
+            F.sum("copies").alias("trans_count"),
             F.min("time").alias("first_trans_time"),
             F.max("time").alias("last_trans_time"),
             F.median(F.col("next.time") - F.col("time")).alias("median_gap"),
@@ -37,7 +39,7 @@ def user_purchase_history(views: DataFrame, trans: DataFrame) -> DataFrame:
     sessions = views.groupBy(*SESSION).agg(F.min(wide(VIEWS.time)).alias("started"))
     first_purchase = F.col("first_trans_time")
     viewers = (
-        Lanes.for_rows(views, ["user_id"])
+        HotKeys.find(views, ["user_id"])
         .join(sessions, buyers.select("user_id", first_purchase), "left")
         .groupBy("user_id")
         .agg(

@@ -8,7 +8,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import with_rank
 from shoptrail.schema import SESSION, VIEWS
 from shoptrail.scratch import materialize, materialize_counted
-from shoptrail.sessions.events import VIEW_ORDER, linked_steps, views_until_purchase
+from shoptrail.sessions.events import VIEW_ORDER, steps_until_purchase
 from shoptrail.sessions.summary import session_bounds
 
 FUNNEL_STEPS = ("product", "cart", "checkout", "purchase")
@@ -63,7 +63,7 @@ def top_purchase_paths(
 
     Neighbouring views of the same page count as one.
     """
-    path_steps = linked_steps(views_until_purchase(views, trans).where("bought"))
+    path_steps = steps_until_purchase(views, trans, buying_only=True)
     backwards = Window.partitionBy(*SESSION).orderBy(*map(F.desc, VIEW_ORDER))
     # Spark applies the limit on the row number in every partition before it shuffles.
     last_pages = (

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.time import WEEK, wide
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
-from shoptrail.operators.timeline import Running, with_running
+from shoptrail.operators.slices import Running
+from shoptrail.operators.timeline import Timelines
 from shoptrail.schema import TRANS, VIEWS
 from shoptrail.scratch import materialize
+from shoptrail.sessions.events import events
 
 RULES = ("first_touch", "last_touch", "equal_share")
 
@@ -27,31 +30,27 @@ def _point(time: Column, phase: int, *values: Column) -> Column:
     return F.struct(time.alias("time"), F.lit(phase).alias("phase"), *values)
 
 
-def _stretches(hits: DataFrame, trans: DataFrame, lookback: int) -> DataFrame:
+def _stretches(hits: DataFrame, trans: DataFrame, hot: HotKeys, lookback: int) -> DataFrame:
     """Per user and purchase time: the number of touches, and the first and last second of them."""
-    seconds = hits.groupBy("user_id", *_ORDER).agg(F.sum("copies").alias("views"))
     bought_at = F.col("bought_at")
     ends = F.array(_point(bought_at - lookback, _OPEN), _point(bought_at, _CLOSE))
-    probes = (
-        trans.groupBy("user_id", wide(TRANS.time).alias("bought_at"))
-        .agg(F.count("*").alias("purchases"))
-        .select("*", F.inline(ends))
-    )
+    probes = trans.select("user_id", wide(TRANS.time).alias("bought_at")).select("*", F.inline(ends))
 
     phase = F.col("phase")
-    second = F.when(phase == _VIEW, F.struct("time", "views"))
-    swept = with_running(
-        stack([seconds, probes]),
-        ["user_id"],
-        _ORDER,
-        seen=Running(F.sum, F.col("views")),
-        previous=Running(F.max, second),
-        following=Running(F.min, second, backward=True),
+    second = F.when(phase == _VIEW, F.struct("time", "copies"))
+    swept = (
+        Timelines.of(stack([hits.drop("page"), probes]), hot, _ORDER)
+        .with_copies(distinct=True)
+        .with_running(
+            seen=Running(F.sum, second["copies"]),
+            previous=Running(F.max, second),
+            following=Running(F.min, second, backward=True),
+        )
     )
     seen = or_zero("seen")
     return (
-        swept.where(phase != _VIEW)
-        .groupBy("user_id", "bought_at", "purchases")
+        swept.rows.where(phase != _VIEW)
+        .groupBy("user_id", "bought_at", F.col("copies").alias("purchases"))
         .agg(
             F.sum(F.when(phase == _CLOSE, seen).otherwise(-seen)).alias("touches"),
             F.max(F.when(phase == _OPEN, F.col("following"))).alias("first"),
@@ -65,8 +64,8 @@ def _switches(stretches: DataFrame) -> DataFrame:
     """The points of each user's timeline at which the credit per view changes, by rule."""
     first, last = F.col("first"), F.col("last")
     credited = {
-        "first_touch": (first["time"], first["time"], first["views"]),
-        "last_touch": (last["time"], last["time"], last["views"]),
+        "first_touch": (first["time"], first["time"], first["copies"]),
+        "last_touch": (last["time"], last["time"], last["copies"]),
         "equal_share": (first["time"], last["time"], F.col("touches")),
     }
     points = []
@@ -88,17 +87,14 @@ def multi_touch_attribution(views: DataFrame, trans: DataFrame, lookback: int =
     A transaction's touches are its user's views, in any session, from ``lookback`` seconds before
     it up to its own time. Under each rule it hands out a credit of 1, split equally among ties.
     """
-    hits = materialize(
-        views.groupBy("user_id", wide(VIEWS.time).alias("time"), "page").agg(
-            F.count("*").alias("copies")
-        )
-    ).withColumn("phase", F.lit(_VIEW))
-    switches = materialize(_switches(_stretches(hits, trans, lookback)))
-    swept = with_running(
-        stack([hits, switches]),
-        ["user_id"],
-        _ORDER,
-        **{name: Running(F.sum, F.col(name)) for name in ("switched_on", *RULES)},
+    hot = HotKeys.find(events(views, trans), ["user_id"])
+    hits = views.select("user_id", wide(VIEWS.time).alias("time"), F.lit(_VIEW).alias("phase"), "page")
+    switches = materialize(_switches(_stretches(hits, trans, hot, lookback)))
+    swept = (
+        Timelines.of(stack([hits, switches]), hot, _ORDER)
+        .with_copies()
+        .with_running(**{name: Running(F.sum, F.col(name)) for name in ("switched_on", *RULES)})
+        .rows
     )
     # The integer count of switches decides what is a touch; the credits carry rounding errors.
     touches = swept.where((F.col("phase") == _VIEW) & (F.col("switched_on") > 0))

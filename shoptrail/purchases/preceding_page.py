@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.time import wide
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import repeat, stack
-from shoptrail.operators.timeline import Running, with_running
-from shoptrail.schema import SESSION, TRANS, VIEWS
+from shoptrail.operators.slices import Running
+from shoptrail.operators.timeline import Timelines
+from shoptrail.schema import SESSION, TRANS
+from shoptrail.sessions.events import timed_views
 
 
 def transaction_preceding_page(views: DataFrame, trans: DataFrame) -> DataFrame:
@@ -17,22 +19,20 @@ def transaction_preceding_page(views: DataFrame, trans: DataFrame) -> DataFrame:
     ``seconds_since_view`` are null. Both logs are merged into one timeline along which the
     latest view is carried forward, so no pairs are formed.
     """
-    buying = trans.select(*SESSION).distinct()
-    seen = (
-        lookup(views.select(*VIEWS.fields), buying, SESSION, "semi")
-        .select(*SESSION, wide(VIEWS.time).alias("time"), "page")
-        .distinct()
+    is_purchase = F.col("is_purchase")
+    purchases = trans.select(*SESSION, wide(TRANS.time).alias("time"), TRANS.detail)
+    rows = stack(
+        [
+            timed_views(views).withColumn("is_purchase", F.lit(False)),
+            purchases.withColumn("is_purchase", F.lit(True)),
+        ]
     )
-    bought = trans.groupBy(*SESSION, wide(TRANS.time).alias("time"), TRANS.detail).count()
-
-    is_purchase = F.col("count").isNotNull()
-    timeline = with_running(
-        stack([seen, bought]).withColumn("is_purchase", is_purchase),
-        SESSION,
-        ["time", "is_purchase"],
-        view=Running(F.max, F.when(~is_purchase, F.struct("time", "page"))),
+    swept = (
+        Timelines.of(rows, HotKeys.find(rows, SESSION), ["time", "is_purchase"])
+        .with_copies()
+        .with_running(view=Running(F.max, F.when(~is_purchase, F.struct("time", "page"))))
     )
-    return repeat(timeline.where(is_purchase), F.col("count")).select(
+    return repeat(swept.rows.where(is_purchase), F.col("copies")).select(
         *SESSION,
         F.col("time").alias(TRANS.time),
         TRANS.detail,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import sum_if
 from shoptrail.functions.time import MINUTE, period, week_start
-from shoptrail.operators.timeline import Running, with_running
+from shoptrail.operators.slices import Running, sliced_running
 from shoptrail.scratch import materialize
 from shoptrail.sessions.summary import session_bounds
 
@@ -34,7 +34,7 @@ def time_to_purchase_distribution(
         .agg(F.count("*").alias("sessions"))
     )
     span, sessions = F.col("span"), F.col("sessions")
-    cumulative = with_running(
+    cumulative = sliced_running(
         histogram,
         ["week_start"],
         ["span"],
@@ -69,8 +69,8 @@ def purchase_survival_curve(views: DataFrame, trans: DataFrame) -> DataFrame:
 
     order = ["duration_minutes"]
     at_risk = Running(F.sum, F.col("purchases") + F.col("censored"), backward=True)
-    exposed = materialize(with_running(histogram, [], order, _HISTOGRAM_SLICE, at_risk=at_risk))
+    exposed = materialize(sliced_running(histogram, [], order, _HISTOGRAM_SLICE, at_risk=at_risk))
     survival = Running(F.product, 1 - F.col("purchases") / F.col("at_risk"))
-    return with_running(exposed, [], order, _HISTOGRAM_SLICE, survival=survival).select(
+    return sliced_running(exposed, [], order, _HISTOGRAM_SLICE, survival=survival).select(
         "duration_minutes", "at_risk", "purchases", "censored", "survival"
     )

@@ -1,62 +1,50 @@
 """Attribution to the view that is closest in time to a transaction of its session."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import exact
 from shoptrail.functions.time import wide
-from shoptrail.operators.joins import lookup
-from shoptrail.operators.ranking import first_ranked
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
-from shoptrail.operators.timeline import with_next
-from shoptrail.reports.purchases import credit_pages, timestamp_delta
+from shoptrail.operators.slices import Running
+from shoptrail.operators.timeline import Timelines
+from shoptrail.reports.purchases import credit_pages
 from shoptrail.schema import SESSION, TRANS, VIEWS
-from shoptrail.scratch import materialize
-
-
-def _candidate(view_moment: Column, trans_moment: Column) -> Column:
-    return F.struct(
-        view_moment["time"].alias(VIEWS.time),
-        view_moment["viewed"].alias("viewed"),
-        trans_moment["time"].alias(TRANS.time),
-        trans_moment["purchases"].alias("purchases"),
-    )
+from shoptrail.sessions.events import events, timed_views
 
 
 def nearest_pairs(views: DataFrame, trans: DataFrame) -> DataFrame:
     """Each session's pairs with the least absolute delta; a row stands for ``pairs`` equal ones.
 
-    When a session's active seconds are put in order, its closest view and transaction lie in the
-    same second or in neighbouring ones. So there are at most three candidates per second.
+    A view can only be nearest to the purchase time just before or just after it. Those two are
+    carried along the session's timeline, so no other pair is ever formed.
     """
-    hits = materialize(
-        lookup(views.select(*VIEWS.fields), trans.select(*SESSION).distinct(), SESSION, "semi")
-        .groupBy(*SESSION, wide(VIEWS.time).alias(VIEWS.time), "page")
-        .agg(F.count("*").alias("copies"))
-    )
-    events = stack(
-        [
-            hits.select(*SESSION, F.col(VIEWS.time).alias("time"), F.lit(True).alias("is_view")),
-            trans.select(*SESSION, wide(TRANS.time).alias("time"), F.lit(False).alias("is_view")),
-        ]
-    )
-    moments = events.groupBy(*SESSION, "time").agg(
-        F.bool_or("is_view").alias("viewed"), F.count_if(~F.col("is_view")).alias("purchases")
-    )
-
-    this, following = F.struct("time", "viewed", "purchases"), F.col("next")
-    options = F.array(
-        _candidate(this, this), _candidate(this, following), _candidate(following, this)
-    )
-    candidates = (
-        with_next(moments, SESSION, ["time"])
-        .select(*SESSION, F.inline(options))
-        .where(F.col("viewed") & (F.col("purchases") > 0))
-    )
-    closest = first_ranked(candidates, SESSION, F.abs(timestamp_delta()))
-    pairs = exact(F.col("copies")) * F.col("purchases")
-    return hits.join(closest, [*SESSION, VIEWS.time]).select(
-        *VIEWS.fields, TRANS.time, pairs.alias("pairs")
+    hot = HotKeys.find(events(views, trans), SESSION)
+    buying_views = hot.join(timed_views(views), trans.select(*SESSION).distinct(), "semi")
+    purchase_times = trans.groupBy(*SESSION, wide(TRANS.time).alias("time")).count()
+    is_view = F.col("count").isNull()
+    rows = stack([buying_views, purchase_times]).withColumn("is_view", is_view)
+    purchase = F.when(~is_view, F.struct("time", "count"))
+
+    def candidates(swept: DataFrame) -> DataFrame:
+        either = F.explode(F.array("before", "after")).alias("purchase")
+        paired = swept.where(is_view).select(*SESSION, "time", "page", "copies", either)
+        return paired.where(F.col("purchase").isNotNull())
+
+    return (
+        Timelines.of(rows, hot, ["time", "is_view"])
+        .with_copies()
+        .with_running(before=Running(F.max, purchase), after=Running(F.min, purchase, backward=True))
+        .transform(candidates)
+        .keep_least(F.abs(F.col("purchase.time") - F.col("time")))
+        .rows.select(
+            *SESSION,
+            F.col("time").alias(VIEWS.time),
+            "page",
+            F.col("purchase.time").alias(TRANS.time),
+            (exact(F.col("copies")) * F.col("purchase.count")).alias("pairs"),
+        )
     )
 
 

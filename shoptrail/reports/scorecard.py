@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero
-from shoptrail.operators.joins import Lanes
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.ranking import with_rank
 from shoptrail.reports.pages import session_page_hits
 from shoptrail.reports.purchases import transactions_per_page
@@ -18,7 +18,7 @@ def page_scorecard(views: DataFrame, trans: DataFrame) -> DataFrame:
     A session converts if it has a transaction at any time. Pages that sell nothing stay.
     """
     buying = trans.select(*SESSION).distinct().withColumn("bought", F.lit(True))
-    visits = Lanes.for_rows(views, SESSION).join(session_page_hits(views), buying, "left")
+    visits = HotKeys.find(views, SESSION).join(session_page_hits(views), buying, "left")
     by_user = visits.groupBy("page", "user_id").agg(
         F.sum("page_count").alias("page_count"),
         F.count("*").alias("session_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.time import DAY, period, utc_date, wide
 from shoptrail.operators.rows import stack
-from shoptrail.operators.timeline import Running, with_running
+from shoptrail.operators.slices import Running, sliced_running
 from shoptrail.schema import SESSION, VIEWS
 from shoptrail.scratch import materialize
 
@@ -29,7 +29,7 @@ def peak_concurrent_sessions(views: DataFrame) -> DataFrame:
         .groupBy("time")
         .agg(F.sum("change").alias("change"), F.bool_or("has_views").alias("has_views"))
     )
-    levels = with_running(seconds, [], ["time"], DAY, sessions=Running(F.sum, F.col("change")))
+    levels = sliced_running(seconds, [], ["time"], DAY, sessions=Running(F.sum, F.col("change")))
     return (
         levels.groupBy(utc_date("time").alias("event_date"))
         .agg(

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.time import wide
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
-from shoptrail.operators.timeline import with_next
+from shoptrail.operators.timeline import Timelines
 from shoptrail.schema import SESSION, TRANS, VIEWS, Log
 
 # Views of the same second are ordered by page, so that every run sees the same sequence.
@@ -25,24 +25,34 @@ def events(views: DataFrame, trans: DataFrame) -> DataFrame:
     return stack([views.select(*shared(VIEWS), "page"), trans.select(*shared(TRANS))])
 
 
-def steps(views: DataFrame, *session_columns: str) -> DataFrame:
-    """``user_id, session_id, time, page, copies``: the views with repeated rows merged."""
-    return views.groupBy(*SESSION, *session_columns, wide(VIEWS.time).alias("time"), "page").agg(
-        F.count("*").alias("copies")
-    )
+def timed_views(views: DataFrame) -> DataFrame:
+    """``user_id, session_id, time, page``: the views with their time in 64 bits."""
+    return views.select(*SESSION, wide(VIEWS.time).alias("time"), "page")
+
+
+def _linked(timed: DataFrame, hot: HotKeys) -> DataFrame:
+    return Timelines.of(timed, hot, VIEW_ORDER).with_copies().with_next(*VIEW_ORDER).rows
+
+
+def linked_steps(views: DataFrame) -> DataFrame:
+    """``timed_views`` with ``is_first`` and ``next``, the session's following view.
 
+    A row stands for ``copies`` equal views in succession.
+    """
+    return _linked(timed_views(views), HotKeys.find(views, SESSION))
 
-def linked_steps(views: DataFrame, *session_columns: str) -> DataFrame:
-    """``steps`` with ``is_first`` and ``next``, the session's following step."""
-    return with_next(steps(views, *session_columns), SESSION, VIEW_ORDER)
 
+def steps_until_purchase(views: DataFrame, trans: DataFrame, buying_only: bool) -> DataFrame:
+    """``linked_steps`` of the views that are not after their session's first transaction.
 
-def views_until_purchase(views: DataFrame, trans: DataFrame) -> DataFrame:
-    """The views not after their session's first transaction; ``bought`` says if it has one."""
+    ``bought`` says whether the session has one.
+    """
+    hot = HotKeys.find(views, SESSION)
     first = trans.groupBy(*SESSION).agg(F.min(TRANS.time).alias("bought_at"))
     bought = F.col("bought_at").isNotNull()
-    return (
-        lookup(views.select(*VIEWS.fields), first, SESSION, "left")
-        .where(~bought | (F.col(VIEWS.time) <= F.col("bought_at")))
-        .select(*VIEWS.fields, bought.alias("bought"))
+    on_path = (
+        hot.join(timed_views(views), first, "inner" if buying_only else "left")
+        .where(~bought | (F.col("time") <= F.col("bought_at")))
+        .select(*SESSION, *VIEW_ORDER, bought.alias("bought"))
     )
+    return _linked(on_path, hot)

@@ -5,17 +5,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+MIN_HOT_ROWS = "spark.shoptrail.minHotRows"
 ROWS_PER_TASK = "spark.shoptrail.rowsPerTask"
 SLICE_SECONDS = "spark.shoptrail.sliceSeconds"
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """A key with fewer rows is never split, whatever its share of the data."""
+    return int(spark.conf.get(MIN_HOT_ROWS, "10000"))
+
+
 def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of a single key one task may get before the key is split."""
+    """How many lines of one file, or copies of one row, a single task writes out."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
 def slice_seconds(spark: SparkSession) -> int:
-    """How much of one session's or user's timeline is sorted in one task."""
+    """How much of a hot session's or user's timeline is sorted in one task."""
     return int(spark.conf.get(SLICE_SECONDS, "900"))
 
 

@@ -27,7 +27,8 @@ def heavy_hitters(
         F.call_function("approx_top_k_accumulate", column, counters).alias("sketch"),
         F.count("*").alias("total_rows"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for empty input, where the merge would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("total_rows").alias("total_rows"),
     )

@@ -8,7 +8,7 @@ shared users counted exactly, so a reported pair is always right, and a true pai
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import Lanes, tiled_join
+from shoptrail.operators.joins import HotKeys, tiled_join
 from shoptrail.scratch import materialize
 
 # With the default thresholds, the hardest pair (3 shared users of 10) agrees in a band with
@@ -60,8 +60,8 @@ def _plausible(pairs: DataFrame, hashed: DataFrame, min_similarity: float) -> Da
     sketches = materialize(hashed.groupBy("page").agg(sketch.alias("sketch")))
     sketched = pairs
     for suffix in "xy":
-        lanes = Lanes.for_rows(pairs, [f"page_{suffix}"])
-        sketched = lanes.join(sketched, _side(sketches, suffix, "page", "sketch"))
+        hot = HotKeys.find(pairs, [f"page_{suffix}"])
+        sketched = hot.join(sketched, _side(sketches, suffix, "page", "sketch"))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_x", "sketch_y"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_x", "sketch_y"))
     return sketched.where(shared >= (min_similarity - SKETCH_MARGIN) * either).select(*pairs.columns)

@@ -40,8 +40,9 @@ def own_working_folders() -> Iterator[None]:
 
 @pytest.fixture
 def tiny_tasks(spark) -> Iterator[None]:
-    """Makes a few dozen rows a hot key and a minute a long timeline, as large inputs would."""
-    with settings.overridden(spark, {settings.ROWS_PER_TASK: "20", settings.SLICE_SECONDS: "60"}):
+    """Makes small inputs take the paths that hot keys take in large ones."""
+    tiny = {settings.MIN_HOT_ROWS: "5", settings.ROWS_PER_TASK: "20", settings.SLICE_SECONDS: "60"}
+    with settings.overridden(spark, tiny):
         yield
 
 
