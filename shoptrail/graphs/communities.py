@@ -6,25 +6,25 @@ again. Modularity discounts the moves that a page's sheer traffic would explain,
 such as the home page from pulling the whole shop into one area.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import or_zero, sum_if
+from shoptrail.functions.numbers import sum_if
 from shoptrail.navigation.transitions import page_links
 from shoptrail.operators.components import both_ways, relabel
-from shoptrail.operators.joins import lookup, repeated_lookup
+from shoptrail.operators.joins import HotKeys, lookup, repeated_lookup
 from shoptrail.operators.rows import stack
 from shoptrail.reports.pages import page_hits
-from shoptrail.scratch import materialize, materialize_measured
+from shoptrail.scratch import materialize, materialize_counted, materialize_measured
 
 # Gains in modularity below this are not worth another pass over the edges.
 TOLERANCE = 0.005
 
-# If all nodes moved at once, neighbours would keep trading places.
-MOVING_SHARE = 0.8
+# Nodes move at the same time, and many marginal moves into one community would spoil each other.
+# So a node's chance to move is this many times its gain relative to its share of all edges.
+EAGERNESS = 3.0
 
 
 class _Division(NamedTuple):
@@ -65,50 +65,61 @@ def _assess(links: DataFrame, total: int) -> _Division:
     return _Division(nodes, **sums)
 
 
-def _divide(edges: DataFrame, total: int, max_passes: int) -> DataFrame | None:
-    """``node, label``: the best division that moving single nodes finds; None if none helps."""
-    strengths = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
+def _divide(edges: DataFrame, hubs: HotKeys, total: int, max_passes: int) -> tuple[DataFrame, float]:
+    """``node, label``: the best division found by moving single nodes, and the modularity gained."""
+    strengths, node_count = materialize_counted(
+        edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    )
     loops = strengths.withColumns({"neighbour": F.col("node"), "weight": F.lit(0)})
-    weighted = stack([lookup(edges, strengths, ["node"]), loops])
+    weighted = stack([hubs.join(edges, strengths), loops])
 
     with repeated_lookup(weighted, ["neighbour"]) as along_edges:
 
         def assess(nodes: DataFrame) -> _Division:
             volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
             members = nodes.select(F.col("node").alias("neighbour"), "label")
-            return _assess(along_edges(lookup(members, volumes, ["label"])), total)
+            large = HotKeys.find(members, ["label"], node_count)
+            return _assess(along_edges(large.join(members, volumes)), total)
 
         best = alone = assess(strengths.withColumn("label", F.col("node")))
-        share = MOVING_SHARE
+        chance = F.least(F.lit(1.0), EAGERNESS * F.col("gain") * total / F.col("strength"))
         for attempt in range(max_passes):
-            if best.promised_gain < TOLERANCE:
-                break
-            moves = F.pmod(F.xxhash64(F.lit(attempt), "node"), F.lit(1000)) < 1000 * share
-            label = F.when(moves, F.col("better")).otherwise(F.col("label"))
+            lot = F.pmod(F.xxhash64(F.lit(attempt), "node"), F.lit(1000)) / 1000
+            label = F.when(lot < chance, F.col("better")).otherwise(F.col("label"))
             trial = assess(best.nodes.withColumn("label", label))
             if trial.modularity > best.modularity:
                 best = trial
-            elif not math.isclose(trial.modularity, best.modularity):
-                share /= 2
-    return None if best is alone else best.nodes.select("node", "label")
+            else:
+                chance /= 2
+            if best.promised_gain < TOLERANCE:
+                break
+    return best.nodes.select("node", "label"), best.modularity - alone.modularity
 
 
-def find_communities(edges: DataFrame, max_levels: int = 5, max_passes: int = 6) -> DataFrame:
+def _merge_parallel(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+
+
+def _carried_over(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """The nodes' labels after their communities have been merged as nodes of the next level."""
+    joined = lookup(labels, merged.toDF("label", "merged"), ["label"])
+    return materialize(joined.select("node", F.col("merged").alias("label")))
+
+
+def find_communities(edges: DataFrame, max_levels: int = 5, max_passes: int = 4) -> DataFrame:
     """``node, label`` for a graph of ``node, neighbour, weight`` that lists each edge both ways."""
-    total = edges.agg(F.sum("weight")).first()[0]
-    labels = edges.select("node", F.col("node").alias("label")).distinct()
-    for _ in range(max_levels if total else 0):
-        merged = _divide(edges, total, max_passes)
-        if merged is None:
+    total, edge_count = edges.agg(F.sum("weight"), F.count("*")).first()
+    if not edge_count:
+        return edges.select("node", F.col("node").alias("label"))
+
+    labels = None
+    for _ in range(max_levels):
+        hubs = HotKeys.find(edges, ["node"], edge_count)
+        merged, gain = _divide(edges, hubs, total, max_passes)
+        labels = merged if labels is None else _carried_over(labels, merged)
+        if gain < TOLERANCE:
             break
-        labels = materialize(
-            lookup(labels, merged.toDF("label", "merged"), ["label"])
-            .drop("label")
-            .withColumnRenamed("merged", "label")
-        )
-        edges = materialize(
-            relabel(edges, merged).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-        )
+        edges, edge_count = materialize_counted(_merge_parallel(relabel(edges, merged, hubs)))
     return labels
 
 
@@ -119,15 +130,12 @@ def page_communities(views: DataFrame) -> DataFrame:
     and from the page that stay in its community. A page without moves is a community of its own,
     with a null share.
     """
-    edges = materialize(
-        both_ways(page_links(views).toDF("node", "neighbour", "weight"))
-        .groupBy("node", "neighbour")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    links = page_links(views).toDF("node", "neighbour", "weight")
+    edges = materialize(_merge_parallel(both_ways(links)))
     labels = find_communities(edges)
     inside = sum_if(F.col("node") == F.col("neighbour"), "weight")
     shares = (
-        relabel(edges.withColumn("page", F.col("node")), labels)
+        relabel(edges.withColumn("page", F.col("node")), labels, HotKeys.find(edges, ["node"]))
         .groupBy("page")
         .agg((inside / F.sum("weight")).alias("inside_share"))
     )

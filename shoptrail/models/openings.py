@@ -99,8 +99,9 @@ def session_openings(views: DataFrame, trans: DataFrame) -> DataFrame:
 def opening_features() -> Column:
     """The feature vector of a row of ``session_openings``. It never looks at the purchase times."""
     numbers = range(1, OPENING_VIEWS + 1)
-    kinds = [page_kind(_view(number)["page"]) == kind for number in numbers for kind in PAGE_KINDS]
-    pace = [value for n in numbers[1:] for value in (_pause_before(n), _pause_before(n) == 0)]
+    page_kinds = [page_kind(_view(number)["page"]) for number in numbers]
+    kinds = [seen == kind for seen in page_kinds for kind in PAGE_KINDS]
+    pace = [value for pause in map(_pause_before, numbers[1:]) for value in (pause, pause == 0)]
 
     sessions, bought = F.col("sessions"), F.col("buying_sessions")
     past = [

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.parallel import for_each
@@ -29,6 +29,20 @@ def user_habits(views: DataFrame, trans: DataFrame) -> DataFrame:
     )
 
 
+def _standardised(value: Column, mean: float | None, deviation: float | None) -> Column:
+    return (value - mean) / deviation if deviation else F.lit(0.0)
+
+
+def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        # One seeding step per cluster finds enough different centres even among few points.
+        learner = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=0.005)
+        return learner.setWeightCol("count").fit(points)
+
+    models = for_each(points.sparkSession, fit, range(STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def user_segments(views: DataFrame, trans: DataFrame, segments: int = 5) -> DataFrame:
     """``user_habits`` with a ``segment``, numbered from the least to the most inclined to buy.
 
@@ -44,22 +58,14 @@ def user_segments(views: DataFrame, trans: DataFrame, segments: int = 5) -> Data
         user_habits(views, trans),
         **{name: F.array(F.avg(trait), F.stddev_pop(trait)) for name, trait in traits.items()},
     )
-    standardised = [
-        (traits[name] - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in ((name, moments[name]) for name in traits)
-    ]
-    located = habits.withColumn("point", F.array(*standardised))
+    point = F.array(*[_standardised(trait, *moments[name]) for name, trait in traits.items()])
+    located = habits.withColumn("point", point)
     points, point_count = materialize_counted(located.groupBy("point").count())
     if point_count < 2:
         return habits.withColumn("segment", F.lit(0))
 
     features = {"features": array_to_vector(F.col("point"))}
-
-    def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.005)
-        return learner.fit(points.withColumns(features))
-
-    model = min(for_each(views.sparkSession, fit, range(STARTS)), key=lambda m: m.summary.trainingCost)
+    model = _best_clustering(points.withColumns(features), min(segments, point_count))
     buying = [centre[-1] for centre in model.clusterCenters()]
     numbers = np.argsort(np.argsort(buying)).tolist()
     return model.transform(located.withColumns(features)).select(

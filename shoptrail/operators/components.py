@@ -1,12 +1,14 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
+"""Connected components by contraction in random order (after Boegeholz, Brand and Todor, 2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import HotKeys, lookup
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
 from shoptrail.scratch import materialize, materialize_counted
 
+_ENDS = ("node", "neighbour")
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Edges with the columns ``node`` and ``neighbour``, each also turned around."""
@@ -14,45 +16,44 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return stack([edges, turned])
 
 
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def relabel(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace both ends of each edge by their ``label`` from a table of ``node, label``."""
-    lanes = HotKeys.find(both_ways(edges), ["node"])
-    others = [name for name in edges.columns if name not in ("node", "neighbour")]
-    for _ in range(2):
-        edges = lanes.join(edges, labels.select("node", "label")).select(
+    others = [name for name in edges.columns if name not in _ENDS]
+    for _ in _ENDS:
+        edges = hubs.join(edges, labels.select("node", "label")).select(
             F.col("neighbour").alias("node"), F.col("label").alias("neighbour"), *others
         )
     return edges
 
 
 def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
-    ends = ("node", "neighbour")
-    ordered = edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
+    ordered = edges.select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("neighbour"))
     return materialize_counted(ordered.where("node != neighbour").distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, label`` for every node with an edge to another; a label is shared by one component.
 
-    Each node merges into whichever of itself and its neighbours has the least hash. A fresh hash
-    shrinks any graph by a constant share on average, so even a long chain takes only a logarithmic
-    number of levels, and the edges never multiply.
+    Each node merges into whichever of itself and its neighbours has the least hash, and the same is
+    done to the graph that remains. Unlike ids, hashes do not rise along a chain, so even a long
+    one about halves on every level. The edges never multiply.
     """
-    edges, remaining = _simple(edges)
-    labels = edges.select("node", F.col("neighbour").alias("label")).limit(0)
+    edges, edge_count = _simple(edges)
+    if not edge_count:
+        return edges.withColumnRenamed("neighbour", "label")
+
+    lots = [F.struct(F.xxhash64(end).alias("lot"), F.col(end).alias("label")) for end in _ENDS]
+    winner = F.min(F.least(*lots))["label"].alias("label")
     levels = []
-    while remaining:
-        lots = [
-            F.struct(F.xxhash64(F.lit(len(levels)), end).alias("lot"), F.col(end).alias("label"))
-            for end in ("node", "neighbour")
-        ]
-        winner = F.min(F.least(*lots))["label"]
-        levels.append(materialize(both_ways(edges).groupBy("node").agg(winner.alias("label"))))
-        edges, remaining = _simple(relabel(edges, levels[-1]))
-
-    if levels:
-        labels = levels.pop()
-    for level in reversed(levels):
-        merged = lookup(level, labels.toDF("label", "final"), ["label"], "left")
+    while edge_count:
+        labels, node_count = materialize_counted(both_ways(edges).groupBy("node").agg(winner))
+        levels.append((labels, node_count))
+        hubs = HotKeys.find(both_ways(edges), ["node"], edge_count)
+        edges, edge_count = _simple(relabel(edges, labels, hubs))
+
+    # Hand the final labels back down, from the smallest level to the largest.
+    for level, node_count in reversed(levels[:-1]):
+        large = HotKeys.find(level, ["label"], node_count)
+        merged = large.join(level, labels.toDF("label", "final"), "left")
         labels = merged.select("node", F.coalesce("final", "label").alias("label"))
     return materialize(labels)

@@ -54,9 +54,15 @@ class HotKeys:
     lane: str = "_lane"
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Look for hot keys in a sample of ``rows``. The sample only steers the partitioning."""
-        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / settings.min_hot_rows(rows.sparkSession))
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: float = math.inf) -> "HotKeys":
+        """Look for hot keys in a sample of ``rows``. The sample only steers the partitioning.
+
+        Giving the ``row_count``, or a bound on it, spares a small table the search.
+        """
+        smallest = settings.min_hot_rows(rows.sparkSession)
+        if row_count <= smallest:
+            return cls(keys, None)
+        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / smallest)
         sample = rows.select(*keys).sample(fraction=fraction, seed=0)
         hot, fair = _overloaded(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_load")))
         lanes = F.ceil(F.col("_load") / fair).alias("_lanes")
@@ -108,7 +114,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield an inner ``lookup`` of ``rows`` for use in a loop; ``rows`` is shuffled only once."""
+    """Yield an inner ``lookup`` of ``rows`` for use in a loop; they are shuffled and sorted once."""
     hot = HotKeys.find(rows, keys)
     dealt = (
         hot.deal(rows)
@@ -116,8 +122,12 @@ def repeated_lookup(
         .sortWithinPartitions(*hot.join_keys)
         .persist()
     )
+
+    def join(table: DataFrame) -> DataFrame:
+        return dealt.join(hot.copy(table).hint("merge"), hot.join_keys).drop(hot.lane)
+
     try:
-        yield lambda table: dealt.join(hot.copy(table), hot.join_keys).drop(hot.lane)
+        yield join
     finally:
         dealt.unpersist()
 

@@ -87,7 +87,7 @@ def process_job(
 ) -> DataFrame:
     """Replace the four result tables with those of the staged history."""
     store = ParquetStore.at(spark, target)
-    publish.publish(*tables.history(spark, data_dir), store, stamp)
+    publish.process(ParquetStore(spark, data_dir), store, stamp)
     return _published(store)
 
 
@@ -153,7 +153,7 @@ def csv_export(
 ) -> DataFrame:
     """Export the four results as CSV, and return them with the stamp as the files spell it."""
     store = CsvStore(spark, target or scratch.new_folder(spark, "export"))
-    publish.publish(*tables.history(spark, data_dir), store, stamp)
+    publish.process(ParquetStore(spark, data_dir), store, stamp)
     as_spelt = {STAMP: StringType()}
     return publish.overview({table: store.read(table.with_columns(**as_spelt)) for table in RESULTS})
 

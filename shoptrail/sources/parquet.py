@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail import scratch
 from shoptrail.schema import Table
 from shoptrail.sources.files import Folder
-from shoptrail.sources.store import conform, no_rows
+from shoptrail.sources.store import conform
 
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """A ``Store`` with one folder per table, on any file system that all executors reach."""
+    """A ``Store`` with one ``<table>.parquet`` each, on a file system that all executors reach."""
 
     spark: SparkSession
     root: str
@@ -29,14 +29,17 @@ class ParquetStore:
 
     def folder(self, name: str) -> Folder:
         """The folder of the table with this name."""
-        return Folder(self.spark, self.root) / name
+        return Folder(self.spark, self.root) / f"{name}.parquet"
+
+    def create(self, *tables: Table) -> None:
+        """Make sure that the tables exist, if only without rows."""
+        for table in tables:
+            self.folder(table.name).create()
 
     def read(self, table: Table) -> DataFrame:
-        """All rows of a table; none if it was never written."""
-        folder = self.folder(table.name)
-        if not folder.exists():
-            return no_rows(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(folder.path, recursiveFileLookup=True)
+        """All rows of a table, in whatever subfolders they lie."""
+        path = self.folder(table.name).path
+        return self.spark.read.schema(table.schema).parquet(path, recursiveFileLookup=True)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""

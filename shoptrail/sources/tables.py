@@ -1,4 +1,4 @@
-"""A data folder: both logs in up to three forms, one ``<table>.parquet`` each.
+"""A data folder: both logs in up to three forms, as the tables of a ``ParquetStore``.
 
 * ``staged_views`` and ``staged_trans``: the checked history, stamped by load.
 * ``view_feed`` and ``trans_feed``: typed but unchecked rows with their arrival time.
@@ -7,16 +7,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.schema import LOGS, TRANS, VIEWS, Log, Table
-
-
-def _read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+from shoptrail.schema import LOGS, TRANS, VIEWS, Log
+from shoptrail.sources.parquet import ParquetStore
 
 
 def staged(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     """The staged history of a log."""
-    return _read(spark, data_dir, log.staging)
+    return ParquetStore(spark, data_dir).read(log.staging)
 
 
 def views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +28,7 @@ def history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def feed(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     """The recorded feed of a log."""
-    return _read(spark, data_dir, log.feed)
+    return ParquetStore(spark, data_dir).read(log.feed)
 
 
 def feeds(spark: SparkSession, data_dir: str) -> dict[Log, DataFrame]:
@@ -41,4 +38,4 @@ def feeds(spark: SparkSession, data_dir: str) -> dict[Log, DataFrame]:
 
 def lines(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     """The archived CSV lines of a log."""
-    return _read(spark, data_dir, log.archive)
+    return ParquetStore(spark, data_dir).read(log.archive)

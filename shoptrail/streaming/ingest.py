@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.functions.time import now
 from shoptrail.plans.both_logs import common_fields, for_both_logs
 from shoptrail.plans.ingest import check, invalid, valid
-from shoptrail.schema import Log
+from shoptrail.schema import LOGS, Log
 from shoptrail.sources.csv_logs import Landing
 from shoptrail.sources.files import Folder
 from shoptrail.sources.parquet import ParquetStore
@@ -41,5 +41,6 @@ def watch_landings(landings: Sequence[Landing], warehouse: ParquetStore) -> Stre
     def staged(log: Log) -> DataFrame:
         return warehouse.read(log.traced_staging).select("file_name", *common_fields(log))
 
+    warehouse.create(*[log.staging for log in LOGS])
     spark = warehouse.spark
     return StreamJob(Folder(spark, warehouse.root), writers, lambda: for_both_logs(spark, staged))

@@ -17,11 +17,15 @@ _QUERY_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.pa
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Progress is saved in ``folder``, so a job built again on the same folder resumes."""
+    """Progress is saved in ``folder``, so a job built again on the same folder resumes.
+
+    ``feeds`` are those whose event time the job waits on.
+    """
 
     folder: Folder
     writers: Mapping[str, DataStreamWriter]
     result: Callable[[], DataFrame]
+    feeds: Sequence[Feed] = ()
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries with a trigger, such as ``processingTime="1 minute"``."""
@@ -43,6 +47,16 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
+    def finish(self) -> None:
+        """Run for the last time, and settle all that is still waiting for later rows.
+
+        The feeds are closed together, because after a restart Spark advances the watermark only
+        once it has heard from every feed again.
+        """
+        for feed in self.feeds:
+            feed.close()
+        self.run_available()
+
 
 def _file_sink(rows: DataFrame, folder: Folder) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", folder.path)
@@ -60,7 +74,7 @@ def appending_job(rows: DataFrame, feeds: Sequence[Feed], folder: Folder) -> Str
     table = folder / "result"
     writers = {"result": _file_sink(rows, table)} | _side_tables(feeds, folder, untimely=True)
     return StreamJob(
-        folder, writers, lambda: folder.spark.read.schema(rows.schema).parquet(table.path)
+        folder, writers, lambda: folder.spark.read.schema(rows.schema).parquet(table.path), feeds
     )
 
 

@@ -22,17 +22,19 @@ from shoptrail.streaming.job import StreamJob
 def replay_feeds(
     job: StreamJob, recordings: Mapping[Feed, DataFrame], batches: int = 3
 ) -> DataFrame:
-    """Deliver recorded rows to the job's feeds in arrival order, close them, return the result."""
-    periods = arrival_periods(recordings.values(), batches)
+    """Deliver recorded rows to the job's feeds in arrival order, and return its final result."""
 
-    def deliver(period: Column, feed: Feed) -> None:
-        feed.deliver(recordings[feed].where(period))
-        if period is periods[-1]:
-            feed.close()
+    def deliver(period: Column) -> None:
+        for_each(
+            job.folder.spark, lambda feed: feed.deliver(recordings[feed].where(period)), recordings
+        )
 
-    for period in periods:
-        for_each(job.folder.spark, partial(deliver, period), recordings)
+    *earlier, last = arrival_periods(recordings.values(), batches)
+    for period in earlier:
+        deliver(period)
         job.run_available()
+    deliver(last)
+    job.finish()
     return job.result()
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -11,17 +12,25 @@ from pyspark.sql import DataFrame
 TABLES = ("staged_views", "staged_trans", "view_feed", "trans_feed", "view_lines", "trans_lines")
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of a DuckDB statement in which the folder's tables are views."""
+def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
+    """The result of a DuckDB statement over the folder's tables and the named ``results``."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for name, result in results.items():
+            database.register(name, result)
         return pa.table(database.sql(sql))
 
 
+def measure(sql: str, data_dir: str, result: pa.Table) -> SimpleNamespace:
+    """The single row of a statement that judges ``result``."""
+    (row,) = run_sql(sql, data_dir, result=result).to_pylist()
+    return SimpleNamespace(**row)
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows of a table in a fixed order, which rounding errors do not disturb."""
     if isinstance(table, DataFrame):
