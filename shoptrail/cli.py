@@ -156,7 +156,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("process", _process, "--staging --results --stamp")
     command("nightly", _nightly, "--views --trans --staging --rejects --results --stamp --strict")
     command("export", _export, "--staging --out --stamp")
-    command("catch-up", _catch_up, "--views --trans --warehouse --results --retries --retry-seconds")
+    command(
+        "catch-up", _catch_up, "--views --trans --warehouse --results --retries --retry-seconds"
+    )
     command("watch", _watch, "--views --trans --warehouse --every")
     command("stream", _stream, "--feeds --out --every").add_argument("name", choices=_STREAM_JOBS)
     command("query", _query, "--data --out").add_argument(

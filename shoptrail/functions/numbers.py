@@ -19,6 +19,11 @@ def rounded_mean(total: Column, weight: Column) -> Column:
     return F.when(total < 0, -hundredths).otherwise(hundredths) / 100
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` over the rows that meet ``condition``; 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value

@@ -65,8 +65,10 @@ def _assess(links: DataFrame, total: int) -> _Division:
     return _Division(nodes, **sums)
 
 
-def _divide(edges: DataFrame, hubs: HotKeys, total: int, max_passes: int) -> tuple[DataFrame, float]:
-    """``node, label``: the best division found by moving single nodes, and the modularity gained."""
+def _divide(
+    edges: DataFrame, hubs: HotKeys, total: int, max_passes: int
+) -> tuple[DataFrame, float]:
+    """The best ``node, label`` found by moving single nodes, and the modularity that it gains."""
     strengths, node_count = materialize_counted(
         edges.groupBy("node").agg(F.sum("weight").alias("strength"))
     )

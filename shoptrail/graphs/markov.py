@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import sums
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.propagation import propagate
 from shoptrail.operators.rows import stack
@@ -35,7 +36,7 @@ class PurchaseChain:
                 F.count_if(F.col("next").isNull() & F.col("bought")).alias("purchases"),
             )
         )
-        totals = [F.sum(name).alias(name) for name in ("steps", "path_views", "starts", "purchases")]
+        totals = sums("steps", "path_views", "starts", "purchases")
         self.pages = materialize(followers.groupBy("page").agg(*totals))
 
         onward = lookup(

@@ -32,9 +32,9 @@ def merge_page_reports(
     """Merge the view feed into stored hits and visits per page, and mark what changed."""
     store = ParquetStore.at(spark, target)
     feed = _valid_feed(store, data_dir, VIEWS)
-    batches = [tables.views(spark, data_dir), *map(feed.where, arrival_periods([feed], feed_batches))]
+    arrivals = [feed.where(period) for period in arrival_periods([feed], feed_batches)]
     reports = pages.PageHits(store.folder("results")), pages.PageUsers(store.folder("results"))
-    merge_batches(spark, reports, batches)
+    merge_batches(spark, reports, [tables.views(spark, data_dir), *arrivals])
     return pages.page_changes(*reports, since=HISTORY_BATCH)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import sums
 from shoptrail.incremental.tables import Totals
 from shoptrail.scratch import materialize
 from shoptrail.sessions.events import events
@@ -26,8 +27,8 @@ class TrafficByUserClass:
         user_class = F.when(F.bool_and("is_view"), "visitor").otherwise("buyer")
         classes = events(views, trans).groupBy("user_id").agg(user_class.alias("user_class"))
         stored = folder / "user_classes"
-        if not stored.holds("_SUCCESS"):
-            classes.write.parquet(stored.path, mode="overwrite")
+        if not stored.is_complete():
+            stored.replace_with(classes)
         self._classes = folder.spark.read.schema(classes.schema).parquet(stored.path)
 
     def merge(self, batch: int, rows: DataFrame) -> None:
@@ -47,7 +48,7 @@ class TrafficByUserClass:
             user_days.join(known, "user_id", "left")
             .fillna({"user_class": "new"})
             .groupBy("event_date", "user_class")
-            .agg(*[F.sum(name).alias(name) for name in ("view_count", "user_count")])
+            .agg(*sums("view_count", "user_count"))
         )
         self._totals.add(batch, changes)
 

@@ -26,15 +26,16 @@ CONTEXTS = (
 
 def _situations(views: DataFrame) -> DataFrame:
     """Each step with its place in the session, its context so far and the page that follows."""
-    here = department(F.col("page"))
+    in_department = F.when(F.col("department") != "", F.struct(*VIEW_ORDER, "department"))
     swept = (
         Timelines.of(timed_views(views), HotKeys.find(views, SESSION), VIEW_ORDER)
         .with_copies(distinct=True)
         .with_next("page")
+        .transform(lambda steps: steps.withColumn("department", department(F.col("page"))))
         .with_running(
             views_before=Running(F.sum, F.col("copies"), exclusive=True),
             started=Running(F.min, F.col("time")),
-            browsing=Running(F.max, F.when(here != "", F.struct(*VIEW_ORDER))),
+            browsing=Running(F.max, in_department),
         )
     )
     return swept.rows.select(
@@ -44,7 +45,7 @@ def _situations(views: DataFrame) -> DataFrame:
         "copies",
         "page",
         page_kind(F.col("page")).alias("kind"),
-        department(F.col("browsing.page")).alias("department"),
+        F.coalesce("browsing.department", F.lit("")).alias("department"),
         F.col("next.page").alias("next_page"),
     )
 
@@ -71,7 +72,8 @@ def next_page_prediction(views: DataFrame, cutoff: int) -> DataFrame:
     moves = materialize(
         situations.where(is_past).groupBy("page", "kind", "department", "next_page").count()
     )
-    busiest = moves.groupBy("page").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "page").first()
+    traffic = moves.groupBy("page").agg(F.sum("count").alias("views"))
+    busiest = traffic.orderBy(F.desc("views"), "page").first()
 
     latest = situations.where(~is_past)
     predicted = latest.withColumn("predicted_page", F.lit(None).cast("string"))

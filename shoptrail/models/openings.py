@@ -1,5 +1,7 @@
 """What is known about a session after its first three views: those views, and its user's past."""
 
+from itertools import pairwise
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +13,9 @@ from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
 from shoptrail.operators.slices import Running
 from shoptrail.operators.timeline import Timelines
-from shoptrail.schema import SESSION, TRANS, VIEWS
+from shoptrail.schema import SESSION, TRANS
 from shoptrail.scratch import materialize
-from shoptrail.sessions.events import IDLE_SECONDS, VIEW_ORDER
+from shoptrail.sessions.events import IDLE_SECONDS, VIEW_ORDER, timed_views
 
 OPENING_VIEWS = 3
 
@@ -34,15 +36,16 @@ def _log_seconds(seconds: Column) -> Column:
     return F.when(seconds >= 0, F.log1p(F.least(seconds, F.lit(IDLE_SECONDS))))
 
 
-def _pause_before(number: int) -> Column:
-    return _log_seconds(_view(number)["time"] - _view(number - 1)["time"])
+def _pauses() -> list[Column]:
+    times = [_view(number)["time"] for number in range(1, OPENING_VIEWS + 1)]
+    return [_log_seconds(later - earlier) for earlier, later in pairwise(times)]
 
 
 def _sessions(views: DataFrame, trans: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*SESSION).orderBy(*VIEW_ORDER))
     # Spark applies the limit on the row number in every partition before it shuffles.
     openings = (
-        views.select(*SESSION, wide(VIEWS.time).alias("time"), "page")
+        timed_views(views)
         .withColumn("place", place)
         .where(F.col("place") <= OPENING_VIEWS)
         .groupBy(*SESSION)
@@ -65,13 +68,11 @@ def _facts(sessions: DataFrame) -> DataFrame:
 
     one, bought_at = F.lit(1), F.col("first_trans_time")
     wait = _log_seconds(bought_at - F.col("started"))
+    pause_total = sum(map(or_zero, _pauses()))
     facts = [
         fact(F.col("started"), sessions=one),
         fact(bought_at, buying_sessions=one, waits=wait.isNotNull(), wait_total=wait),
-        *[
-            fact(_view(number)["time"], pauses=one, pause_total=_pause_before(number))
-            for number in range(2, OPENING_VIEWS + 1)
-        ],
+        fact(F.array_max("opening")["time"], pauses=F.size("opening") - 1, pause_total=pause_total),
     ]
     return sessions.select("user_id", F.inline(F.array(*facts))).where(F.col("time").isNotNull())
 
@@ -96,12 +97,11 @@ def session_openings(views: DataFrame, trans: DataFrame) -> DataFrame:
     )
 
 
-def opening_features() -> Column:
-    """The feature vector of a row of ``session_openings``. It never looks at the purchase times."""
-    numbers = range(1, OPENING_VIEWS + 1)
-    page_kinds = [page_kind(_view(number)["page"]) for number in numbers]
-    kinds = [seen == kind for seen in page_kinds for kind in PAGE_KINDS]
-    pace = [value for pause in map(_pause_before, numbers[1:]) for value in (pause, pause == 0)]
+def with_features(openings: DataFrame) -> DataFrame:
+    """Add the vector ``features`` to ``session_openings``. It never looks at the purchase times."""
+    kinds = {f"kind_{n}": page_kind(_view(n)["page"]) for n in range(1, OPENING_VIEWS + 1)}
+    pages = [seen == kind for seen in map(F.col, kinds) for kind in PAGE_KINDS]
+    pace = [value for pause in _pauses() for value in (pause, pause == 0)]
 
     sessions, bought = F.col("sessions"), F.col("buying_sessions")
     past = [
@@ -111,4 +111,5 @@ def opening_features() -> Column:
         (F.col("pause_total") + 2 * _USUAL_PAUSE) / (F.col("pauses") + 2),
         (F.col("wait_total") + 2 * _USUAL_WAIT) / (F.col("waits") + 2),
     ]
-    return array_to_vector(F.array(*[or_zero(value.cast("double")) for value in kinds + pace + past]))
+    values = F.array(*[or_zero(value.cast("double")) for value in pages + pace + past])
+    return openings.withColumns(kinds).withColumn("features", array_to_vector(values)).drop(*kinds)

@@ -55,7 +55,7 @@ def session_conduct(views: DataFrame, trans: DataFrame) -> DataFrame:
 
 
 def _bins() -> dict[str, Column]:
-    """The bin of each trait. A trait has at most about 130 bins, however many sessions there are."""
+    """The bin of each trait. A trait has under 130 bins, however many sessions there are."""
 
     def doublings(name: str) -> Column:
         return F.signum(name) * F.ceil(F.log2(F.abs(name) + 1))

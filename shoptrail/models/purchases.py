@@ -5,7 +5,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.models.openings import opening_features, session_openings
+from shoptrail.models.openings import session_openings, with_features
 from shoptrail.schema import SESSION
 from shoptrail.scratch import materialize
 
@@ -16,7 +16,7 @@ _LABEL_QUANTILES = [0.02, 0.95]
 
 def _examples(sessions: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]:
     """The labelled sessions with their features, split into those before and from the cutoff."""
-    examples = materialize(sessions.withColumn("features", opening_features()))
+    examples = materialize(with_features(sessions).drop("opening"))
     is_past = F.col("started") < cutoff
     return examples.where(is_past).select("features", "label"), examples.where(~is_past)
 

@@ -57,7 +57,7 @@ class _Vocabulary(NamedTuple):
     def decode(self, patterns: DataFrame, *items: str) -> DataFrame:
         """``pages, session_count``: patterns with their items spelt out."""
         for item in items:
-            names = self.pages.select(F.col("item").alias(item), F.col("page").alias(f"{item}_page"))
+            names = self.pages.select("item", "page").toDF(item, f"{item}_page")
             patterns = patterns.join(names, item)
         pages = F.array(*[f"{item}_page" for item in items])
         return patterns.select(pages.alias("pages"), "session_count")

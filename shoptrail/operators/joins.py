@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail import settings
+from shoptrail.operators.rows import stack
 
 # Bounds the table of hot keys, which is collected and broadcast. A key that misses the list has
 # less than one part in this many of the work, and is handled whole like any ordinary key.
@@ -83,7 +84,9 @@ class HotKeys:
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row in one of its key's lanes. The partition id separates identical rows."""
         spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-        return self._assign(rows, lambda lanes: F.when(lanes > 1, F.pmod(spread, lanes)).otherwise(0))
+        return self._assign(
+            rows, lambda lanes: F.when(lanes > 1, F.pmod(spread, lanes)).otherwise(0)
+        )
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put each row in all of its key's lanes."""
@@ -114,7 +117,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield an inner ``lookup`` of ``rows`` for use in a loop; they are shuffled and sorted once."""
+    """Yield an inner ``lookup`` of ``rows`` for a loop; they are shuffled and sorted once."""
     hot = HotKeys.find(rows, keys)
     dealt = (
         hot.deal(rows)
@@ -138,10 +141,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     The matches of a key form a rectangle. A large one is cut into tiles that each make a fair
     load for a task, and each side is sent only to the tiles in its row or column.
     """
+    sides = {"_left": left, "_right": right}
     sizes = (
-        left.groupBy(*keys)
-        .agg(F.count("*").alias("_left"))
-        .join(right.groupBy(*keys).agg(F.count("*").alias("_right")), [*keys])
+        stack(rows.select(*keys, F.lit(True).alias(side)) for side, rows in sides.items())
+        .groupBy(*keys)
+        .agg(*[F.count(side).alias(side) for side in sides])
     )
     large, tile = _overloaded(sizes.withColumn("_load", F.col("_left") * 1.0 * F.col("_right")))
 

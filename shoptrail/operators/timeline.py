@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import settings
-from shoptrail.operators.joins import HotKeys
+from shoptrail.functions.time import period
+from shoptrail.operators.joins import HotKeys, lookup
 from shoptrail.operators.ranking import first_ranked
 from shoptrail.operators.slices import Running, neighbours, sliced_neighbours, sliced_running
+from shoptrail.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -43,6 +45,11 @@ class Timelines:
         """Each timeline divided into one per value of ``column``."""
         return replace(self, keys=[*self.keys, column])
 
+    def pruned(self, wanted: DataFrame) -> "Timelines":
+        """Spare the sorting of short timelines whose key is not in ``wanted``. Long ones stay."""
+        keys = [*self.keys]
+        return replace(self, short=self.short.join(wanted.select(keys).distinct(), keys))
+
     def transform(self, change: Transform) -> "Timelines":
         """Apply a row-by-row change that keeps the keys."""
         return self._map(change, change)
@@ -84,12 +91,14 @@ class Timelines:
     def keep_least(self, value: Column) -> "Timelines":
         """Keep the rows of each timeline that have its least ``value``, however many tie."""
 
-        def by_aggregate(rows: DataFrame) -> DataFrame:
-            # One row per hot key, of which there is a bounded number.
-            least = F.broadcast(rows.groupBy(*self.keys).agg(F.min(value).alias("_least")))
-            return rows.join(least, [*self.keys]).where(value == F.col("_least")).drop("_least")
+        def by_slices(rows: DataFrame) -> DataFrame:
+            sliced = rows.withColumn("_slice", period(self.order[0], self._slice_width))
+            leaders = materialize(first_ranked(sliced, [*self.keys, "_slice"], value))
+            least = leaders.groupBy(*self.keys).agg(F.min(value).alias("_least"))
+            compared = lookup(leaders, least, self.keys)
+            return compared.where(value == F.col("_least")).select(*rows.columns)
 
-        return self._map(lambda rows: first_ranked(rows, self.keys, value), by_aggregate)
+        return self._map(lambda rows: first_ranked(rows, self.keys, value), by_slices)
 
     @property
     def _slice_width(self) -> int:

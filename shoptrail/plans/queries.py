@@ -33,7 +33,7 @@ from shoptrail.schema import (
 from shoptrail.sources import tables
 from shoptrail.sources.csv_logs import Landing, restore_deliveries
 from shoptrail.sources.csv_tables import CsvStore
-from shoptrail.sources.database import DATABASE_NAMES, DatabaseStore
+from shoptrail.sources.database import DatabaseStore, database_name
 from shoptrail.sources.parquet import ParquetStore
 from shoptrail.sources.store import Store
 
@@ -59,10 +59,6 @@ def _staged(store: Store) -> DataFrame:
     )
 
 
-def _published(store: Store) -> DataFrame:
-    return publish.overview({table: store.read(table) for table in RESULTS})
-
-
 def csv_scan_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the page-view files, with nulls for what cannot be read."""
     return _deliveries(spark, data_dir, VIEWS).read().drop("line_text")
@@ -88,17 +84,17 @@ def process_job(
     """Replace the four result tables with those of the staged history."""
     store = ParquetStore.at(spark, target)
     publish.process(ParquetStore(spark, data_dir), store, stamp)
-    return _published(store)
+    return publish.overview(store)
 
 
 def ingest_then_process(
     spark: SparkSession, data_dir: str, stamp: datetime | None = None
 ) -> DataFrame:
     """Run one night on a copy of the staged history: append the deliveries, then publish."""
-    store = ParquetStore.at(spark)
-    for_each(spark, lambda log: store.append(log.staging, tables.staged(spark, data_dir, log)), LOGS)
+    history, store = ParquetStore(spark, data_dir), ParquetStore.at(spark)
+    for_each(spark, lambda log: store.append(log.staging, history.read(log.staging)), LOGS)
     publish.ingest_then_process(_all_deliveries(spark, data_dir), store, store, store, stamp)
-    return _published(store)
+    return publish.overview(store)
 
 
 def daily_catchup_runs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -154,8 +150,8 @@ def csv_export(
     """Export the four results as CSV, and return them with the stamp as the files spell it."""
     store = CsvStore(spark, target or scratch.new_folder(spark, "export"))
     publish.process(ParquetStore(spark, data_dir), store, stamp)
-    as_spelt = {STAMP: StringType()}
-    return publish.overview({table: store.read(table.with_columns(**as_spelt)) for table in RESULTS})
+    stamps_as_text = [table.with_columns(created_on=StringType()) for table in RESULTS]
+    return publish.overview(store, stamps_as_text)
 
 
 def partition_staging_by_day(
@@ -206,7 +202,8 @@ def database_subquery_scan(
 
     def fill_and_scan(log: Log) -> DataFrame:
         database.replace(log.staging, tables.staged(spark, data_dir, log))
-        rows = database.scan(subquery.format(table=log.staging.name), DATABASE_NAMES[log.time])
+        statement = subquery.format(table=database_name(log.staging.name))
+        rows = database.scan(statement, split_by=database_name(log.time))
         return rows.toDF(*log.staging.columns).select(*common_fields(log), STAMP)
 
     return for_both_logs(spark, fill_and_scan)

@@ -9,15 +9,15 @@ that each view reads the credit it earns from a running sum.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import or_zero
+from shoptrail.functions.numbers import or_zero, sums
 from shoptrail.functions.time import WEEK, wide
 from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
 from shoptrail.operators.slices import Running
 from shoptrail.operators.timeline import Timelines
-from shoptrail.schema import TRANS, VIEWS
+from shoptrail.schema import TRANS
 from shoptrail.scratch import materialize
-from shoptrail.sessions.events import events
+from shoptrail.sessions.events import events, timed_views
 
 RULES = ("first_touch", "last_touch", "equal_share")
 
@@ -32,9 +32,9 @@ def _point(time: Column, phase: int, *values: Column) -> Column:
 
 def _stretches(hits: DataFrame, trans: DataFrame, hot: HotKeys, lookback: int) -> DataFrame:
     """Per user and purchase time: the number of touches, and the first and last second of them."""
-    bought_at = F.col("bought_at")
+    bought_at = wide(TRANS.time)
     ends = F.array(_point(bought_at - lookback, _OPEN), _point(bought_at, _CLOSE))
-    probes = trans.select("user_id", wide(TRANS.time).alias("bought_at")).select("*", F.inline(ends))
+    probes = trans.select("user_id", bought_at.alias("bought_at"), F.inline(ends))
 
     phase = F.col("phase")
     second = F.when(phase == _VIEW, F.struct("time", "copies"))
@@ -77,7 +77,7 @@ def _switches(stretches: DataFrame) -> DataFrame:
     return (
         stretches.select("user_id", F.inline(F.array(*points)))
         .groupBy("user_id", *_ORDER)
-        .agg(*[F.sum(name).alias(name) for name in ("switched_on", *RULES)])
+        .agg(*sums("switched_on", *RULES))
     )
 
 
@@ -88,7 +88,7 @@ def multi_touch_attribution(views: DataFrame, trans: DataFrame, lookback: int =
     it up to its own time. Under each rule it hands out a credit of 1, split equally among ties.
     """
     hot = HotKeys.find(events(views, trans), ["user_id"])
-    hits = views.select("user_id", wide(VIEWS.time).alias("time"), F.lit(_VIEW).alias("phase"), "page")
+    hits = timed_views(views).drop("session_id").withColumn("phase", F.lit(_VIEW))
     switches = materialize(_switches(_stretches(hits, trans, hot, lookback)))
     swept = (
         Timelines.of(stack([hits, switches]), hot, _ORDER)

@@ -20,11 +20,9 @@ def nearest_pairs(views: DataFrame, trans: DataFrame) -> DataFrame:
     A view can only be nearest to the purchase time just before or just after it. Those two are
     carried along the session's timeline, so no other pair is ever formed.
     """
-    hot = HotKeys.find(events(views, trans), SESSION)
-    buying_views = hot.join(timed_views(views), trans.select(*SESSION).distinct(), "semi")
     purchase_times = trans.groupBy(*SESSION, wide(TRANS.time).alias("time")).count()
     is_view = F.col("count").isNull()
-    rows = stack([buying_views, purchase_times]).withColumn("is_view", is_view)
+    rows = stack([timed_views(views), purchase_times]).withColumn("is_view", is_view)
     purchase = F.when(~is_view, F.struct("time", "count"))
 
     def candidates(swept: DataFrame) -> DataFrame:
@@ -33,9 +31,12 @@ def nearest_pairs(views: DataFrame, trans: DataFrame) -> DataFrame:
         return paired.where(F.col("purchase").isNotNull())
 
     return (
-        Timelines.of(rows, hot, ["time", "is_view"])
+        Timelines.of(rows, HotKeys.find(events(views, trans), SESSION), ["time", "is_view"])
+        .pruned(trans)
         .with_copies()
-        .with_running(before=Running(F.max, purchase), after=Running(F.min, purchase, backward=True))
+        .with_running(
+            before=Running(F.max, purchase), after=Running(F.min, purchase, backward=True)
+        )
         .transform(candidates)
         .keep_least(F.abs(F.col("purchase.time") - F.col("time")))
         .rows.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import or_zero
+from shoptrail.functions.numbers import or_zero, sums
 from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.ranking import with_rank
 from shoptrail.reports.pages import session_page_hits
@@ -25,8 +25,7 @@ def page_scorecard(views: DataFrame, trans: DataFrame) -> DataFrame:
         F.count("bought").alias("buying_sessions"),
     )
     by_page = by_user.groupBy("page").agg(
-        *[F.sum(name).alias(name) for name in ("page_count", "session_count", "buying_sessions")],
-        F.count("*").alias("user_count"),
+        *sums("page_count", "session_count", "buying_sessions"), F.count("*").alias("user_count")
     )
     figures = materialize(by_page.join(transactions_per_page(views, trans), "page", "left"))
     return with_rank(figures, "page_count").select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import sums
 from shoptrail.functions.time import period
 from shoptrail.operators.joins import lookup
 from shoptrail.schema import SESSION
@@ -27,7 +28,7 @@ def sessionize_by_gap(views: DataFrame, trans: DataFrame, gap: int = IDLE_SECOND
         )
     )
     bounds = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")]
-    counts = [F.sum(name).alias(name) for name in ("view_count", "trans_count")]
+    counts = sums("view_count", "trans_count")
 
     in_order = Window.partitionBy("user_id").orderBy("period")
     pause = F.col("start_time") - F.lag("end_time").over(in_order)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 MIN_HOT_ROWS = "spark.shoptrail.minHotRows"
 ROWS_PER_TASK = "spark.shoptrail.rowsPerTask"
 SLICE_SECONDS = "spark.shoptrail.sliceSeconds"
+RESULT_BUCKETS = "spark.shoptrail.resultBuckets"
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -25,6 +26,11 @@ def slice_seconds(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_SECONDS, "900"))
 
 
+def result_buckets(spark: SparkSession) -> int:
+    """The hash buckets of a new incremental result. An existing one keeps its own number."""
+    return int(spark.conf.get(RESULT_BUCKETS, "8"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,7 +25,7 @@ def approx_users_per_page(views: DataFrame) -> DataFrame:
 
 
 def daily_audiences(views: DataFrame) -> DataFrame:
-    """``page, event_date, view_count, audience``: a mergeable sketch of each page's users by day."""
+    """``page, event_date, view_count, audience``: a mergeable sketch of a page's daily users."""
     return views.groupBy("page", utc_date(VIEWS.time).alias("event_date")).agg(
         F.count("*").alias("view_count"), _sketch("user_id").alias("audience")
     )

@@ -15,9 +15,9 @@ from shoptrail.scratch import materialize
 # chance 1/15, and so in one of 48 bands with 96%. For large audiences that is at least 99%.
 BANDS = 48
 
-# Sketches of 2^9 users are exact up to that size. Beyond it they estimate a similarity with a
+# Sketches of 2^10 users are exact up to that size. Beyond it they estimate a similarity with a
 # standard error of about 0.02, so a pair has to fall short by three of those to be discarded.
-SKETCH_PRECISION = 9
+SKETCH_PRECISION = 10
 SKETCH_MARGIN = 0.06
 
 
@@ -63,8 +63,9 @@ def _plausible(pairs: DataFrame, hashed: DataFrame, min_similarity: float) -> Da
         hot = HotKeys.find(pairs, [f"page_{suffix}"])
         sketched = hot.join(sketched, _side(sketches, suffix, "page", "sketch"))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_x", "sketch_y"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_x", "sketch_y"))
-    return sketched.where(shared >= (min_similarity - SKETCH_MARGIN) * either).select(*pairs.columns)
+    either = F.col("users_x") + F.col("users_y") - shared
+    close_enough = shared >= (min_similarity - SKETCH_MARGIN) * either
+    return sketched.where(close_enough).select(*pairs.columns)
 
 
 def similar_pages(

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,14 @@ class Folder:
         """Whether the folder exists."""
         return self.file_system.exists(self.hadoop_path)
 
-    def holds(self, name: str) -> bool:
-        """Whether a file or folder of this name lies directly inside."""
-        return (self / name).exists()
+    def is_complete(self) -> bool:
+        """Whether a Spark job has finished writing the folder."""
+        return (self / "_SUCCESS").exists()
+
+    def replace_with(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the folder's whole content, as Parquet, and return them as written."""
+        rows.write.parquet(self.path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def names(self) -> list[str]:
         """The names of what lies directly inside, sorted; none if the folder does not exist."""

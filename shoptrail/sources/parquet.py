@@ -54,6 +54,4 @@ class ParquetStore:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that has no declaration, and return what was written."""
-        path = self.folder(name).path
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.folder(name).replace_with(rows)

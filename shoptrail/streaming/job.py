@@ -65,8 +65,8 @@ def _file_sink(rows: DataFrame, folder: Folder) -> DataStreamWriter:
 def _side_tables(
     feeds: Sequence[Feed], folder: Folder, untimely: bool
 ) -> dict[str, DataStreamWriter]:
-    names = {feed: f"set_aside_{feed.log.name}" for feed in feeds}
-    return {name: _file_sink(feed.set_aside(untimely), folder / name) for feed, name in names.items()}
+    streams = {f"set_aside_{feed.log.name}": feed.set_aside(untimely) for feed in feeds}
+    return {name: _file_sink(rows, folder / name) for name, rows in streams.items()}
 
 
 def appending_job(rows: DataFrame, feeds: Sequence[Feed], folder: Folder) -> StreamJob:

@@ -19,8 +19,9 @@ def _replayed(
     spark: SparkSession, data_dir: str, build: Callable[..., StreamJob], *logs: Log
 ) -> DataFrame:
     folder = Folder(spark, scratch.new_folder(spark, "stream"))
-    recordings = {Feed(log, folder / log.feed.name): tables.feed(spark, data_dir, log) for log in logs}
-    return replay_feeds(build(*recordings, folder / "job"), recordings)
+    feeds = [Feed(log, folder / log.feed.name) for log in logs]
+    recordings = {feed: tables.feed(spark, data_dir, feed.log) for feed in feeds}
+    return replay_feeds(build(*feeds, folder / "job"), recordings)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,13 +36,13 @@ def page_popularity(views: Feed, folder: Folder) -> StreamJob:
 
 
 def users_per_page(views: Feed, folder: Folder) -> StreamJob:
-    """Visits per page. Visits stay in the state store for good, since a session can always return."""
+    """Visits per page. They stay in the state store for good, since a session can return."""
     visits = first_sightings(views.valid().select(*VISIT))
     return merging_job(visits.select("page"), [views], folder, VisitCounts(folder))
 
 
 def transactions_per_page(views: Feed, trans: Feed, folder: Folder) -> StreamJob:
-    """Last-page attribution; a session's credit moves when a later view or earlier purchase comes."""
+    """Last-page attribution; a session's credit moves with a later view or earlier purchase."""
     rows = events(views.valid(), trans.valid())
     return merging_job(rows, [views, trans], folder, PageCredits(folder))
 

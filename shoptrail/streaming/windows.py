@@ -97,10 +97,11 @@ def abandoned_carts(
     purchases = trans.timely().select(*SESSION, "event_at", TRANS.time)
 
     viewed, bought = F.col(VIEWS.time), F.col(TRANS.time)
+    sliding = F.window("event_at", f"{2 * patience} seconds", f"{patience} seconds")
     middle = F.unix_seconds("window.start") + patience
     windows = (
         stack([carts, purchases])
-        .withColumn("window", F.window("event_at", f"{2 * patience} seconds", f"{patience} seconds"))
+        .withColumn("window", sliding)
         .groupBy(*SESSION, "window")
         .agg(
             F.collect_set(F.when(viewed < middle, viewed)).alias("cart_times"),

@@ -1,7 +1,5 @@
 """Telling scripts from people by how fast they fetch pages."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,37 +18,34 @@ def automated_sessions(
 ) -> DataFrame:
     """The sessions with ``burst_views`` views that are less than ``burst_seconds`` apart.
 
-    A burst touches at most two clock periods of its own length, so one of them holds half of it.
-    Only the three periods around such a busy one are examined second by second.
+    A clock period of that length with enough views settles the matter. Any other burst touches two
+    periods, of which one holds at least half of it, so only the surroundings of such busy periods
+    are examined second by second.
     """
     timed = views.select(
         *SESSION, wide(VIEWS.time).alias("time"), period(VIEWS.time, burst_seconds).alias("period")
     )
-    busy = F.col("period")
-    surroundings = materialize(
-        timed.groupBy(*SESSION, "period")
+    busy = materialize(
+        timed.groupBy(*SESSION, F.col("period").alias("busy_period"))
         .count()
-        .where(F.col("count") >= math.ceil(burst_views / 2))
-        .select(
-            *SESSION,
-            busy.alias("busy_period"),
-            F.explode(F.sequence(busy - 1, busy + 1)).alias("period"),
-        )
+        .where(F.col("count") * 2 >= burst_views)
     )
+    obvious = busy.where(F.col("count") >= burst_views).select(*SESSION).distinct()
+    around = F.sequence(F.col("busy_period") - 1, F.col("busy_period") + 1)
+    surroundings = lookup(busy, obvious, SESSION, "anti").withColumn("period", F.explode(around))
+
+    # A session that is not obvious has fewer than ``burst_views`` views in any period.
     burst = (
         Window.partitionBy(*SESSION, "busy_period")
         .orderBy("time")
         .rangeBetween(Window.currentRow, burst_seconds - 1)
     )
-    return (
+    straddling = (
         lookup(timed, surroundings, [*SESSION, "period"])
-        .groupBy(*SESSION, "busy_period", "time")
-        .count()
-        .withColumn("in_burst", F.sum("count").over(burst))
+        .select(*SESSION, F.count("*").over(burst).alias("in_burst"))
         .where(F.col("in_burst") >= burst_views)
-        .select(*SESSION)
-        .distinct()
     )
+    return obvious.union(straddling.select(*SESSION)).distinct()
 
 
 def popularity_without_bots(views: DataFrame) -> DataFrame:

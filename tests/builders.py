@@ -67,6 +67,15 @@ def trans(spark: SparkSession, rows: Iterable[tuple] = EXAMPLE_TRANS) -> DataFra
     return frame(spark, TRANS.staging, [(*row, LOADED) for row in rows])
 
 
+def logs(
+    spark: SparkSession,
+    view_rows: Iterable[tuple] = EXAMPLE_VIEWS,
+    trans_rows: Iterable[tuple] = EXAMPLE_TRANS,
+) -> tuple[DataFrame, DataFrame]:
+    """Staged ``views`` and ``trans`` together."""
+    return views(spark, view_rows), trans(spark, trans_rows)
+
+
 def write_csv(path: Path, rows: Sequence[tuple | str]) -> None:
     """A headed CSV file; a row given as text is written as it is."""
     lines = [row if isinstance(row, str) else ",".join(map(str, row)) for row in rows]
@@ -85,5 +94,6 @@ def write_folder(root: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """A data folder with the given rows by table name; tables not named are empty."""
     for log in LOGS:
         for table in (log.staging, log.feed, log.archive):
-            pq.write_table(_arrow(table, tables.get(table.name, [])), root / f"{table.name}.parquet")
+            rows = _arrow(table, tables.get(table.name, []))
+            pq.write_table(rows, root / f"{table.name}.parquet")
     return str(root)

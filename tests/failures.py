@@ -4,11 +4,18 @@ from collections.abc import Callable
 
 import pytest
 
+from shoptrail.schema import Table
+
 
 class Outage(Exception):
     """A failure that a test has planted."""
 
 
+def writing(table: Table) -> Callable[..., bool]:
+    """A condition for ``fail`` that picks a store's writes to one table."""
+    return lambda store, written, rows: written.name == table.name
+
+
 def fail(
     monkeypatch: pytest.MonkeyPatch, owner: type, method: str, when: Callable[..., bool], times: int
 ) -> list[tuple]:

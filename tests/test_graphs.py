@@ -21,7 +21,7 @@ def walk(session, pages):
 def test_a_long_chain_of_shared_sessions_is_one_group(spark, tiny_tasks):
     views = [(f"U{n:03}", f"S{n}", 0, "/") for n in range(200) if n != 150]
     trans = [(f"U{n + 1:03}", f"S{n}", 0, "A") for n in range(200)]
-    groups = linked_user_groups(builders.views(spark, views), builders.trans(spark, trans))
+    groups = linked_user_groups(*builders.logs(spark, views, trans))
     assert Counter(row[1:] for row in tuples(groups)) == {("U000", 151): 151, ("U151", 50): 50}
 
 

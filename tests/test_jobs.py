@@ -18,7 +18,7 @@ from shoptrail.sources.parquet import ParquetStore
 from tests import builders
 from tests.builders import EXAMPLE_TRANS, EXAMPLE_VIEWS, LOADED
 from tests.comparison import tuples
-from tests.failures import Outage, fail
+from tests.failures import Outage, fail, writing
 
 LATER = LOADED + timedelta(days=1)
 NO_DELAY = timedelta(0)
@@ -66,10 +66,11 @@ def test_every_feed_row_is_staged_or_quarantined(spark, store, awkward_shop):
 def test_one_run_has_one_stamp_and_a_failed_load_keeps_its_results(store, landings, monkeypatch):
     ingest_then_process(landings, store, store, store)
     before = results(store)
-    stamps = {row[-1] for rows in [*before.values(), tuples(store.read(VIEWS.staging))] for row in rows}
+    written = [*before.values(), tuples(store.read(VIEWS.staging))]
+    stamps = {row[-1] for rows in written for row in rows}
     assert len(stamps) == 1 and None not in stamps
 
-    fail(monkeypatch, ParquetStore, "append", lambda _, table, rows: table is TRANS.staging, times=1)
+    fail(monkeypatch, ParquetStore, "append", writing(TRANS.staging), times=1)
     with pytest.raises(Outage):
         ingest_then_process(landings, store, store, store)
     assert results(store) == before
@@ -78,7 +79,7 @@ def test_one_run_has_one_stamp_and_a_failed_load_keeps_its_results(store, landin
 def test_processing_again_after_a_stop_changes_only_the_stamp(store, landings, monkeypatch):
     ingest_then_process(landings, store, store, store, LOADED)
     before = results(store)
-    fail(monkeypatch, ParquetStore, "replace", lambda _, table, rows: table is PAGE_TRANS, times=1)
+    fail(monkeypatch, ParquetStore, "replace", writing(PAGE_TRANS), times=1)
     with pytest.raises(Outage):
         process(store, store)
     process(store, store, LATER)
@@ -101,10 +102,7 @@ class TestCatchUp:
         return builders.landings(spark, tmp_path)
 
     def test_five_retries_load_nothing_twice(self, store, landings, monkeypatch):
-        def second_append(_, table, rows):
-            return table is TRANS.staging
-
-        failures = fail(monkeypatch, ParquetStore, "append", second_append, times=5)
+        failures = fail(monkeypatch, ParquetStore, "append", writing(TRANS.staging), times=5)
         assert tuples(catch_up(landings, store, retry_delay=NO_DELAY)) == self.RUNS
         assert len(failures) == 5
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.models import queries
 from shoptrail.models.forecast import page_traffic_forecast
 from shoptrail.models.next_page import next_page_prediction
-from shoptrail.models.openings import opening_features, session_openings
+from shoptrail.models.openings import session_openings, with_features
 from shoptrail.models.outliers import unusual_session_scores
 from shoptrail.models.purchases import purchase_propensity, time_to_purchase_model
 from shoptrail.models.queries import DEFAULT_CUTOFF as CUTOFF
@@ -107,17 +107,18 @@ def test_features_ignore_everything_but_the_opening_and_the_past(spark, tiny_tas
     hidden_trans = [("U", "now", 900, "A"), ("U", "now", 1015, "A"), ("U", "next0", 1000, "A")]
 
     def features(view_rows, trans_rows):
-        sessions = session_openings(builders.views(spark, view_rows), builders.trans(spark, trans_rows))
-        return sessions.where("session_id = 'now'").select(opening_features()).first()[0].toArray()
+        sessions = session_openings(*builders.logs(spark, view_rows, trans_rows))
+        return with_features(sessions).where("session_id = 'now'").first().features.toArray()
 
     known = features(past_views + opening, past_trans)
-    assert features(past_views + opening + hidden_views, past_trans + hidden_trans) == pytest.approx(known)
+    with_hidden = features(past_views + opening + hidden_views, past_trans + hidden_trans)
+    assert with_hidden == pytest.approx(known)
     assert features(past_views + opening, []) != pytest.approx(known)
 
 
 @pytest.mark.parametrize("cutoff", [0, 150, 600])
 def test_purchase_models_cope_with_next_to_no_training(spark, cutoff):
-    logs = builders.views(spark), builders.trans(spark)
+    logs = builders.logs(spark)
     assert all(0 <= row.probability <= 1 for row in purchase_propensity(*logs, cutoff).collect())
     times = time_to_purchase_model(*logs, cutoff).collect()
     assert times and all(0 <= row.predicted_seconds < math.inf for row in times)
@@ -137,7 +138,7 @@ def test_next_page_beats_the_commonest_one(spark, medium_shop):
 
 
 @pytest.mark.parametrize("cutoff", [CUTOFF, builders.INT_MIN])
-def test_next_page_numbers_every_step_of_the_latest_sessions(spark, tiny_tasks, awkward_shop, cutoff):
+def test_next_page_numbers_all_the_latest_steps(spark, tiny_tasks, awkward_shop, cutoff):
     predicted = queries.next_page_prediction(spark, awkward_shop, cutoff)
     latest = f"""
         SELECT * EXCLUDE (started), {cutoff == CUTOFF} AS predicted_page

@@ -63,10 +63,11 @@ def test_tiled_join_equals_a_plain_join_and_spreads_its_output(spark, tiny_tasks
 
 def test_timelines_equal_plain_windows(spark, tiny_tasks):
     rows, value = skewed(spark, 1500), F.col("value")
+    time_of_a_four = F.when(value == 4, F.col("time"))
     measures = {
         "total": Running(F.sum, value),
         "earlier": Running(F.sum, value, exclusive=True),
-        "upcoming": Running(F.min, F.when(value == 4, F.col("time")), backward=True, exclusive=True),
+        "upcoming": Running(F.min, time_of_a_four, backward=True, exclusive=True),
     }
     windows = {name: measure.over(["key"], ["time"]) for name, measure in measures.items()}
     plain = rows.withColumns(windows | neighbours(F.struct("time"), ["key"], ["time"]))
@@ -86,7 +87,7 @@ def test_a_long_timeline_is_shared_by_many_tasks(spark):
 
 
 def test_ranks_equal_a_plain_window(spark):
-    counts = skewed(spark, 300).selectExpr("time", "pmod(time, 3) AS day", "coalesce(value, 0) AS n")
+    counts = skewed(spark, 300).selectExpr("time", "pmod(time, 3) AS day", "nvl(value, 0) AS n")
     plain = counts.withColumn("rank", F.rank().over(Window.partitionBy("day").orderBy(F.desc("n"))))
     assert tuples(with_rank(counts, "n", within=["day"])) == tuples(plain)
 

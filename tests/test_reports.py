@@ -15,7 +15,7 @@ def loads(request):
 
 @pytest.fixture
 def logs(spark, loads):
-    return builders.views(spark, EXAMPLE_VIEWS * loads), builders.trans(spark, EXAMPLE_TRANS * loads)
+    return builders.logs(spark, EXAMPLE_VIEWS * loads, EXAMPLE_TRANS * loads)
 
 
 def test_tied_pages_share_a_rank_and_leave_a_gap(logs, loads):
@@ -58,7 +58,7 @@ def test_halves_round_away_from_zero_and_deltas_do_not_overflow(spark):
     views += [("+", "one", 0, "/"), ("-", "one", 0, "/"), ("far", "S", INT_MIN, "/")]
     trans = [("+", "many", 1, "A"), ("+", "one", 2, "A"), ("far", "S", INT_MAX, "A")]
     trans += [("-", "many", -1, "A"), ("-", "one", -2, "A")]
-    means = purchases.time_to_purchase(builders.views(spark, views), builders.trans(spark, trans))
+    means = purchases.time_to_purchase(*builders.logs(spark, views, trans))
     assert dict(tuples(means)) == {"+": 1.01, "-": -1.01, "far": 2**32 - 1}
 
 

@@ -14,7 +14,7 @@ from shoptrail.streaming.ingest import watch_landings
 from tests import builders
 from tests.builders import EXAMPLE_TRANS, EXAMPLE_VIEWS, at
 from tests.comparison import tuples
-from tests.failures import Outage, fail
+from tests.failures import Outage, fail, writing
 
 HOUR = 3600
 NOON = 1_713_182_400
@@ -103,7 +103,7 @@ def test_the_join_pairs_rows_in_either_order_and_then_forgets_them(folder, views
     assert tuples(deltas) == [("U", 0), ("U", 1800), ("V", 200)]
 
 
-def test_a_stop_after_storing_a_batch_neither_repeats_it_nor_loses_state(folder, views, monkeypatch):
+def test_a_stop_after_storing_a_batch_repeats_and_loses_nothing(folder, views, monkeypatch):
     merge = VisitCounts.merge
 
     def merge_then_stop(*arguments):
@@ -131,7 +131,7 @@ def test_each_landed_file_is_staged_exactly_once(spark, tmp_path, store, monkeyp
 
     # The last line is made up to be rejected.
     builders.write_csv(tmp_path / "views/first.csv", [*EXAMPLE_VIEWS, "collector restarted"])
-    fail(monkeypatch, ParquetStore, "append", lambda _, table, rows: "staged" in table.name, times=1)
+    fail(monkeypatch, ParquetStore, "append", writing(VIEWS.staging), times=1)
     with pytest.raises(StreamingQueryException):
         run()
     assert run() == run() == {"first.csv": 12}
