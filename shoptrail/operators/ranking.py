@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero
+from shoptrail.operators.joins import HotKeys
 
 
 def rank_table(counts: DataFrame, measure: str, within: Sequence[str] = ()) -> DataFrame:
@@ -47,12 +48,15 @@ def first_ranked(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFra
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def first_ranked_copies(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+def first_ranked_copies(rows: DataFrame, hot: HotKeys, order: Column) -> DataFrame:
     """``first_ranked`` for rows that may repeat without limit: one row each, with its ``copies``.
 
-    The winners of each input partition are counted on their own before they compete.
+    If some key is hot, the winners of each input partition are counted before they compete.
     """
-    local = first_ranked(rows.withColumn("_part", F.spark_partition_id()), [*keys, "_part"], order)
-    counted = local.groupBy(*rows.columns, "_part").agg(F.count("*").alias("copies"))
-    winners = first_ranked(counted, keys, order)
-    return winners.groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
+    contenders, copies = rows, F.count("*")
+    if hot.values is not None:
+        in_parts = rows.withColumn("_part", F.spark_partition_id())
+        local = first_ranked(in_parts, [*hot.keys, "_part"], order)
+        contenders, copies = local.groupBy(*in_parts.columns).count(), F.sum("count")
+    winners = first_ranked(contenders, hot.keys, order)
+    return winners.groupBy(*rows.columns).agg(copies.alias("copies"))

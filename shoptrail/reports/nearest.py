@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import exact
 from shoptrail.functions.time import wide
-from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
 from shoptrail.operators.slices import Running
 from shoptrail.operators.timeline import Timelines
 from shoptrail.reports.purchases import credit_pages
 from shoptrail.schema import SESSION, TRANS, VIEWS
-from shoptrail.sessions.events import events, timed_views
+from shoptrail.sessions.events import hot_sessions, timed_views
 
 
 def nearest_pairs(views: DataFrame, trans: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def nearest_pairs(views: DataFrame, trans: DataFrame) -> DataFrame:
         return paired.where(F.col("purchase").isNotNull())
 
     return (
-        Timelines.of(rows, HotKeys.find(events(views, trans), SESSION), ["time", "is_view"])
+        Timelines.of(rows, hot_sessions(views, trans), ["time", "is_view"])
         .pruned(trans)
         .with_copies()
         .with_running(

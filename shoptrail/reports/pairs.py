@@ -7,7 +7,7 @@ from shoptrail.functions.time import wide
 from shoptrail.operators.joins import tiled_join
 from shoptrail.operators.rows import repeat, stack
 from shoptrail.reports.nearest import nearest_pairs
-from shoptrail.reports.purchases import earliest, latest, pair_ends, timestamp_delta
+from shoptrail.reports.purchases import extreme_pairs, timestamp_delta
 from shoptrail.schema import SESSION, TRANS, VIEWS
 
 
@@ -29,8 +29,8 @@ def session_join(views: DataFrame, trans: DataFrame) -> DataFrame:
 def session_top_pairs(views: DataFrame, trans: DataFrame) -> DataFrame:
     """Each session's pairs with the ``smallest``, ``largest`` and ``nearest`` delta, ties kept."""
     rules = {
-        "smallest": pair_ends(latest(views, VIEWS, "page"), earliest(trans, TRANS)),
-        "largest": pair_ends(earliest(views, VIEWS, "page"), latest(trans, TRANS)),
+        "smallest": extreme_pairs(views, trans, "smallest", ["page"]),
+        "largest": extreme_pairs(views, trans, "largest", ["page"]),
         "nearest": nearest_pairs(views, trans),
     }
     picked = stack(

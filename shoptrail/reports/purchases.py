@@ -6,6 +6,9 @@ transactions, and the largest the earliest views with the latest transactions. S
 reduced to its rows at one end of the session, and ties are multiplied instead of enumerated.
 """
 
+from collections.abc import Collection
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from shoptrail.functions.numbers import exact, rounded_mean, sum_if
 from shoptrail.functions.time import wide
 from shoptrail.operators.ranking import first_ranked_copies
 from shoptrail.schema import SESSION, TRANS, VIEWS, Log
+from shoptrail.sessions.events import hot_sessions
 
 
 def timestamp_delta() -> Column:
@@ -20,23 +24,29 @@ def timestamp_delta() -> Column:
     return wide(TRANS.time) - wide(VIEWS.time)
 
 
-def earliest(rows: DataFrame, log: Log, *columns: str) -> DataFrame:
-    """Each session's earliest time in a log, with the ``copies`` of each value of ``columns``."""
-    return first_ranked_copies(rows.select(*SESSION, log.time, *columns), SESSION, F.asc(log.time))
-
+def extreme_pairs(
+    views: DataFrame,
+    trans: DataFrame,
+    delta: Literal["smallest", "largest"],
+    details: Collection[str] = (),
+) -> DataFrame:
+    """Each session's pairs with its smallest or largest delta.
 
-def latest(rows: DataFrame, log: Log, *columns: str) -> DataFrame:
-    """Each session's latest time in a log, with the ``copies`` of each value of ``columns``."""
-    return first_ranked_copies(rows.select(*SESSION, log.time, *columns), SESSION, F.desc(log.time))
+    A row has the two times and the ``details`` asked for (``page``, ``transaction_kind``), and it
+    stands for ``pairs`` pairs that agree in all of those.
+    """
+    hot = hot_sessions(views, trans)
 
+    def end_of(rows: DataFrame, log: Log, latest: bool) -> DataFrame:
+        kept = rows.select(log.fields if log.detail in details else [*SESSION, log.time])
+        order = F.desc(log.time) if latest else F.asc(log.time)
+        return first_ranked_copies(kept, hot, order).withColumnRenamed("copies", log.name)
 
-def pair_ends(view_ends: DataFrame, trans_ends: DataFrame) -> DataFrame:
-    """Match two results of ``earliest`` or ``latest``; a row stands for ``pairs`` equal pairs."""
     return (
-        view_ends.withColumnRenamed("copies", "_views")
-        .join(trans_ends.withColumnRenamed("copies", "_trans"), SESSION)
-        .withColumn("pairs", exact(F.col("_views")) * F.col("_trans"))
-        .drop("_views", "_trans")
+        end_of(views, VIEWS, latest=delta == "smallest")
+        .join(end_of(trans, TRANS, latest=delta == "largest"), SESSION)
+        .withColumn("pairs", exact(F.col(VIEWS.name)) * F.col(TRANS.name))
+        .drop(VIEWS.name, TRANS.name)
     )
 
 
@@ -64,12 +74,12 @@ def transactions_per_page(views: DataFrame, trans: DataFrame) -> DataFrame:
     That holds even if the view came after the purchase. Tied views and tied first transactions
     all count, and pages without a credit get no row.
     """
-    return credit_pages(pair_ends(latest(views, VIEWS, "page"), earliest(trans, TRANS)))
+    return credit_pages(extreme_pairs(views, trans, "smallest", ["page"]))
 
 
 def transactions_per_page_by_kind(views: DataFrame, trans: DataFrame) -> DataFrame:
     """``transactions_per_page`` split into ``kind_a``, ``kind_b`` and ``kind_other``."""
-    picked = pair_ends(latest(views, VIEWS, "page"), earliest(trans, TRANS, TRANS.detail))
+    picked = extreme_pairs(views, trans, "smallest", ["page", TRANS.detail])
     kind, pairs = F.col(TRANS.detail), F.col("pairs").cast("long")
     return picked.groupBy("page").agg(
         sum_if(kind == "A", pairs).alias("kind_a"),
@@ -84,5 +94,4 @@ def time_to_purchase(views: DataFrame, trans: DataFrame) -> DataFrame:
 
     A session weighs as many times as it has tied pairs, and negative times stay in the mean.
     """
-    picked = pair_ends(earliest(views, VIEWS), latest(trans, TRANS))
-    return mean_purchase_time(total_purchase_time(picked))
+    return mean_purchase_time(total_purchase_time(extreme_pairs(views, trans, "largest")))

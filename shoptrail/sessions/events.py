@@ -25,6 +25,11 @@ def events(views: DataFrame, trans: DataFrame) -> DataFrame:
     return stack([views.select(*shared(VIEWS), "page"), trans.select(*shared(TRANS))])
 
 
+def hot_sessions(views: DataFrame, trans: DataFrame) -> HotKeys:
+    """The sessions whose rows in both logs are too many for one task."""
+    return HotKeys.find(views.select(SESSION).union(trans.select(SESSION)), SESSION)
+
+
 def timed_views(views: DataFrame) -> DataFrame:
     """``user_id, session_id, time, page``: the views with their time in 64 bits."""
     return views.select(*SESSION, wide(VIEWS.time).alias("time"), "page")

@@ -6,8 +6,16 @@ Everything here is made up for the tests, including the deliberately corrupted C
 import random
 from datetime import timedelta
 
+from shoptrail import settings
 from tests.builders import INT_MAX, INT_MIN, at
 
+# Makes small inputs take the paths that hot keys take in large ones.
+TINY_TASKS = {
+    settings.MIN_HOT_ROWS: "5",
+    settings.ROWS_PER_TASK: "20",
+    settings.SLICE_SECONDS: "60",
+}
+
 DAY = 86_400
 CUTOFF = 1_712_534_400
 FEED_START = CUTOFF + 7 * DAY

@@ -40,9 +40,7 @@ def own_working_folders() -> Iterator[None]:
 
 @pytest.fixture
 def tiny_tasks(spark) -> Iterator[None]:
-    """Makes small inputs take the paths that hot keys take in large ones."""
-    tiny = {settings.MIN_HOT_ROWS: "5", settings.ROWS_PER_TASK: "20", settings.SLICE_SECONDS: "60"}
-    with settings.overridden(spark, tiny):
+    with settings.overridden(spark, awkward.TINY_TASKS):
         yield
 
 

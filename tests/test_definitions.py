@@ -1,36 +1,50 @@
 """Every query with a fixed result agrees with its plain SQL definition, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from shoptrail import scratch, settings
 from shoptrail.catalog import defining_sql, named_queries
+from tests.awkward import TINY_TASKS
 from tests.comparison import assert_same_table, run_sql
 
 QUERIES = named_queries()
-DEFINED = [name for name, query in QUERIES.items() if defining_sql(query)]
-OPEN = [name for name in QUERIES if name not in DEFINED]
-
-
-def assert_matches_definition(spark, name, data_dir):
-    sql = defining_sql(QUERIES[name])
-    stamped_at_run_time = ["created_on"] if "now()" in sql else []
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(sql, data_dir), stamped_at_run_time)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_with_hot_keys_split(spark, tiny_tasks, awkward_shop, name):
-    assert_matches_definition(spark, name, awkward_shop)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_shop_data(spark, small_shop, name):
-    assert_matches_definition(spark, name, small_shop)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_shop, name):
-    assert_matches_definition(spark, name, empty_shop)
-
-
-@pytest.mark.parametrize("name", OPEN)
-def test_open_queries_give_no_rows_on_empty_tables(spark, empty_shop, name):
-    assert QUERIES[name](spark, empty_shop).collect() == []
+SHOPS = ("awkward_shop", "small_shop", "empty_shop")
+
+# A query without a definition must at least give no rows on empty tables.
+CASES = [
+    (name, shop)
+    for name, query in QUERIES.items()
+    for shop in (SHOPS if defining_sql(query) else ["empty_shop"])
+]
+
+
+def check(spark, query, data_dir, overrides):
+    sql = defining_sql(query)
+    with scratch.cleaned_up(), settings.overridden(spark, overrides):
+        result = query(spark, data_dir)
+        if sql is None:
+            assert result.collect() == []
+        else:
+            stamped_at_run_time = ["created_on"] if "now()" in sql else []
+            assert_same_table(result, run_sql(sql, data_dir), stamped_at_run_time)
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, started a few at a time since each leaves most cores idle."""
+    items = [item for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(max_workers=4), {}
+    for name, shop in (item.callspec.params["case"] for item in items):
+        overrides = TINY_TASKS if shop == "awkward_shop" else {}
+        data_dir = request.getfixturevalue(shop)
+        session = spark.newSession()
+        running[name, shop] = pool.submit(check, session, QUERIES[name], data_dir, overrides)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=" on ".join)
+def test_query_matches_its_definition(checks, case):
+    checks[case].result()
