@@ -22,17 +22,25 @@ from shoptrail.scratch import materialize, materialize_counted, materialize_meas
 # Gains in modularity below this are not worth another pass over the edges.
 TOLERANCE = 0.005
 
+# Quiet pages hardly count in modularity, so passes also go on while this share is sure to move.
+MAX_MISPLACED = 0.05
+
 # Nodes move at the same time, and many marginal moves into one community would spoil each other.
 # So a node's chance to move is this many times its gain relative to its share of all edges.
 EAGERNESS = 3.0
 
 
 class _Division(NamedTuple):
-    """Nodes with their ``label`` and the ``better`` one, and what moving all there promises."""
+    """Nodes with their ``label``, a ``better`` one and their ``urge`` to move there."""
 
     nodes: DataFrame
     modularity: float
     promised_gain: float
+    misplaced_share: float
+
+    @property
+    def is_settled(self) -> bool:
+        return self.promised_gain < TOLERANCE and self.misplaced_share < MAX_MISPLACED
 
 
 def _assess(links: DataFrame, total: int) -> _Division:
@@ -50,7 +58,7 @@ def _assess(links: DataFrame, total: int) -> _Division:
     is_heavier = (F.col("volume") > strength) | (
         (F.col("volume") == strength) & (F.col("label") < F.col("node"))
     )
-    nodes, sums = materialize_measured(
+    nodes, figures = materialize_measured(
         options.where(is_own | is_heavier)
         .groupBy("node", "strength")
         .agg(
@@ -58,11 +66,13 @@ def _assess(links: DataFrame, total: int) -> _Division:
             F.max(F.struct(fit, is_own, "label"))["label"].alias("better"),
             sum_if(is_own, fit + F.col("loop") / total - (strength / total) ** 2).alias("quality"),
             (2 * (F.max(fit) - sum_if(is_own, fit))).alias("gain"),
-        ),
+        )
+        .withColumn("urge", F.least(F.lit(1.0), EAGERNESS * F.col("gain") * total / strength)),
         modularity=F.sum("quality"),
         promised_gain=F.sum("gain"),
+        misplaced_share=F.avg(F.floor("urge")),
     )
-    return _Division(nodes, **sums)
+    return _Division(nodes, **figures)
 
 
 def _divide(
@@ -84,7 +94,7 @@ def _divide(
             return _assess(along_edges(large.join(members, volumes)), total)
 
         best = alone = assess(strengths.withColumn("label", F.col("node")))
-        chance = F.least(F.lit(1.0), EAGERNESS * F.col("gain") * total / F.col("strength"))
+        chance = F.col("urge")
         for attempt in range(max_passes):
             lot = F.pmod(F.xxhash64(F.lit(attempt), "node"), F.lit(1000)) / 1000
             label = F.when(lot < chance, F.col("better")).otherwise(F.col("label"))
@@ -93,7 +103,7 @@ def _divide(
                 best = trial
             else:
                 chance /= 2
-            if best.promised_gain < TOLERANCE:
+            if best.is_settled:
                 break
     return best.nodes.select("node", "label"), best.modularity - alone.modularity
 

@@ -68,11 +68,13 @@ def _facts(sessions: DataFrame) -> DataFrame:
 
     one, bought_at = F.lit(1), F.col("first_trans_time")
     wait = _log_seconds(bought_at - F.col("started"))
-    pause_total = sum(map(or_zero, _pauses()))
     facts = [
         fact(F.col("started"), sessions=one),
         fact(bought_at, buying_sessions=one, waits=wait.isNotNull(), wait_total=wait),
-        fact(F.array_max("opening")["time"], pauses=F.size("opening") - 1, pause_total=pause_total),
+        *[
+            fact(_view(number)["time"], pauses=one, pause_total=pause)
+            for number, pause in enumerate(_pauses(), start=2)
+        ],
     ]
     return sessions.select("user_id", F.inline(F.array(*facts))).where(F.col("time").isNotNull())
 

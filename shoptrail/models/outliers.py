@@ -8,25 +8,31 @@ with heavy tails, and names the trait that is to blame.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import or_zero, sum_if
+from shoptrail.functions.numbers import or_zero, sum_if, sums
 from shoptrail.functions.pages import CHECKOUT, is_product
-from shoptrail.functions.time import wide
-from shoptrail.schema import SESSION, TRANS, VIEWS
+from shoptrail.schema import SESSION, TRANS
 from shoptrail.scratch import materialize
+from shoptrail.sessions.events import IDLE_SECONDS, linked_steps
 
 # A share of fewer views than this says little, and is not held against a session.
 _MIN_VIEWS_FOR_SHARES = 5
 
 
 def session_conduct(views: DataFrame, trans: DataFrame) -> DataFrame:
-    """The pace, pages and purchases of every session in either log."""
+    """The pace, pages and purchases of every session in either log.
+
+    The pace leaves out breaks in the visit, so that one wrong clock does not hide a fast script.
+    """
     page, hits = F.col("page"), F.col("hits")
+    gap = F.col("next.time") - F.col("time")
     viewing = (
-        views.groupBy(*SESSION, "page")
+        linked_steps(views)
+        .groupBy(*SESSION, "page")
         .agg(
-            F.count("*").alias("hits"),
-            F.min(wide(VIEWS.time)).alias("opened"),
-            F.max(wide(VIEWS.time)).alias("closed"),
+            F.sum("copies").alias("hits"),
+            F.min("time").alias("opened"),
+            sum_if(gap <= IDLE_SECONDS, gap).alias("active_seconds"),
+            F.count_if(gap > IDLE_SECONDS).alias("breaks"),
         )
         .groupBy(*SESSION)
         .agg(
@@ -35,7 +41,7 @@ def session_conduct(views: DataFrame, trans: DataFrame) -> DataFrame:
             sum_if(is_product(page), hits).alias("product_views"),
             sum_if(page == CHECKOUT, hits).alias("checkouts"),
             F.min("opened").alias("opened"),
-            F.max("closed").alias("closed"),
+            *sums("active_seconds", "breaks"),
         )
     )
     buying = trans.groupBy(*SESSION).agg(
@@ -45,7 +51,7 @@ def session_conduct(views: DataFrame, trans: DataFrame) -> DataFrame:
     return viewing.join(buying, SESSION, "full").select(
         *SESSION,
         or_zero(view_count).alias("view_count"),
-        F.try_divide(F.col("closed") - F.col("opened"), view_count - 1).alias("seconds_per_view"),
+        F.try_divide("active_seconds", view_count - 1 - F.col("breaks")).alias("seconds_per_view"),
         (F.col("product_views") / view_count).alias("product_share"),
         (1 - F.col("distinct_pages") / view_count).alias("revisit_share"),
         trans_count.alias("trans_count"),

@@ -71,14 +71,18 @@ def find_retried_loads(rows: DataFrame, log: Log) -> DataFrame:
     return loads.join(superseded, [STAMP, "row_count"], "left").drop("loads_that_day")
 
 
+def without_retries(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """The staged rows whose load is not superseded in a result of ``find_retried_loads``."""
+    return rows.join(loads.where(F.col("superseded_by").isNotNull()), STAMP, "anti")
+
+
 def remove_retried_loads(rows: DataFrame, log: Log, target: ParquetStore) -> DataFrame:
     """Write a staged log anew without its superseded loads, and report ``rows_kept`` per load.
 
     Repeated rows inside a kept load are real hits and stay.
     """
     loads = materialize(find_retried_loads(rows, log))
-    superseded = loads.where(F.col("superseded_by").isNotNull())
-    target.replace(log.staging, rows.join(superseded, STAMP, "anti"))
+    target.replace(log.staging, without_retries(rows, loads))
 
     kept = target.read(log.staging).groupBy(STAMP).agg(F.count("*").alias("rows_kept"))
     return loads.join(kept, STAMP, "left").withColumn("rows_kept", or_zero("rows_kept"))

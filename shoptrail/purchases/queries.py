@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.purchases import buyers, funnel, multi_touch, preceding_page, timing
+from shoptrail.purchases import buyers, comparison, funnel, multi_touch, preceding_page, timing
 from shoptrail.sources import tables
 
 
@@ -16,6 +16,11 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return multi_touch.multi_touch_attribution(*tables.history(spark, data_dir))
 
 
+def compare_attribution_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's credits under the last-page, nearest-page and preceding-page rules."""
+    return comparison.compare_attribution_rules(*tables.history(spark, data_dir))
+
+
 def time_to_purchase_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact weekly percentiles of the sessions' time to purchase."""
     return timing.time_to_purchase_distribution(*tables.history(spark, data_dir))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.rows import stack
-from shoptrail.quality import loads, profile, unmatched
+from shoptrail.plans.both_logs import for_both_logs
+from shoptrail.quality import deliveries, inflation, loads, profile, unmatched
 from shoptrail.schema import LOGS
 from shoptrail.sources import tables
 
@@ -32,3 +33,22 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions with views but no transaction, or transactions but no view."""
     return unmatched.unmatched_sessions(*tables.history(spark, data_dir))
+
+
+def retry_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far retried loads have raised each page's hits, rank and credited purchases."""
+    return inflation.retry_inflation(*tables.history(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that repeat an earlier one under a new name, and so would load twice."""
+    return for_both_logs(
+        spark, lambda log: deliveries.resent_files(tables.lines(spark, data_dir, log))
+    )
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each feed that a stream would set aside, for several clock tolerances."""
+    return for_both_logs(
+        spark, lambda log: deliveries.feed_lateness(tables.feed(spark, data_dir, log), log)
+    )

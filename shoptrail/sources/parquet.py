@@ -24,12 +24,13 @@ class ParquetStore:
         return cls(spark, root or scratch.new_folder(spark, "store"))
 
     def for_load(self, load: str) -> "ParquetStore":
-        """The same store, where an append takes the place of earlier attempts at this load."""
+        """One load's part of each table. Appending to it replaces earlier attempts at the load."""
         return ParquetStore(self.spark, self.root, load)
 
     def folder(self, name: str) -> Folder:
         """The folder of the table with this name."""
-        return Folder(self.spark, self.root) / f"{name}.parquet"
+        whole = Folder(self.spark, self.root) / f"{name}.parquet"
+        return whole if self.load is None else whole / f"load={self.load}"
 
     def create(self, *tables: Table) -> None:
         """Make sure that the tables exist, if only without rows."""
@@ -43,10 +44,8 @@ class ParquetStore:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        folder, mode = self.folder(table.name), "append"
-        if self.load is not None:
-            folder, mode = folder / f"load={self.load}", "overwrite"
-        conform(rows, table).write.parquet(folder.path, mode=mode)
+        mode = "append" if self.load is None else "overwrite"
+        conform(rows, table).write.parquet(self.folder(table.name).path, mode=mode)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""

@@ -34,7 +34,7 @@ ODD_PAGES = [
     '/s?q="a,b"',
     "/s?q=a\\",
     "/c/café",
-    "/c/café",
+    "/c/cafe\u0301",
     "ｌ",
     "🎁" * 50,
 ]
@@ -139,13 +139,14 @@ def _lines(rng: random.Random, name: str, rows: list[tuple]) -> list[tuple]:
     texts = [",".join(map(str, row)) for row in rows if all(row) and not set(row[3]) & set('"\\')]
     third = len(texts) // 3
     header = "user,session_id,timestamp,page"
+    clean = ["\ufeff" + header.upper(), *texts[third : 2 * third]]
     broken = texts[:third] + BROKEN_LINES
     rng.shuffle(broken)
     files = {
-        f"{name} 1+1%=.csv": (0, ["﻿" + header.upper(), *texts[third : 2 * third]]),
+        f"{name} 1+1%=.csv": (0, clean),
         f"_{name}_broken.csv": (0, [header, *broken]),
         "007": (1, [""] * 25 + [" ", "U1,S1,1,A", *IRREGULAR_BUT_VALID_LINES, *texts[2 * third :]]),
-        f"{name}_resent.csv": (1, [header, *texts[third : 2 * third]]),
+        f"{name}_resent.csv": (1, clean),
         f"{name}_blank.csv": (1, [""]),
         f"{name}_header.csv": (3 if name == "views" else 1, [header]),
     }

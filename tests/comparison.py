@@ -14,7 +14,8 @@ TABLES = ("staged_views", "staged_trans", "view_feed", "trans_feed", "view_lines
 
 def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
     """The result of a DuckDB statement over the folder's tables and the named ``results``."""
-    with duckdb.connect() as database:
+    # Brute force on too much data should fail quickly instead of spilling to disk.
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")

@@ -14,7 +14,7 @@ STAMP = datetime(2024, 4, 15, 0, 30, 0, 250_000, UTC)
 
 def test_a_plain_file_keeps_its_name_and_every_line(spark, tmp_path):
     # The broken lines are made up for the test.
-    lines = ["﻿USER,SESSION,TIME,PAGE", "U1,S1,5,/a", "", 'U1,S1,x,"/b,c"', "U1", "U1,S1,6,/d,e"]
+    lines = ["\ufeffUSER,SESSION,TIME,PAGE", "U1,S1,5,/a", "", 'U1,S1,x,"/b,c"', "U1", "U1,S1,6,/d,e"]
     file = tmp_path / "views 1+1%.csv"
     file.write_bytes("\r\n".join(lines).encode())
     assert set(tuples(Landing(spark, VIEWS, str(tmp_path)).read())) == {
@@ -26,7 +26,7 @@ def test_a_plain_file_keeps_its_name_and_every_line(spark, tmp_path):
 
 
 def test_odd_text_survives_an_export(spark, tmp_path):
-    texts = [*ODD_PAGES, " ", '"', '""', '\\"', "a\nb", "a\r\nb", "a\rb", "\ta", "﻿a", "\\N"]
+    texts = [*ODD_PAGES, " ", '"', '""', '\\"', "a\nb", "a\r\nb", "a\rb", "\ta", "\ufeffa", "\\N"]
     rows = builders.frame(spark, PAGE_HITS, [(text, 1, 1, STAMP) for text in texts])
     export = CsvStore(spark, str(tmp_path))
     export.replace(PAGE_HITS, rows)

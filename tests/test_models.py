@@ -125,16 +125,11 @@ def test_purchase_models_cope_with_next_to_no_training(spark, cutoff):
 
 
 def test_next_page_beats_the_commonest_one(spark, medium_shop):
-    hits = measure(
-        f"""
-        SELECT count(*) FILTER (next_page = predicted_page) AS model,
-               count(*) FILTER (next_page = commonest) AS baseline
-        FROM result, (SELECT mode(next_page) AS commonest FROM ({STEPS}) WHERE started < {CUTOFF})
-        """,
-        medium_shop,
-        queries.next_page_prediction(spark, medium_shop).toArrow(),
-    )
-    assert hits.model >= 1.8 * hits.baseline
+    steps = run_sql(STEPS, medium_shop).to_pandas()
+    commonest = steps.next_page[steps.started < CUTOFF].mode()[0]
+    latest = queries.next_page_prediction(spark, medium_shop).toPandas()
+    hits = (latest.next_page == latest.predicted_page).sum()
+    assert hits >= 1.8 * (latest.next_page == commonest).sum()
 
 
 @pytest.mark.parametrize("cutoff", [CUTOFF, builders.INT_MIN])
