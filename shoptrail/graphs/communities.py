@@ -76,22 +76,24 @@ def _assess(links: DataFrame, total: int) -> _Division:
 
 
 def _divide(
-    edges: DataFrame, hubs: HotKeys, total: int, max_passes: int
+    edges: DataFrame, edge_count: int, hubs: HotKeys, max_passes: int
 ) -> tuple[DataFrame, float]:
     """The best ``node, label`` found by moving single nodes, and the modularity that it gains."""
-    strengths, node_count = materialize_counted(
-        edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    strengths, graph = materialize_measured(
+        edges.groupBy("node").agg(F.sum("weight").alias("strength")),
+        nodes=F.count("*"),
+        weight=F.sum("strength"),
     )
     loops = strengths.withColumns({"neighbour": F.col("node"), "weight": F.lit(0)})
     weighted = stack([hubs.join(edges, strengths), loops])
 
-    with repeated_lookup(weighted, ["neighbour"]) as along_edges:
+    with repeated_lookup(weighted, ["neighbour"], edge_count) as along_edges:
 
         def assess(nodes: DataFrame) -> _Division:
             volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
             members = nodes.select(F.col("node").alias("neighbour"), "label")
-            large = HotKeys.find(members, ["label"], node_count)
-            return _assess(along_edges(large.join(members, volumes)), total)
+            large = HotKeys.find(members, ["label"], graph["nodes"])
+            return _assess(along_edges(large.join(members, volumes)), graph["weight"])
 
         best = alone = assess(strengths.withColumn("label", F.col("node")))
         chance = F.col("urge")
@@ -120,14 +122,14 @@ def _carried_over(labels: DataFrame, merged: DataFrame) -> DataFrame:
 
 def find_communities(edges: DataFrame, max_levels: int = 5, max_passes: int = 4) -> DataFrame:
     """``node, label`` for a graph of ``node, neighbour, weight`` that lists each edge both ways."""
-    total, edge_count = edges.agg(F.sum("weight"), F.count("*")).first()
+    edge_count = edges.count()
     if not edge_count:
         return edges.select("node", F.col("node").alias("label"))
 
     labels = None
     for _ in range(max_levels):
         hubs = HotKeys.find(edges, ["node"], edge_count)
-        merged, gain = _divide(edges, hubs, total, max_passes)
+        merged, gain = _divide(edges, edge_count, hubs, max_passes)
         labels = merged if labels is None else _carried_over(labels, merged)
         if gain < TOLERANCE:
             break

@@ -66,11 +66,13 @@ def click_depth(views: DataFrame, origin: str = HOME) -> DataFrame:
     that cannot be reached. The search goes breadth first until it finds nothing new.
     """
     pages = materialize(views.select("page").distinct())
-    links = materialize(page_links(views).select(F.col("from_page").alias("via_page"), "to_page"))
+    links, link_count = materialize_counted(
+        page_links(views).select(F.col("from_page").alias("via_page"), "to_page")
+    )
     reached = pages.where(F.col("page") == origin).withColumns(
         {"depth": F.lit(0), "via_page": F.lit(None).cast("string")}
     )
-    with repeated_lookup(links, ["via_page"]) as along_links:
+    with repeated_lookup(links, ["via_page"], link_count) as along_links:
         for depth in itertools.count(1):
             frontier = reached.where(F.col("depth") == depth - 1).select("page").toDF("via_page")
             arrivals = along_links(frontier).select(

@@ -115,19 +115,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, keys: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], row_count: int
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield an inner ``lookup`` of ``rows`` for a loop; they are shuffled and sorted once."""
-    hot = HotKeys.find(rows, keys)
-    dealt = (
-        hot.deal(rows)
-        .repartition(settings.shuffle_partitions(rows.sparkSession), *hot.join_keys)
-        .sortWithinPartitions(*hot.join_keys)
-        .persist()
-    )
+    hot = HotKeys.find(rows, keys, row_count)
+    tasks = settings.partitions_for(rows.sparkSession, row_count)
+    dealt = hot.deal(rows).repartition(tasks, *hot.join_keys).sortWithinPartitions(hot.join_keys)
+    dealt.persist()
 
     def join(table: DataFrame) -> DataFrame:
-        return dealt.join(hot.copy(table).hint("merge"), hot.join_keys).drop(hot.lane)
+        copied = hot.copy(table).repartition(tasks, *hot.join_keys)
+        return dealt.join(copied.hint("merge"), hot.join_keys).drop(hot.lane)
 
     try:
         yield join

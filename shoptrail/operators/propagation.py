@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import repeated_lookup
 from shoptrail.operators.rows import stack
-from shoptrail.scratch import materialize
+from shoptrail.scratch import materialize, materialize_counted
 
 # How much work a lost executor can cost at most, and how deep a plan gets.
 STEPS_PER_CHECKPOINT = 5
@@ -27,9 +27,10 @@ def propagate(
     missing node counts as 0. The links are partitioned once, after which a step shuffles only
     partial sums.
     """
+    links, link_count = materialize_counted(links)
     constant, values = materialize(constant), start
     passed_on = [(F.col(name) * weight).alias(name) for name, weight in weights.items()]
-    with repeated_lookup(materialize(links), ["source"]) as along_links:
+    with repeated_lookup(links, ["source"], link_count) as along_links:
         for step in range(1, steps + 1):
             sources = values.withColumnRenamed("node", "source")
             received = along_links(sources).select(F.col("target").alias("node"), *passed_on)

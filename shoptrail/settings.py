@@ -1,10 +1,12 @@
 """Tuning values read from the Spark session. They change how work is divided, never a result."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_HOT_ROWS = "spark.shoptrail.minHotRows"
 ROWS_PER_TASK = "spark.shoptrail.rowsPerTask"
 SLICE_SECONDS = "spark.shoptrail.sliceSeconds"
@@ -33,7 +35,13 @@ def result_buckets(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """``shuffle_partitions``, or fewer for few rows; for where Spark cannot merge them itself."""
+    worthwhile = max(2, math.ceil(row_count / min_hot_rows(spark)))
+    return min(worthwhile, shuffle_partitions(spark))
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

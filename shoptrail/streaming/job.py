@@ -12,24 +12,29 @@ from shoptrail.sources.files import Folder
 from shoptrail.streaming.feed import Feed
 
 # Session windows are merged before the shuffle, so that a busy user sends few rows through it.
-_QUERY_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """Progress is saved in ``folder``, so a job built again on the same folder resumes.
 
-    ``feeds`` are those whose event time the job waits on.
+    ``feeds`` are those whose event time the job waits on. ``state_partitions`` defaults to the
+    session's shuffle partitions, and Spark fixes it for good when the job first runs.
     """
 
     folder: Folder
     writers: Mapping[str, DataStreamWriter]
     result: Callable[[], DataFrame]
     feeds: Sequence[Feed] = ()
+    state_partitions: int | None = None
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries with a trigger, such as ``processingTime="1 minute"``."""
-        with settings.overridden(self.folder.spark, _QUERY_SETTINGS):
+        spark = self.folder.spark
+        partitions = self.state_partitions or settings.shuffle_partitions(spark)
+        overrides = {settings.SHUFFLE_PARTITIONS: str(partitions), _MERGE_SESSIONS_EARLY: "true"}
+        with settings.overridden(spark, overrides):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=(self.folder / "_progress" / name).path

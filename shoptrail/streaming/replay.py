@@ -4,11 +4,12 @@ The job stops after every batch and resumes from its saved progress for the next
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from shoptrail import scratch
+from shoptrail import scratch, settings
 from shoptrail.incremental.batches import arrival_periods
 from shoptrail.parallel import for_each
 from shoptrail.schema import Log
@@ -23,11 +24,12 @@ def replay_feeds(
     job: StreamJob, recordings: Mapping[Feed, DataFrame], batches: int = 3
 ) -> DataFrame:
     """Deliver recorded rows to the job's feeds in arrival order, and return its final result."""
+    spark = job.folder.spark
+    row_count = sum(rows.count() for rows in recordings.values())
+    job = replace(job, state_partitions=settings.partitions_for(spark, row_count))
 
     def deliver(period: Column) -> None:
-        for_each(
-            job.folder.spark, lambda feed: feed.deliver(recordings[feed].where(period)), recordings
-        )
+        for_each(spark, lambda feed: feed.deliver(recordings[feed].where(period)), recordings)
 
     *earlier, last = arrival_periods(recordings.values(), batches)
     for period in earlier:
