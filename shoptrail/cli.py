@@ -172,8 +172,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and remove its working folders afterwards."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name, query in catalog.named_queries().items():
-            print(f"{name:35}{query.__doc__}")
+        queries = catalog.named_queries()
+        print("\n".join(f"{name:35}{query.__doc__}" for name, query in queries.items()))
         return
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -24,11 +24,14 @@ MAX_HOT_KEYS = 10_000
 # The smallest key that can be hot shows up about this often in the sample that looks for it.
 SAMPLED_ROWS_PER_HOT_KEY = 50
 
+# Lanes and tiles reach their tasks by hash. Making them small evens out the collisions.
+PIECES_PER_FAIR_LOAD = 4
+
 
 def _overloaded(loads: DataFrame) -> tuple[DataFrame | None, float]:
-    """The keys whose ``_load`` exceeds a fair load for one task, if any, and that fair load.
+    """The keys whose ``_load`` exceeds a fair load, if any, and the size of piece to cut them to.
 
-    It is half the load of an average shuffle partition, but never less than is worth splitting.
+    A fair load is half that of an average shuffle partition, or more if that is not worth a task.
     """
     spark, load = loads.sparkSession, F.col("_load")
     fair = settings.min_hot_rows(spark)
@@ -43,7 +46,8 @@ def _overloaded(loads: DataFrame) -> tuple[DataFrame | None, float]:
     if heavy.num_rows:
         fair = max(fair, everything.get["load"] / (2 * settings.shuffle_partitions(spark)))
         heavy = heavy.filter(pc.field("_load") > fair)
-    return (spark.createDataFrame(heavy) if heavy.num_rows else None), fair
+    piece = fair / PIECES_PER_FAIR_LOAD
+    return (spark.createDataFrame(heavy) if heavy.num_rows else None), piece
 
 
 @dataclass(frozen=True)
@@ -65,8 +69,9 @@ class HotKeys:
             return cls(keys, None)
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / smallest)
         sample = rows.select(*keys).sample(fraction=fraction, seed=0)
-        hot, fair = _overloaded(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_load")))
-        lanes = F.ceil(F.col("_load") / fair).alias("_lanes")
+        loads = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_load"))
+        hot, lane_size = _overloaded(loads)
+        lanes = F.ceil(F.col("_load") / lane_size).alias("_lanes")
         return cls(keys, None if hot is None else hot.select(*keys, lanes))
 
     @property
@@ -136,8 +141,8 @@ def repeated_lookup(
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join that is balanced by its output rather than its input.
 
-    The matches of a key form a rectangle. A large one is cut into tiles that each make a fair
-    load for a task, and each side is sent only to the tiles in its row or column.
+    The matches of a key form a rectangle. A large one is cut into tiles, and each side is sent
+    only to the tiles in its row or column.
     """
     sides = {"_left": left, "_right": right}
     sizes = (

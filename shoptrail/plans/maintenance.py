@@ -13,7 +13,7 @@ MAX_ROWS_PER_FILE = 10_000_000
 
 
 def partition_by_day(
-    rows: DataFrame, log: Log, target: ParquetStore, max_rows_per_file: int = MAX_ROWS_PER_FILE
+    source: ParquetStore, log: Log, target: ParquetStore, max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> DataFrame:
     """Copy a staged log into one folder per UTC event day, and return a manifest of the copy.
 
@@ -21,7 +21,7 @@ def partition_by_day(
     replaces the whole copy.
     """
     path = target.folder(log.staging.name).path
-    dated = rows.withColumn("event_date", utc_date(log.time))
+    dated = source.read_for_copy(log.staging, target).withColumn("event_date", utc_date(log.time))
     dated.hint("rebalance", "event_date").write.options(
         maxRecordsPerFile=max_rows_per_file, partitionOverwriteMode="static"
     ).parquet(path, mode="overwrite", partitionBy="event_date")
@@ -76,11 +76,12 @@ def without_retries(rows: DataFrame, loads: DataFrame) -> DataFrame:
     return rows.join(loads.where(F.col("superseded_by").isNotNull()), STAMP, "anti")
 
 
-def remove_retried_loads(rows: DataFrame, log: Log, target: ParquetStore) -> DataFrame:
+def remove_retried_loads(source: ParquetStore, log: Log, target: ParquetStore) -> DataFrame:
     """Write a staged log anew without its superseded loads, and report ``rows_kept`` per load.
 
     Repeated rows inside a kept load are real hits and stay.
     """
+    rows = source.read_for_copy(log.staging, target)
     loads = materialize(find_retried_loads(rows, log))
     target.replace(log.staging, without_retries(rows, loads))
 

@@ -158,24 +158,16 @@ def partition_staging_by_day(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Copy staging into folders by event day, and return the manifest of the copy."""
-    store = ParquetStore.at(spark, target)
-
-    def copy(log: Log) -> DataFrame:
-        return maintenance.partition_by_day(tables.staged(spark, data_dir, log), log, store)
-
-    return for_both_logs(spark, copy)
+    source, store = ParquetStore(spark, data_dir), ParquetStore.at(spark, target)
+    return for_both_logs(spark, lambda log: maintenance.partition_by_day(source, log, store))
 
 
 def remove_retried_loads(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Copy staging without the loads that a retry appended again, and report on each load."""
-    store = ParquetStore.at(spark, target)
-
-    def repair(log: Log) -> DataFrame:
-        return maintenance.remove_retried_loads(tables.staged(spark, data_dir, log), log, store)
-
-    return for_both_logs(spark, repair)
+    source, store = ParquetStore(spark, data_dir), ParquetStore.at(spark, target)
+    return for_both_logs(spark, lambda log: maintenance.remove_retried_loads(source, log, store))
 
 
 def database_append(

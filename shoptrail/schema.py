@@ -62,13 +62,14 @@ class Log:
     name: str
     time: str
     detail: str
+    csv_header: tuple[str, ...]
     feed_name: str
     archive_name: str
     staging: Table
 
     @property
     def fields(self) -> list[str]:
-        """The four columns that a client sends, in the order of a CSV line."""
+        """The four columns that a client sends, in the order of ``csv_header``."""
         return [*SESSION, self.time, self.detail]
 
     @property
@@ -111,6 +112,7 @@ VIEWS = Log(
     name="views",
     time="timestamp_page",
     detail="page",
+    csv_header=("user", "session_id", "timestamp", "page"),
     feed_name="view_feed",
     archive_name="view_lines",
     staging=_stamped_table(
@@ -121,6 +123,7 @@ TRANS = Log(
     name="trans",
     time="timestamp_trans",
     detail="transaction_kind",
+    csv_header=("user", "session_id", "timestamp", "transaction"),
     feed_name="trans_feed",
     archive_name="trans_lines",
     staging=_stamped_table(

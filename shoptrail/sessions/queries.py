@@ -26,9 +26,6 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a tenth of the sessions of both logs, and return the size of each chosen session."""
-    store = ParquetStore.at(spark, target)
-    samples = [
-        store.save(log.staging.name, sampling.sample_sessions(tables.staged(spark, data_dir, log)))
-        for log in LOGS
-    ]
+    source, store = ParquetStore(spark, data_dir), ParquetStore.at(spark, target)
+    samples = [sampling.write_sample(source, log, store) for log in LOGS]
     return summary.session_bounds(*samples).select(*SESSION, "view_count", "trans_count")

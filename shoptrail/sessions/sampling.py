@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.schema import SESSION
+from shoptrail.schema import SESSION, Log
+from shoptrail.sources.parquet import ParquetStore
+
+SHARE = 0.1
 
 _LOTS = 2**32
 
 
-def sample_sessions(rows: DataFrame, share: float = 0.1, seed: int = 0) -> DataFrame:
+def sample_sessions(rows: DataFrame, share: float = SHARE, seed: int = 0) -> DataFrame:
     """All rows of about ``share`` of the sessions, with the columns unchanged.
 
     The choice is a hash of the two ids. It is the same for both logs and on every run, and a
@@ -16,3 +19,11 @@ def sample_sessions(rows: DataFrame, share: float = 0.1, seed: int = 0) -> DataF
     """
     lot = F.pmod(F.xxhash64(F.lit(seed), *SESSION), F.lit(_LOTS))
     return rows.where(lot < share * _LOTS)
+
+
+def write_sample(
+    source: ParquetStore, log: Log, target: ParquetStore, share: float = SHARE
+) -> DataFrame:
+    """Replace a staged log in ``target`` with a sample of that in ``source``, and return it."""
+    target.replace(log.staging, sample_sessions(source.read_for_copy(log.staging, target), share))
+    return target.read(log.staging)

@@ -35,6 +35,11 @@ class Folder:
         """Whether the folder exists."""
         return self.file_system.exists(self.hadoop_path)
 
+    def is_same(self, other: "Folder") -> bool:
+        """Whether two paths name the same folder, however they are spelt."""
+        own, others = (one.file_system.makeQualified(one.hadoop_path) for one in (self, other))
+        return own.equals(others)
+
     def is_complete(self) -> bool:
         """Whether a Spark job has finished writing the folder."""
         return (self / "_SUCCESS").exists()

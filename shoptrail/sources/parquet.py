@@ -42,6 +42,12 @@ class ParquetStore:
         path = self.folder(table.name).path
         return self.spark.read.schema(table.schema).parquet(path, recursiveFileLookup=True)
 
+    def read_for_copy(self, table: Table, target: "ParquetStore") -> DataFrame:
+        """Like ``read``, but refuses a ``target`` in which the copy would wipe out its source."""
+        if self.folder(table.name).is_same(target.folder(table.name)):
+            raise ValueError(f"{table.name} cannot be rewritten in place; choose another target.")
+        return self.read(table)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
         mode = "append" if self.load is None else "overwrite"

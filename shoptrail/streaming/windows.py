@@ -57,7 +57,7 @@ def session_join(
         *VIEWS.fields,
         F.col("event_at").alias("viewed_at"),
         period(VIEWS.time, lookback).alias("period"),
-        F.pmod(F.hash(VIEWS.time, "page"), F.lit(lanes)).alias("lane"),
+        F.pmod(F.hash(VIEWS.time, "page", F.spark_partition_id()), F.lit(lanes)).alias("lane"),
     )
     own_period = period(TRANS.time, lookback)
     bought = (

@@ -14,7 +14,7 @@ STAMP = datetime(2024, 4, 15, 0, 30, 0, 250_000, UTC)
 
 def test_a_plain_file_keeps_its_name_and_every_line(spark, tmp_path):
     # The broken lines are made up for the test.
-    lines = ["\ufeffUSER,SESSION,TIME,PAGE", "U1,S1,5,/a", "", 'U1,S1,x,"/b,c"', "U1", "U1,S1,6,/d,e"]
+    lines = ["\ufeffWHO,VISIT,TIME,URL", "U1,S1,5,/a", "", 'U1,S1,x,"/b,c"', "U1", "U1,S1,6,/d,e"]
     file = tmp_path / "views 1+1%.csv"
     file.write_bytes("\r\n".join(lines).encode())
     assert set(tuples(Landing(spark, VIEWS, str(tmp_path)).read())) == {

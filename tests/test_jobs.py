@@ -129,17 +129,24 @@ def test_refused_files_are_kept_line_for_line(spark, store, awkward_shop):
     assert tuples(store.read(VIEWS.refused_files).drop(STAMP)) == tuples(originals) != []
 
 
-def test_the_daily_copy_is_exact_bounded_and_replaced_by_a_rerun(spark, store, awkward_shop):
-    stale = builders.views(spark, [("U", "S", 999_999, "/stale")])
-    maintenance.partition_by_day(stale, VIEWS, store)
-    views = tables.views(spark, awkward_shop)
-    maintenance.partition_by_day(views, VIEWS, store, max_rows_per_file=40)
+def test_the_daily_copy_is_exact_bounded_and_replaced(spark, store, small_shop, awkward_shop):
+    maintenance.partition_by_day(ParquetStore(spark, small_shop), VIEWS, store)
+    source = ParquetStore(spark, awkward_shop)
+    maintenance.partition_by_day(source, VIEWS, store, max_rows_per_file=40)
 
     copy = store.read(VIEWS.staging)
-    assert tuples(copy) == tuples(views)
+    assert tuples(copy) == tuples(source.read(VIEWS.staging))
     assert max(size for _, size in copy.groupBy("_metadata.file_path").count().collect()) == 40
 
 
+@pytest.mark.parametrize("job", [maintenance.partition_by_day, maintenance.remove_retried_loads])
+def test_staging_is_never_rewritten_in_place(spark, store, job):
+    store.append(VIEWS.staging, builders.views(spark))
+    with pytest.raises(ValueError, match="in place"):
+        job(store, VIEWS, ParquetStore(spark, f"file://{store.root}/./"))
+    assert store.read(VIEWS.staging).count() == len(EXAMPLE_VIEWS)
+
+
 def test_repairing_repaired_staging_removes_nothing(spark, store, awkward_shop):
     first = queries.remove_retried_loads(spark, awkward_shop, store.root)
     assert first.where("rows_kept = 0").count() == 4
