@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import exact
 from shoptrail.functions.time import wide
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
 from shoptrail.operators.slices import Running
 from shoptrail.operators.timeline import Timelines
@@ -13,7 +14,7 @@ from shoptrail.schema import SESSION, TRANS, VIEWS
 from shoptrail.sessions.events import hot_sessions, timed_views
 
 
-def nearest_pairs(views: DataFrame, trans: DataFrame) -> DataFrame:
+def nearest_pairs(views: DataFrame, trans: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each session's pairs with the least absolute delta; a row stands for ``pairs`` equal ones.
 
     A view can only be nearest to the purchase time just before or just after it. Those two are
@@ -30,7 +31,7 @@ def nearest_pairs(views: DataFrame, trans: DataFrame) -> DataFrame:
         return paired.where(F.col("purchase").isNotNull())
 
     return (
-        Timelines.of(rows, hot_sessions(views, trans), ["time", "is_view"])
+        Timelines.of(rows, hot or hot_sessions(views, trans), ["time", "is_view"])
         .pruned(trans)
         .with_copies()
         .with_running(

@@ -9,6 +9,7 @@ from shoptrail.operators.rows import repeat, stack
 from shoptrail.reports.nearest import nearest_pairs
 from shoptrail.reports.purchases import extreme_pairs, timestamp_delta
 from shoptrail.schema import SESSION, TRANS, VIEWS
+from shoptrail.sessions.events import hot_sessions
 
 
 def _with_delta(pairs: DataFrame) -> DataFrame:
@@ -28,10 +29,11 @@ def session_join(views: DataFrame, trans: DataFrame) -> DataFrame:
 
 def session_top_pairs(views: DataFrame, trans: DataFrame) -> DataFrame:
     """Each session's pairs with the ``smallest``, ``largest`` and ``nearest`` delta, ties kept."""
+    hot = hot_sessions(views, trans)
     rules = {
-        "smallest": extreme_pairs(views, trans, "smallest", ["page"]),
-        "largest": extreme_pairs(views, trans, "largest", ["page"]),
-        "nearest": nearest_pairs(views, trans),
+        "smallest": extreme_pairs(views, trans, "smallest", ["page"], hot),
+        "largest": extreme_pairs(views, trans, "largest", ["page"], hot),
+        "nearest": nearest_pairs(views, trans, hot),
     }
     picked = stack(
         _with_delta(pairs).withColumn("rule_name", F.lit(name)) for name, pairs in rules.items()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import exact, rounded_mean, sum_if
 from shoptrail.functions.time import wide
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.ranking import first_ranked_copies
 from shoptrail.schema import SESSION, TRANS, VIEWS, Log
 from shoptrail.sessions.events import hot_sessions
@@ -29,13 +30,15 @@ def extreme_pairs(
     trans: DataFrame,
     delta: Literal["smallest", "largest"],
     details: Collection[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Each session's pairs with its smallest or largest delta.
 
     A row has the two times and the ``details`` asked for (``page``, ``transaction_kind``), and it
-    stands for ``pairs`` pairs that agree in all of those.
+    stands for ``pairs`` pairs that agree in all of those. Callers that make several reports of the
+    same logs can find their ``hot`` sessions once and pass them in.
     """
-    hot = hot_sessions(views, trans)
+    hot = hot or hot_sessions(views, trans)
 
     def end_of(rows: DataFrame, log: Log, latest: bool) -> DataFrame:
         kept = rows.select(log.fields if log.detail in details else [*SESSION, log.time])
@@ -68,13 +71,15 @@ def mean_purchase_time(totals: DataFrame) -> DataFrame:
     return totals.select("user_id", mean.alias("purchace_time_per_user"))
 
 
-def transactions_per_page(views: DataFrame, trans: DataFrame) -> DataFrame:
+def transactions_per_page(
+    views: DataFrame, trans: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """``page, trans_per_page``: each buying session credits the page that it viewed last.
 
     That holds even if the view came after the purchase. Tied views and tied first transactions
     all count, and pages without a credit get no row.
     """
-    return credit_pages(extreme_pairs(views, trans, "smallest", ["page"]))
+    return credit_pages(extreme_pairs(views, trans, "smallest", ["page"], hot))
 
 
 def transactions_per_page_by_kind(views: DataFrame, trans: DataFrame) -> DataFrame:
@@ -89,9 +94,9 @@ def transactions_per_page_by_kind(views: DataFrame, trans: DataFrame) -> DataFra
     )
 
 
-def time_to_purchase(views: DataFrame, trans: DataFrame) -> DataFrame:
+def time_to_purchase(views: DataFrame, trans: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """``user_id, purchace_time_per_user``: mean seconds from first view to last transaction.
 
     A session weighs as many times as it has tied pairs, and negative times stay in the mean.
     """
-    return mean_purchase_time(total_purchase_time(extreme_pairs(views, trans, "largest")))
+    return mean_purchase_time(total_purchase_time(extreme_pairs(views, trans, "largest", hot=hot)))

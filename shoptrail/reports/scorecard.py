@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero, sums
-from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.ranking import with_rank
 from shoptrail.reports.pages import session_page_hits
 from shoptrail.reports.purchases import transactions_per_page
 from shoptrail.schema import SESSION
 from shoptrail.scratch import materialize
+from shoptrail.sessions.events import hot_sessions
 
 
 def page_scorecard(views: DataFrame, trans: DataFrame) -> DataFrame:
@@ -17,8 +17,9 @@ def page_scorecard(views: DataFrame, trans: DataFrame) -> DataFrame:
 
     A session converts if it has a transaction at any time. Pages that sell nothing stay.
     """
+    hot = hot_sessions(views, trans)
     buying = trans.select(*SESSION).distinct().withColumn("bought", F.lit(True))
-    visits = HotKeys.find(views, SESSION).join(session_page_hits(views), buying, "left")
+    visits = hot.join(session_page_hits(views), buying, "left")
     by_user = visits.groupBy("page", "user_id").agg(
         F.sum("page_count").alias("page_count"),
         F.count("*").alias("session_count"),
@@ -27,7 +28,7 @@ def page_scorecard(views: DataFrame, trans: DataFrame) -> DataFrame:
     by_page = by_user.groupBy("page").agg(
         *sums("page_count", "session_count", "buying_sessions"), F.count("*").alias("user_count")
     )
-    figures = materialize(by_page.join(transactions_per_page(views, trans), "page", "left"))
+    figures = materialize(by_page.join(transactions_per_page(views, trans, hot), "page", "left"))
     return with_rank(figures, "page_count").select(
         "page",
         "page_count",

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -64,6 +65,14 @@ def empty_shop(tmp_path_factory) -> str:
     return builders.write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["medium_shop", "awkward_shop"])
+def shop(request) -> str:
+    """In turn, realistic data and awkward data whose hot keys are split."""
+    if request.param == "awkward_shop":
+        request.getfixturevalue("tiny_tasks")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> ParquetStore:
     return ParquetStore(spark, str(tmp_path / "store"))

@@ -11,7 +11,14 @@ from shoptrail.graphs.identity import linked_user_groups
 from shoptrail.graphs.importance import click_depth
 from shoptrail.graphs.markov import page_purchase_probability
 from tests import builders
-from tests.comparison import measure, tuples
+from tests.comparison import assert_same_table, measure, run_sql, tuples
+
+MOVES = """
+    SELECT page, lead(page) OVER in_order AS next_page
+    FROM staged_views
+    WINDOW in_order AS (PARTITION BY user_id, session_id ORDER BY timestamp_page, page)
+    QUALIFY page <> next_page
+"""
 
 
 def walk(session, pages):
@@ -50,17 +57,30 @@ def test_communities_recover_planted_areas_despite_a_common_hub(spark, tiny_task
     assert len(areas) == len({community for _, community in areas}) == 3
 
 
+def test_communities_describe_every_page_truthfully(spark, awkward_shop):
+    found = queries.page_communities(spark, awkward_shop)
+    recounted = f"""
+        WITH ends AS (
+            SELECT unnest([a.page, b.page]) AS page, (a.community = b.community)::INT AS inside
+            FROM ({MOVES}) JOIN result AS a USING (page) JOIN result AS b ON b.page = next_page
+        ), pages AS (
+            SELECT page, count(*) AS hits FROM staged_views GROUP BY page
+        )
+        SELECT page,
+               first(page) OVER (PARTITION BY result.community ORDER BY -hits, page) AS community,
+               count(*) OVER (PARTITION BY result.community) AS community_size,
+               (SELECT avg(inside) FROM ends WHERE ends.page = pages.page) AS inside_share
+        FROM pages LEFT JOIN result USING (page)
+    """
+    assert_same_table(found, run_sql(recounted, awkward_shop, result=found.toArrow()))
+
+
 def test_communities_of_the_shop_hold_most_moves(spark, medium_shop):
     quality = measure(
-        """
-        WITH moves AS (
-            SELECT page, lead(page) OVER in_order AS next_page
-            FROM staged_views
-            WINDOW in_order AS (PARTITION BY user_id, session_id ORDER BY timestamp_page, page)
-            QUALIFY page <> next_page
-        ), ends AS (
+        f"""
+        WITH ends AS (
             SELECT unnest([a.community, b.community]) AS area, a.community = b.community AS inside
-            FROM moves JOIN result AS a USING (page) JOIN result AS b ON b.page = next_page
+            FROM ({MOVES}) JOIN result AS a USING (page) JOIN result AS b ON b.page = next_page
         ), shares AS (
             SELECT count(*) FILTER (inside) / sum(count(*)) OVER () AS inside,
                    count(*) / sum(count(*)) OVER () AS volume

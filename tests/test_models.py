@@ -35,6 +35,12 @@ STEPS = """
     QUALIFY next_page IS NOT NULL
 """
 
+DAILY_HITS = """
+    SELECT page, DATE '1970-01-01' + floor(timestamp_page / 86400)::INT AS event_date,
+           count(*) AS hits
+    FROM staged_views GROUP BY ALL
+"""
+
 UNSEEN_PRODUCTS = f"""
     WITH seen AS (
         SELECT DISTINCT user_id, page, split_part(split_part(page, '/', 3), '?', 1) AS department
@@ -189,26 +195,28 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, tiny_tasks, re
 def test_forecast_beats_repeating_last_week(spark, medium_shop):
     errors = measure(
         f"""
-        WITH daily AS (
-            SELECT page, DATE '1970-01-01' + floor(timestamp_page / 86400)::INT AS event_date,
-                   count(*) AS hits
-            FROM staged_views GROUP BY ALL
-        )
         SELECT sum(abs(forecast_views - actual_views)) AS model,
-               sum(abs(coalesce(last_week, 0) - actual_views))::DOUBLE AS baseline,
-               count(*) FILTER (actual_views <> coalesce(hits, 0)) AS wrong_actuals,
-               7 * (SELECT count(DISTINCT page) FROM staged_views WHERE timestamp_page < {CUTOFF})
-                   - count(*) AS missing_rows
+               sum(abs(coalesce(hits, 0) - actual_views))::DOUBLE AS baseline
         FROM result
-        LEFT JOIN daily USING (page, event_date)
-        LEFT JOIN (SELECT page, event_date + 7 AS event_date, hits AS last_week FROM daily)
+        LEFT JOIN (SELECT page, event_date + 7 AS event_date, hits FROM ({DAILY_HITS}))
             USING (page, event_date)
         """,
         medium_shop,
         queries.page_traffic_forecast(spark, medium_shop).toArrow(),
     )
     assert errors.model <= 0.85 * errors.baseline
-    assert errors.wrong_actuals == errors.missing_rows == 0
+
+
+def test_forecast_covers_a_week_of_every_known_page(spark, shop):
+    week = f"""
+        SELECT page, event_date, coalesce(hits, 0) AS actual_views
+        FROM (
+            SELECT DISTINCT page, DATE '2024-04-08' + unnest(range(7))::INT AS event_date
+            FROM staged_views WHERE timestamp_page < {CUTOFF}
+        ) LEFT JOIN ({DAILY_HITS}) USING (page, event_date)
+    """
+    plausible = queries.page_traffic_forecast(spark, shop).where("forecast_views BETWEEN 0 AND 1e9")
+    assert_same_table(plausible.drop("forecast_views"), run_sql(week, shop))
 
 
 def test_forecast_follows_the_weekdays_but_not_a_doubled_load_or_the_future(spark):
@@ -220,8 +228,8 @@ def test_forecast_follows_the_weekdays_but_not_a_doubled_load_or_the_future(spar
     assert [row[3] for row in forecast] == [10, 10, 10, 10, 10, 20, 10] + [0] * 7
 
 
-def test_segments_are_tight_and_settled(spark, medium_shop):
-    segmented = queries.user_segments(spark, medium_shop)
+def test_segments_are_tight_and_settled(spark, shop):
+    segmented = queries.user_segments(spark, shop)
     habits = """
         SELECT user_id, count(DISTINCT session_id) AS session_count,
                count(*) / session_count AS views_per_session,
@@ -231,7 +239,7 @@ def test_segments_are_tight_and_settled(spark, medium_shop):
             USING (user_id, session_id)
         GROUP BY user_id
     """
-    assert_same_table(segmented.drop("segment"), run_sql(habits, medium_shop))
+    assert_same_table(segmented.drop("segment"), run_sql(habits, shop))
 
     users = segmented.toPandas()
     points = np.c_[np.log(users.session_count), np.log(users.views_per_session), users.buying_share]
@@ -251,6 +259,38 @@ def test_equal_users_share_a_segment_when_there_are_few_kinds(spark, kinds_of_us
     assert segmented.select("segment").distinct().count() == kinds_of_user
 
 
+def test_unusual_scores_equal_a_brute_force_count(spark, tiny_tasks, awkward_shop):
+    conduct = run_sql(
+        """
+        WITH gaps AS (
+            SELECT *, lead(timestamp_page) OVER in_order - timestamp_page::BIGINT AS gap
+            FROM staged_views
+            WINDOW in_order AS (PARTITION BY user_id, session_id ORDER BY timestamp_page)
+        )
+        SELECT user_id, session_id, count(page) AS view_count,
+               avg(gap) FILTER (gap <= 1800) AS seconds_per_view,
+               avg(starts_with(page, '/p/')::INT) AS product_share,
+               1 - count(DISTINCT page) / nullif(view_count, 0) AS revisit_share,
+               count(transaction_kind) AS trans_count,
+               greatest(trans_count - count(*) FILTER (page = '/checkout'), 0)
+                   AS trans_without_checkout,
+               min(timestamp_trans)::BIGINT - min(timestamp_page) AS seconds_to_purchase
+        FROM (FROM gaps UNION ALL BY NAME FROM staged_trans)
+        GROUP BY user_id, session_id
+        """,
+        awkward_shop,
+    )
+    traits = conduct.drop_columns(["user_id", "session_id"]).to_pandas()
+    bins = np.sign(traits) * np.ceil(np.log2(traits.abs() + 1))
+    for share in ("product_share", "revisit_share"):
+        bins[share] = np.floor(traits[share] * 10).where(traits.view_count >= 5)
+    sizes = bins.apply(lambda trait: trait.map(trait.value_counts()))
+    expected = conduct.append_column("score", [np.log2(sizes.max() / sizes).sum(axis=1)])
+
+    scored = queries.unusual_session_scores(spark, awkward_shop)
+    assert_same_table(scored.drop("main_reason"), expected)
+
+
 def test_planted_abuse_scores_among_the_most_unusual_sessions(spark, small_shop):
     # The card tester and the scraper are made up for the test.
     cards = [("tester", "S", CUTOFF + step, "A") for step in range(40)]

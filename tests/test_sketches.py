@@ -9,13 +9,6 @@ from tests import builders
 from tests.comparison import measure, run_sql, tuples
 
 
-@pytest.fixture(params=["medium_shop", "awkward_shop"])
-def shop(request):
-    if request.param == "awkward_shop":
-        request.getfixturevalue("tiny_tasks")
-    return request.getfixturevalue(request.param)
-
-
 def assert_estimates(compared, estimate, truth):
     rows = compared.to_pandas()
     error = (rows[estimate] - rows[truth]).abs()
