@@ -34,6 +34,7 @@ from shoptrail.sources import tables
 from shoptrail.sources.csv_logs import Landing, restore_deliveries
 from shoptrail.sources.csv_tables import CsvStore
 from shoptrail.sources.database import DatabaseStore, database_name
+from shoptrail.sources.embedded import EmbeddedDatabase
 from shoptrail.sources.parquet import ParquetStore
 from shoptrail.sources.store import Store
 
@@ -177,7 +178,7 @@ def database_append(
     stamps: Sequence[datetime] = APPEND_STAMPS,
 ) -> DataFrame:
     """Append the valid rows of both feeds to the database's staging tables, once per stamp."""
-    database, quarantine = database or DatabaseStore.embedded(spark), ParquetStore.at(spark)
+    database, quarantine = database or EmbeddedDatabase.create(spark), ParquetStore.at(spark)
     for stamp in stamps:
         ingest.ingest_feeds(tables.feeds(spark, data_dir), database, quarantine, stamp)
     return _staged(database)
@@ -190,7 +191,7 @@ def database_subquery_scan(
     subquery: str = "SELECT * FROM {table}",
 ) -> DataFrame:
     """Replace the database's staging tables with the history, and read them in parallel slices."""
-    database = database or DatabaseStore.embedded(spark)
+    database = database or EmbeddedDatabase.create(spark)
 
     def fill_and_scan(log: Log) -> DataFrame:
         database.replace(log.staging, tables.staged(spark, data_dir, log))
@@ -209,7 +210,7 @@ def database_overwrite(
     new_stamp: datetime = NEW_SNAPSHOT_STAMP,
 ) -> DataFrame:
     """Publish page hits as of ``old_stamp`` to the database, then replace them with today's."""
-    database = database or DatabaseStore.embedded(spark)
+    database = database or EmbeddedDatabase.create(spark)
     views = tables.views(spark, data_dir)
     snapshots = ((views.where(F.col(STAMP) < instant(old_stamp)), old_stamp), (views, new_stamp))
     for known, stamp in snapshots:

@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import settings
 from shoptrail.purchases.timing import purchase_spans
 
-# The sketches of the input partitions are merged in this many groups before the last merge.
-MERGE_GROUPS = 256
+# The last merge, which runs in one task, gets at most this many sketches.
+MERGE_GROUPS = 1024
 
 
 def heavy_hitters(
@@ -47,7 +48,10 @@ def time_to_purchase_quantiles(
     Each estimate is a real span whose rank is off by at most ``rank_error`` times the sessions.
     """
     shares = [percent / 100 for percent in range(1, 100)]
-    summary = purchase_spans(views, trans).agg(
+    spans = purchase_spans(views, trans).select("span")
+    if settings.shuffle_partitions(spans.sparkSession) > MERGE_GROUPS:
+        spans = spans.repartition(MERGE_GROUPS)
+    summary = spans.agg(
         F.count("*").alias("session_count"),
         F.percentile_approx("span", shares, math.ceil(1 / rank_error)).alias("spans"),
     )

@@ -6,7 +6,7 @@ from shoptrail.catalog import named_queries
 from shoptrail.cli import main
 from shoptrail.schema import PAGE_HITS, VIEWS
 from shoptrail.sources.csv_tables import CsvStore
-from shoptrail.sources.database import DatabaseStore
+from shoptrail.sources.embedded import EmbeddedDatabase
 from shoptrail.streaming.feed import Feed
 from shoptrail.streaming.reports import page_popularity
 from tests import builders
@@ -39,7 +39,7 @@ def test_ingest_process_and_export(spark, tmp_path, store, files):
 
 
 def test_nightly_stages_in_a_database(spark, store, files):
-    database = DatabaseStore.embedded(spark).url
+    database = EmbeddedDatabase.create(spark).url
     run("nightly", **files, staging=database, rejects=store.root, results=store.root, stamp=STAMP)
     assert tuples(store.read(PAGE_HITS))[0] == (*BUSIEST, LOADED)
 
