@@ -58,6 +58,7 @@ BROKEN_LINES = [
     "U1,S1,1.5,A",
     "U1,S1, 15,A",
     "U1,S1,15 ,A",
+    "U1,S1,15\u2028,A",
     "U1,S1,1e3,A",
     "U1,S1,١٢,A",
     "U1,S1,2147483648,A",
@@ -73,6 +74,9 @@ IRREGULAR_BUT_VALID_LINES = [
     '"U,1","S1","9","A"',
     " U1 , S1 ,10, ",
     "#U1,S1,11,🎁",
+    "U\r1,S1,12,\r",
+    "\x00U1,S\x001,13,\x00",
+    "\ufeffU1,S1,14,\u2028",
 ]
 
 
@@ -144,7 +148,7 @@ def _lines(rng: random.Random, name: str, rows: list[tuple]) -> list[tuple]:
     rng.shuffle(broken)
     files = {
         f"{name} 1+1%=.csv": (0, clean),
-        f"_{name}_broken.csv": (0, [header, *broken]),
+        f"_{name}_broken.csv": (0, ["\ufeff", *broken]),
         "007": (1, [""] * 25 + [" ", "U1,S1,1,A", *IRREGULAR_BUT_VALID_LINES, *texts[2 * third :]]),
         f"{name}_resent.csv": (1, clean),
         f"{name}_blank.csv": (1, [""]),
