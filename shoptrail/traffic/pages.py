@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import or_zero
+from shoptrail.functions.numbers import or_zero, sums
 from shoptrail.functions.time import utc_date, week_start
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.ranking import with_rank
+from shoptrail.operators.rows import stack
 from shoptrail.schema import SESSION, VIEWS
 from shoptrail.scratch import materialize
 
@@ -41,31 +43,39 @@ def daily_top_pages(views: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def _weeks_by_user(views: DataFrame, *columns: str) -> DataFrame:
+    """Views and distinct sessions by user and ``columns``, per week and (as null) in all weeks."""
+    weeks = F.explode(F.array(week_start(VIEWS.time), F.lit(None)))
+    sessions = F.count_distinct("session_id")
+    return (
+        views.select(*SESSION, *columns, weeks.alias("week_start"))
+        .groupBy("user_id", *columns, "week_start")
+        .agg(F.count("*").alias("view_count"), sessions.alias("session_count"))
+    )
+
+
 def traffic_cube(views: DataFrame) -> DataFrame:
     """Views and exact distinct sessions and users by week and page, with all subtotals.
 
-    The subtotals are formed per session, then rolled up to users and then to the cell. That
-    yields both distinct counts from one expansion, and the grand total is as parallel as the rest.
+    A session belongs to one user, so the figures of single users simply add up, and the grand total
+    is as parallel as the rest. Counting by page hardly shrinks the views. Ordinary users are
+    therefore shuffled once and counted in place; hot ones are spread by page and session.
     """
-    cell = ["grain", "week_start", "page"]
-    by_week, by_page = F.grouping("week_start") == 0, F.grouping("page") == 0
+    ordinary, hot = HotKeys.find(views, ["user_id"]).split(views)
+    by_user = [_weeks_by_user(views), _weeks_by_user(ordinary.repartition("user_id"), "page")]
+    if hot is not None:
+        by_user.append(_weeks_by_user(hot, "page"))
+
+    by_week, by_page = F.col("week_start").isNotNull(), F.col("page").isNotNull()
     grain = (
         F.when(by_week & by_page, "week_page")
         .when(by_week, "week")
         .when(by_page, "page")
         .otherwise("total")
     )
-    subtotals = (["week_start", "page"], ["week_start"], ["page"], [])
-    sessions = (
-        views.withColumn("week_start", week_start(VIEWS.time))
-        .groupingSets([[*SESSION, *kept] for kept in subtotals], *SESSION, "week_start", "page")
-        .agg(grain.alias("grain"), F.count("*").alias("view_count"))
-    )
-    users = sessions.groupBy(*cell, "user_id").agg(
-        F.sum("view_count").alias("view_count"), F.count("*").alias("session_count")
-    )
-    return users.groupBy(*cell).agg(
-        F.sum("view_count").alias("view_count"),
-        F.sum("session_count").alias("session_count"),
-        F.count("*").alias("user_count"),
+    return (
+        stack(by_user)
+        .groupBy("week_start", "page")
+        .agg(*sums("view_count", "session_count"), F.count("*").alias("user_count"))
+        .select(grain.alias("grain"), "*")
     )

@@ -3,57 +3,69 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.time import period, wide
-from shoptrail.operators.joins import lookup
+from shoptrail.functions.time import DAY
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.ranking import with_rank
-from shoptrail.schema import SESSION, VIEWS
+from shoptrail.operators.slices import Running, sliced_running
+from shoptrail.schema import SESSION
 from shoptrail.scratch import materialize
+from shoptrail.sessions.events import timed_views
 
 BURST_VIEWS = 30
 BURST_SECONDS = 60
 
 
-def automated_sessions(
-    views: DataFrame, burst_views: int = BURST_VIEWS, burst_seconds: int = BURST_SECONDS
-) -> DataFrame:
-    """The sessions with ``burst_views`` views that are less than ``burst_seconds`` apart.
-
-    A clock period of that length with enough views settles the matter. Any other burst touches two
-    periods, of which one holds at least half of it, so only the surroundings of such busy periods
-    are examined second by second.
-    """
-    timed = views.select(
-        *SESSION, wide(VIEWS.time).alias("time"), period(VIEWS.time, burst_seconds).alias("period")
+def _flag_ordinary(timed: DataFrame, burst_views: int, burst_seconds: int) -> DataFrame:
+    in_order = Window.partitionBy(*SESSION).orderBy("time")
+    whole_session = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        timed.withColumn("span", F.lead("time", burst_views - 1).over(in_order) - F.col("time"))
+        .withColumn("automated", F.count_if(F.col("span") < burst_seconds).over(whole_session) > 0)
+        .drop("span")
     )
-    busy = materialize(
-        timed.groupBy(*SESSION, F.col("period").alias("busy_period"))
+
+
+def _flag_hot(timed: DataFrame, burst_views: int, burst_seconds: int) -> DataFrame:
+    """Each second's views enter a running count, and leave it again ``burst_seconds`` later."""
+    time, count = F.col("time"), F.col("count")
+    enter_and_leave = F.stack(F.lit(2), time, count, time + burst_seconds, -count)
+    changes = (
+        timed.groupBy(*SESSION, "time")
         .count()
-        .where(F.col("count") * 2 >= burst_views)
-    )
-    obvious = busy.where(F.col("count") >= burst_views).select(*SESSION).distinct()
-    around = F.sequence(F.col("busy_period") - 1, F.col("busy_period") + 1)
-    surroundings = lookup(busy, obvious, SESSION, "anti").withColumn("period", F.explode(around))
-
-    # A session that is not obvious has fewer than ``burst_views`` views in any period.
-    burst = (
-        Window.partitionBy(*SESSION, "busy_period")
-        .orderBy("time")
-        .rangeBetween(Window.currentRow, burst_seconds - 1)
+        .select(*SESSION, enter_and_leave.alias("time", "change"))
     )
-    straddling = (
-        lookup(timed, surroundings, [*SESSION, "period"])
-        .select(*SESSION, F.count("*").over(burst).alias("in_burst"))
-        .where(F.col("in_burst") >= burst_views)
+    recent = Running(F.sum, F.col("change"))
+    verdicts = (
+        sliced_running(changes, SESSION, ["time", "change"], DAY, recent=recent)
+        .groupBy(*SESSION)
+        .agg((F.max("recent") >= burst_views).alias("automated"))
     )
-    return obvious.union(straddling.select(*SESSION)).distinct()
+    # One row per hot session, so at most ``MAX_HOT_KEYS``.
+    return timed.join(F.broadcast(verdicts), SESSION)
+
+
+def flag_automated_views(
+    views: DataFrame, burst_views: int = BURST_VIEWS, burst_seconds: int = BURST_SECONDS
+) -> DataFrame:
+    """``timed_views`` with ``automated``, which is true for all views of a session with a burst.
+
+    A burst is ``burst_views`` views that are all less than ``burst_seconds`` apart.
+    """
+    ordinary, hot = HotKeys.find(views, SESSION).split(timed_views(views))
+    flagged = _flag_ordinary(ordinary, burst_views, burst_seconds)
+    if hot is None:
+        return flagged
+    return flagged.unionByName(_flag_hot(hot, burst_views, burst_seconds))
 
 
 def popularity_without_bots(views: DataFrame) -> DataFrame:
-    """Pages ranked by their human views; all views of an automated session are counted apart."""
-    automated = materialize(automated_sessions(views)).withColumn("automated", F.lit(True))
-    flagged = lookup(views.select(*SESSION, "page"), automated, SESSION, "left")
-    counts = flagged.groupBy("page").agg(
-        F.count_if(F.col("automated").isNull()).alias("page_count"),
-        F.count("automated").alias("automated_count"),
+    """Pages ranked by their human views; the views of automated sessions are counted apart."""
+    counts = (
+        flag_automated_views(views)
+        .groupBy("page")
+        .agg(
+            F.count_if(~F.col("automated")).alias("page_count"),
+            F.count_if("automated").alias("automated_count"),
+        )
     )
     return with_rank(materialize(counts), "page_count")
