@@ -9,7 +9,7 @@ that each view reads the credit it earns from a running sum.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import or_zero, sums
+from shoptrail.functions.numbers import or_zero, sum_if, sums
 from shoptrail.functions.time import WEEK, wide
 from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
@@ -61,21 +61,24 @@ def _stretches(hits: DataFrame, trans: DataFrame, hot: HotKeys, lookback: int) -
 
 
 def _switches(stretches: DataFrame) -> DataFrame:
-    """The points of each user's timeline at which the credit per view changes, by rule."""
-    first, last = F.col("first"), F.col("last")
-    credited = {
-        "first_touch": (first["time"], first["time"], first["copies"]),
-        "last_touch": (last["time"], last["time"], last["copies"]),
-        "equal_share": (first["time"], last["time"], F.col("touches")),
-    }
-    points = []
-    for rule, (start, end, views) in credited.items():
-        for time, phase, sign in ((start, _OPEN, 1), (end, _CLOSE, -1)):
-            change = sign * F.col("purchases") / views
-            changes = [(change if name == rule else F.lit(0.0)).alias(name) for name in RULES]
-            points.append(_point(time, phase, F.lit(sign).alias("switched_on"), *changes))
+    """The points of each user's timeline at which credit per view is handed out.
+
+    ``equal_share`` is switched on and off again. The other two rules apply to one second only.
+    """
+    first, last, purchases = F.col("first"), F.col("last"), F.col("purchases")
+    share = purchases / F.col("touches")
+
+    def switch(second: Column, phase: int, switched_on: int, **credit: Column) -> Column:
+        by_rule = [credit.get(rule, F.lit(0.0)).alias(rule) for rule in RULES]
+        return _point(second["time"], phase, F.lit(switched_on).alias("switched_on"), *by_rule)
+
+    points = F.array(
+        switch(first, _OPEN, 1, first_touch=purchases / first["copies"], equal_share=share),
+        switch(last, _OPEN, 0, last_touch=purchases / last["copies"]),
+        switch(last, _CLOSE, -1, equal_share=-share),
+    )
     return (
-        stretches.select("user_id", F.inline(F.array(*points)))
+        stretches.select("user_id", F.inline(points))
         .groupBy("user_id", *_ORDER)
         .agg(*sums("switched_on", *RULES))
     )
@@ -90,14 +93,21 @@ def multi_touch_attribution(views: DataFrame, trans: DataFrame, lookback: int =
     hot = HotKeys.find(events(views, trans), ["user_id"])
     hits = timed_views(views).drop("session_id").withColumn("phase", F.lit(_VIEW))
     switches = materialize(_switches(_stretches(hits, trans, hot, lookback)))
+    phase = F.col("phase")
     swept = (
         Timelines.of(stack([hits, switches]), hot, _ORDER)
         .with_copies()
-        .with_running(**{name: Running(F.sum, F.col(name)) for name in ("switched_on", *RULES)})
-        .rows
+        .with_running(
+            switched_on=Running(F.sum, F.col("switched_on")),
+            share=Running(F.sum, F.col("equal_share")),
+            latest=Running(F.max, F.when(phase == _OPEN, F.struct("time", *RULES))),
+        )
     )
-    # The integer count of switches decides what is a touch; the credits carry rounding errors.
-    touches = swept.where((F.col("phase") == _VIEW) & (F.col("switched_on") > 0))
+    # The integer count of switches decides what is a touch; the share carries rounding errors.
+    touches = swept.rows.where((phase == _VIEW) & (F.col("switched_on") > 0))
+    same_second, copies = F.col("latest.time") == F.col("time"), F.col("copies")
     return touches.groupBy("page").agg(
-        *[F.sum(F.col(rule) * F.col("copies")).alias(rule) for rule in RULES]
+        sum_if(same_second, F.col("latest.first_touch") * copies).alias("first_touch"),
+        sum_if(same_second, F.col("latest.last_touch") * copies).alias("last_touch"),
+        F.sum(F.col("share") * copies).alias("equal_share"),
     )

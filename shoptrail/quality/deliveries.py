@@ -44,7 +44,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
 def feed_lateness(feed: DataFrame, log: Log, tolerances: Sequence[int] = TOLERANCES) -> DataFrame:
     """For each tolerance in seconds, the valid rows that arrive later or earlier than it allows.
 
-    Jobs in event time set such rows aside, and wait twice the tolerance before they settle a
+    Jobs in event time set such rows aside, and wait over twice the tolerance before they settle a
     result. This shows the trade between the two.
     """
     delay = F.unix_seconds("received_at") - F.col(log.time)

@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.constraints import staging_faults
-from shoptrail.functions.time import HOUR
+from shoptrail.functions.time import HOUR, MINUTE
 from shoptrail.schema import Log
 from shoptrail.sources.files import Folder
 
 # A row is timely if its event time is at most this far from its arrival, in either direction.
 CLOCK_TOLERANCE = HOUR
 
+# Files may become visible out of order, as long as their rows arrived less than this far apart.
+DELIVERY_SLACK = 10 * MINUTE
+
 # The newest event seen can be an hour ahead of its arrival while a later arrival is an hour
 # behind. A watermark that trails by both hours therefore never drops a timely row.
-WATERMARK_DELAY = f"{2 * CLOCK_TOLERANCE + 1} seconds"
+WATERMARK_DELAY = f"{2 * CLOCK_TOLERANCE + DELIVERY_SLACK} seconds"
 
 # Later than any valid event time.
 END_OF_TIME = 2**32
