@@ -8,44 +8,78 @@ shared users counted exactly, so a reported pair is always right, and a true pai
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import HotKeys, tiled_join
+from shoptrail.operators.joins import HotKeys, lookup, tiled_join
+from shoptrail.operators.rows import stack
 from shoptrail.scratch import materialize
 
 # With the default thresholds, the hardest pair (3 shared users of 10) agrees in a band with
 # chance 1/15, and so in one of 48 bands with 96%. For large audiences that is at least 99%.
 BANDS = 48
 
+# The pages of a larger bucket are paired only if they share one more user.
+CROWDED_BUCKET = 32
+
 # Sketches of 2^10 users are exact up to that size. Beyond it they estimate a similarity with a
 # standard error of about 0.02, so a pair has to fall short by three of those to be discarded.
 SKETCH_PRECISION = 10
 SKETCH_MARGIN = 0.06
 
 
-def _band_keys(bands: int) -> Column:
-    """A page's key in each band: its users with the least and the greatest hash of that band.
+def _lot(band: Column) -> Column:
+    return F.xxhash64("user_hash", band)
+
+
+def _buckets(hashed: DataFrame, min_users: int, bands: int) -> DataFrame:
+    """The pages that share a ``bucket``, with its number of ``pages``.
+
+    In each band, a page's bucket is given by its users with the ``low`` and the ``high`` hash. They
+    are always two different users. The guest account has seen nearly every page, and with ordinary
+    MinHash it could fill a band's key alone and put all of those pages in one bucket.
+    """
+    lots = [_lot(F.lit(band)) for band in range(bands)]
+    keys = F.array(*[F.struct(F.min(lot).alias("low"), F.max(lot).alias("high")) for lot in lots])
+    signatures = materialize(
+        hashed.groupBy("page")
+        .agg(F.count("*").alias("users"), keys.alias("keys"))
+        .where(F.col("users") >= min_users)
+    )
+    members = signatures.select("page", "users", F.posexplode("keys").alias("band", "key"))
+    members = members.withColumn("bucket", F.xxhash64("key"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("pages")).where("pages > 1")
+    return materialize(lookup(members, shared, ["bucket"]))
+
+
+def _split_crowded(buckets: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Replace each crowded bucket by one bucket for every further user of its pages.
 
-    The two are always different users. The guest account has seen nearly every page, and with
-    ordinary MinHash it could fill a band's key alone and put all of those pages in one bucket.
+    Two accounts that are both everywhere crowd a bucket with pages that have nothing else in
+    common. No pair with a third shared user is lost.
     """
-    keys = []
-    for band in range(bands):
-        lot = F.xxhash64("user_hash", F.lit(band))
-        keys.append(F.xxhash64(F.min(lot), F.max(lot)))
-    return F.array(*keys)
+    is_crowded = F.col("pages") > CROWDED_BUCKET
+    finer = (
+        lookup(hashed, buckets.where(is_crowded), ["page"])
+        .where(~_lot(F.col("band")).isin(F.col("key.low"), F.col("key.high")))
+        .withColumn("bucket", F.xxhash64("bucket", "user_hash"))
+    )
+    return stack([buckets.where(~is_crowded), materialize(finer)])
 
 
 def _side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in columns})
 
 
-def _proposals(hashed: DataFrame, min_users: int, min_similarity: float, bands: int) -> DataFrame:
-    """Pairs that share a bucket and are close enough in size, the smaller audience as ``x``."""
-    buckets = materialize(
-        hashed.groupBy("page")
-        .agg(F.count("*").alias("users"), _band_keys(bands).alias("keys"))
-        .where(F.col("users") >= min_users)
-    ).select("page", "users", F.explode("keys").alias("bucket"))
-    x, y = (_side(buckets, suffix, "page", "users") for suffix in "xy")
+def propose_pairs(
+    hashed: DataFrame, min_users: int, min_similarity: float, bands: int = BANDS
+) -> DataFrame:
+    """From distinct ``page, user_hash``, the pairs that share a bucket and are close in size.
+
+    The page with the smaller audience is ``page_x``.
+    """
+    buckets = _buckets(hashed, min_users, bands)
+    fewest_shared_users = 2 * min_users * min_similarity / (1 + min_similarity)
+    if fewest_shared_users > 2:
+        buckets = _split_crowded(buckets, hashed)
+    x, y = (_side(buckets.select("bucket", "page", "users"), end, "page", "users") for end in "xy")
     return (
         tiled_join(x, y, ["bucket"])
         .where("users_x < users_y OR (users_x = users_y AND page_x < page_y)")
@@ -78,7 +112,7 @@ def similar_pages(
     """
     audiences = materialize(views.select("page", "user_id").distinct())
     hashed = audiences.select("page", F.xxhash64("user_id").alias("user_hash"))
-    proposals = materialize(_proposals(hashed, min_users, min_similarity, bands))
+    proposals = materialize(propose_pairs(hashed, min_users, min_similarity, bands))
     pairs = materialize(_plausible(proposals, hashed, min_similarity))
 
     shared = F.col("shared_users")

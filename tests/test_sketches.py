@@ -4,7 +4,7 @@ import pytest
 
 from shoptrail.sketches import queries
 from shoptrail.sketches.distributions import heavy_hitters
-from shoptrail.sketches.similarity import similar_pages
+from shoptrail.sketches.similarity import propose_pairs, similar_pages
 from tests import builders
 from tests.comparison import measure, run_sql, tuples
 
@@ -133,3 +133,12 @@ def test_similar_pages_finds_pairs_right_at_both_thresholds(spark):
     found = tuples(similar_pages(builders.views(spark, rows)))
     assert {row[2:] for row in found} == {(3, 0.3)}
     assert len(found) >= 0.9 * 300
+
+
+def test_two_accounts_on_every_page_do_not_make_every_pair_a_candidate(spark):
+    """Apart from those two, a page shares one user with its twin and has two of its own."""
+    users = "array(-1, -2, 3 * (id div 2), 3 * id + 1, 3 * id + 2)"
+    audiences = spark.range(2000).selectExpr("id AS page", f"explode({users}) AS user_hash")
+    pairs = tuples(propose_pairs(audiences, 5, 0.3).select("page_x", "page_y"))
+    assert sum(x // 2 == y // 2 for x, y in pairs) >= 950
+    assert len(pairs) < 5000
