@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
 
 # A task's working memory is a multiple of this, or of its longest text. Texts are never cut.
 BLOCK_BYTES = 2 << 20
@@ -167,7 +167,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
@@ -203,3 +203,15 @@ def map_documents(
         f"doc_id long, {schema}",
         size,
     )
+
+
+def text_column(
+    text: Column | str, work: Callable[[TextBlock], pa.Array | np.ndarray | list], returns: str
+) -> Column:
+    """A column of type ``returns`` with the value that ``work`` gives each cleaned text."""
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(work(block), kind) for _, block in in_blocks(texts)])
+
+    return F.arrow_udf(run, returns)(clean_text(text))

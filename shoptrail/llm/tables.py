@@ -44,30 +44,34 @@ class Counted:
             return rows.join(F.broadcast(self.rows), key, how)
         return HotKeys.find(rows, [key]).join(rows, self.rows, how)
 
+    def restrict(self, rows: DataFrame, how: str = "semi") -> DataFrame:
+        """A semi or anti join of ``rows``, whose keys are unique, to this table of keys."""
+        return rows.join(F.broadcast(self.rows) if self.is_small else self.rows, self.rows.columns, how)
+
     def renamed(self, *names: str) -> "Counted":
         """The same table under other column names."""
         return Counted(self.rows.toDF(*names), self.count)
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Rows that have a ``doc_id``; of those that share one, a row with the greatest text.
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """Rows that have a ``key``; of those that share one, a row with the greatest ``content``.
 
-    The ids are checked first, so that texts are shuffled only if some id does repeat.
+    The keys are checked first, so that whole rows are shuffled only if some key does repeat.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    rows, ids = named.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    if rows == ids:
+    named = rows.where(F.col(key).isNotNull())
+    row_count, key_count = named.agg(F.count("*"), F.count_distinct(key)).first()
+    if row_count == key_count:
         return named
-    kept = F.max_by(F.struct("*"), F.coalesce("text", F.lit("")))
-    return named.groupBy("doc_id").agg(kept.alias("kept")).select("kept.*")
+    kept = F.max_by(F.struct("*"), F.struct(content))
+    return named.groupBy(key).agg(kept.alias("kept")).select("kept.*")
 
 
-def bounded_sample(rows: DataFrame, key: str, row_count: int, bound: int) -> pa.Table:
+def bounded_sample(rows: DataFrame, key: str, row_count: int, bound: int) -> DataFrame:
     """At most ``bound`` of ``row_count`` rows, chosen and ordered by a hash of ``key``."""
     lot = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40))
     # Thinning first keeps each task from handing in a whole sample of its own.
     share = (1.2 * bound + 100) / max(row_count, 1)
-    return rows.where(lot < share * (1 << 40)).orderBy(lot, key).limit(bound).toArrow()
+    return rows.where(lot < share * (1 << 40)).orderBy(lot, key).limit(bound)
 
 
 def array_slices(numbers: np.ndarray) -> Columns:
