@@ -4,17 +4,26 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.llm import blocks, jaccard_join, length_buckets
+from shoptrail.llm import blocks, jaccard_join, length_buckets, pieces, pii
+from shoptrail.llm.neighbours import VectorIndex
+from shoptrail.llm.piece_lattice import PieceVocabulary
+from shoptrail.llm.pii_patterns import PATTERN_KINDS
+from shoptrail.llm.pseudo_likelihood import fit_language_model
+from shoptrail.llm.quality import QualityModel, fit_quality_model
 from shoptrail.llm.token_files import TokenFiles
 from shoptrail.llm.token_ids import count_tokens, tokenizer_file
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 
+# Below one half, because dropping a good document costs more than keeping a poor one.
+QUALITY_THRESHOLD = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -26,6 +35,64 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """A classifier for ``docs`` that has not seen the labels of the held-out fifth of the ids."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, the verdict, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    score = quality_model(spark, docs, data_dir).score()
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def _listed(spans: Column) -> Column:
+    written = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+    return F.array_join(written, ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the pattern matches, and all spans as kind:start:end."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", pii.personal_spans().alias("spans"))
+    matches = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed(matches), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four most probable SentencePiece segmentations of every document."""
+    vocabulary = PieceVocabulary.load(tokenizer_file(PIECE_VOCABULARY))
+    encoded = pieces.encode_n_best(read_table(spark, data_dir, "documents"), vocabulary)
+    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for those whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a masked model trained on all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return fit_language_model(docs).score(docs)
+
+
 def _checksums(token_ids: pa.Array) -> pa.Array:
     ids, offsets = blocks.from_lists(token_ids)
     each = np.split(ids.astype("<i4", copy=False), offsets[1:-1])

@@ -165,7 +165,7 @@ class _GroupedSets:
         ordered = candidates.toDF(*ends).select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
         pairs = materialize(ordered.where("left_id != right_id").distinct())
         needed = Counted.of(pairs.select(F.explode(F.array(*ends)).alias("doc_id")).distinct())
-        sets = materialize(shingles.with_shingles(needed.attach_to(self.docs), self.rule))
+        sets = materialize(shingles.with_shingles(needed.restrict(self.docs), self.rule))
 
         shared = F.size(F.array_intersect("left_set", "right_set")).cast("long").alias("n_shared")
         sizes = [F.size(f"{side}_set").cast("long").alias(side) for side in ("left", "right")]
@@ -220,3 +220,11 @@ def near_duplicate_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -
             "set_id",
         )
     )
+
+
+def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have the least id of their class."""
+    docs = one_row_per_id(docs)
+    copies = near_duplicate_classes(docs, rule).where("doc_id != component_id").select("doc_id")
+    whole = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    return Counted.of(copies).restrict(whole, "anti").select("row.*")
