@@ -25,5 +25,7 @@ def named_queries() -> dict[str, Query]:
 def defining_sql(query: Query) -> str | None:
     """The plain DuckDB statement that defines a query's result, if it has a fixed one."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package).joinpath(f"{query.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
