@@ -149,7 +149,7 @@ def fit_quality_model(
     example. With no examples at all, every text with a word scores 0.5.
     """
     word_vectors = learn_word_vectors(docs, indexing)
-    width = 2 * indexing.dimensions + 1
+    width = word_vectors.pooled_size
 
     def pooled(block: TextBlock) -> Columns:
         return [blocks.as_lists(word_vectors.pool(block).ravel(), width * np.arange(len(block) + 1))]

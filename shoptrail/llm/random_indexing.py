@@ -53,18 +53,29 @@ class WordVectors:
     indexing: RandomIndexing
     vectors: np.ndarray
 
+    @property
+    def pooled_size(self) -> int:
+        """The length of a text's pooled vector."""
+        return self.indexing.dimensions + 4
+
+    def _pooled(self, slots: np.ndarray) -> np.ndarray:
+        distinct, counts = np.unique(slots, return_counts=True)
+        mean = (counts / len(slots)).astype(np.float32) @ self.vectors[distinct]
+        distances = range(1, self.indexing.window + 1)
+        echoes = sum(np.count_nonzero(slots[step:] == slots[:-step]) for step in distances)
+        repeats = np.sqrt(echoes / len(slots)), 1 - len(distinct) / len(slots)
+        return np.append(mean, [np.linalg.norm(mean), *repeats, np.log1p(len(slots))])
+
     def pool(self, block: TextBlock) -> np.ndarray:
-        """Per text, the mean and the spread of all its word vectors, and their log count."""
+        """One row per text, zero without words: the mean of all its word vectors, and what that hides.
+
+        Those are the mean's length, how often a vector recurs nearby and anywhere, and the log count.
+        """
         hashes, offsets = block.token_hashes(blocks.WORDS_AND_SYMBOL_RUNS)
-        moments = np.zeros((2, len(block), self.indexing.dimensions), np.float32)
-        for number, own in enumerate(np.split(self.indexing.slots_of(hashes), offsets[1:-1])):
-            if len(own):
-                slots, counts = np.unique(own, return_counts=True)
-                shares, vectors = (counts / len(own)).astype(np.float32), self.vectors[slots]
-                moments[:, number] = shares @ vectors, shares @ (vectors * vectors)
-        means, squares = moments
-        spreads = np.sqrt(np.maximum(squares - means * means, 0))
-        return np.column_stack([means, spreads, np.log1p(np.diff(offsets)).astype(np.float32)])
+        slots, pooled = self.indexing.slots_of(hashes), np.zeros((len(block), self.pooled_size), np.float32)
+        for number in np.flatnonzero(np.diff(offsets)):
+            pooled[number] = self._pooled(slots[offsets[number] : offsets[number + 1]])
+        return pooled
 
 
 def learn_word_vectors(docs: DataFrame, indexing: RandomIndexing = RandomIndexing()) -> WordVectors:
