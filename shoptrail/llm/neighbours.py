@@ -100,8 +100,8 @@ class Tile:
 
     def survivors(
         self, query_id: int, query_blocks: np.ndarray, limits: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """Rows whose partial squared distances keep within ``limits``, those, and blocks read."""
+    ) -> tuple[np.ndarray, int]:
+        """The rows whose partial squared distances keep within ``limits``, and the blocks read."""
         rows = np.flatnonzero(self.ids != query_id)
         partial, blocks_read = np.zeros(len(rows)), 0
         for block, query_block, limit in zip(self.column_blocks, query_blocks, limits):
@@ -109,7 +109,7 @@ class Tile:
             partial += np.einsum("ij,ij->i", differences, differences)
             blocks_read += len(rows)
             rows, partial = rows[partial <= limit], partial[partial <= limit]
-        return rows, partial, blocks_read
+        return rows, blocks_read
 
     def nearest(self, rows: np.ndarray, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact distances of the ``count`` nearest of some rows, ties to the smaller id."""
