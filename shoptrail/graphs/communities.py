@@ -6,6 +6,7 @@ again. Modularity discounts the moves that a page's sheer traffic would explain,
 such as the home page from pulling the whole shop into one area.
 """
 
+import itertools
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,14 +30,18 @@ MAX_MISPLACED = 0.05
 # So a node's chance to move is this many times its gain relative to its share of all edges.
 EAGERNESS = 3.0
 
+_NEXT_TO_NOBODY = 0.001
+
 
 class _Division(NamedTuple):
-    """Nodes with their ``label``, a ``better`` one and their ``urge`` to move there."""
+    """Nodes with their ``label``, a ``better`` one, its ``gain`` and their ``urge`` to move."""
 
     nodes: DataFrame
     modularity: float
     promised_gain: float
     misplaced_share: float
+    likely_movers: float
+    keenest_node: str
 
     @property
     def is_settled(self) -> bool:
@@ -71,14 +76,18 @@ def _assess(links: DataFrame, total: int) -> _Division:
         modularity=F.sum("quality"),
         promised_gain=F.sum("gain"),
         misplaced_share=F.avg(F.floor("urge")),
+        likely_movers=F.sum("urge"),
+        keenest_node=F.max(F.struct("gain", "node"))["node"],
     )
     return _Division(nodes, **figures)
 
 
-def _divide(
-    edges: DataFrame, edge_count: int, hubs: HotKeys, max_passes: int
-) -> tuple[DataFrame, float]:
-    """The best ``node, label`` found by moving single nodes, and the modularity that it gains."""
+def _divide(edges: DataFrame, edge_count: int, hubs: HotKeys) -> tuple[_Division, float]:
+    """Move single nodes until the division is settled; return it and the modularity gained.
+
+    After a pass whose moves spoil each other, half as many nodes try. The node with most to gain
+    always moves, and alone it cannot fail, so every few passes make progress.
+    """
     strengths, graph = materialize_measured(
         edges.groupBy("node").agg(F.sum("weight").alias("strength")),
         nodes=F.count("*"),
@@ -96,18 +105,22 @@ def _divide(
             return _assess(along_edges(large.join(members, volumes)), graph["weight"])
 
         best = alone = assess(strengths.withColumn("label", F.col("node")))
-        chance = F.col("urge")
-        for attempt in range(max_passes):
-            lot = F.pmod(F.xxhash64(F.lit(attempt), "node"), F.lit(1000)) / 1000
-            label = F.when(lot < chance, F.col("better")).otherwise(F.col("label"))
+        boldness = 1.0
+        for attempt in itertools.count():
+            lot = F.pmod(F.xxhash64(F.lit(attempt), "node"), F.lit(1 << 40)) / (1 << 40)
+            moves = (lot < boldness * F.col("urge")) | (F.col("node") == best.keenest_node)
+            label = F.when(moves, F.col("better")).otherwise(F.col("label"))
             trial = assess(best.nodes.withColumn("label", label))
             if trial.modularity > best.modularity:
-                best = trial
+                best, boldness = trial, min(1.0, 1.5 * boldness)
+            elif boldness * best.likely_movers < _NEXT_TO_NOBODY:
+                # What is left to gain is lost in rounding.
+                break
             else:
-                chance /= 2
+                boldness /= 2
             if best.is_settled:
                 break
-    return best.nodes.select("node", "label"), best.modularity - alone.modularity
+    return best, best.modularity - alone.modularity
 
 
 def _merge_parallel(edges: DataFrame) -> DataFrame:
@@ -120,21 +133,21 @@ def _carried_over(labels: DataFrame, merged: DataFrame) -> DataFrame:
     return materialize(joined.select("node", F.col("merged").alias("label")))
 
 
-def find_communities(edges: DataFrame, max_levels: int = 5, max_passes: int = 4) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """``node, label`` for a graph of ``node, neighbour, weight`` that lists each edge both ways."""
     edge_count = edges.count()
     if not edge_count:
         return edges.select("node", F.col("node").alias("label"))
 
     labels = None
-    for _ in range(max_levels):
+    while True:
         hubs = HotKeys.find(edges, ["node"], edge_count)
-        merged, gain = _divide(edges, edge_count, hubs, max_passes)
+        division, gain = _divide(edges, edge_count, hubs)
+        merged = division.nodes.select("node", "label")
         labels = merged if labels is None else _carried_over(labels, merged)
         if gain < TOLERANCE:
-            break
+            return labels
         edges, edge_count = materialize_counted(_merge_parallel(relabel(edges, merged, hubs)))
-    return labels
 
 
 def page_communities(views: DataFrame) -> DataFrame:

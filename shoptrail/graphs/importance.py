@@ -1,6 +1,6 @@
 """Where traffic flows in the shop, and how far each page is from its front door."""
 
-import itertools
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from shoptrail.navigation.transitions import page_links, with_shares
 from shoptrail.operators.joins import lookup, repeated_lookup
 from shoptrail.operators.propagation import propagate
 from shoptrail.operators.rows import stack
-from shoptrail.scratch import materialize, materialize_counted, materialize_measured
+from shoptrail.scratch import materialize, materialize_counted
 
 # Page nodes carry a prefix, so that no page can be mistaken for the pool.
 _PAGE, _POOL = "page ", "pool"
 
+# After this many levels of a search, the links into the pages reached are dropped.
+LEVELS_PER_PRUNING = 8
+
 
 def page_importance(views: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``page, importance``: PageRank weighted by the moves between different pages. Sums to 1.
@@ -59,6 +62,30 @@ def page_importance(views: DataFrame, iterations: int = 20, damping: float = 0.8
     return scores.where(F.col("node") != _POOL).select(page.alias("page"), "importance")
 
 
+def _frontiers(links: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
+    """The levels after ``frontier``, each written once, until one is empty.
+
+    A level is checked only against the few before it, because no link leads into older ones.
+    """
+    recent = [frontier]
+    while True:
+        reached = stack(recent).select("page")
+        links, link_count = materialize_counted(lookup(links, reached, ["page"], "anti"))
+        recent = [frontier]
+        with repeated_lookup(links, ["via_page"], link_count) as along_links:
+            for _ in range(LEVELS_PER_PRUNING):
+                frontier, page_count = materialize_counted(
+                    along_links(frontier.select("page", "depth").toDF("via_page", "depth"))
+                    .groupBy("page")
+                    .agg((F.min("depth") + 1).alias("depth"), F.min("via_page").alias("via_page"))
+                    .join(stack(recent), "page", "anti")
+                )
+                if not page_count:
+                    return
+                recent.append(frontier)
+                yield frontier
+
+
 def click_depth(views: DataFrame, origin: str = HOME) -> DataFrame:
     """``page, depth, via_page``: the fewest moves, of those really made, from ``origin`` to a page.
 
@@ -66,25 +93,12 @@ def click_depth(views: DataFrame, origin: str = HOME) -> DataFrame:
     that cannot be reached. The search goes breadth first until it finds nothing new.
     """
     pages = materialize(views.select("page").distinct())
-    links, link_count = materialize_counted(
-        page_links(views).select(F.col("from_page").alias("via_page"), "to_page")
-    )
-    reached = pages.where(F.col("page") == origin).withColumns(
+    links = materialize(page_links(views).select("from_page", "to_page").toDF("via_page", "page"))
+    start = pages.where(F.col("page") == origin).withColumns(
         {"depth": F.lit(0), "via_page": F.lit(None).cast("string")}
     )
-    with repeated_lookup(links, ["via_page"], link_count) as along_links:
-        for depth in itertools.count(1):
-            frontier = reached.where(F.col("depth") == depth - 1).select("page").toDF("via_page")
-            arrivals = along_links(frontier).select(
-                F.col("to_page").alias("page"), F.lit(depth).alias("depth"), "via_page"
-            )
-            reached, found = materialize_measured(
-                stack([reached, arrivals])
-                .groupBy("page")
-                .agg(F.min(F.struct("depth", "via_page")).alias("route"))
-                .select("page", "route.*"),
-                new_pages=F.count_if(F.col("depth") == depth),
-            )
-            if not found["new_pages"]:
-                break
-    return pages.join(reached, "page", "left")
+    levels = [start, *_frontiers(links, start)]
+    # Stacking in pairs keeps the plan shallow, however deep the search went.
+    while len(levels) > 1:
+        levels = [stack(levels[first : first + 2]) for first in range(0, len(levels), 2)]
+    return pages.join(levels[0], "page", "left")

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from shoptrail.graphs import queries
+from shoptrail.graphs import communities, importance, queries
 from shoptrail.graphs.communities import page_communities
 from shoptrail.graphs.identity import linked_user_groups
 from shoptrail.graphs.importance import click_depth
@@ -37,6 +37,23 @@ def test_no_page_has_a_depth_without_the_home_page(spark):
     assert tuples(depths) == [("/Home", None, None), ("/a", None, None)]
 
 
+def test_each_level_of_a_deep_search_writes_only_its_new_pages(spark, monkeypatch):
+    """A crawler walks twenty pages away from the home page, and back again."""
+    chain, written = ["/home", *[f"/{depth:02}" for depth in range(1, 21)]], []
+    write = importance.materialize_counted
+
+    def counting(rows):
+        table, count = write(rows)
+        written.extend([count] * ("depth" in rows.columns))
+        return table, count
+
+    monkeypatch.setattr(importance, "materialize_counted", counting)
+    walk = [("U", "S", *step) for step in enumerate(chain + chain[::-1])]
+    depths = tuples(click_depth(builders.views(spark, walk)))
+    assert depths == sorted(zip(chain, range(21), [None, *chain], strict=False))
+    assert written == [1] * 20 + [0]
+
+
 def test_the_purchase_counts_as_a_move(spark):
     views = builders.views(spark, walk("S", ["/a", "/b", "/c", "/d"]))
     chances = page_purchase_probability(views, builders.trans(spark, [("U", "S", 9, "A")]), moves=3)
@@ -75,7 +92,15 @@ def test_communities_describe_every_page_truthfully(spark, awkward_shop):
     assert_same_table(found, run_sql(recounted, awkward_shop, result=found.toArrow()))
 
 
-def test_communities_of_the_shop_hold_most_moves(spark, medium_shop):
+def test_communities_of_the_shop_settle_and_hold_most_moves(spark, medium_shop, monkeypatch):
+    divide = communities._divide
+
+    def divide_until_settled(*arguments):
+        division, gain = divide(*arguments)
+        assert division.is_settled
+        return division, gain
+
+    monkeypatch.setattr(communities, "_divide", divide_until_settled)
     quality = measure(
         f"""
         WITH ends AS (
