@@ -1,7 +1,6 @@
 """Forecasting each page's daily views."""
 
-import statistics
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,47 +9,57 @@ from shoptrail.functions.time import DAY, period
 from shoptrail.schema import VIEWS
 from shoptrail.scratch import materialize
 
-HISTORY_DAYS = 56
 HALF_LIFE_DAYS = 28
 
+# The weight with which an ordinary day stands in for a weekday last seen long ago or never.
+_STAND_IN_WEIGHT = 0.001
+
 
 def _poisson_median(rate: Column) -> Column:
     """The median of a Poisson count (Choi, 1994), which minimises the absolute error."""
     return F.floor(rate + 1 / 3).cast("double")
 
 
+def _weekday_factors(days: np.ndarray, counts: np.ndarray) -> list[float]:
+    """For each weekday, the shop's usual views as a multiple of its discounted views so far."""
+    if not len(days):
+        return [0.0] * 7
+
+    def median(values: np.ndarray, weights: np.ndarray) -> float:
+        return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))
+
+    weights = 2.0 ** ((days - days.max()) / HALF_LIFE_DAYS)
+    ordinary, total = median(counts, weights), float(counts @ weights)
+    return [
+        median(np.append(counts[own], ordinary), np.append(weights[own], _STAND_IN_WEIGHT)) / total
+        for own in (days % 7 == weekday for weekday in range(7))
+    ]
+
+
 def page_traffic_forecast(views: DataFrame, cutoff: int, days: int = 7) -> DataFrame:
     """``forecast_views`` and ``actual_views`` of every known page for the ``days`` from ``cutoff``.
 
     ``cutoff`` is rounded down to a UTC midnight. Most pages have too few views for a series of
     their own. So the shop's traffic is forecast, as the median of the same weekday, which a night
-    loaded twice cannot move. Each page then gets its recent share of that.
+    loaded twice cannot move. Each page then gets its share of that. All earlier views count, with
+    weights that halve every ``HALF_LIFE_DAYS`` back from the last day that has any.
     """
     first_day = cutoff // DAY
     day, count = F.col("day"), F.col("count")
     daily = materialize(
         views.groupBy("page", (period(VIEWS.time, DAY) - first_day).alias("day")).count()
     )
-    is_recent = day.between(-HISTORY_DAYS, -1)
-    recent_views = sum_if(is_recent, count * F.pow(2.0, day / HALF_LIFE_DAYS)).alias("recent")
-
-    weekdays = (
-        daily.where(is_recent)
-        .groupBy("day")
-        .agg(F.sum(count).alias("count"))
-        .groupBy(F.pmod(day, F.lit(7)).alias("weekday"))
-        .agg(F.median(count).alias("usual"), recent_views)
-        .collect()
-    )
-    shop_recent = sum(row.recent for row in weekdays)
-    growth = {row.weekday: row.usual / shop_recent for row in weekdays}
-    any_day = statistics.fmean(growth.values()) if growth else 0.0
+    # 32-bit event times span fewer than 50,000 days.
+    shop = daily.where(day < 0).groupBy("day").agg(F.sum(count)).toArrow()
+    past_days, past_counts = map(np.asarray, shop.columns)
+    factors, last_day = _weekday_factors(past_days, past_counts), max(past_days.tolist(), default=0)
+    discounted_views = sum_if(day < 0, count * F.pow(2.0, (day - last_day) / HALF_LIFE_DAYS))
 
     horizon = [
         F.struct(
             F.date_from_unix_date(F.lit(first_day + ahead)).alias("event_date"),
             sum_if(day == ahead, count).alias("actual_views"),
-            _poisson_median(recent_views * growth.get(ahead % 7, any_day)).alias("forecast_views"),
+            _poisson_median(discounted_views * factors[ahead % 7]).alias("forecast_views"),
         )
         for ahead in range(days)
     ]

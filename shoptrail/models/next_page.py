@@ -64,13 +64,19 @@ def _favourites(moves: DataFrame, context: Sequence[str], min_moves: int) -> Dat
 def next_page_prediction(views: DataFrame, cutoff: int) -> DataFrame:
     """Every view that has a next one in the sessions from ``cutoff`` on, with ``predicted_page``.
 
-    The model backs off through ``CONTEXTS`` and, last, to the most viewed page. It does not learn
-    from repeated rows, which mostly stem from retried loads, but they are predicted like any other.
+    The model backs off through ``CONTEXTS`` and, last, to the most viewed page. Repeated rows
+    count: a row of several copies is that many moves, all but the last from its page to itself.
     """
     situations = materialize(_situations(views))
     is_past = F.col("started") < cutoff
+    onward = F.struct(F.col("next_page").alias("to"), F.lit(1).cast("long").alias("count"))
+    again = F.struct(F.col("page").alias("to"), (F.col("copies") - 1).alias("count"))
     moves = materialize(
-        situations.where(is_past).groupBy("page", "kind", "department", "next_page").count()
+        situations.where(is_past)
+        .select("page", "kind", "department", F.inline(F.array(onward, again)))
+        .where("count > 0")
+        .groupBy("page", "kind", "department", F.col("to").alias("next_page"))
+        .agg(F.sum("count").alias("count"))
     )
     traffic = moves.groupBy("page").agg(F.sum("count").alias("views"))
     busiest = traffic.orderBy(F.desc("views"), "page").first()

@@ -2,12 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.models import forecast, next_page, outliers, purchases, recommendations, segments
+from shoptrail.models import (
+    churn,
+    forecast,
+    next_page,
+    outliers,
+    purchases,
+    recommendations,
+    segments,
+)
 from shoptrail.sources import tables
 
 # Monday 2024-04-08 00:00 UTC, in epoch seconds.
 DEFAULT_CUTOFF = 1_712_534_400
 
+# A week earlier, which leaves two weeks in which to see who comes back.
+CHURN_CUTOFF = 1_711_929_600
+
 
 def purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF
@@ -52,3 +63,10 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for how unusual each session's pace, pages and purchases are, with the reason."""
     return outliers.unusual_session_scores(*tables.history(spark, data_dir))
+
+
+def user_churn_prediction(
+    spark: SparkSession, data_dir: str, cutoff: int = CHURN_CUTOFF
+) -> DataFrame:
+    """Each known user's chance of staying away for two weeks, and whether they did."""
+    return churn.user_churn_prediction(*tables.history(spark, data_dir), cutoff)

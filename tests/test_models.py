@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.models import queries
+from shoptrail.models.churn import user_churn_prediction
 from shoptrail.models.forecast import page_traffic_forecast
 from shoptrail.models.next_page import next_page_prediction
 from shoptrail.models.openings import session_openings, with_features
@@ -228,6 +229,46 @@ def test_forecast_follows_the_weekdays_but_not_a_doubled_load_or_the_future(spar
     assert [row[3] for row in forecast] == [10, 10, 10, 10, 10, 20, 10] + [0] * 7
 
 
+@pytest.mark.parametrize("quiet_days", [55, 56, 15_000])
+def test_forecast_learns_from_views_however_old(spark, quiet_days):
+    days = range(quiet_days + 1, quiet_days + 30)
+    views = builders.views(spark, [("U", "S", CUTOFF - day * 86_400, "/a") for day in days] * 100)
+    assert {row[3] for row in tuples(page_traffic_forecast(views, CUTOFF))} == {100}
+
+
+def test_next_page_learns_from_repeated_rows(spark):
+    past = [("U", "past", 1, "/a")] * 9 + [("U", "past", 2, "/b")]
+    latest = [("U", "latest", CUTOFF, "/a"), ("U", "latest", CUTOFF + 1, "/c")]
+    assert next_page_prediction(
+        builders.views(spark, past + latest), CUTOFF
+    ).first().predicted_page == "/a"
+
+
+def test_churn_ranks_leavers_first_and_beats_their_share(spark, medium_shop):
+    users = queries.user_churn_prediction(spark, medium_shop).toPandas()
+    left, stayed = (users.probability[users.churned == side].to_numpy() for side in (True, False))
+    assert (np.sign(left[:, None] - stayed).mean() + 1) / 2 >= 0.77
+    assert ((users.probability - users.churned) ** 2).mean() <= 0.85 * users.churned.var(ddof=0)
+
+
+def test_churn_covers_every_known_user_and_never_looks_ahead(spark, awkward_shop):
+    cutoff, logs = CUTOFF - 10 * 86_400, tables.history(spark, awkward_shop)
+    result = user_churn_prediction(*logs, cutoff, horizon_days=3)
+    expected = f"""
+        SELECT user_id,
+               max(seen) FILTER (seen < {cutoff})::BIGINT AS last_seen_time,
+               count(*) FILTER (seen >= {cutoff} AND seen < {cutoff + 3 * 86_400}) = 0 AS churned
+        FROM (SELECT user_id, timestamp_page AS seen FROM staged_views
+              UNION ALL SELECT user_id, timestamp_trans FROM staged_trans)
+        GROUP BY user_id HAVING last_seen_time IS NOT NULL
+    """
+    assert_same_table(result.drop("probability"), run_sql(expected, awkward_shop))
+
+    past = [rows.where(rows[2] < cutoff) for rows in logs]
+    blind = tuples(user_churn_prediction(*past, cutoff, horizon_days=3).drop("churned"))
+    assert blind == tuples(result.drop("churned").where("probability BETWEEN 0 AND 1"))
+
+
 def test_segments_are_tight_and_settled(spark, shop):
     segmented = queries.user_segments(spark, shop)
     habits = """
