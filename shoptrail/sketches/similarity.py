@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import HotKeys, lookup, tiled_join
+from shoptrail.operators.ranking import rank_table
 from shoptrail.operators.rows import stack
 from shoptrail.scratch import materialize
 
@@ -16,7 +17,7 @@ from shoptrail.scratch import materialize
 # chance 1/15, and so in one of 48 bands with 96%. For large audiences that is at least 99%.
 BANDS = 48
 
-# The pages of a larger bucket are paired only if they share one more user.
+# The pages of a larger bucket are paired only if they share one of their least busy users.
 CROWDED_BUCKET = 32
 
 # Sketches of 2^10 users are exact up to that size. Beyond it they estimate a similarity with a
@@ -49,19 +50,30 @@ def _buckets(hashed: DataFrame, min_users: int, bands: int) -> DataFrame:
     return materialize(lookup(members, shared, ["bucket"]))
 
 
-def _split_crowded(buckets: DataFrame, hashed: DataFrame) -> DataFrame:
-    """Replace each crowded bucket by one bucket for every further user of its pages.
+def _split_crowded(buckets: DataFrame, hashed: DataFrame, min_similarity: float) -> DataFrame:
+    """Replace each crowded bucket by one bucket for each of its pages' least busy users.
 
-    Two accounts that are both everywhere crowd a bucket with pages that have nothing else in
-    common. No pair with a third shared user is lost.
+    Accounts that are everywhere crowd a bucket with pages that have nothing else in common. So a
+    page's users are ordered by how many pages they have seen, and ``rest`` is the part of the
+    audience from a user on. All that two pages share lies in the rest of their least busy common
+    user, which is why users with too small a rest can be left out without losing a pair.
     """
     is_crowded = F.col("pages") > CROWDED_BUCKET
-    finer = (
-        lookup(hashed, buckets.where(is_crowded), ["page"])
-        .where(~_lot(F.col("band")).isin(F.col("key.low"), F.col("key.high")))
-        .withColumn("bucket", F.xxhash64("bucket", "user_hash"))
+    roomy, crowded = (
+        buckets.where(~is_crowded).withColumn("rest", F.lit(1.0)), buckets.where(is_crowded)
     )
-    return stack([buckets.where(~is_crowded), materialize(finer)])
+    if crowded.isEmpty():
+        return roomy
+    audiences = materialize(lookup(hashed, crowded.select("page").distinct(), ["page"], "semi"))
+    rarities = audiences.groupBy("user_hash").agg((-F.count("*")).alias("rarity"))
+    audiences = materialize(lookup(audiences, rarities, ["user_hash"]))
+    ranks = lookup(rank_table(audiences, "rarity", ["page"]), crowded, ["page"])
+    rest = (F.col("users") - F.col("rank") + 1) / F.col("users")
+    early = ranks.withColumn("rest", rest).where(rest >= min_similarity)
+    finer = lookup(audiences, early, ["page", "rarity"]).select(
+        F.xxhash64("bucket", "user_hash").alias("bucket"), "page", "users", "rest"
+    )
+    return stack([roomy, materialize(finer)])
 
 
 def _side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
@@ -75,11 +87,13 @@ def propose_pairs(
 
     The page with the smaller audience is ``page_x``.
     """
-    buckets = _buckets(hashed, min_users, bands)
-    fewest_shared_users = 2 * min_users * min_similarity / (1 + min_similarity)
-    if fewest_shared_users > 2:
-        buckets = _split_crowded(buckets, hashed)
-    x, y = (_side(buckets.select("bucket", "page", "users"), end, "page", "users") for end in "xy")
+    buckets = _split_crowded(_buckets(hashed, min_users, bands), hashed, min_similarity)
+    # The smaller audience must share more of itself. The hair's breadth allows for rounding.
+    smaller = buckets.where(F.col("rest") >= 2 * min_similarity / (1 + min_similarity) - 1e-12)
+    x, y = (
+        _side(rows.select("bucket", "page", "users"), end, "page", "users")
+        for end, rows in (("x", smaller), ("y", buckets))
+    )
     return (
         tiled_join(x, y, ["bucket"])
         .where("users_x < users_y OR (users_x = users_y AND page_x < page_y)")

@@ -142,3 +142,14 @@ def test_two_accounts_on_every_page_do_not_make_every_pair_a_candidate(spark):
     pairs = tuples(propose_pairs(audiences, 5, 0.3).select("page_x", "page_y"))
     assert sum(x // 2 == y // 2 for x, y in pairs) >= 950
     assert len(pairs) < 5000
+
+
+@pytest.mark.parametrize("everywhere, own", [(3, 8), (5, 6), (10, 12)])
+def test_candidates_stay_linear_however_many_accounts_are_everywhere(spark, everywhere, own):
+    """No two pages are similar enough, except that the first twenty come in identical twos."""
+    first = f"{own} * if(id < 20, id div 2, id)"
+    users = f"concat(sequence(-1, -{everywhere}), sequence({first}, {first} + {own - 1}))"
+    audiences = spark.range(4000).selectExpr("id AS page", f"explode({users}) AS user_hash")
+    pairs = tuples(propose_pairs(audiences, 5, 0.3).select("page_x", "page_y"))
+    assert {(page, page + 1) for page in range(0, 20, 2)} <= set(pairs)
+    assert len(pairs) < 4000
