@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero
 from shoptrail.operators.joins import HotKeys
+from shoptrail.operators.rows import stack
 
 
 def rank_table(counts: DataFrame, measure: str, within: Sequence[str] = ()) -> DataFrame:
@@ -51,12 +52,18 @@ def first_ranked(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFra
 def first_ranked_copies(rows: DataFrame, hot: HotKeys, order: Column) -> DataFrame:
     """``first_ranked`` for rows that may repeat without limit: one row each, with its ``copies``.
 
-    If some key is hot, the winners of each input partition are counted before they compete.
+    The winners of each input partition are counted before they compete, but only for hot keys. The
+    rows of all other keys take a single shuffle.
     """
-    contenders, copies = rows, F.count("*")
-    if hot.values is not None:
-        in_parts = rows.withColumn("_part", F.spark_partition_id())
-        local = first_ranked(in_parts, [*hot.keys, "_part"], order)
-        contenders, copies = local.groupBy(*in_parts.columns).count(), F.sum("count")
+    contenders, crowded = hot.split(rows)
+    copies = F.count("*")
+    if crowded is not None:
+        in_parts = crowded.withColumn("_part", F.spark_partition_id())
+        local = (
+            first_ranked(in_parts, [*hot.keys, "_part"], order).groupBy(*in_parts.columns).count()
+        )
+        contenders, copies = stack([contenders.withColumn("count", F.lit(1)), local]), F.sum(
+            "count"
+        )
     winners = first_ranked(contenders, hot.keys, order)
     return winners.groupBy(*rows.columns).agg(copies.alias("copies"))

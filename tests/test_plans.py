@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shoptrail import settings
 from shoptrail.reports import queries
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -41,6 +42,22 @@ def test_purchase_reports_reduce_each_log_before_its_shuffle(final_plan, query,
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2
 
 
+def test_a_hot_session_costs_the_others_no_second_shuffle(spark, small_shop, tiny_tasks):
+    def session_shuffles(node, above):
+        """For each filter that keeps the ordinary sessions, the shuffles by session after it."""
+        text = node.simpleString(25)
+        above += bool(re.match(r"Exchange hashpartitioning\(user_id#\d+, session_id", text))
+        if "LeftAnti" in text:
+            yield above
+        for index in range(node.children().size()):
+            yield from session_shuffles(node.children().apply(index), above)
+
+    with settings.overridden(spark, {settings.SHUFFLE_PARTITIONS: "200"}):
+        report = queries.transactions_per_page(spark, small_shop)
+    plan = report._jdf.queryExecution().executedPlan()
+    assert list(session_shuffles(plan.initialPlan(), 0)) == [1, 1]
+
+
 @pytest.mark.parametrize(
     "query",
     [
