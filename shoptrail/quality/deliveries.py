@@ -6,31 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.constraints import staging_faults
+from shoptrail.functions.numbers import exact
 from shoptrail.functions.time import DAY, HOUR, MINUTE, WEEK
 from shoptrail.operators.joins import lookup
 from shoptrail.schema import Log
 from shoptrail.scratch import materialize
+from shoptrail.sources.csv_logs import is_blank
 
 TOLERANCES = (MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY, WEEK)
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
-    """``file_name, original_file, line_count`` for archived files that equal an earlier one.
+    """``file_name, original_file, line_count`` for files that repeat an earlier one's data.
 
-    Loaders know files by name only, so each of these is staged a second time. Files are compared
-    by a 128-bit fingerprint of their numbered lines, which any number of tasks can add up. The
-    original is the first to arrive, and among those the smallest name. Files with no more than a
-    header line do no harm and are left out.
+    Loaders know files by name only, so each of these is staged a second time. Only data lines are
+    compared and counted, in any order: headers and blank lines stage nothing. A file's fingerprint
+    is two sums of line hashes, which any number of tasks can add up. The original is the first to
+    arrive, and among those the smallest name.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line_text")) for half in range(2)]
+    is_written = ~is_blank(F.col("line_text"))
+    starts = lines.groupBy("file_name").agg(
+        F.min(F.when(is_written, F.col("line_no"))).alias("header_no"),
+        F.min("delivered_at").alias("arrived"),
+    )
+    halves = [F.sum(exact(F.xxhash64(F.lit(half), "line_text"))) for half in range(2)]
     files = materialize(
-        lines.groupBy("file_name")
-        .agg(
-            F.array(*halves).alias("fingerprint"),
-            F.count("*").alias("line_count"),
-            F.min("delivered_at").alias("arrived"),
-        )
-        .where("line_count > 1")
+        lookup(lines, starts, ["file_name"])
+        .where(is_written & (F.col("line_no") > F.col("header_no")))
+        .groupBy("file_name", "arrived")
+        .agg(F.array(*halves).alias("fingerprint"), F.count("*").alias("line_count"))
     )
     first = F.min(F.struct("arrived", "file_name"))["file_name"]
     originals = files.groupBy("fingerprint").agg(first.alias("original_file"))

@@ -2,13 +2,18 @@ WITH lines AS (
     SELECT 'views' AS log_name, * FROM view_lines
     UNION ALL
     SELECT 'trans', * FROM trans_lines
-), files AS (
-    SELECT log_name,
-           file_name,
-           list((line_no, line_text) ORDER BY line_no) AS content,
-           min(delivered_at) AS arrived
+), placed AS (
+    SELECT *,
+           NOT regexp_full_match(line_text, ' *') AS is_written,
+           min(line_no) FILTER (is_written) OVER file AS header_no,
+           min(delivered_at) OVER file AS arrived
     FROM lines
-    GROUP BY log_name, file_name
+    WINDOW file AS (PARTITION BY log_name, file_name)
+), files AS (
+    SELECT log_name, file_name, arrived, list(line_text ORDER BY line_text) AS content
+    FROM placed
+    WHERE is_written AND line_no > header_no
+    GROUP BY log_name, file_name, arrived
 )
 SELECT log_name,
        file_name,
@@ -16,5 +21,4 @@ SELECT log_name,
            AS original_file,
        len(content) AS line_count
 FROM files
-WHERE len(content) > 1
 QUALIFY file_name <> original_file
