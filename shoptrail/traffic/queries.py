@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources import tables
-from shoptrail.traffic import anomalies, audience, pages, robots
+from shoptrail.traffic import anomalies, audience, pages, robots, sections
 
 
 def popularity_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new users return and buy in the weeks after."""
     return audience.weekly_cohort_retention(*tables.history(spark, data_dir))
+
+
+def site_section_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, visits, users and credits of every section, from products up to the whole shop."""
+    return sections.site_section_rollup(*tables.history(spark, data_dir))
