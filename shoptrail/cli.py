@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 
 from shoptrail import catalog, scratch
-from shoptrail.plans import catch_up, ingest, publish
+from shoptrail.plans import catch_up, erasure, ingest, mending, publish
 from shoptrail.schema import LOGS, TRANS, VIEWS
 from shoptrail.session import start_session
 from shoptrail.sources.csv_logs import Landing
@@ -22,12 +22,13 @@ from shoptrail.sources.csv_tables import CsvStore
 from shoptrail.sources.database import DatabaseStore
 from shoptrail.sources.files import Folder
 from shoptrail.sources.parquet import ParquetStore
-from shoptrail.sources.store import Store
+from shoptrail.sources.store import StagingStore
 from shoptrail.streaming import reports, windows
 from shoptrail.streaming.feed import Feed
 from shoptrail.streaming.ingest import watch_landings
 from shoptrail.streaming.job import StreamJob
 
+_USUAL_DRIVERS = {"postgresql": "org.postgresql.Driver"}
 _CREDENTIALS = {"user": "SHOPTRAIL_DB_USER", "password": "SHOPTRAIL_DB_PASSWORD"}
 
 # The streaming jobs that need nothing but feeds, with the logs that each one reads.
@@ -52,6 +53,13 @@ _OPTIONS = {
     "--feeds": {"required": True, "metavar": "FOLDER", "help": "holds view_feed and trans_feed"},
     "--data": {"required": True, "metavar": "FOLDER", "help": "holds the <table>.parquet inputs"},
     "--out": {"required": True, "metavar": "FOLDER", "help": "receives the output"},
+    "--users": {"required": True, "metavar": "PATH", "help": "Parquet table with a column user_id"},
+    "--stage-in": {"metavar": "STORE", "help": "holds the staging tables; default: the warehouse"},
+    "--driver": {"metavar": "CLASS", "help": "JDBC driver class; PostgreSQL's is known"},
+    "--connections": {"type": int, "default": 8, "help": "database connections per table"},
+    "--recreate": {
+        "action": "store_true", "help": "drop database results instead of emptying them"
+    },
     "--stamp": {"type": datetime.fromisoformat, "help": "ISO 8601 time of the run; default: now"},
     "--strict": {"action": "store_true", "help": "load nothing if any line is invalid"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running, e.g. "1 minute"; default: run once'},
@@ -64,11 +72,13 @@ _OPTIONS = {
 }
 
 
-def _store(spark: SparkSession, location: str) -> Store:
+def _store(spark: SparkSession, args: Namespace, location: str) -> StagingStore:
     if not location.startswith("jdbc:"):
         return ParquetStore(spark, location)
     given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    return DatabaseStore(spark, location, given)
+    if driver := args.driver or _USUAL_DRIVERS.get(location.split(":")[1]):
+        given["driver"] = driver
+    return DatabaseStore(spark, location, given, args.connections, not args.recreate)
 
 
 def _landings(spark: SparkSession, args: Namespace) -> list[Landing]:
@@ -85,22 +95,24 @@ def _run_stream(job: StreamJob, every: str | None) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the valid lines of both CSV logs to staging."""
-    staging, rejects = _store(spark, args.staging), ParquetStore(spark, args.rejects)
+    staging, rejects = _store(spark, args, args.staging), ParquetStore(spark, args.rejects)
     ingest.ingest(_landings(spark, args), staging, rejects, args.stamp, args.strict)
 
 
 def _process(spark: SparkSession, args: Namespace) -> None:
     """Replace the four result tables with those of everything in staging."""
-    publish.process(_store(spark, args.staging), _store(spark, args.results), args.stamp)
+    publish.process(
+        _store(spark, args, args.staging), _store(spark, args, args.results), args.stamp
+    )
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Ingest and then, only on success, process."""
     publish.ingest_then_process(
         _landings(spark, args),
-        staging=_store(spark, args.staging),
+        staging=_store(spark, args, args.staging),
         quarantine=ParquetStore(spark, args.rejects),
-        target=_store(spark, args.results),
+        target=_store(spark, args, args.results),
         stamp=args.stamp,
         strict=args.strict,
     )
@@ -108,20 +120,33 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the four results of everything in staging as CSV."""
-    publish.process(_store(spark, args.staging), CsvStore(spark, args.out), args.stamp)
+    publish.process(_store(spark, args, args.staging), CsvStore(spark, args.out), args.stamp)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Load and publish, oldest first, each due_date=<day> folder that has not been run yet."""
+    """Load and publish, oldest first, every file that no run has taken yet."""
     catch_up.catch_up(
         _landings(spark, args),
         warehouse=ParquetStore(spark, args.warehouse),
-        target=_store(spark, args.results),
+        target=_store(spark, args, args.results),
+        staging=_store(spark, args, args.stage_in or args.warehouse),
         retries=args.retries,
         retry_delay=timedelta(seconds=args.retry_seconds),
     )
 
 
+def _mend(spark: SparkSession, args: Namespace) -> None:
+    """Stage, once, the rejected lines whose faults are only of form."""
+    for log in LOGS:
+        mending.reload_rejects(ParquetStore(spark, args.warehouse), log, args.stamp)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase users for good from staging, the results and their earlier versions."""
+    users = spark.read.parquet(args.users)
+    erasure.erase_users(ParquetStore(spark, args.warehouse), users, args.stamp)
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Stage each new CSV file of the landing folders exactly once."""
     job = watch_landings(_landings(spark, args), ParquetStore(spark, args.warehouse))
@@ -148,7 +173,10 @@ def build_parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, options: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for option in options.split():
+        names = options.split()
+        if any(_OPTIONS[option].get("metavar") == "STORE" for option in names):
+            names += ["--driver", "--connections", "--recreate"]
+        for option in names:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser
 
@@ -157,8 +185,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("nightly", _nightly, "--views --trans --staging --rejects --results --stamp --strict")
     command("export", _export, "--staging --out --stamp")
     command(
-        "catch-up", _catch_up, "--views --trans --warehouse --results --retries --retry-seconds"
+        "catch-up",
+        _catch_up,
+        "--views --trans --warehouse --stage-in --results --retries --retry-seconds",
     )
+    command("mend", _mend, "--warehouse --stamp")
+    command("erase", _erase, "--warehouse --users --stamp")
     command("watch", _watch, "--views --trans --warehouse --every")
     command("stream", _stream, "--feeds --out --every").add_argument("name", choices=_STREAM_JOBS)
     command("query", _query, "--data --out").add_argument(

@@ -1,25 +1,35 @@
 """Cutting recorded rows into batches, and applying batches to incremental reports."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from itertools import pairwise
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.incremental.tables import VersionedTable
 from shoptrail.operators.rows import stack
 from shoptrail.parallel import for_each
 
 
-class IncrementalReport(Protocol):
-    """A stored result that absorbs numbered batches, each at most once."""
+class IncrementalReport(ABC):
+    """A result, stored in some tables, that absorbs numbered batches, each at most once."""
 
+    def __init__(self, *tables: VersionedTable):
+        self._tables = tables
+
+    @abstractmethod
     def merge(self, batch: int, rows: DataFrame, /) -> None:
         """Apply a batch, unless it has been applied."""
 
+    @abstractmethod
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current result, or the result as it stood after batch ``as_of``."""
 
+    def retire(self, keep_from: int) -> list[str]:
+        """Give up the versions before a finished batch; see ``VersionedTable.retire``."""
+        return [path for table in self._tables for path in table.retire(keep_from)]
+
 
 def merge_batches(
     spark: SparkSession, reports: Iterable[IncrementalReport], batches: Sequence[DataFrame]

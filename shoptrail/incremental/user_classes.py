@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import sums
-from shoptrail.incremental.tables import Totals
+from shoptrail.incremental.batches import IncrementalReport
+from shoptrail.incremental.tables import Ledger, Totals
 from shoptrail.scratch import materialize
 from shoptrail.sessions.events import events
 from shoptrail.sources.files import Folder
 
 
-class TrafficByUserClass:
+class TrafficByUserClass(IncrementalReport):
     """A user is a ``buyer`` or ``visitor`` according to the history, or else ``new``.
 
     The classes are stored when the report is first opened. Neither later batches nor a history
@@ -22,14 +23,14 @@ class TrafficByUserClass:
             folder / "traffic_by_user_class",
             "event_date date, user_class string, view_count long, user_count long",
             ["event_date", "user_class"],
-            partition=F.trunc("event_date", "month"),
         )
+        super().__init__(self._totals)
         user_class = F.when(F.bool_and("is_view"), "visitor").otherwise("buyer")
         classes = events(views, trans).groupBy("user_id").agg(user_class.alias("user_class"))
-        stored = folder / "user_classes"
-        if not stored.is_complete():
-            stored.replace_with(classes)
-        self._classes = folder.spark.read.schema(classes.schema).parquet(stored.path)
+        self._classes, self._class_schema = Ledger(
+            folder / "user_classes", ["user_id"]
+        ), classes.schema
+        self._classes.record(0, classes)
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         """Add rows of ``event_date, user_id, is_view``.
@@ -42,8 +43,7 @@ class TrafficByUserClass:
                 F.count_if(~F.col("is_view")).alias("user_count"),
             )
         )
-        # The semi join lets a small batch be broadcast, so that the classes are not shuffled.
-        known = self._classes.join(user_days, "user_id", "semi")
+        known = self._classes.before(1, user_days, self._class_schema)
         changes = (
             user_days.join(known, "user_id", "left")
             .fillna({"user_class": "new"})

@@ -16,7 +16,16 @@ from shoptrail import scratch
 from shoptrail.functions.time import instant, now
 from shoptrail.operators.rows import stack
 from shoptrail.parallel import for_each
-from shoptrail.plans import catch_up, ingest, maintenance, publish, strict_load
+from shoptrail.plans import (
+    catch_up,
+    erasure,
+    ingest,
+    maintenance,
+    mending,
+    publish,
+    run_records,
+    strict_load,
+)
 from shoptrail.plans.both_logs import common_fields, for_both_logs
 from shoptrail.reports.pages import page_popularity
 from shoptrail.reports.purchases import time_to_purchase
@@ -44,6 +53,14 @@ APPEND_STAMPS = (datetime(2024, 4, 29, 0, 0, tzinfo=UTC), datetime(2024, 4, 29,
 OLD_SNAPSHOT_STAMP = datetime(2024, 4, 1, tzinfo=UTC)
 NEW_SNAPSHOT_STAMP = datetime(2024, 4, 15, 0, 30, tzinfo=UTC)
 
+# Users without a row staged since then are erased, unless the caller names others.
+RETAIN_SINCE = datetime(2024, 3, 18, tzinfo=UTC)
+
+NIGHTLY_RUN_TIME = timedelta(minutes=10)
+
+# The recorded nights are run back to back, so there is no point in waiting minutes for a retry.
+_REPLAY_RETRY_DELAY = timedelta(seconds=2)
+
 
 def _deliveries(spark: SparkSession, data_dir: str, log: Log) -> Landing:
     lines = tables.lines(spark, data_dir, log)
@@ -54,6 +71,23 @@ def _all_deliveries(spark: SparkSession, data_dir: str) -> list[Landing]:
     return for_each(spark, lambda log: _deliveries(spark, data_dir, log), LOGS)
 
 
+def _deliveries_by_day(
+    spark: SparkSession, data_dir: str, run_time: timedelta = catch_up.END_OF_DAY
+) -> list[Landing]:
+    def restore(log: Log) -> Landing:
+        lines = tables.lines(spark, data_dir, log)
+        return catch_up.restore_by_day(lines, log, scratch.new_folder(spark, "landing"), run_time)
+
+    return for_each(spark, restore, LOGS)
+
+
+def _stage_history(data_dir: str, store: Store) -> None:
+    spark = store.spark
+    for_each(
+        spark, lambda log: store.append(log.staging, tables.staged(spark, data_dir, log)), LOGS
+    )
+
+
 def _staged(store: Store) -> DataFrame:
     return for_both_logs(
         store.spark, lambda log: store.read(log.staging).select(*common_fields(log), STAMP)
@@ -62,12 +96,12 @@ def _staged(store: Store) -> DataFrame:
 
 def csv_scan_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the page-view files, with nulls for what cannot be read."""
-    return _deliveries(spark, data_dir, VIEWS).read().drop("line_text")
+    return _deliveries(spark, data_dir, VIEWS).read(keep_text=False).drop("line_text")
 
 
 def csv_scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the transaction files, with nulls for what cannot be read."""
-    return _deliveries(spark, data_dir, TRANS).read().drop("line_text")
+    return _deliveries(spark, data_dir, TRANS).read(keep_text=False).drop("line_text")
 
 
 def ingest_job(
@@ -89,25 +123,59 @@ def process_job(
 
 
 def ingest_then_process(
-    spark: SparkSession, data_dir: str, stamp: datetime | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, stamp: datetime | None = None
 ) -> DataFrame:
-    """Run one night on a copy of the staged history: append the deliveries, then publish."""
-    history, store = ParquetStore(spark, data_dir), ParquetStore.at(spark)
-    for_each(spark, lambda log: store.append(log.staging, history.read(log.staging)), LOGS)
-    publish.ingest_then_process(_all_deliveries(spark, data_dir), store, store, store, stamp)
+    """Run one night: stage the deliveries as a sequel to the history, then publish both."""
+    store = ParquetStore.at(spark, target)
+    staging = store.continuing(ParquetStore(spark, data_dir))
+    publish.ingest_then_process(_all_deliveries(spark, data_dir), staging, store, store, stamp)
     return publish.overview(store)
 
 
 def daily_catchup_runs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load and publish the deliveries day by day, and return the figures of each run."""
+    landings, store = _deliveries_by_day(spark, data_dir), ParquetStore.at(spark, target)
+    return catch_up.catch_up(landings, store, retry_delay=_REPLAY_RETRY_DELAY)
 
-    def deliveries_by_day(log: Log) -> Landing:
-        lines = tables.lines(spark, data_dir, log)
-        return catch_up.restore_by_day(lines, log, scratch.new_folder(spark, "landing"))
 
-    landings = for_each(spark, deliveries_by_day, LOGS)
+def late_file_restatement(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Run each night at 00:10 on the files that have come, and show how late ones restate days."""
     store = ParquetStore.at(spark, target)
-    return catch_up.catch_up(landings, store, retry_delay=timedelta(seconds=2))
+    landings = _deliveries_by_day(spark, data_dir, NIGHTLY_RUN_TIME)
+    catch_up.catch_up(landings, store, retry_delay=_REPLAY_RETRY_DELAY)
+    return run_records.restatements(store)
+
+
+def reload_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries, then stage the rejects that can be mended; one row per reject."""
+    store = ParquetStore.at(spark)
+    ingest.ingest(_all_deliveries(spark, data_dir), store, store)
+    stamp, recovered = now(), F.col("faults").isNull()
+
+    def reload(log: Log) -> DataFrame:
+        staged_values = {name: F.when(recovered, F.col(name)) for name in log.fields}
+        reviewed = mending.reload_rejects(store, log, stamp).withColumns(staged_values)
+        verdict = recovered.alias("recovered")
+        return reviewed.select("file_name", "line_text", verdict, *common_fields(log))
+
+    return for_both_logs(spark, reload)
+
+
+def erase_users(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """Erase inactive users from a copy of the warehouse; every measure before and after."""
+    store = ParquetStore.at(spark)
+    _stage_history(data_dir, store)
+    publish.process(store, store)
+    before = scratch.materialize(erasure.stored_measures(store).drop("rank"))
+    if users is None:
+        users = erasure.inactive_users(*tables.history(spark, data_dir), RETAIN_SINCE)
+    erasure.erase_users(store, users)
+
+    keys = ["table_name", "subject"]
+    after = erasure.stored_measures(store).toDF(*keys, "new_measure", "new_rank")
+    return before.toDF(*keys, "old_measure").join(after, keys, "left")
 
 
 def strict_file_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -216,3 +284,31 @@ def database_overwrite(
     for known, stamp in snapshots:
         database.replace(PAGE_HITS, page_popularity(known).withColumn(STAMP, instant(stamp)))
     return database.read(PAGE_HITS)
+
+
+def database_nightly_run(
+    spark: SparkSession,
+    data_dir: str,
+    database: DatabaseStore | None = None,
+    stamp: datetime | None = None,
+) -> DataFrame:
+    """Move the history into a database, once; then append the deliveries and publish there."""
+    database, quarantine = database or EmbeddedDatabase.create(spark), ParquetStore.at(spark)
+    _stage_history(data_dir, database.for_load("history"))
+    landings = _all_deliveries(spark, data_dir)
+    publish.ingest_then_process(landings, database, quarantine, database, stamp)
+    return publish.overview(database)
+
+
+def database_catchup_runs(
+    spark: SparkSession,
+    data_dir: str,
+    database: DatabaseStore | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Catch up with staging and results in a database, and describe its tables after each run."""
+    database, store = database or EmbeddedDatabase.create(spark), ParquetStore.at(spark, target)
+    landings = _deliveries_by_day(spark, data_dir)
+    catch_up.catch_up(landings, store, database, database, retry_delay=_REPLAY_RETRY_DELAY)
+    names = {log.staging.name: database_name(log.staging.name) for log in LOGS}
+    return store.read(run_records.FINISHED_RUNS).drop("run_no").replace(names, subset="table_name")

@@ -48,7 +48,7 @@ def cleaned_up() -> Iterator[None]:
     finally:
         _folders_of_block.reset(token)
         for folder in created:
-            folder.file_system.delete(folder.hadoop_path, True)
+            folder.delete()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

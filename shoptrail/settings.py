@@ -10,7 +10,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_HOT_ROWS = "spark.shoptrail.minHotRows"
 ROWS_PER_TASK = "spark.shoptrail.rowsPerTask"
 SLICE_SECONDS = "spark.shoptrail.sliceSeconds"
-RESULT_BUCKETS = "spark.shoptrail.resultBuckets"
+LEDGER_SLICE_ROWS = "spark.shoptrail.ledgerSliceRows"
+KEPT_VERSIONS = "spark.shoptrail.keptVersions"
+MAX_BYTES_PER_BATCH = "spark.shoptrail.maxBytesPerBatch"
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -28,9 +30,20 @@ def slice_seconds(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_SECONDS, "900"))
 
 
-def result_buckets(spark: SparkSession) -> int:
-    """The hash buckets of a new incremental result. An existing one keeps its own number."""
-    return int(spark.conf.get(RESULT_BUCKETS, "8"))
+def ledger_slice_rows(spark: SparkSession) -> int:
+    """About how many remembered rows an incremental result reads to look up one key."""
+    return int(spark.conf.get(LEDGER_SLICE_ROWS, "250000"))
+
+
+def kept_versions(spark: SparkSession) -> int:
+    """For how many further batches a stream keeps a version of its result readable."""
+    return int(spark.conf.get(KEPT_VERSIONS, "10"))
+
+
+def batch_limit(spark: SparkSession) -> dict[str, str]:
+    """The options that make a file stream work off a backlog in several batches, if so set."""
+    limit = spark.conf.get(MAX_BYTES_PER_BATCH, None)
+    return {"maxBytesPerTrigger": limit} if limit else {}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shoptrail.schema import Table
+from shoptrail.sources.files import Folder
 from shoptrail.sources.store import conform
 
 # RFC 4180 quoting, nothing trimmed, and stamps in ISO 8601 with milliseconds.
@@ -36,15 +37,14 @@ class CsvStore:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._write(table, rows, "append")
+        self._writer(table, rows).csv(self._path(table), mode="append")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
-        self._write(table, rows, "overwrite")
+        """Make ``rows`` the whole content of a table. If writing fails, the old rows stay."""
+        Folder(self.spark, self._path(table)).swap_in(self._writer(table, rows).csv)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        writer = conform(rows, table).write.options(**_FORMAT, timeZone=self.time_zone)
-        writer.csv(self._path(table), mode=mode)
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        return conform(rows, table).write.options(**_FORMAT, timeZone=self.time_zone)
 
     def _path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"

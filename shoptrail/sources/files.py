@@ -1,6 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -27,9 +30,36 @@ class Folder:
         """The Hadoop ``FileSystem`` that holds the folder."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.hadoop_path.getName()
+
+    @property
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return Folder(self.spark, self._qualified.getParent().toString())
+
+    @property
+    def replaced_versions(self) -> "Folder":
+        """Where ``swap_in`` keeps this folder's earlier contents, one subfolder each."""
+        return self.parent / "_replaced" / self.name
+
+    @property
+    def _qualified(self) -> JavaObject:
+        return self.file_system.makeQualified(self.hadoop_path)
+
+    def relative(self, path: str) -> str:
+        """What follows this folder in a path that lies within it."""
+        own, full = (f"{one._qualified.toString()}/" for one in (self, Folder(self.spark, path)))
+        if not full.startswith(own):
+            raise ValueError(f"{path} does not lie within {self.path}")
+        return full.removeprefix(own).rstrip("/")
+
     def create(self) -> None:
         """Create the folder and its parents, unless they exist."""
-        self.file_system.mkdirs(self.hadoop_path)
+        if not self.exists():
+            self.file_system.mkdirs(self.hadoop_path)
 
     def exists(self) -> bool:
         """Whether the folder exists."""
@@ -37,8 +67,7 @@ class Folder:
 
     def is_same(self, other: "Folder") -> bool:
         """Whether two paths name the same folder, however they are spelt."""
-        own, others = (one.file_system.makeQualified(one.hadoop_path) for one in (self, other))
-        return own.equals(others)
+        return self._qualified.equals(other._qualified)
 
     def is_complete(self) -> bool:
         """Whether a Spark job has finished writing the folder."""
@@ -49,19 +78,49 @@ class Folder:
         rows.write.parquet(self.path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def swap_in(self, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a new folder, and only if it succeeds put that in this one's place.
+
+        The exchange takes two renames. The old content is kept among the ``replaced_versions``.
+        """
+        label = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        draft, old = (self.replaced_versions / f"{kind}-{label}" for kind in ("draft", "until"))
+        try:
+            write(draft.path)
+            if self.exists():
+                self._move_to(old)
+            draft._move_to(self)
+        except Exception:
+            if old.exists():
+                old._move_to(self)
+            draft.delete()
+            raise
+
+    def delete(self) -> None:
+        """Delete the folder with all that it holds. Only for folders that this run has made."""
+        self.file_system.delete(self.hadoop_path, True)
+
+    def _move_to(self, target: "Folder") -> None:
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def names(self) -> list[str]:
         """The names of what lies directly inside, sorted; none if the folder does not exist."""
         entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self, name: str, limit: int | None = None) -> bytes:
+        """The content of a small file, or at most the first ``limit`` bytes of any file."""
         stream = self.file_system.open((self / name).hadoop_path)
         try:
-            return stream.readAllBytes().decode()
+            return stream.readAllBytes() if limit is None else stream.readNBytes(limit)
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, which appears under its name only when complete."""
         draft = (self / f"_{name}.draft").hadoop_path

@@ -1,11 +1,16 @@
 """Tables kept as Parquet folders under one root."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.schema import Table
+from shoptrail.functions.numbers import sums
+from shoptrail.functions.time import instant
+from shoptrail.operators.rows import stack
+from shoptrail.schema import STAMP, Table
 from shoptrail.sources.files import Folder
 from shoptrail.sources.store import conform
 
@@ -17,6 +22,7 @@ class ParquetStore:
     spark: SparkSession
     root: str
     load: str | None = None
+    history: "ParquetStore | None" = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "ParquetStore":
@@ -27,20 +33,34 @@ class ParquetStore:
         """One load's part of each table. Appending to it replaces earlier attempts at the load."""
         return ParquetStore(self.spark, self.root, load)
 
+    def continuing(self, history: "ParquetStore") -> "ParquetStore":
+        """This store as the sequel to another, whose rows are read in place and never changed."""
+        return replace(self, history=history)
+
     def folder(self, name: str) -> Folder:
         """The folder of the table with this name."""
         whole = Folder(self.spark, self.root) / f"{name}.parquet"
         return whole if self.load is None else whole / f"load={self.load}"
 
-    def create(self, *tables: Table) -> None:
+    def ensure(self, *tables: Table) -> None:
         """Make sure that the tables exist, if only without rows."""
         for table in tables:
             self.folder(table.name).create()
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table, in whatever subfolders they lie."""
-        path = self.folder(table.name).path
-        return self.spark.read.schema(table.schema).parquet(path, recursiveFileLookup=True)
+        folders = [self.folder(table.name)]
+        if self.history and not (earlier := self.history.folder(table.name)).is_same(folders[0]):
+            folders.append(earlier)
+        paths = [folder.path for folder in folders]
+        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def tally(self, table: Table, stamp: datetime) -> DataFrame:
+        """``row_count`` and the ``run_rows`` with a stamp. Of other loads only footers are read."""
+        rows = self.read(table)
+        counted = {"row_count": rows, "run_rows": rows.where(F.col(STAMP) == instant(stamp))}
+        counts = (own.agg(F.count("*").alias(name)) for name, own in counted.items())
+        return stack(counts).agg(*sums(*counted))
 
     def read_for_copy(self, table: Table, target: "ParquetStore") -> DataFrame:
         """Like ``read``, but refuses a ``target`` in which the copy would wipe out its source."""
@@ -54,8 +74,8 @@ class ParquetStore:
         conform(rows, table).write.parquet(self.folder(table.name).path, mode=mode)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
-        conform(rows, table).write.parquet(self.folder(table.name).path, mode="overwrite")
+        """Make ``rows`` the whole content of a table. If writing fails, the old rows stay."""
+        self.folder(table.name).swap_in(conform(rows, table).write.parquet)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that has no declaration, and return what was written."""

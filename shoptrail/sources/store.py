@@ -1,7 +1,10 @@
 """What a job needs from the place where its tables live."""
 
+from collections.abc import Iterable
+from datetime import datetime
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,11 +28,30 @@ class Store(Protocol):
         """Make ``rows`` the whole content of a table."""
 
 
+class StagingStore(Store, Protocol):
+    """A ``Store`` that loads can be retried on."""
+
+    def ensure(self, *tables: Table) -> None:
+        """Make sure that the tables exist, if only without rows."""
+
+    def for_load(self, load: str) -> Store:
+        """The store for one named load: however often it appends to a table, one attempt counts."""
+
+    def tally(self, table: Table, stamp: datetime) -> DataFrame:
+        """One row of ``row_count`` and, for those with the stamp, ``run_rows``."""
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the table's columns, in its order and with its types."""
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
 
 
+def local_rows(spark: SparkSession, schema: StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a DataFrame that needs no Python workers and has a known size."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+    return local_rows(spark, schema, [])

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import settings
 from shoptrail.functions.constraints import staging_faults
 from shoptrail.functions.time import HOUR, MINUTE
 from shoptrail.schema import Log
@@ -47,7 +48,7 @@ class Feed:
 
     def valid(self) -> DataFrame:
         """The stream of rows that staging would accept, however late they are."""
-        return self._stream("rows").where(staging_faults(self.log).isNull())
+        return self._in_batches().where(staging_faults(self.log).isNull())
 
     def timely(self, wanted: Column | None = None) -> DataFrame:
         """The stream of valid, timely rows, with their time as the watermarked ``event_at``.
@@ -55,8 +56,10 @@ class Feed:
         Untimely rows are removed before the watermark sees them, so a wrong clock cannot make
         other rows late. Pass a filter as ``wanted``: applied afterwards, Spark would push it in
         front of the watermark, where it would swallow the notice that closes the feed.
+
+        A backlog is always one batch, since one of its files could make the next one's rows late.
         """
-        rows = self.valid().where(_is_timely(self.log))
+        rows = self._stream("rows").where(staging_faults(self.log).isNull() & _is_timely(self.log))
         rows = rows if wanted is None else rows.where(wanted)
         return (
             rows.unionByName(self._stream("closed").fillna(""))
@@ -70,9 +73,20 @@ class Feed:
         faults = staging_faults(self.log)
         if untimely:
             faults = F.coalesce(faults, F.when(~_is_timely(self.log), "untimely"))
-        return self._stream("rows").withColumn("faults", faults).where(faults.isNotNull())
+        return self._in_batches().withColumn("faults", faults).where(faults.isNotNull())
+
+    def delivered(self) -> DataFrame:
+        """All rows that have arrived so far, as a table."""
+        return self.folder.spark.read.schema(self.log.feed.schema).parquet(self._source("rows"))
 
-    def _stream(self, name: str) -> DataFrame:
+    def _source(self, name: str) -> str:
         source = self.folder / name
         source.create()
-        return self.folder.spark.readStream.schema(self.log.feed.schema).parquet(source.path)
+        return source.path
+
+    def _stream(self, name: str, **options: str) -> DataFrame:
+        reader = self.folder.spark.readStream.schema(self.log.feed.schema).options(**options)
+        return reader.parquet(self._source(name))
+
+    def _in_batches(self) -> DataFrame:
+        return self._stream("rows", **settings.batch_limit(self.folder.spark))

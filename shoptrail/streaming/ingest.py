@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from shoptrail import scratch
 from shoptrail.functions.time import now
 from shoptrail.plans.both_logs import common_fields, for_both_logs
-from shoptrail.plans.ingest import check, invalid, valid
+from shoptrail.plans.ingest import check, invalid, is_faulty, valid
 from shoptrail.schema import LOGS, Log
 from shoptrail.sources.csv_logs import Landing
 from shoptrail.sources.files import Folder
@@ -19,10 +20,11 @@ def _loader(landing: Landing, warehouse: ParquetStore) -> DataStreamWriter:
     log = landing.log
 
     def load(lines: DataFrame, batch: int) -> None:
-        checked = check(lines, log, now())
-        store = warehouse.for_load(f"batch-{batch}")
-        store.append(log.rejected_lines, invalid(checked))
-        store.append(log.traced_staging, valid(checked))
+        with scratch.cleaned_up():
+            checked = check(landing.data_lines(lines, keep_text=is_faulty(log)), log, now())
+            store = warehouse.for_load(f"batch-{batch}")
+            store.append(log.rejected_lines, invalid(checked))
+            store.append(log.traced_staging, valid(checked))
 
     return landing.stream().writeStream.foreachBatch(load)
 
@@ -41,6 +43,6 @@ def watch_landings(landings: Sequence[Landing], warehouse: ParquetStore) -> Stre
     def staged(log: Log) -> DataFrame:
         return warehouse.read(log.traced_staging).select("file_name", *common_fields(log))
 
-    warehouse.create(*[log.staging for log in LOGS])
+    warehouse.ensure(*[log.staging for log in LOGS])
     spark = warehouse.spark
     return StreamJob(Folder(spark, warehouse.root), writers, lambda: for_both_logs(spark, staged))

@@ -11,8 +11,16 @@ from shoptrail.incremental.batches import IncrementalReport
 from shoptrail.sources.files import Folder
 from shoptrail.streaming.feed import Feed
 
-# Session windows are merged before the shuffle, so that a busy user sends few rows through it.
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# Applied only where the session has not chosen a value.
+STREAMING_DEFAULTS = {
+    # State lies on disk, where it can outgrow the heap, and is saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Session windows are merged before the shuffle, so that a busy user sends few rows through it.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -33,8 +41,9 @@ class StreamJob:
         """Start the queries with a trigger, such as ``processingTime="1 minute"``."""
         spark = self.folder.spark
         partitions = self.state_partitions or settings.shuffle_partitions(spark)
-        overrides = {settings.SHUFFLE_PARTITIONS: str(partitions), _MERGE_SESSIONS_EARLY: "true"}
-        with settings.overridden(spark, overrides):
+        chosen = spark.conf.getAll
+        overrides = {key: value for key, value in STREAMING_DEFAULTS.items() if key not in chosen}
+        with settings.overridden(spark, overrides | {settings.SHUFFLE_PARTITIONS: str(partitions)}):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=(self.folder / "_progress" / name).path
@@ -97,6 +106,7 @@ def merging_job(
             # A batch must be computed exactly once, even if the report skips it, for Spark to
             # commit its state. Reading it back in the job's session brings adaptive execution.
             report.merge(batch, scratch.materialize(batch_rows, folder.spark))
+        report.retire(keep_from=batch - settings.kept_versions(folder.spark))
 
     writers = {"result": rows.writeStream.outputMode("update").foreachBatch(merge)}
     return StreamJob(folder, writers | _side_tables(feeds, folder, untimely=False), report.read)

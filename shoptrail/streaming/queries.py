@@ -1,6 +1,7 @@
 """The streaming jobs, run to their final result on the recordings in a data folder."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,7 +72,8 @@ def stream_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live transactions paired with their session's views of the half hour before."""
-    return _replayed(spark, data_dir, windows.session_join, VIEWS, TRANS)
+    build = partial(windows.session_join, typical_views=tables.feed(spark, data_dir, VIEWS))
+    return _replayed(spark, data_dir, build, VIEWS, TRANS)
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:

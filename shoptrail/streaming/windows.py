@@ -1,9 +1,11 @@
 """Jobs in event time. They count only timely rows, which lets them forget what is settled."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.pages import CART
 from shoptrail.functions.time import period
+from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.rows import stack
 from shoptrail.reports.purchases import timestamp_delta
 from shoptrail.schema import SESSION, TRANS, VIEWS
@@ -44,29 +46,46 @@ def gap_sessions(views: Feed, folder: Folder, gap: int = IDLE_SECONDS) -> Stream
     return appending_job(visits, [views], folder)
 
 
+def _lanes(folder: Folder, typical_views: DataFrame) -> HotKeys:
+    """The hot sessions and their lanes. These key the state, so the first choice stays."""
+    stored = folder / "hot_sessions"
+    if not stored.is_complete():
+        hot = HotKeys.find(typical_views, SESSION).values
+        nobody = typical_views.select(*SESSION, F.lit(1).cast("long").alias("_lanes")).limit(0)
+        stored.replace_with(nobody if hot is None else hot)
+    lanes = folder.spark.read.parquet(stored.path).toArrow()
+    return HotKeys(SESSION, folder.spark.createDataFrame(lanes) if lanes.num_rows else None)
+
+
 def session_join(
-    views: Feed, trans: Feed, folder: Folder, lookback: int = IDLE_SECONDS, lanes: int = 8
+    views: Feed,
+    trans: Feed,
+    folder: Folder,
+    lookback: int = IDLE_SECONDS,
+    typical_views: DataFrame | None = None,
 ) -> StreamJob:
     """Each transaction paired with its session's views of the ``lookback`` seconds up to it.
 
     The join key includes the view's clock period, so a transaction meets only two periods of an
-    endless session. Views are also dealt over ``lanes``, into all of which transactions are
-    copied, so that even the current period of such a session is shared by several tasks.
+    endless session. The views of hot sessions are also dealt over lanes, in proportion to their
+    share of the traffic, and only their transactions are copied. Which sessions are hot is settled
+    when the job is first built, from ``typical_views`` or else from what the feed holds by then.
     """
-    viewed = views.timely().select(
-        *VIEWS.fields,
-        F.col("event_at").alias("viewed_at"),
-        period(VIEWS.time, lookback).alias("period"),
-        F.pmod(F.hash(VIEWS.time, "page", F.spark_partition_id()), F.lit(lanes)).alias("lane"),
+    hot = _lanes(folder, views.delivered() if typical_views is None else typical_views)
+    viewed = hot.deal(
+        views.timely().select(
+            *VIEWS.fields,
+            F.col("event_at").alias("viewed_at"),
+            period(VIEWS.time, lookback).alias("period"),
+        )
     )
     own_period = period(TRANS.time, lookback)
-    bought = (
+    bought = hot.copy(
         trans.timely()
         .withColumnRenamed("event_at", "bought_at")
         .withColumn("period", F.explode(F.array(own_period - 1, own_period)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
-    same_key = [F.col(f"v.{key}") == F.col(f"t.{key}") for key in (*SESSION, "period", "lane")]
+    same_key = [F.col(f"v.{key}") == F.col(f"t.{key}") for key in (*hot.join_keys, "period")]
     latest = F.col("viewed_at") + F.expr(f"INTERVAL {lookback} SECONDS")
     in_time = F.col("bought_at").between(F.col("viewed_at"), latest)
     pairs = (

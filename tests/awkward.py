@@ -65,6 +65,10 @@ BROKEN_LINES = [
     "U1,S1,99999999999999999999999,A",
     f"{'U' * 51},S1,5,A",
     f"U1,S1,5,{'x' * 5000}",
+    '"U1","S1"," 1713139200123.75 ", B ',
+    "U1,S1,-1713139200123,A",
+    f"U1,S1,5,/s?q={'x' * 50}",
+    f"U1,S1,5,?{'x' * 50}",
 ]
 IRREGULAR_BUT_VALID_LINES = [
     "U1,S1,+15,A",
@@ -150,8 +154,8 @@ def _lines(rng: random.Random, name: str, rows: list[tuple]) -> list[tuple]:
         f"{name} 1+1%=.csv": (0, clean),
         f"_{name}_broken.csv": (0, ["\ufeff", *broken]),
         "007": (1, [""] * 25 + [" ", "U1,S1,1,A", *IRREGULAR_BUT_VALID_LINES, *texts[2 * third :]]),
-        f"{name}_resent.csv": (1, clean),
-        f"{name}_blank.csv": (1, [""]),
+        f"{name}_20240414_resent.csv": (1, clean),
+        f"{name}_20240231_blank.csv": (1, [""]),
         f"{name}_header.csv": (3 if name == "views" else 1, [header]),
     }
     # The later lines of a long file come in after the next midnight.

@@ -3,6 +3,8 @@
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.schema import Table
 
@@ -30,3 +32,9 @@ def fail(
 
     monkeypatch.setattr(owner, method, unreliable)
     return failed
+
+
+def failing_in_a_task(rows: DataFrame) -> DataFrame:
+    """The same rows, but one of the tasks that compute them raises an error."""
+    outage = F.when(F.spark_partition_id() == 1, F.raise_error("planted outage"))
+    return rows.repartition(2).where(outage.isNull())

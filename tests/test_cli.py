@@ -40,7 +40,16 @@ def test_ingest_process_and_export(spark, tmp_path, store, files):
 
 def test_nightly_stages_in_a_database(spark, store, files):
     database = EmbeddedDatabase.create(spark).url
-    run("nightly", **files, staging=database, rejects=store.root, results=store.root, stamp=STAMP)
+    options = {"staging": database, "rejects": store.root, "results": store.root, "connections": 2}
+    with pytest.raises(Exception, match="example.MissingDriver"):
+        run("nightly", **files, **options, driver="example.MissingDriver")
+    run(
+        "nightly",
+        **files,
+        **options,
+        driver="org.apache.derby.iapi.jdbc.AutoloadedDriver",
+        stamp=STAMP,
+    )
     assert tuples(store.read(PAGE_HITS))[0] == (*BUSIEST, LOADED)
 
 
@@ -50,6 +59,15 @@ def test_catch_up(store, files):
     assert tuples(store.read(PAGE_HITS))[0][:3] == BUSIEST
 
 
+def test_mend_and_erase(spark, tmp_path, store, files):
+    builders.write_csv(files["views"] / "b.csv", ["U9,S9,7.5,Page9"])
+    builders.views(spark).write.parquet(str(tmp_path / "users"))
+    run("ingest", **files, staging=store.root, rejects=store.root)
+    run("mend", warehouse=store.root, stamp=STAMP)
+    run("erase", warehouse=store.root, users=tmp_path / "users")
+    assert tuples(store.read(VIEWS.staging)) == [("U9", "S9", 7, "Page9", LOADED)]
+
+
 def test_watch(store, files):
     run("watch", **files, warehouse=store.root)
     assert store.read(VIEWS.staging).count() == len(EXAMPLE_VIEWS)

@@ -2,8 +2,11 @@
 
 from datetime import UTC, datetime
 
+import pytest
+
+from shoptrail import settings
 from shoptrail.schema import PAGE_HITS, PURCHASE_TIME, VIEWS
-from shoptrail.sources.csv_logs import Landing
+from shoptrail.sources.csv_logs import HiddenFileError, Landing
 from shoptrail.sources.csv_tables import CsvStore
 from tests import builders
 from tests.awkward import ODD_PAGES
@@ -25,6 +28,28 @@ def test_a_plain_file_keeps_its_name_and_every_line(spark, tmp_path):
     }
 
 
+def test_a_file_shared_by_many_tasks_loses_only_its_header_and_blank_lines(spark, tmp_path):
+    # The broken lines are made up for the test.
+    data = [
+        "\t", "a header", '"U1","S1","n/a","/a"', *[f"U{n},S,{n},/p" for n in range(200)], "\x00"
+    ]
+    (tmp_path / "deeper").mkdir()
+    (tmp_path / "deeper/a[1].csv").write_text("\n".join([" "] * 300 + ["a header", "", *data]))
+    landing = Landing(spark, VIEWS, str(tmp_path))
+    with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        for lines in (landing.read(), landing.only(landing.deliveries()).read()):
+            assert tuples(lines.select("line_text")) == sorted((line,) for line in data)
+
+
+@pytest.mark.parametrize("name", ["_b.csv", ".b.csv"])
+def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path, name):
+    builders.write_csv(tmp_path / name, builders.EXAMPLE_VIEWS)
+    for path in (tmp_path, tmp_path / name, tmp_path / "*.csv"):
+        for method in (Landing.read, Landing.stream):
+            with pytest.raises(HiddenFileError, match=name):
+                method(Landing(spark, VIEWS, str(path)))
+
+
 def test_odd_text_survives_an_export(spark, tmp_path):
     texts = [*ODD_PAGES, " ", '"', '""', '\\"', "a\nb", "a\r\nb", "a\rb", "\ta", "\ufeffa", "\\N"]
     rows = builders.frame(spark, PAGE_HITS, [(text, 1, 1, STAMP) for text in texts])

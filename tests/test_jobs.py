@@ -9,16 +9,20 @@ from pathlib import Path
 import pytest
 
 from shoptrail.plans import maintenance, queries
-from shoptrail.plans.catch_up import FINISHED_RUNS, catch_up
+from shoptrail.plans.catch_up import catch_up
 from shoptrail.plans.ingest import InvalidRowsError, ingest
+from shoptrail.plans.mending import reload_rejects, reviewed_lines
 from shoptrail.plans.publish import ingest_then_process, process
+from shoptrail.plans.run_records import DAY_TOTALS, FINISHED_RUNS, restatements
 from shoptrail.schema import LOGS, PAGE_HITS, PAGE_TRANS, RESULTS, STAMP, TRANS, VIEWS
 from shoptrail.sources import tables
+from shoptrail.sources.csv_tables import CsvStore
+from shoptrail.sources.embedded import EmbeddedDatabase
 from shoptrail.sources.parquet import ParquetStore
 from tests import builders
 from tests.builders import EXAMPLE_TRANS, EXAMPLE_VIEWS, LOADED
 from tests.comparison import tuples
-from tests.failures import Outage, fail, writing
+from tests.failures import Outage, fail, failing_in_a_task, writing
 
 LATER = LOADED + timedelta(days=1)
 NO_DELAY = timedelta(0)
@@ -88,6 +92,36 @@ def test_processing_again_after_a_stop_changes_only_the_stamp(store, landings, m
     }
 
 
+@pytest.mark.parametrize("kind", [ParquetStore, CsvStore])
+def test_a_write_that_fails_in_a_task_leaves_the_previous_rows(spark, tmp_path, kind):
+    store, old = kind(spark, str(tmp_path)), builders.views(spark, EXAMPLE_VIEWS[:5])
+    store.replace(VIEWS.staging, old)
+    with pytest.raises(Exception, match="planted outage"):
+        store.replace(VIEWS.staging, failing_in_a_task(builders.views(spark)))
+    assert tuples(store.read(VIEWS.staging)) == tuples(old)
+    store.replace(VIEWS.staging, builders.views(spark))
+    assert tuples(store.read(VIEWS.staging)) == tuples(builders.views(spark))
+
+
+def test_a_night_writes_only_its_new_rows(spark, store, awkward_shop):
+    queries.ingest_then_process(spark, awkward_shop, store.root, LATER)
+    assert tuples(store.read(VIEWS.staging).select(STAMP).distinct()) == [(LATER,)]
+
+
+def test_mending_again_after_a_stop_stages_no_line_twice(spark, tmp_path, store, monkeypatch):
+    builders.write_csv(tmp_path / "views/a.csv", ["U,S,1,/a", "U,S, 2.5,/b", "U,,3,/c"])
+    ingest(builders.landings(spark, tmp_path), store, store, LOADED)
+    fail(monkeypatch, ParquetStore, "append", writing(reviewed_lines(VIEWS)), times=1)
+    with pytest.raises(Outage):
+        reload_rejects(store, VIEWS)
+    for stamp in (LATER, None):
+        reviewed = reload_rejects(store, VIEWS, stamp).select("line_text", "faults")
+        assert tuples(reviewed) == [("U,,3,/c", "session_id"), ("U,S, 2.5,/b", None)]
+        assert [row[2:] for row in tuples(store.read(VIEWS.staging))] == [
+            (1, "/a", LOADED), (2, "/b", LATER)
+        ]
+
+
 class TestCatchUp:
     RUNS = [
         (date(2024, 5, 1), 12, 0, 12, 10, 0, 0),
@@ -121,6 +155,40 @@ class TestCatchUp:
         assert tuples(catch_up(landings, store, retries=0)) == self.RUNS
         assert tuples(store.read(VIEWS.staging).select(STAMP))[0] == first_stamp
 
+    def test_a_late_file_is_loaded_once_without_reading_the_history(
+        self, store, landings, tmp_path
+    ):
+        catch_up(landings, store, retries=0)
+        late = tmp_path / "views/due_date=2024-05-01/views_20240430_b.csv"
+        builders.write_csv(late, [("U5", "S6", 690, "Page9")])
+        for _ in range(2):
+            runs = tuples(catch_up(landings, store, retries=0))
+            assert runs == sorted([*self.RUNS, (date(2024, 5, 3), 1, 0, 25, 11, 13, 4)])
+        assert tuples(store.read(DAY_TOTALS))[0] == (date(2024, 4, 30), 1, 0)
+        assert (
+            tuples(restatements(store).where("late").select("file_date")) == [(date(2024, 4, 30),)]
+        )
+        merged = store.spark.read.parquet(
+            f"{store.root}/running_totals.parquet/*/page_hits/batch=2"
+        )
+        assert tuples(merged) == [("Page9", 1)]
+
+    def test_rows_that_other_jobs_stage_between_runs_count(self, spark, store, landings, tmp_path):
+        catch_up(landings, store, retries=0)
+        store.append(VIEWS.staging, builders.views(spark, [("U5", "S6", 690, "Page9")]))
+        builders.write_csv(tmp_path / "views/due_date=2024-05-04/a.csv", [])
+        last = tuples(catch_up(landings, store, retries=0))[-1]
+        assert last == (date(2024, 5, 4), 0, 0, 25, 11, 13, 4)
+
+    def test_a_database_takes_no_row_twice_after_a_stop(self, spark, store, landings, monkeypatch):
+        database = EmbeddedDatabase.create(spark)
+        fail(monkeypatch, EmbeddedDatabase, "append", writing(TRANS.staging), times=2)
+        with pytest.raises(Outage):
+            catch_up(landings, store, database, database, retries=1, retry_delay=NO_DELAY)
+        assert sum(row[1] for row in tuples(database.read(PAGE_HITS))) == 12
+        assert tuples(catch_up(landings, store, database, database, retries=0)) == self.RUNS
+        assert database.read(VIEWS.staging).count() == 24
+
 
 def test_refused_files_are_kept_line_for_line(spark, store, awkward_shop):
     verdicts = queries.strict_file_load(spark, awkward_shop, store.root)

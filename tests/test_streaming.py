@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail import settings
 from shoptrail.incremental.pages import VisitCounts
 from shoptrail.schema import TRANS, VIEWS
 from shoptrail.sources.parquet import ParquetStore
@@ -103,6 +104,32 @@ def test_the_join_pairs_rows_in_either_order_and_then_forgets_them(folder, views
     assert tuples(deltas) == [("U", 0), ("U", 1800), ("V", 200)]
 
 
+def test_only_the_transactions_of_hot_sessions_take_several_lanes(folder, views, trans, tiny_tasks):
+    deliver(views, *[("guest", time, "/a", time) for time in range(200)], ("U", 0, "/a", 0))
+    deliver(trans, ("U", 300, "A", 300))
+    # A transaction waits in its own period and the one before.
+    assert run_and_count_state(windows.session_join(views, trans, folder / "job")) == 201 + 2
+
+    deliver(views, *[("U", time, "/a", time) for time in range(1, 300)])
+    deliver(trans, ("guest", 300, "A", 300))
+    restarted = windows.session_join(views, trans, folder / "job")
+    assert run_and_count_state(restarted) > 500 + 2 + 2 * 8
+    assert tuples(restarted.result().groupBy("user_id").count()) == [("U", 300), ("guest", 200)]
+
+
+def test_state_lies_off_the_heap_and_a_backlog_can_take_several_batches(spark, folder, views):
+    for user in "UVU":
+        deliver(views, (user, 0, "/a", 0))
+    with settings.overridden(spark, {settings.MAX_BYTES_PER_BATCH: "1"}):
+        job = reports.users_per_page(views, folder / "job")
+    queries = job.start(availableNow=True)
+    for query in queries:
+        query.awaitTermination()
+    assert len(queries[0].recentProgress) >= 3
+    assert "rocksdbGetCount" in queries[0].lastProgress.stateOperators[0].customMetrics
+    assert tuples(job.result()) == [("/a", 2)]
+
+
 def test_a_stop_after_storing_a_batch_repeats_and_loses_nothing(folder, views, monkeypatch):
     merge = VisitCounts.merge
 
@@ -129,8 +156,9 @@ def test_each_landed_file_is_staged_exactly_once(spark, tmp_path, store, monkeyp
         job.run_available()
         return dict(job.result().groupBy("file_name").count().collect())
 
-    # The last line is made up to be rejected.
-    builders.write_csv(tmp_path / "views/first.csv", [*EXAMPLE_VIEWS, "collector restarted"])
+    # These lines are made up to be rejected.
+    broken = ["\t", '"U1","S1","n/a","/a"', "collector restarted"]
+    builders.write_csv(tmp_path / "views/first.csv", [*EXAMPLE_VIEWS, *broken])
     fail(monkeypatch, ParquetStore, "append", writing(VIEWS.staging), times=1)
     with pytest.raises(StreamingQueryException):
         run()
@@ -140,4 +168,4 @@ def test_each_landed_file_is_staged_exactly_once(spark, tmp_path, store, monkeyp
     os.utime(tmp_path / "views/resent.csv", (NOON, NOON))
     builders.write_csv(tmp_path / "trans/orders.csv", EXAMPLE_TRANS)
     assert run() == {"first.csv": 12, "resent.csv": 12, "orders.csv": 7}
-    assert store.read(VIEWS.rejected_lines).count() == 1
+    assert [row[1] for row in tuples(store.read(VIEWS.rejected_lines))] == broken
