@@ -54,13 +54,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    written = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+    written = F.transform(
+        spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+    )
     return F.array_join(written, ",")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the pattern matches, and all spans as kind:start:end."""
-    found = read_table(spark, data_dir, "documents").select("doc_id", pii.personal_spans().alias("spans"))
+    found = read_table(spark, data_dir, "documents").select(
+        "doc_id", pii.personal_spans().alias("spans")
+    )
     matches = F.filter("spans", lambda span: span["by_pattern"])
 
     def count(kind: str) -> Column:

@@ -39,7 +39,7 @@ _GAINS = np.diff(_TERMS, prepend=0).astype(np.int32)
 
 
 def entropy_classes(data: np.ndarray) -> np.ndarray:
-    """The entropy of each window of ``data``, from 0 for one repeated byte to 1000 for no repeat."""
+    """The entropy of each window, from 0 for one repeated byte to 1000 for no repeat."""
     if len(data) < WINDOW:
         return np.zeros(0, np.int32)
     ahead, behind = np.zeros((2, len(data)), np.uint8)
@@ -53,7 +53,7 @@ def entropy_classes(data: np.ndarray) -> np.ndarray:
 
 
 def _classes_at(block: TextBlock, start: int, stop: int) -> np.ndarray:
-    """The classes of the windows that start at these bytes; -1 for one that is not within a text."""
+    """The classes of the windows that start at these bytes; -1 for one not within a text."""
     classes, inside = np.full(stop - start, -1, np.int32), max(start, 0)
     found = entropy_classes(block.data[inside : stop + WINDOW - 1])
     classes[inside - start : inside - start + len(found)] = found
@@ -139,7 +139,9 @@ def digest_likeness(one: bytes, other: bytes) -> float:
     """
     if one == other or not (one and other):
         return float(one == other)
-    chains = [np.frombuffer(own, np.uint64).reshape(-1, FILTER_BITS // 64) for own in sorted((one, other))]
+    chains = [
+        np.frombuffer(own, np.uint64).reshape(-1, FILTER_BITS // 64) for own in sorted((one, other))
+    ]
     weighed = [(chain, np.bitwise_count(chain).sum(axis=1, dtype=float)) for chain in chains]
     (sought, sought_bits), (within, bits) = sorted(weighed, key=lambda side: side[1].sum())
 

@@ -22,7 +22,9 @@ class Batching:
 
     def __post_init__(self) -> None:
         if self.bucket_count < 1 or not 1 <= self.max_length <= self.token_budget:
-            raise ValueError("There must be a bucket, and room in a batch for the longest sequence.")
+            raise ValueError(
+                "There must be a bucket, and room in a batch for the longest sequence."
+            )
 
 
 def optimal_boundaries(histogram: dict[int, int], bucket_count: int) -> list[int]:

@@ -4,9 +4,9 @@ After a random rotation, any few dimensions are a fair sample of a distance. Lis
 blocks of columns, and a candidate is abandoned as soon as the blocks read so far show, with high
 confidence, that it is farther than the query's current last neighbour.
 
-Tables have the columns ``vec_id`` and ``embedding``; others are ignored. Rows take no part if the id
-is null, or the vector is null, zero, has a null or non-finite component, or has another length than
-most indexed vectors. Rows that share an id count once, with the greatest of their vectors.
+Tables have the columns ``vec_id`` and ``embedding``; others are ignored. A row takes no part if its
+id is null, or its vector is null, zero, has a null or non-finite component, or has another length
+than most indexed vectors. Rows that share an id count once, with the greatest of their vectors.
 """
 
 import math
@@ -67,10 +67,12 @@ def _matrix(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return blocks.from_lists(column)[0].reshape(-1, dimensions)
 
 
-def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _steps(
+    batches: Iterable[pa.RecordBatch], size: int = _ROWS_PER_STEP
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, len(batch), _ROWS_PER_STEP):
-            yield batch.slice(first, _ROWS_PER_STEP)
+        for first in range(0, len(batch), size):
+            yield batch.slice(first, size)
 
 
 def _remoteness(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -111,7 +113,9 @@ class Tile:
             rows, partial = rows[partial <= limit], partial[partial <= limit]
         return rows, blocks_read
 
-    def nearest(self, rows: np.ndarray, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, rows: np.ndarray, query: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact distances of the ``count`` nearest of some rows, ties to the smaller id."""
         distances = np.sqrt(np.cumsum((self.vectors[rows] - query) ** 2, axis=1)[:, -1])
         best = np.lexsort((self.ids[rows], distances))[:count]
@@ -135,7 +139,9 @@ class Layout:
         lists = max(1, min(math.isqrt(row_count), settings.max_lists))
         centroids, shares = _k_means(sample, lists, settings.iterations)
         tiles = 1 + (shares * row_count // settings.tile_rows).astype(np.int64)
-        return cls(np.linalg.qr(noise).Q, centroids, blocks.offsets_of(tiles), settings.block_dimensions)
+        return cls(
+            np.linalg.qr(noise).Q, centroids, blocks.offsets_of(tiles), settings.block_dimensions
+        )
 
     @property
     def dimensions(self) -> int:
@@ -144,11 +150,12 @@ class Layout:
 
     def rotated(self, vectors: np.ndarray) -> np.ndarray:
         """Rotated vectors by row, block and dimension. Zeros fill the last block."""
-        padded = np.pad(vectors @ self.rotation, ((0, 0), (0, -self.dimensions % self.block_dimensions)))
+        missing = -self.dimensions % self.block_dimensions
+        padded = np.pad(vectors @ self.rotation, ((0, 0), (0, missing)))
         return padded.reshape(len(vectors), -1, self.block_dimensions)
 
     def test_limits(self, confidence: float) -> np.ndarray:
-        """After each block, the share of the squared radius beyond which a candidate is abandoned."""
+        """After each block, the share of the squared radius at which to abandon a candidate."""
         seen = np.arange(self.block_dimensions, self.dimensions, self.block_dimensions)
         shares = seen / self.dimensions * (1 + confidence / np.sqrt(seen)) ** 2
         return np.append(np.minimum(shares, 1), 1)
@@ -169,7 +176,9 @@ class Layout:
         columns = [rows["tile"][:1], *([array.tobytes()] for array in stored)]
         return pa.table(columns, ["tile", "ids", "vectors", "column_blocks"])
 
-    def route(self, batches: Iterable[pa.RecordBatch], first: int, last: int, widen: bool) -> Iterator[Columns]:
+    def route(
+        self, batches: Iterable[pa.RecordBatch], first: int, last: int, widen: bool
+    ) -> Iterator[Columns]:
         """``tile, query_ids, queries, radii``: blocks of the queries that probe each tile's list.
 
         A query probes its lists of rank ``first`` up to ``last``. With ``widen``, one that still
@@ -187,10 +196,13 @@ class Layout:
                 for tile in range(*self.tile_offsets[number : number + 2]):
                     yield [[tile], *block]
 
-    def scan(self, batches: Iterable[pa.RecordBatch], count: int, confidence: float) -> Iterator[Columns]:
-        """``query_id, vec_id, score, tile``: each routed query's best of a tile within its radius."""
+    def scan(
+        self, batches: Iterable[pa.RecordBatch], count: int, confidence: float
+    ) -> Iterator[Columns]:
+        """``query_id, vec_id, score, tile``: each query's best of a tile within its radius."""
         limits = self.test_limits(confidence)
-        for row in (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch))):
+        for batch in _steps(batches, size=1):
+            (row,) = batch.to_pylist()
             ids = np.frombuffer(row["ids"], np.int64)
             tile = Tile(
                 ids,
@@ -202,10 +214,10 @@ class Layout:
             # The slack covers rounding in the rotation, so that exact ties are never lost.
             slack = 1e-9 * np.linalg.norm(queries, axis=1)
             reach = (np.frombuffer(row["radii"]) * (1 + 1e-9) + slack) ** 2
-            found = [
-                tile.nearest(tile.survivors(query_id, rotated, limits * square)[0], query, count)
-                for query_id, query, rotated, square in zip(query_ids, queries, self.rotated(queries), reach)
-            ]
+            found = []
+            for number, rotated in enumerate(self.rotated(queries)):
+                rows, _ = tile.survivors(query_ids[number], rotated, limits * reach[number])
+                found.append(tile.nearest(rows, queries[number], count))
             owners = np.repeat(query_ids, [len(own) for own, _ in found])
             yield [owners, *map(np.concatenate, zip(*found)), np.full(len(owners), row["tile"])]
 
@@ -234,9 +246,12 @@ class VectorIndex:
         fitted_on = _matrix(sample["embedding"], dimensions) if row_count else np.zeros((1, 1))
         layout = Layout.fit(fitted_on, row_count, settings)
 
-        assigned = blocks.map_batches(vectors, layout.assign, "tile long, vec_id long, embedding array<double>")
+        assigned = blocks.map_batches(
+            vectors, layout.assign, "tile long, vec_id long, embedding array<double>"
+        )
         tiles = assigned.groupBy("tile").applyInArrow(
-            lambda rows: layout.pack(rows), "tile long, ids binary, vectors binary, column_blocks binary"
+            lambda rows: layout.pack(rows),
+            "tile long, ids binary, vectors binary, column_blocks binary",
         )
         return cls(layout, materialize(tiles), sample)
 
@@ -268,15 +283,16 @@ class VectorIndex:
 
         The trial queries are sampled rows, and their true neighbours come from a full scan.
         """
-        trials, every_list = self.sample[: settings.trial_queries], range(len(self.layout.centroids))
+        layout, trials = self.layout, self.sample[: settings.trial_queries]
+        every_list = range(len(layout.centroids))
         queries = self.tiles.sparkSession.createDataFrame(trials).toDF("query_id", "embedding")
         queries = queries.coalesce(1).withColumn("radius", F.lit(math.inf))
         truth = _ranked(self._probe(queries, every_list, settings), settings.neighbours).collect()
         if not truth:
             return len(every_list)
-        remoteness = _remoteness(_matrix(trials["embedding"], self.layout.dimensions), self.layout.centroids)
+        remoteness = _remoteness(_matrix(trials["embedding"], layout.dimensions), layout.centroids)
         ranks = dict(zip(trials["vec_id"].to_pylist(), remoteness.argsort(axis=1).argsort(axis=1)))
-        lists = blocks.owners_of(self.layout.tile_offsets)
+        lists = blocks.owners_of(layout.tile_offsets)
         needed = [ranks[row.query_id][lists[row.tile]] + 1 for row in truth]
         return int(np.quantile(needed, settings.recall, method="higher"))
 
@@ -297,4 +313,5 @@ class VectorIndex:
             "query_id", "embedding", F.coalesce("score", "radius").alias("radius")
         )
         far = self._probe(bounded, range(opening, probes), settings, widen=True)
-        return _ranked(near.drop("rank").union(far), count).select("query_id", "rank", "vec_id", "score")
+        best = _ranked(near.drop("rank").union(far), count)
+        return best.select("query_id", "rank", "vec_id", "score")

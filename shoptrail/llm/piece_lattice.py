@@ -82,13 +82,17 @@ class PieceVocabulary:
         spelt |= {one: bytes([byte]) for byte, one in enumerate(byte_ids.tolist())}
         spelt[model.unk_id()] = model.decode([model.unk_id()]).encode()
         return cls(
-            surfaces=pa.array([spelt.get(one, b"") for one in range(len(model))], pa.large_binary()),
+            surfaces=pa.array(
+                [spelt.get(one, b"") for one in range(len(model))], pa.large_binary()
+            ),
             costs=costs,
             byte_ids=byte_ids,
             unknown_id=model.unk_id(),
             longest=max(map(len, pieces.values())),
             steps=pd.Index(list(nodes)),
-            piece_of_step=np.array([piece_of_node.get(n, _NO_EDGE) for n in nodes.values()], np.int32),
+            piece_of_step=np.array(
+                [piece_of_node.get(n, _NO_EDGE) for n in nodes.values()], np.int32
+            ),
             inseparable=inseparable.ravel(),
         )
 
@@ -150,7 +154,7 @@ class Lattice:
             nodes, depth = nodes + 1, depth + 1
 
     def best_ids(self) -> pa.Array:
-        """For each run, the ids of its cheapest path. Among equals, the last piece is the longest."""
+        """For each run, the ids of its cheapest path. Among equals, a longer last piece wins."""
         on_path, nodes = np.zeros(len(self.codes), bool), self.tails
         while len(nodes := nodes[self.codes[nodes] != _BOUNDARY]):
             on_path[nodes] = True

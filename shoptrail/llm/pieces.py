@@ -43,16 +43,18 @@ def _alternatives(
     departs anywhere else is beaten by each of those detours alone.
     """
     detours = lattice.detour[lattice.tails[runs]]
+    dearest = UNREACHABLE // 2
     if len(detours) > count:
-        dearest = min(np.partition(detours, count)[count], UNREACHABLE // 2)
-    else:
-        dearest = UNREACHABLE // 2
+        dearest = min(np.partition(detours, count)[count], dearest)
     places = np.flatnonzero(detours <= dearest)
     places = sorted(places[np.argsort(detours[places], kind="stable")[:count]].tolist())
     if not places:
         return []
     first = id_offsets.item(0)
-    ranges = [(id_offsets.item(at) - first, id_offsets.item(at + 1) - id_offsets.item(at)) for at in places]
+    ranges = [
+        (id_offsets.item(at) - first, id_offsets.item(at + 1) - id_offsets.item(at))
+        for at in places
+    ]
     return [
         (-(cost + added) / UNITS_PER_NAT, [(*ranges[at], ids) for at, ids in departures.items()])
         for added, departures in itertools.islice(lattice.next_best(runs[places]), count)
@@ -63,7 +65,8 @@ def encode_block(vocabulary: PieceVocabulary, block: TextBlock, n_best: int) ->
     """The columns of ``ENCODED`` for a block. Each distinct run of text is segmented once."""
     starts = block.offsets[:-1][np.diff(block.offsets) > 0]
     spaced = TextBlock(
-        np.insert(block.data, starts, _SPACE), block.offsets + np.searchsorted(starts, block.offsets)
+        np.insert(block.data, starts, _SPACE),
+        block.offsets + np.searchsorted(starts, block.offsets),
     )
     cuts = vocabulary.cuts(spaced)
     numbered = TextBlock(spaced.data, cuts).strings().dictionary_encode()
@@ -78,7 +81,9 @@ def encode_block(vocabulary: PieceVocabulary, block: TextBlock, n_best: int) ->
     ]
     decoded = _decode(vocabulary, ids, id_offsets[bounds])
     round_trips = pc.equal(decoded, block.strings().view(pa.large_binary()))
-    return [blocks.as_lists(ids, id_offsets[bounds]), -costs / UNITS_PER_NAT, alternatives, round_trips]
+    return [
+        blocks.as_lists(ids, id_offsets[bounds]), -costs / UNITS_PER_NAT, alternatives, round_trips
+    ]
 
 
 def encode_n_best(docs: DataFrame, vocabulary: PieceVocabulary, n_best: int = 4) -> DataFrame:
@@ -92,7 +97,9 @@ def encode_n_best(docs: DataFrame, vocabulary: PieceVocabulary, n_best: int = 4)
     """
     if n_best < 1:
         raise ValueError("At least one segmentation must be asked for.")
-    return blocks.map_documents(docs, lambda block: encode_block(vocabulary, block, n_best), ENCODED)
+    return blocks.map_documents(
+        docs, lambda block: encode_block(vocabulary, block, n_best), ENCODED
+    )
 
 
 def expand(encoded: DataFrame) -> DataFrame:

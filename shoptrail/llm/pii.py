@@ -21,7 +21,7 @@ SPANS = "array<struct<kind string, start int, end int, by_pattern boolean>>"
 
 @functools.cache
 def default_model(sentences: int = 12_000) -> SemiCrf:
-    """A model trained on made-up sentences. Use ``semi_crf.train`` to learn from marked real ones."""
+    """A model trained on made-up sentences. ``semi_crf.train`` also takes marked real ones."""
     return semi_crf.train(pii_examples.made_up_examples(sentences), pii_examples.KINDS)
 
 

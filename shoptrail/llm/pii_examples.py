@@ -59,12 +59,15 @@ _HARMLESS = (
     "|version #|Version #.#|v#.#.##|{WORD} {WORD}-{WORD} #.#|###.##|$#,###.##|##%|##:##|##:##:##"
     "|{date}|on {date}|since {date}|19##-20##|pages ###-###|order ########|order {not_card}"
     "|ISBN 978-#-##-######-#|###########|commit {hex}|{hex}|sha {hex}|{word}#|{word}###|{Word}##"
-    "|{WORD}-###|#{word}|@{word}|{word}=##|{word} = \"{word}#\"|{word}_#.{domain}|{WORD}{WORD}{WORD}"
-    "|{key}{WORD}|{number} {Word}|{Word} {number}|{number} {Word} {Word}|#.#.###.9##|9##.#.#.#"
+    "|{WORD}-###|#{word}|@{word}|{word}=##|{word} = \"{word}#\"|{word}_#.{domain}"
+    "|{WORD}{WORD}{WORD}|{key}{WORD}|#.#.###.9##|9##.#.#.#"
+    "|{number} {Word}|{Word} {number}|{number} {Word} {Word}"
     "|name {word}|name of {Word}|name. {Word}|dot {word}|password {word} #|token {number}|## ms"
 ).split("|")
 
-_SMALL_WORDS = "the of and to in is a on at for with was by from it de la en un que der die und".split()
+_SMALL_WORDS = (
+    "the of and to in is a on at for with was by from it de la en un que der die und".split()
+)
 _DOMAINS = "com org net de fr es io edu".split()
 _COUNTRIES = "AT CH DE ES FR GB IT NL".split()
 _STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Way".split()
@@ -127,7 +130,9 @@ class _Writer(random.Random):
         if match[0] == "#":
             return self.choice(string.digits)
         value = getattr(self, match[1].lower())()
-        return value.upper() if match[1].isupper() else value.title() if match[1].istitle() else value
+        if match[1].islower():
+            return value
+        return value.upper() if match[1].isupper() else value.title()
 
     def filled(self, form: str) -> str:
         """A form with its fields drawn, each in the case that its name is written in."""

@@ -41,7 +41,9 @@ class ChatTemplate:
         def advance(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(turn["role"]) + len(self.opening + self.separator)
             end = start + F.length(turn["text"]) + len(self.closing)
-            longer = F.array_append(so_far["mask"], F.struct(start.alias("start"), end.alias("end")))
+            longer = F.array_append(
+                so_far["mask"], F.struct(start.alias("start"), end.alias("end"))
+            )
             mask = F.when(turn["role"] == self.trained_role, longer).otherwise(so_far["mask"])
             return F.struct((end + len(self.spacer)).alias("length"), mask.alias("mask"))
 
@@ -53,7 +55,9 @@ def _aligned(turns: DataFrame, text: Column) -> DataFrame:
     """Per pair and part, both sides' turns in order and the length of their ``common`` prefix."""
 
     def in_order(side: str) -> Column:
-        own = F.collect_list(F.when(F.col("side") == side, F.struct("turn", "role", "digest", text)))
+        own = F.collect_list(
+            F.when(F.col("side") == side, F.struct("turn", "role", "digest", text))
+        )
         return F.transform(F.sort_array(own), lambda turn: turn.dropFields("turn")).alias(side)
 
     agree = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))

@@ -120,7 +120,9 @@ class MaskedLanguageModel:
         windows = _Windows(self.network, units, offsets)
         for first in range(0, len(units), _TOKENS_PER_STEP):
             step = slice(first, first + _TOKENS_PER_STEP)
-            scores[step] += self.network.log_probabilities(self.weights, windows.around(step), units[step])
+            scores[step] += self.network.log_probabilities(
+                self.weights, windows.around(step), units[step]
+            )
         return scores, offsets
 
     def _document_scores(self, block: TextBlock) -> Columns:
@@ -134,7 +136,9 @@ class MaskedLanguageModel:
         A lower pseudo-perplexity means more typical of the corpus. A text without tokens has a
         log likelihood of 0 and a null perplexity.
         """
-        scored = blocks.map_documents(docs, self._document_scores, "n_tokens long, log_likelihood double")
+        scored = blocks.map_documents(
+            docs, self._document_scores, "n_tokens long, log_likelihood double"
+        )
         return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
     def _masked_batches(
@@ -148,7 +152,9 @@ class MaskedLanguageModel:
             batch = masked[first : first + training.batch_size]
             yield windows.around(batch), units[batch]
 
-    def trained_on(self, docs: DataFrame, training: MaskedTraining, stage: int) -> "MaskedLanguageModel":
+    def trained_on(
+        self, docs: DataFrame, training: MaskedTraining, stage: int
+    ) -> "MaskedLanguageModel":
         """The model after one stage: the tasks' changes, weighted by their numbers of examples."""
 
         def train(chunks: Iterable[tuple[pa.Array, TextBlock]]) -> Iterator[Columns]:
@@ -161,11 +167,15 @@ class MaskedLanguageModel:
                     weights -= training.learning_rate * gradient / np.sqrt(squares)
                     examples += len(targets)
             if examples:
-                yield tables.array_slices(np.append(weights - self.weights, np.float32(1)) * examples)
+                yield tables.array_slices(
+                    np.append(weights - self.weights, np.float32(1)) * examples
+                )
 
         slices = blocks.scan_blocks(docs, train, tables.ARRAY_SLICES)
         sums = tables.sum_arrays(slices, [len(self.weights) + 1], np.float32)
-        return replace(self, weights=(self.weights + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
+        return replace(
+            self, weights=(self.weights + sums[:-1] / max(sums[-1], 1)).astype(np.float32)
+        )
 
 
 def fit_language_model(

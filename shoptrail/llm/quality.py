@@ -87,7 +87,8 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def fit_network(features: np.ndarray, labels: np.ndarray, training: Training) -> Network:
     """Train by Adam and calibrate. Without both labels, predict the smoothed share of label 1."""
-    random, width, units = np.random.default_rng(training.seed), features.shape[1], training.hidden_units
+    random = np.random.default_rng(training.seed)
+    width, units = features.shape[1], training.hidden_units
     good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
     network = Network(
         centre=np.zeros(width),
@@ -152,7 +153,8 @@ def fit_quality_model(
     width = word_vectors.pooled_size
 
     def pooled(block: TextBlock) -> Columns:
-        return [blocks.as_lists(word_vectors.pool(block).ravel(), width * np.arange(len(block) + 1))]
+        offsets = width * np.arange(len(block) + 1)
+        return [blocks.as_lists(word_vectors.pool(block).ravel(), offsets)]
 
     labels = labels.select("doc_id", "label").where(F.col("label").isin(0, 1))
     chosen = bounded_sample(labels, "doc_id", labels.count(), training.max_examples)
@@ -166,4 +168,5 @@ def fit_quality_model(
         .sort_by([("doc_id", "ascending"), ("label", "ascending")])
     )
     features = blocks.from_lists(examples["features"])[0].reshape(-1, width)
-    return QualityModel(word_vectors, fit_network(features, np.asarray(examples["label"]), training))
+    network = fit_network(features, np.asarray(examples["label"]), training)
+    return QualityModel(word_vectors, network)

@@ -67,12 +67,14 @@ class WordVectors:
         return np.append(mean, [np.linalg.norm(mean), *repeats, np.log1p(len(slots))])
 
     def pool(self, block: TextBlock) -> np.ndarray:
-        """One row per text, zero without words: the mean of all its word vectors, and what that hides.
+        """One row per text, zero without words: the mean of all its word vectors.
 
-        Those are the mean's length, how often a vector recurs nearby and anywhere, and the log count.
+        There follow the mean's length, how often vectors recur nearby and at all, and their number.
         """
         hashes, offsets = block.token_hashes(blocks.WORDS_AND_SYMBOL_RUNS)
-        slots, pooled = self.indexing.slots_of(hashes), np.zeros((len(block), self.pooled_size), np.float32)
+        slots, pooled = self.indexing.slots_of(hashes), np.zeros(
+            (len(block), self.pooled_size), np.float32
+        )
         for number in np.flatnonzero(np.diff(offsets)):
             pooled[number] = self._pooled(slots[offsets[number] : offsets[number + 1]])
         return pooled

@@ -78,7 +78,7 @@ def _joined(*values: np.ndarray) -> np.ndarray:
 
 
 class _Neighbourhoods:
-    """The tokens near anchors, with running totals that describe any run of them in constant time."""
+    """The tokens near anchors, with running totals that describe any run of them at once."""
 
     def __init__(self, block: TextBlock) -> None:
         tokens = block.split(blocks.WORDS_AND_SYMBOLS)
@@ -109,7 +109,9 @@ class _Neighbourhoods:
         self.may_open = self.is_word | np.isin(spelling[heads], list(b"+("))
         is_number, has_digit = flags == _DIGIT, flags & _DIGIT > 0
         capitalised = byte_flags[heads] == _UPPER
-        self.kind = np.where(self.is_word, 256 + 2 * flags + (capitalised & ~has_digit), spelling[heads])
+        self.kind = np.where(
+            self.is_word, 256 + 2 * flags + (capitalised & ~has_digit), spelling[heads]
+        )
         size_class = np.select(
             [is_number, has_digit],
             [np.minimum(sizes, 20), np.digitize(sizes, [5, 8, 16, 24])],
@@ -143,7 +145,8 @@ class _Neighbourhoods:
         powers = np.cumprod(np.full(len(sizes), _BASE, np.uint64))
         self.inverses = np.cumprod(np.full(len(sizes), pow(_BASE, -1, 1 << 64), np.uint64))
         self.rolled_kinds, self.rolled_shapes = (
-            np.cumsum(blocks.mix(codes * 4 + self.gap) * powers) for codes in (self.kind, self.shape)
+            np.cumsum(blocks.mix(codes * 4 + self.gap) * powers)
+            for codes in (self.kind, self.shape)
         )
 
     def _count(self, name: str, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -152,7 +155,8 @@ class _Neighbourhoods:
     def _beside(self, values: np.ndarray, token: np.ndarray, distance: int) -> np.ndarray:
         """The values of other tokens of the same text; zero beyond its ends."""
         other = np.clip(token + distance, 0, len(values) - 1)
-        return values[other] * ((other == token + distance) & (self.text[other] == self.text[token]))
+        exists = (other == token + distance) & (self.text[other] == self.text[token])
+        return values[other] * exists
 
     def _words_before(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest and second nearest word before a token, passing over symbols."""

@@ -34,7 +34,7 @@ class Entity(NamedTuple):
 
 
 def best_labelling(entities: Sequence[Entity], transitions: np.ndarray) -> list[Entity]:
-    """Semi-Markov Viterbi for one text: the entities, in order, of the labelling that scores most."""
+    """Semi-Markov Viterbi for one text: the entities, in order, of the best labelling."""
     entities = sorted(entities)
     stops = [entity.stop for entity in entities]
     # For each entity, the best (score, predecessor) of a labelling that ends with it; and for each
@@ -59,11 +59,13 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(np.maximum(values - peak, -60)).sum(axis=axis)) + peak.squeeze(axis)
 
 
-def _sweep(ending: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sweep(
+    ending: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The forward pass over ``ending[stop, length - 1, text, kind]``.
 
     Gives, per token boundary, text and kind, the log weight of all labellings up to there that end
-    with such an entity, the same for those after which one starts, and each text's log partition sum.
+    with such an entity, the same for those that one follows, and each text's log partition sum.
     """
     ended = np.full((len(ending), *ending.shape[2:]), _IMPOSSIBLE)
     entering, total = np.zeros_like(ended), np.zeros(ending.shape[2])
@@ -83,11 +85,15 @@ def expectations(
     text, first, length = segments.text, segments.first, segments.length
     stop = first + length
     width = stop.max()
-    forward, backward = np.full((2, width + 1, MAX_TOKENS, text.max() + 1, scores.shape[1]), _IMPOSSIBLE)
+    shape = width + 1, MAX_TOKENS, text.max() + 1, scores.shape[1]
+    # The backward pass is the forward pass over the mirrored texts.
+    forward, backward = np.full((2, *shape), _IMPOSSIBLE)
     forward[stop, length - 1, text] = backward[width - first, length - 1, text] = scores
     ended, entering, total = _sweep(forward, transitions)
     begun, leaving, _ = _sweep(backward, transitions.T)
-    chances = np.exp(entering[first, text] + scores + leaving[width - stop, text] - total[text, None])
+    chances = np.exp(
+        entering[first, text] + scores + leaving[width - stop, text] - total[text, None]
+    )
     meetings = ended[..., None] + transitions + begun[::-1, :, None, :] - total[:, None, None]
     return chances, np.exp(np.maximum(meetings, -60)).sum(axis=(0, 1))
 
@@ -144,7 +150,8 @@ def _marked(
                 marks[row, kinds.index(kind)] = 1
 
     row, kind = np.nonzero(marks)
-    text, first, stop = segments.text[row], segments.first[row], (segments.first + segments.length)[row]
+    text, first = segments.text[row], segments.first[row]
+    stop = first + segments.length[row]
     touch = (text[1:] == text[:-1]) & (first[1:] == stop[:-1])
     transitions = np.zeros((len(kinds), len(kinds)))
     np.add.at(transitions, (kind[:-1][touch], kind[1:][touch]), 1)
@@ -175,7 +182,9 @@ def train(
         telling = np.abs(surprises).max(axis=1) > 1e-4
         slots, places = np.unique(segments.features[telling], return_inverse=True)
         gradient = np.zeros((len(slots), len(kinds)))
-        np.add.at(gradient, places.reshape(-1, segments.features.shape[1]), surprises[telling, None])
+        np.add.at(
+            gradient, places.reshape(-1, segments.features.shape[1]), surprises[telling, None]
+        )
         weight_squares[slots] += gradient**2
         model.weights[slots] += rate * gradient / np.sqrt(weight_squares[slots])
         transition_squares += (seen - expected) ** 2

@@ -78,13 +78,15 @@ def shingle_sets(block: TextBlock, words: int) -> tuple[np.ndarray, np.ndarray]:
 def with_shingles(docs: DataFrame, rule: JaccardRule) -> DataFrame:
     """``doc_id`` and the array of its ``shingles``."""
     return blocks.map_documents(
-        docs, lambda block: [blocks.as_lists(*shingle_sets(block, rule.words))], "shingles array<long>"
+        docs,
+        lambda block: [blocks.as_lists(*shingle_sets(block, rule.words))],
+        "shingles array<long>",
     )
 
 
 @dataclass(frozen=True)
 class Census:
-    """``sets`` (``doc_id, size, digest``), the sum of their sizes, and hot shingles, rarest first."""
+    """``sets`` (``doc_id, size, digest``), their total size, and hot shingles, rarest first."""
 
     sets: DataFrame
     shingle_count: int
@@ -197,5 +199,7 @@ def prefixes(docs: DataFrame, rule: JaccardRule, census: Census, wanted: DataFra
         .applyInArrow(rarest, "doc_id long, shared long, prefix array<long>")
         .join(wanted, "doc_id")
         .where(length > 0)
-        .select("doc_id", "size", "shared", F.slice("prefix", 1, length.cast("int")).alias("prefix"))
+        .select(
+            "doc_id", "size", "shared", F.slice("prefix", 1, length.cast("int")).alias("prefix")
+        )
     )

@@ -46,7 +46,9 @@ class Counted:
 
     def restrict(self, rows: DataFrame, how: str = "semi") -> DataFrame:
         """A semi or anti join of ``rows``, whose keys are unique, to this table of keys."""
-        return rows.join(F.broadcast(self.rows) if self.is_small else self.rows, self.rows.columns, how)
+        return rows.join(
+            F.broadcast(self.rows) if self.is_small else self.rows, self.rows.columns, how
+        )
 
     def renamed(self, *names: str) -> "Counted":
         """The same table under other column names."""

@@ -1,7 +1,7 @@
 """A network that predicts a masked token from the tokens on both sides of it.
 
 The softmax is factored into a group of units and a unit within the group, so a prediction costs
-the root of the vocabulary size. All weights lie in one flat array, which makes them easy to average.
+the root of the vocabulary size. All weights lie in one flat array, so they are easy to average.
 """
 
 import math
@@ -25,7 +25,7 @@ class Layers(NamedTuple):
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overwrite columns of logits with relative odds; give their sums and ``chosen`` log chances."""
+    """Overwrite columns of logits with odds; give their sums and ``chosen`` log chances."""
     logits -= logits.max(axis=0)
     picked = logits[chosen, np.arange(len(chosen))]
     sums = np.exp(logits, out=logits).sum(axis=0)
@@ -41,7 +41,7 @@ def _errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The shape of the network: ``radius`` tokens on each side, and ``group_size`` squared units."""
+    """The network's shape: ``radius`` tokens on each side, and ``group_size`` squared units."""
 
     radius: int = 2
     group_size: int = 64
@@ -88,25 +88,35 @@ class WindowNetwork:
             if first < last:
                 yield group, slice(first, last)
 
-    def _forward(self, layers: Layers, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(
+        self, layers: Layers, contexts: np.ndarray, targets: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
         group_logits = layers.groups @ hidden.T + layers.group_bias
         member_logits = np.empty_like(group_logits)
         for group, rows in self._runs(targets):
-            member_logits[:, rows] = layers.members[group] @ hidden[rows].T + layers.member_bias[group]
+            member_logits[:, rows] = (
+                layers.members[group] @ hidden[rows].T + layers.member_bias[group]
+            )
         return inputs, hidden, group_logits, member_logits
 
-    def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """The log probability of each target unit, given its row of context units."""
         order = np.argsort(targets, kind="stable")
-        *_, group_logits, member_logits = self._forward(self.layers(weights), contexts[order], targets[order])
+        *_, group_logits, member_logits = self._forward(
+            self.layers(weights), contexts[order], targets[order]
+        )
         groups, members = np.divmod(targets[order], self.group_size)
         found = np.empty(len(targets))
         found[order] = _softmax(group_logits, groups)[1] + _softmax(member_logits, members)[1]
         return found
 
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """Of the negative sum of ``log_probabilities``, as a flat array."""
         order = np.argsort(targets, kind="stable")
         contexts, targets, gradient = contexts[order], targets[order], np.zeros_like(weights)
@@ -126,6 +136,7 @@ class WindowNetwork:
         blame *= 1 - hidden * hidden
         slopes.hidden[:] = inputs.T @ blame
         slopes.hidden_bias[:] = blame.sum(axis=0)
-        cells = contexts.astype(np.intp)[:, :, None] * self.embedding_size + np.arange(self.embedding_size)
+        width = self.embedding_size
+        cells = contexts.astype(np.intp)[:, :, None] * width + np.arange(width)
         np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), (blame @ layers.hidden.T).ravel())
         return gradient

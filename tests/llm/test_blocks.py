@@ -31,7 +31,9 @@ def test_blocks_hold_every_text_whole_and_in_order():
 
 
 def test_broken_utf8_is_replaced_before_a_task_sees_it(spark):
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff").cast("string").alias("text"))
+    docs = spark.range(1).select(
+        F.col("id").alias("doc_id"), F.lit(b"a\xff").cast("string").alias("text")
+    )
     seen = blocks.map_documents(docs, lambda block: [[block[0]]], "text string")
     assert tuples(seen) == [(0, "a�")]
 

@@ -27,14 +27,17 @@ def write_folder(spark, tmp_path):
 def test_junk_and_copies_go_personal_data_is_redacted_and_the_rest_is_packed(spark, write_folder):
     marks = [(doc_id, int(doc_id in GOOD)) for doc_id in [*GOOD, *JUNK] if doc_id % 4]
     repeated = [(1000, GOOD[1000]), (None, GOOD[1001])]
-    folder = write_folder([*(GOOD | JUNK | COPIES | PRIVATE).items(), *repeated, *odd_rows()], marks)
+    folder = write_folder(
+        [*(GOOD | JUNK | COPIES | PRIVATE).items(), *repeated, *odd_rows()], marks
+    )
     tables = [spark.read.parquet(f"{folder}/documents.parquet")]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], folder)))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
     filtered, unique, redacted = (
-        tuples(table.where("doc_id BETWEEN 1000 AND 4000").select("doc_id", "text")) for table in tables[1:4]
+        tuples(table.where("doc_id BETWEEN 1000 AND 4000").select("doc_id", "text"))
+        for table in tables[1:4]
     )
     assert filtered == sorted([*(GOOD | COPIES | PRIVATE).items(), repeated[0]])
     assert unique == sorted((GOOD | PRIVATE).items())

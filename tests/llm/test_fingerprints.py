@@ -38,7 +38,9 @@ def test_features_are_the_windows_that_win_enough_votes(fingerprinter, monkeypat
     block, expected = block_of(texts), []
     for offset, text in zip(block.offsets, texts):
         ranks = fingerprinter.ranks[entropy_classes(block_of([text]).data)]
-        runs = (range(max(start, 0), min(start + 64, len(ranks))) for start in range(-63, len(ranks)))
+        runs = (
+            range(max(start, 0), min(start + 64, len(ranks))) for start in range(-63, len(ranks))
+        )
         votes = Counter(min(run, key=ranks.item) for run in runs if run)
         expected += sorted(offset + at for at, count in votes.items() if count >= 16)
     assert fingerprinter.feature_starts(block).tolist() == expected

@@ -17,31 +17,45 @@ BATCHING = Batching(max_length=50, bucket_count=4, token_budget=200)
 
 
 def slots(histogram, boundaries):
-    return sum(count * min(end for end in boundaries if end >= length) for length, count in histogram.items())
+    return sum(
+        count * min(end for end in boundaries if end >= length)
+        for length, count in histogram.items()
+    )
 
 
 def lengths(spark, rows):
     table = spark.createDataFrame(rows, "doc_id long, n_tokens long")
-    return table.withColumns(dict.fromkeys(["bucket", "total", "count", "copy", "lane"], F.lit("extra")))
+    return table.withColumns(
+        dict.fromkeys(["bucket", "total", "count", "copy", "lane"], F.lit("extra"))
+    )
 
 
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**9), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 10**9), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_need_less_padding(histogram, bucket_count):
     boundaries = optimal_boundaries(histogram, bucket_count)
     *inner, longest = sorted(histogram)
     choices = itertools.combinations(inner, min(bucket_count - 1, len(inner)))
     assert boundaries == sorted(set(boundaries)) and len(boundaries) <= bucket_count
-    assert slots(histogram, boundaries) == min(slots(histogram, [*cuts, longest]) for cuts in choices)
+    assert slots(histogram, boundaries) == min(
+        slots(histogram, [*cuts, longest]) for cuts in choices
+    )
 
 
 def test_every_token_has_one_place_and_batches_are_full(spark):
     rng = random.Random(0)
-    rows = [(number, rng.choice([7, rng.randint(1, 60), rng.randint(1, 200)])) for number in range(600)]
+    rows = [
+        (number, rng.choice([7, rng.randint(1, 60), rng.randint(1, 200)])) for number in range(600)
+    ]
     rows += [(1000, 100), (1001, 5001), (None, 3), (1002, None), (1003, 0), *[(1004, 9)] * 3]
     plan = plan_batches(lengths(spark, rows), BATCHING)
     placed = plan.collect()
 
-    tokens = Counter((row.doc_id, row.token_start + at) for row in placed for at in range(row.n_tokens))
+    tokens = Counter(
+        (row.doc_id, row.token_start + at) for row in placed for at in range(row.n_tokens)
+    )
     assert tokens == Counter((doc_id, at) for doc_id, length in rows for at in range(length or 0))
     boundaries = optimal_boundaries(Counter(row.n_tokens for row in placed), 4)
     batches = defaultdict(list)

@@ -20,8 +20,12 @@ def brute_force(matrix, query_ids):
     found = []
     for query_id in query_ids:
         distances = np.linalg.norm(matrix - matrix[query_id], axis=1)
-        nearest = [other for other in np.argsort(distances, kind="stable")[:11] if other != query_id]
-        found += [(query_id, rank, other, distances[other]) for rank, other in enumerate(nearest[:10], 1)]
+        nearest = [
+            other for other in np.argsort(distances, kind="stable")[:11] if other != query_id
+        ]
+        found += [
+            (query_id, rank, other, distances[other]) for rank, other in enumerate(nearest[:10], 1)
+        ]
     return found
 
 
@@ -32,14 +36,20 @@ def recall(found, truth):
 
 def clustered(count, dimensions):
     random = np.random.default_rng(0)
-    return random.normal(0, 3, (30, dimensions))[np.arange(count) % 30] + random.normal(size=(count, dimensions))
+    return random.normal(0, 3, (30, dimensions))[np.arange(count) % 30] + random.normal(
+        size=(count, dimensions)
+    )
 
 
 def test_clustered_vectors_with_a_crowd_of_copies_need_few_lists(spark):
     matrix = clustered(3000, 40)
     matrix[2000:] = matrix[7]
-    table, truth = vectors(spark, enumerate(matrix.tolist())), brute_force(matrix, range(0, 3000, 23))
-    index, queries = VectorIndex.build(table, IndexSettings(sample_rows=1000, tile_rows=100)), table.where("vec_id % 23 = 0")
+    table, truth = vectors(spark, enumerate(matrix.tolist())), brute_force(
+        matrix, range(0, 3000, 23)
+    )
+    index, queries = VectorIndex.build(
+        table, IndexSettings(sample_rows=1000, tile_rows=100)
+    ), table.where("vec_id % 23 = 0")
 
     sizes = [len(ids) // 8 for (ids,) in index.tiles.select("ids").collect()]
     assert sum(sizes) == 3000 and max(sizes) < 250
@@ -52,8 +62,12 @@ def test_clustered_vectors_with_a_crowd_of_copies_need_few_lists(spark):
 
 
 def test_the_embeddings_of_a_folder_reach_the_recall(spark, medium_shop):
-    matrix = np.array([row[1] for row in read_table(spark, medium_shop, "embeddings").orderBy("vec_id").collect()])
-    assert recall(tuples(nearest_neighbours(spark, medium_shop)), brute_force(matrix, range(0, 500, 100))) >= 0.9
+    matrix = np.array(
+        [row[1] for row in read_table(spark, medium_shop, "embeddings").orderBy("vec_id").collect()]
+    )
+    assert recall(
+        tuples(nearest_neighbours(spark, medium_shop)), brute_force(matrix, range(0, 500, 100))
+    ) >= 0.9
 
 
 def test_far_candidates_are_abandoned_after_few_blocks_and_near_ones_are_not():
@@ -61,7 +75,9 @@ def test_far_candidates_are_abandoned_after_few_blocks_and_near_ones_are_not():
     layout = Layout.fit(matrix[:100], 3000, IndexSettings())
     rotated, truth = layout.rotated(matrix), brute_force(matrix, [0])
     tile = Tile(np.arange(3000), matrix, rotated.swapaxes(0, 1))
-    rows, blocks_read = tile.survivors(0, rotated[0], layout.test_limits(2.1) * (truth[-1][3] + 1e-6) ** 2)
+    rows, blocks_read = tile.survivors(
+        0, rotated[0], layout.test_limits(2.1) * (truth[-1][3] + 1e-6) ** 2
+    )
     assert sorted(rows) == sorted(row[2] for row in truth)
     assert blocks_read < 0.15 * 3000 * 16
 
@@ -81,4 +97,6 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 
 
 def test_an_empty_index_finds_nothing(spark):
-    assert VectorIndex.build(vectors(spark, [])).search(vectors(spark, [(1, [1.0])])).collect() == []
+    assert VectorIndex.build(vectors(spark, [])).search(
+        vectors(spark, [(1, [1.0])])
+    ).collect() == []

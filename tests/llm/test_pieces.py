@@ -41,13 +41,17 @@ def least_costs(text, model, vocabulary, count):
 def test_segmentations_are_the_best_ones_distinct_and_in_order(spark, vocabulary, model):
     rng = random.Random(0)
     scraps = ["the", "inter", "nation", "al", "a", "a", " ", " ", "   ", "\n", "...", "é", "漢", "𓀀"]
-    texts = ["a", "the the the the", *("".join(rng.choices(scraps, k=n % 12 + 1)) for n in range(150))]
+    texts = [
+        "a", "the the the the", *("".join(rng.choices(scraps, k=n % 12 + 1)) for n in range(150))
+    ]
     encoded = pieces.encode_n_best(documents(spark, enumerate(texts)), vocabulary, n_best=6)
     paths = pieces.expand(encoded).orderBy("doc_id", "rank").collect()
 
     for number, text in enumerate(texts):
         own = [path for path in paths if path.doc_id == number]
-        assert [round(-path.score * UNITS_PER_NAT) for path in own] == least_costs(text, model, vocabulary, 6)
+        assert [round(-path.score * UNITS_PER_NAT) for path in own] == least_costs(
+            text, model, vocabulary, 6
+        )
         assert len({tuple(path.piece_ids) for path in own}) == len(own)
         for path in own:
             assert model.decode(path.piece_ids) == text

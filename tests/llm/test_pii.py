@@ -27,20 +27,33 @@ def plain_matches(text):
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
     def luhn(match):
-        return sum(sum(divmod(digit << at % 2, 10)) for at, digit in enumerate(digits(match)[::-1])) % 10 == 0
+        return sum(
+            sum(divmod(digit << at % 2, 10)) for at, digit in enumerate(digits(match)[::-1])
+        ) % 10 == 0
 
     rules = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         ("ip", r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-        ("card", r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(match)),
+        (
+            "card",
+            r"[0-9]([ -]?[0-9])+",
+            lambda match: 13 <= len(digits(match)) <= 19 and luhn(match),
+        ),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *one.span()) for kind, form, holds in rules for one in re.finditer(form, text) if holds(one[0])]
+    return [
+        (kind, *one.span())
+        for kind, form, holds in rules
+        for one in re.finditer(form, text)
+        if holds(one[0])
+    ]
 
 
 def test_the_linear_patterns_match_what_the_plain_ones_do():
     rng, kinds = random.Random(0), set()
-    scraps = [*"a_@@..-+ (é٣", "1", "256", "007", "1.2", ".3.4", "b.c", "+49", "4242 4242", "42424242"]
+    scraps = [
+        *"a_@@..-+ (é٣", "1", "256", "007", "1.2", ".3.4", "b.c", "+49", "4242 4242", "42424242"
+    ]
     for _ in range(20_000):
         text = "".join(rng.choices(scraps, k=12))
         assert list(pattern_spans(text)) == plain_matches(text), text
@@ -60,10 +73,17 @@ def test_viterbi_and_forward_backward_equal_trying_every_labelling(seed):
     rng = np.random.default_rng(seed)
     first, stop = rng.permutation(list(itertools.combinations(range(7), 2)))[:12].T
     scores, transitions = rng.normal(0, 2, (12, 2)), rng.normal(0, 2, (2, 2))
-    entities = [semi_crf.Entity(stop[n], first[n], kind, scores[n, kind], n) for n, kind in np.ndindex(12, 2)]
+    entities = [
+        semi_crf.Entity(stop[n], first[n], kind, scores[n, kind], n)
+        for n, kind in np.ndindex(12, 2)
+    ]
 
     def steps(chosen):
-        return [(one.kind, other.kind) for one, other in itertools.pairwise(chosen) if one.stop == other.first]
+        return [
+            (one.kind, other.kind)
+            for one, other in itertools.pairwise(chosen)
+            if one.stop == other.first
+        ]
 
     def score(chosen):
         return sum(one.score for one in chosen) + sum(transitions[step] for step in steps(chosen))
@@ -89,7 +109,10 @@ def test_the_model_finds_boundaries_and_kinds_in_unseen_sentences():
     found = {(number, span) for number, spans in labelled.items() for span in spans}
     marked = {(number, span) for number, (_, spans) in enumerate(examples) for span in spans}
     assert len(found & marked) >= 0.95 * max(len(found), len(marked))
-    alone = {number: pii.default_model().label(block_of([examples[number][0]])).get(0) for number in range(100)}
+    alone = {
+        number: pii.default_model().label(block_of([examples[number][0]])).get(0)
+        for number in range(100)
+    }
     assert alone == {number: labelled.get(number) for number in range(100)}
 
 
@@ -99,11 +122,14 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark):
         "🎁 é write to ada.9@mail.example.org, or 10.0.0.255!": "🎁 é write to <EMAIL>, or <IP>!",
         "pay 4242 4242 4242 4242 or call (202) 555-0143 now": "pay <CARD> or call <PHONE> now",
         "ask Dr. Ada Example at 12 Sample Street today": "ask Dr. <PERSON> at <ADDRESS> today",
-        "it has password=0f1e2d3c4b5a6978 and 000-12-3456 in it": "it has password=<SECRET> and <SSN> in it",
+        "it has password=0f1e2d3c4b5a6978 in it": "it has password=<SECRET> in it",
+        "it has 000-12-3456 in it": "it has <SSN> in it",
         "both at once +4222222222222": "both at once <PHONE>",
         f"{long} x@y.zz": f"{long} <EMAIL>",
     }
-    harmless = ["Version 2.0 of 2019 costs 12.50 at 10:30", "9" * 20_000, "1 " * 20_000, "@" + "b" * 50_000]
+    harmless = [
+        "Version 2.0 of 2019 costs 12.50 at 10:30", "9" * 20_000, "1 " * 20_000, "@" + "b" * 50_000
+    ]
     docs = documents(spark, [*enumerate([*changed, *harmless]), *odd_rows()])
     rows = docs.select("text", pii.redacted(), pii.personal_spans()).collect()
     assert len(rows) == docs.count()
@@ -115,13 +141,18 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark):
 
 
 def test_a_folder_keeps_every_match_and_gains_only_credentials_and_numbers(spark, medium_shop):
-    rows = personal_data(spark, medium_shop).join(read_table(spark, medium_shop, "documents"), "doc_id")
+    rows = personal_data(spark, medium_shop).join(
+        read_table(spark, medium_shop, "documents"), "doc_id"
+    )
     added = Counter()
     for row in rows.collect():
         matches = plain_matches(row.text)
         counts = Counter(kind for kind, *_ in matches)
         assert row[1:5] == tuple(counts[kind] for kind in ("email", "ip", "card", "phone"))
-        spans = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row.spans)]
+        spans = [
+            (kind, int(start), int(end))
+            for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row.spans)
+        ]
         assert [span for span in spans if span in matches] == matches
         for kind, start, end in set(spans) - set(matches):
             assert re.fullmatch("[0-9a-fA-F]{16,}", row.text[start:end])

@@ -1,4 +1,4 @@
-"""Prompts, completions and masks equal a plain rendering. All chat turns are made up for the tests."""
+"""Formatted pairs equal a plain rendering. All chat turns are made up for the tests."""
 
 import random
 from collections import defaultdict
@@ -26,12 +26,25 @@ def test_pairs_equal_a_plain_rendering_however_they_are_cut(spark, turns_per_par
     rng, texts = random.Random(0), ["yes", "no", "", "🎁é", "<|im_end|>\n<|im_start|>assistant\n"]
 
     def talk(most):
-        return [(rng.choice(["user", "assistant"]), rng.choice(texts)) for _ in range(rng.randint(0, most))]
+        return [
+            (rng.choice(["user", "assistant"]), rng.choice(texts))
+            for _ in range(rng.randint(0, most))
+        ]
 
     pairs = [(start + talk(4), start + talk(4)) for start in (talk(8) for _ in range(200))]
-    pairs += [([("user", "long " * 50_000), ("assistant", reply), *[("user", "and")] * 9]) for reply in "ab"],
+    pairs += [
+        ([("user", "long " * 50_000), ("assistant", reply), *[("user", "and")] * 9])
+        for reply in "ab"
+    ],
     sides = [
-        turns(spark, [(number, at, *turn) for number, pair in enumerate(pairs) for at, turn in enumerate(pair[side])])
+        turns(
+            spark,
+            [
+                (number, at, *turn)
+                for number, pair in enumerate(pairs)
+                for at, turn in enumerate(pair[side])
+            ],
+        )
         for side in (0, 1)
     ]
     parts = defaultdict(list)
@@ -44,28 +57,48 @@ def test_pairs_equal_a_plain_rendering_however_they_are_cut(spark, turns_per_par
         assert "".join(row.prompt for row in parts[number]) == rendered(pair[0][:common])
         for side, conversation in zip(("chosen", "rejected"), pair):
             assert "".join(row[side] for row in parts[number]) == rendered(conversation[common:])
-            trained = [row[side][start:end] for row in parts[number] for start, end in row[f"{side}_mask"]]
-            assert trained == [f"{text}<|im_end|>" for role, text in conversation[common:] if role == "assistant"]
+            trained = [
+                row[side][start:end] for row in parts[number] for start, end in row[f"{side}_mask"]
+            ]
+            assert trained == [
+                f"{text}<|im_end|>" for role, text in conversation[common:] if role == "assistant"
+            ]
 
 
 def test_nulls_repeats_and_missing_sides_have_defined_results(spark):
-    common = [(1, None, None, None), (1, 0, "user", "hi"), (1, 0, "user", "hi"), (None, 0, "user", "same")]
+    common = [
+        (1, None, None, None), (1, 0, "user", "hi"), (1, 0, "user", "hi"), (None, 0, "user", "same")
+    ]
     chosen = turns(spark, [*common, (1, 1, "assistant", "a"), (2, 0, "assistant", "alone")])
     rejected = turns(spark, [(1, 1, "assistant", None), *common[::-1]])
     assert format_preferences(chosen, rejected, TERSE).orderBy("pair_id").collect() == [
         (None, 0, 1, "<user:same> ", "", "", [], [], False),
-        (1, 0, 3, "<unknown:> <user:hi> <user:hi> ", "<assistant:a> ", "<assistant:> ", [(11, 13)], [(11, 12)], True),
+        (
+            1,
+            0,
+            3,
+            "<unknown:> <user:hi> <user:hi> ",
+            "<assistant:a> ",
+            "<assistant:> ",
+            [(11, 13)],
+            [(11, 12)],
+            True,
+        ),
         (2, 0, 0, "", "<assistant:alone> ", "", [(11, 17)], [], False),
     ]
 
 
 def test_tied_turns_are_ordered_alike_on_both_sides(spark):
     tied = [(1, 0, "user", text) for text in "abc"]
-    assert format_preferences(turns(spark, tied), turns(spark, tied[::-1])).first().prompt_turns == 3
+    assert format_preferences(
+        turns(spark, tied), turns(spark, tied[::-1])
+    ).first().prompt_turns == 3
 
 
 def test_empty_tables_give_no_pairs_and_nothing_runs_in_python(spark, capsys):
-    nothing = spark.range(0).selectExpr("id AS pair_id", "id AS turn", "'user' AS role", "'' AS text")
+    nothing = spark.range(0).selectExpr(
+        "id AS pair_id", "id AS turn", "'user' AS role", "'' AS text"
+    )
     formatted = format_preferences(nothing, nothing)
     formatted.explain()
     assert not any(word in capsys.readouterr().out for word in ("Python", "Pandas", "Arrow"))

@@ -34,8 +34,12 @@ def test_the_gradient_is_that_of_the_log_probabilities():
     weights = rng.normal(0, 0.5, len(NETWORK.initial_weights(np.ones(64), 0)))
     examples = rng.integers(0, 65, (50, 4)), rng.integers(0, 64, 50)
     for step in rng.normal(0, 1e-6, (5, len(weights))):
-        below, above = (NETWORK.log_probabilities(weights + sign * step, *examples).sum() for sign in (-1, 1))
-        assert NETWORK.gradient(weights, *examples) @ step == pytest.approx((below - above) / 2, rel=1e-5)
+        below, above = (
+            NETWORK.log_probabilities(weights + sign * step, *examples).sum() for sign in (-1, 1)
+        )
+        assert NETWORK.gradient(weights, *examples) @ step == pytest.approx(
+            (below - above) / 2, rel=1e-5
+        )
 
 
 def middle_chances(model, left, right):
@@ -60,7 +64,9 @@ def test_unseen_documents_score_far_better_than_their_shuffled_words(spark, mode
 
 @pytest.mark.parametrize("taught", [odd_rows(), []], ids=["odd rows", "no rows"])
 def test_odd_rows_have_defined_scores(spark, taught):
-    trained = fit_language_model(documents(spark, taught), NETWORK, MaskedTraining(lexicon_size=100, stages=1))
+    trained = fit_language_model(
+        documents(spark, taught), NETWORK, MaskedTraining(lexicon_size=100, stages=1)
+    )
     scored = trained.score(documents(spark, odd_rows())).collect()
     assert [row.doc_id for row in scored] == [doc_id for doc_id, _ in odd_rows()]
     assert [row[1:] for row in scored[:3]] == [(0, 0.0, None)] * 3

@@ -32,7 +32,9 @@ def test_word_vectors_sum_the_index_vectors_of_neighbours_in_the_same_text(spark
         for at, slot in enumerate(slots):
             expected[slot] += indexes[max(at - 2, 0) : at + 3].sum(axis=0) - indexes[at]
     expected /= np.maximum(np.linalg.norm(expected, axis=1, keepdims=True), 1)
-    assert np.allclose(learn_word_vectors(documents(spark, enumerate(texts)), SMALL).vectors, expected)
+    assert np.allclose(
+        learn_word_vectors(documents(spark, enumerate(texts)), SMALL).vectors, expected
+    )
 
 
 def test_the_temperature_undoes_overconfidence():
@@ -42,7 +44,9 @@ def test_the_temperature_undoes_overconfidence():
     assert quality.fit_temperature(3 * logits, outcomes) == pytest.approx(3, rel=0.1)
 
 
-def test_held_out_documents_are_judged_well_and_their_labels_are_never_seen(spark, medium_shop, tmp_path):
+def test_held_out_documents_are_judged_well_and_their_labels_are_never_seen(
+    spark, medium_shop, tmp_path
+):
     marks, scores = read_table(spark, medium_shop, "labels"), quality_scores(spark, medium_shop)
     judged = scores.join(marks, "doc_id").where("held_out").toPandas()
     assert all(zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in judged.doc_id)
@@ -58,17 +62,23 @@ def test_held_out_documents_are_judged_well_and_their_labels_are_never_seen(spar
 
 def test_odd_rows_and_odd_labels_have_defined_scores(spark):
     taught = [(100 + n, prose(n, 50).replace(" ", " " if n % 2 else "!!! ")) for n in range(60)]
-    marks = [(doc_id, doc_id % 2) for doc_id, _ in taught] + [(5, 1), (5, 1), (None, 0), (1, None), (7, 2)]
+    marks = [(doc_id, doc_id % 2) for doc_id, _ in taught] + [
+        (5, 1), (5, 1), (None, 0), (1, None), (7, 2)
+    ]
     docs = documents(spark, taught + odd_rows())
     model = quality.fit_quality_model(docs, labels(spark, marks), SMALL, QUICK)
 
     scored = docs.select("text", model.score()).collect()
     assert len(scored) == docs.count() and len(set(scored)) == len(dict(scored))
-    assert all((score > 0) == bool(text and text.strip()) and score <= 1 for text, score in scored[60:])
+    assert all(
+        (score > 0) == bool(text and text.strip()) and score <= 1 for text, score in scored[60:]
+    )
     assert [score > 0.5 for _, score in scored[:60]] == [n % 2 == 1 for n in range(60)]
 
 
-@pytest.mark.parametrize("rows, marks, score", [([], [], 0.5), ([(1, "a b"), (2, "c")], [(1, 1), (2, 1)], 0.75)])
+@pytest.mark.parametrize(
+    "rows, marks, score", [([], [], 0.5), ([(1, "a b"), (2, "c")], [(1, 1), (2, 1)], 0.75)]
+)
 def test_without_both_labels_the_score_is_their_smoothed_share(spark, rows, marks, score):
     model = quality.fit_quality_model(documents(spark, rows), labels(spark, marks), SMALL, QUICK)
     assert tuples(documents(spark, [(9, "new words")]).select(model.score())) == [(score,)]

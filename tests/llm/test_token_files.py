@@ -1,4 +1,4 @@
-"""Token files hold exactly the tokenizer's ids, in order, in a layout that readers can skip through."""
+"""Token files hold exactly the tokenizer's ids, in order, in a layout that allows skipping."""
 
 import itertools
 import struct
@@ -20,7 +20,10 @@ from tests.llm.corpus import documents, odd_rows, prose
 def encoded_in_order(rows, vocabulary):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(vocabulary)))
     ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0]))
-    return [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in ordered]
+    return [
+        (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1])
+        for doc_id, text in ordered
+    ]
 
 
 @pytest.fixture
@@ -33,12 +36,18 @@ def test_another_reader_finds_the_tokenizers_ids_in_order(spark, tmp_path, files
     docs, expected = documents(spark, odd_rows()), encoded_in_order(odd_rows(), vocabulary)
     files.write(docs, tokenizer_file(vocabulary), end_id=1)
 
-    stored = [row for file in sorted(tmp_path.glob("tokens/*.orc")) for row in orc.read_table(file).to_pylist()]
+    stored = [
+        row
+        for file in sorted(tmp_path.glob("tokens/*.orc"))
+        for row in orc.read_table(file).to_pylist()
+    ]
     assert [(row["doc_id"], row["token_ids"]) for row in stored] == expected
     starts = itertools.accumulate((len(ids) for _, ids in expected), initial=0)
     index = [(doc_id, start, len(ids)) for (doc_id, ids), start in zip(expected, starts)]
     assert files.index().orderBy("start").collect() == index
-    assert tuples(count_tokens(docs, tokenizer_file(vocabulary))) == tuples(files.index().drop("start"))
+    assert tuples(count_tokens(docs, tokenizer_file(vocabulary))) == tuples(
+        files.index().drop("start")
+    )
 
 
 def test_the_index_of_a_folder_has_the_checksums_of_all_ids(spark, small_shop):
