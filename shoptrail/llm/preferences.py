@@ -55,9 +55,7 @@ def _aligned(turns: DataFrame, text: Column) -> DataFrame:
     """Per pair and part, both sides' turns in order and the length of their ``common`` prefix."""
 
     def in_order(side: str) -> Column:
-        own = F.collect_list(
-            F.when(F.col("side") == side, F.struct("turn", "role", "digest", text))
-        )
+        own = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "digest", text)))
         return F.transform(F.sort_array(own), lambda turn: turn.dropFields("turn")).alias(side)
 
     agree = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
@@ -102,7 +100,7 @@ def format_preferences(
     in further rows, whose texts join up in the order of ``part``, so no task holds an endless chat.
 
     A null text is empty, a null role is ``unknown``, a null turn comes first, and null is a
-    ``pair_id`` like any other. Repeated rows are repeated turns; turns with one number are ordered
+    ``pair_id`` like any other. A repeated row counts once, and turns with one number are ordered
     by role and a digest of the text. Equal sides are all prompt, and a missing side leaves no
     prompt. Other columns are ignored.
     """

@@ -76,8 +76,8 @@ def test_nulls_repeats_and_missing_sides_have_defined_results(spark):
         (
             1,
             0,
-            3,
-            "<unknown:> <user:hi> <user:hi> ",
+            2,
+            "<unknown:> <user:hi> ",
             "<assistant:a> ",
             "<assistant:> ",
             [(11, 13)],
