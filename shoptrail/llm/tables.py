@@ -18,6 +18,7 @@ SMALL_TABLE_ROWS = "spark.shoptrail.smallTableRows"
 
 ARRAY_SLICES = "slice int, numbers binary"
 _SLICE_LENGTH = 4096
+_SAMPLED_IDS_PER_RANGE = 200
 
 
 @dataclass(frozen=True)
@@ -103,13 +104,14 @@ def sum_arrays(slices: DataFrame, shape: Sequence[int], dtype: type) -> np.ndarr
 def in_id_ranges(docs: DataFrame) -> tuple[Column, int]:
     """A column that numbers ranges of ``doc_id`` of about equal row counts, and how many there are.
 
-    The bounds come from the id column alone and are fixed, so a retried task deals rows alike.
-    Null ids fall in the first range.
+    The bounds come from a sample of the id column and only steer the layout. They are fixed, so a
+    retried task deals rows alike. Null ids fall in the first range.
     """
     count = settings.shuffle_partitions(docs.sparkSession)
-    shares = F.lit(np.arange(1, count + 1) / count)
-    quantiles = F.percentile_approx(F.col("doc_id").cast("long"), shares, max(10_000, 10 * count))
-    bounds = np.unique(np.array(docs.agg(quantiles).first()[0] or [0], np.int64))
+    ids = docs.select(F.col("doc_id").cast("long")).dropna()
+    sample = bounded_sample(ids, "doc_id", ids.count(), count * _SAMPLED_IDS_PER_RANGE).toArrow()
+    parts = np.array_split(np.sort(sample["doc_id"]), count)
+    bounds = np.unique([part[-1] for part in parts if len(part)] or [0])
 
     def bisect(below: Column, step: Column) -> Column:
         beyond = F.get(F.lit(bounds), below + step - 1) < F.col("doc_id")
