@@ -99,13 +99,13 @@ class _GroupedSets:
         return self.rule.is_met(most, F.col(f"{one}.size"), F.col(f"{other}.size"))
 
     def star_candidates(self) -> DataFrame:
-        """A linear number of likely pairs: members with leaders, and leaders with tokens' hubs.
+        """A linear number of likely pairs: each member with its group's leader and hubs.
 
-        A token's hub is the group with the fewest rarer shingles, which among near copies is the
-        one closest to their original.
+        The hub of a prefix token is the group with the fewest rarer shingles, which among near
+        copies is the one closest to their original.
         """
         groups = _collapsed(self.members, "group")
-        entries = _entries(groups)
+        entries = _entries(groups, "group")
         hub = F.struct((F.col("size") - F.col("rest")).alias("rarer"), "leader", "size", "rest")
         hubs = Counted.of(
             entries.groupBy("token")
@@ -113,14 +113,13 @@ class _GroupedSets:
             .where("groups > 1")
             .drop("groups")
         )
-        between = (
-            hubs.attach_to(entries.select("token", F.struct("leader", "size", "rest").alias("own")))
+        group_pairs = (
+            hubs.attach_to(entries.select("token", "group", F.struct("size", "rest").alias("own")))
             .where(self._may_link("own", "hub"))
-            .select("own.leader", "hub.leader")
+            .select("group", "hub.leader")
         )
-        leaders = Counted.of(groups.select("group", "leader"))
-        within = leaders.attach_to(self.members.select("group", "doc_id"))
-        return within.select("doc_id", "leader").union(between)
+        partners = Counted.of(groups.select("group", "leader").union(group_pairs).distinct())
+        return partners.attach_to(self.members.select("group", "doc_id")).select("doc_id", "leader")
 
     def candidates_across(self, labelled: DataFrame) -> DataFrame:
         """Every pair of members under different labels that passes the filters.
