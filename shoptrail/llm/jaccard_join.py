@@ -1,8 +1,8 @@
 """Exact Jaccard self-join on word shingles by grouped prefixes (Bouros, Ge and Mamoulis, 2012).
 
 Sets with the same size and prefix pass or fail every filter together, so they are collapsed into
-one group. Pairs of groups are filtered by prefix, length and position; only those that remain are
-expanded to their members and verified on the whole sets.
+one group. Pairs of groups are filtered by prefix, length and position; those that remain are
+expanded to their members, which are compared by bitmap and then verified on the whole sets.
 
 For every function here: a document without words links with nothing, rows that share a ``doc_id``
 are one document with the greatest of their texts, and rows without an id are left out.
@@ -21,7 +21,8 @@ from shoptrail.llm.blocks import Columns, ids_and_texts, map_batches
 from shoptrail.llm.shingles import JaccardRule
 from shoptrail.llm.tables import Counted, one_row_per_id
 from shoptrail.operators.components import connected_components
-from shoptrail.scratch import materialize
+from shoptrail.operators.joins import HotKeys, lookup, tiled_join
+from shoptrail.scratch import materialize, materialize_counted
 
 
 def _components_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -47,9 +48,15 @@ def _components(links: Counted) -> Counted:
 
 
 def _collapsed(members: DataFrame, *keys: str) -> DataFrame:
-    """One row per value of ``keys``, with the least id as ``leader`` and the common prefix."""
+    """One row per value of ``keys``: its least id as ``leader``, and what all members share."""
     common = [F.first(name).alias(name) for name in ("size", "shared", "prefix")]
-    return materialize(members.groupBy(*keys).agg(F.min("doc_id").alias("leader"), *common))
+    parity = F.when(F.count("*") == 1, F.first("parity")).alias("parity")
+    return materialize(members.groupBy(*keys).agg(F.min("doc_id").alias("leader"), parity, *common))
+
+
+def _packed(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The ``key``, and all other columns in one struct."""
+    return rows.select(key, F.struct(*rows.drop(key).columns).alias(name))
 
 
 def _entries(groups: DataFrame, *carried: str) -> DataFrame:
@@ -72,7 +79,7 @@ class _GroupedSets:
     rule: JaccardRule
     # doc_id, size, set_id of every document.
     membership: DataFrame
-    # doc_id, size, shared, prefix, group of the distinct sets that have a prefix.
+    # doc_id, size, parity, shared, prefix, group of the distinct sets that have a prefix.
     members: DataFrame
 
     @classmethod
@@ -85,19 +92,24 @@ class _GroupedSets:
             .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
-        membership = copied.attach_to(census.sets, "left").select(
-            "doc_id", "size", F.coalesce("set_id", "doc_id").alias("set_id")
-        )
-        distinct = membership.where("doc_id = set_id").select("doc_id", "size")
+        sets = copied.attach_to(census.sets, "left")
+        sets = sets.withColumn("set_id", F.coalesce("set_id", "doc_id"))
+        distinct = sets.where("doc_id = set_id").select("doc_id", "size", "parity")
         group = F.unhex(F.md5(F.to_json(F.struct("size", "prefix"))))
         members = shingles.prefixes(docs, rule, census, distinct).withColumn("group", group)
-        return cls(docs, rule, membership, materialize(members))
+        return cls(docs, rule, sets.select("doc_id", "size", "set_id"), materialize(members))
 
     def _may_link(self, one: str, other: str) -> Column:
         """The length and position filters, for two entries of their first common token."""
         most = F.least(F.col(f"{one}.rest"), F.col(f"{other}.rest"))
         return self.rule.is_met(most, F.col(f"{one}.size"), F.col(f"{other}.size"))
 
+    def _bitmaps_agree(self, one: str, other: str) -> Column:
+        """Whether two sets may link for all that their bitmaps show, if both have one."""
+        sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
+        apart = shingles.fewest_differences(F.col(f"{one}.parity"), F.col(f"{other}.parity"))
+        return self.rule.is_met((sum(sizes) - F.coalesce(apart, F.lit(0))) / 2, *sizes)
+
     def star_candidates(self) -> DataFrame:
         """A linear number of likely pairs: each member with its group's leader and hubs.
 
@@ -114,9 +126,9 @@ class _GroupedSets:
             .drop("groups")
         )
         group_pairs = (
-            hubs.attach_to(entries.select("token", "group", F.struct("size", "rest").alias("own")))
+            hubs.attach_to(_packed(entries, "token", "own"))
             .where(self._may_link("own", "hub"))
-            .select("group", "hub.leader")
+            .select("own.group", "hub.leader")
         )
         partners = Counted.of(groups.select("group", "leader").union(group_pairs).distinct())
         return partners.attach_to(self.members.select("group", "doc_id")).select("doc_id", "leader")
@@ -124,12 +136,11 @@ class _GroupedSets:
     def candidates_across(self, labelled: DataFrame) -> DataFrame:
         """Every pair of members under different labels that passes the filters.
 
-        Only entries outside a token's most common label look for partners, so a large class is
-        never paired with itself.
+        A cell is the part of a group under one label. Only cells outside a token's most common
+        label look for partners, so a large class is never paired with itself.
         """
-        labelled = labelled.withColumn("cell", F.struct("group", "label"))
-        cells = _collapsed(labelled, "cell")
-        entries = _entries(cells, "cell.label")
+        cells = _collapsed(labelled, "group", "label")
+        entries = _entries(cells, "label", "parity")
         contested = Counted.of(
             entries.groupBy("token", "label")
             .count()
@@ -139,52 +150,59 @@ class _GroupedSets:
             .drop("labels")
         )
         entries = materialize(contested.attach_to(entries))
-        # Both sides of each join below are read from tables, which lets Spark split a hot key.
-        one, other = entries.where("label != main").alias("one"), entries.alias("other")
-        cell_pairs = materialize(
-            one.join(other, "token")
+        outsiders = _packed(entries.where("label != main"), "token", "one")
+        cell_pairs, pair_count = materialize_counted(
+            tiled_join(outsiders, _packed(entries, "token", "other"), ["token"])
             .where("other.label = other.main OR one.label < other.label")
+            # Two cells that also share the token before have met there already.
             .where("one.previous IS NULL OR NOT one.previous <=> other.previous")
-            .where(self._may_link("one", "other"))
+            .where(self._may_link("one", "other") & self._bitmaps_agree("one", "other"))
             .select(F.col("one.leader").alias("one"), F.col("other.leader").alias("other"))
             .distinct()
         )
-        cell_members = materialize(
-            labelled.join(cells.select("cell", "leader"), "cell").select("leader", "doc_id")
+        if not pair_count:
+            return cell_pairs
+
+        led = lookup(labelled, cells.select("group", "label", "leader"), ["group", "label"])
+        members = materialize(
+            led.select("leader", F.struct("doc_id", "size", "parity").alias("own"))
         )
+        half = materialize(tiled_join(cell_pairs, members.toDF("one", "left"), ["one"]))
         return (
-            cell_pairs.join(cell_members.toDF("one", "left_id"), "one")
-            .join(cell_members.toDF("other", "right_id"), "other")
-            .select("left_id", "right_id")
+            tiled_join(half, members.toDF("other", "right"), ["other"])
+            .where(self._bitmaps_agree("left", "right"))
+            .select("left.doc_id", "right.doc_id")
         )
 
     def verified(self, candidates: DataFrame) -> Counted:
         """The pairs of ids that do link: ``left_id, right_id, n_shared, n_union``."""
         ends = "left_id", "right_id"
         ordered = candidates.toDF(*ends).select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-        pairs = materialize(ordered.where("left_id != right_id").distinct())
+        pairs, pair_count = materialize_counted(ordered.where("left_id != right_id").distinct())
         needed = Counted.of(pairs.select(F.explode(F.array(*ends)).alias("doc_id")).distinct())
         sets = materialize(shingles.with_shingles(needed.restrict(self.docs), self.rule))
 
         shared = F.size(F.array_intersect("left_set", "right_set")).cast("long").alias("n_shared")
         sizes = [F.size(f"{side}_set").cast("long").alias(side) for side in ("left", "right")]
+        both = pairs
+        for side in ("left", "right"):
+            hubs = HotKeys.find(pairs, [f"{side}_id"], pair_count)
+            both = hubs.join(both, sets.toDF(f"{side}_id", f"{side}_set"))
         # As a generator, the intersection is computed once instead of again inside the filter.
-        measured = (
-            pairs.join(sets.toDF("left_id", "left_set"), "left_id")
-            .join(sets.toDF("right_id", "right_set"), "right_id")
-            .select(*ends, F.inline(F.array(F.struct(shared, *sizes))))
-        )
+        measured = both.select(*ends, F.inline(F.array(F.struct(shared, *sizes))))
         shared, left, right = F.col("n_shared"), F.col("left"), F.col("right")
         links = measured.where(self.rule.is_met(shared, left, right))
         return Counted.of(links.select(*ends, shared, (left + right - shared).alias("n_union")))
 
 
-def similar_pairs(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> tuple[DataFrame, DataFrame]:
+def similar_pairs(
+    docs: DataFrame, rule: JaccardRule = JaccardRule()
+) -> tuple[DataFrame, DataFrame]:
     """Every link between distinct shingle sets, and which documents have which set.
 
     The links are ``left_id < right_id, n_shared, n_union``, where an id is the least of the
-    documents with that set. The membership is ``doc_id, n_shingles, set_id``. A thousand near copies
-    have half a million links; ``near_duplicate_classes`` avoids listing those.
+    documents with that set. The membership is ``doc_id, n_shingles, set_id``. A thousand near
+    copies have half a million links; ``near_duplicate_classes`` avoids listing those.
     """
     sets = _GroupedSets.of(docs, rule)
     apart = sets.members.withColumn("label", F.col("doc_id"))

@@ -30,6 +30,8 @@ _MOST_HOT_SHINGLES = 200_000
 _HOLDERS_SHIFT = 48
 _HOT_HOLDERS = (1 << 15) - 1
 
+_PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class JaccardRule:
@@ -75,6 +77,20 @@ def shingle_sets(block: TextBlock, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[kept], np.searchsorted(kept, offsets)
 
 
+def _parities(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each set a bitmap, in which every shingle flips the bit of its hash."""
+    bitmaps = np.zeros((len(offsets) - 1) * _PARITY_WORDS, np.int64)
+    words = blocks.owners_of(offsets) * _PARITY_WORDS + (shingles >> 6) % _PARITY_WORDS
+    np.bitwise_xor.at(bitmaps, words, 1 << (shingles & 63))
+    return blocks.as_lists(bitmaps, _PARITY_WORDS * np.arange(len(offsets)))
+
+
+def fewest_differences(parity: Column, other: Column) -> Column:
+    """Two sets differ in at least as many shingles as their bitmaps do in bits (Sandes, 2017)."""
+    differing = (parity[word].bitwiseXOR(other[word]) for word in range(_PARITY_WORDS))
+    return sum(map(F.bit_count, differing))
+
+
 def with_shingles(docs: DataFrame, rule: JaccardRule) -> DataFrame:
     """``doc_id`` and the array of its ``shingles``."""
     return blocks.map_documents(
@@ -86,7 +102,7 @@ def with_shingles(docs: DataFrame, rule: JaccardRule) -> DataFrame:
 
 @dataclass(frozen=True)
 class Census:
-    """``sets`` (``doc_id, size, digest``), their total size, and hot shingles, rarest first."""
+    """``sets`` (``doc_id, size, digest, parity``), their total size, and the hot shingles."""
 
     sets: DataFrame
     shingle_count: int
@@ -100,12 +116,13 @@ def take_census(docs: DataFrame, rule: JaccardRule) -> Census:
         for ids, block in chunks:
             shingles, offsets = shingle_sets(block, rule.words)
             digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, offsets[1:-1])]
-            yield [ids, np.diff(offsets), digests, pa.nulls(len(ids)), pa.nulls(len(ids))]
+            described = ids, np.diff(offsets), digests, _parities(shingles, offsets)
+            yield [*described, *[pa.nulls(len(ids))] * 2]
             distinct, holders = np.unique(shingles, return_counts=True)
             hot = holders >= _HOT_IN_BLOCK
-            yield [*[pa.nulls(hot.sum())] * 3, distinct[hot], holders[hot]]
+            yield [*[pa.nulls(hot.sum())] * 4, distinct[hot], holders[hot]]
 
-    schema = "doc_id long, size long, digest binary, shingle long, holders long"
+    schema = "doc_id long, size long, digest binary, parity array<long>, shingle long, holders long"
     table, measured = materialize_measured(
         blocks.scan_blocks(docs, count, schema), shingles=F.sum("size")
     )
@@ -117,7 +134,7 @@ def take_census(docs: DataFrame, rule: JaccardRule) -> Census:
         .limit(_MOST_HOT_SHINGLES)
     )
     return Census(
-        sets=table.where(F.col("size").isNotNull()).select("doc_id", "size", "digest"),
+        sets=table.where(F.col("size").isNotNull()).drop("shingle", "holders"),
         shingle_count=measured["shingles"] or 0,
         hot=np.asarray(hottest.toArrow()["shingle"])[::-1].copy(),
     )
@@ -155,7 +172,7 @@ def _postings(docs: DataFrame, rule: JaccardRule, hot: np.ndarray, lane_count: i
 
 
 def prefixes(docs: DataFrame, rule: JaccardRule, census: Census, wanted: DataFrame) -> DataFrame:
-    """``doc_id, size, shared, prefix`` for the ``wanted`` sets (``doc_id, size``) that may link.
+    """Those of the ``wanted`` sets of the census that may link, with ``shared`` and ``prefix``.
 
     Two sets that link have a shingle in common among the ``size - ceil(threshold * size) + 1``
     rarest of each. Shingles that only one document holds come first and match nothing, so they are
@@ -199,7 +216,5 @@ def prefixes(docs: DataFrame, rule: JaccardRule, census: Census, wanted: DataFra
         .applyInArrow(rarest, "doc_id long, shared long, prefix array<long>")
         .join(wanted, "doc_id")
         .where(length > 0)
-        .select(
-            "doc_id", "size", "shared", F.slice("prefix", 1, length.cast("int")).alias("prefix")
-        )
+        .withColumn("prefix", F.slice("prefix", 1, length.cast("int")))
     )

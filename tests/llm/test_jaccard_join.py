@@ -15,18 +15,18 @@ from tests.llm.corpus import documents, odd_rows, prose
 
 def shingles(text, words=5):
     found = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
-    return frozenset(
-        tuple(found[at : at + words]) for at in range(len(found))[: max(len(found) - words + 1, 1)]
-    )
+    starts = range(max(len(found) - words + 1, 1)) if found else []
+    return frozenset(b" ".join(found[at : at + words]) for at in starts)
 
 
 def all_links(sets, percent=80):
-    return [
-        (one, other, len(sets[one] & sets[other]), len(sets[one] | sets[other]))
-        for one, other in itertools.combinations(sorted(sets), 2)
-        if sets[one]
-        and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other])
-    ]
+    links = []
+    for one, other in itertools.combinations(sorted(sets), 2):
+        shared = len(sets[one] & sets[other])
+        union = len(sets[one]) + len(sets[other]) - shared
+        if shared and 100 * shared >= percent * union:
+            links.append((one, other, shared, union))
+    return links
 
 
 def all_classes(rows):
@@ -78,21 +78,34 @@ def test_pairs_are_all_links_between_distinct_sets_under_another_rule(spark):
     )
 
 
-def test_a_crowd_of_near_copies_is_not_paired_with_itself(spark, monkeypatch):
-    """With two edits each, the copies link with their original but hardly with one another."""
-    rng, words, verified = random.Random(2), prose(3, 130).split(), []
-    rows = [(number, edited(words, rng, 2 * (number != 777))) for number in range(1500)]
-    verify = jaccard_join._GroupedSets.verified
+@pytest.fixture
+def verified_pairs(monkeypatch):
+    """The numbers of candidates that are passed on to be verified."""
+    verify, counts = jaccard_join._GroupedSets.verified, []
 
     def counting(sets, candidates):
-        verified.append(candidates.count())
+        counts.append(candidates.count())
         return verify(sets, candidates)
 
     monkeypatch.setattr(jaccard_join._GroupedSets, "verified", counting)
-    assert [
-        row.doc_id for row in jaccard_join.drop_near_duplicates(documents(spark, rows)).collect()
-    ] == [0]
-    assert sum(verified) < 4 * len(rows)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_not_paired_with_itself(spark, verified_pairs):
+    """With two edits each, the copies link with their original but hardly with one another."""
+    rng, words = random.Random(2), prose(3, 130).split()
+    rows = [(number, edited(words, rng, 2 * (number != 777))) for number in range(1500)]
+    kept = jaccard_join.drop_near_duplicates(documents(spark, rows))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(verified_pairs) < 4 * len(rows)
+
+
+def test_near_misses_without_their_original_are_told_apart_by_bitmap(spark, verified_pairs):
+    rng, words = random.Random(2), prose(3, 150).split()
+    rows = [(number, edited(words, rng, 3)) for number in range(400)]
+    classes = jaccard_join.near_duplicate_classes(documents(spark, rows))
+    assert tuples(classes.drop("set_id")) == all_classes(rows)
+    assert sum(verified_pairs) < 10 * len(rows)
 
 
 def test_an_empty_table_has_no_classes(spark):
