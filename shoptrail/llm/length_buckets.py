@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import settings
-from shoptrail.llm.tables import sums_before
+from shoptrail.llm.tables import one_row_per_id, sums_before
 from shoptrail.scratch import materialize
 
 
@@ -120,3 +120,24 @@ def plan_batches(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
         "first_batch + place div batch_size AS batch_id",
         "int(place % batch_size) AS slot",
     )
+
+
+def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
+    """``batch_id, input_ids, lengths``: each planned batch as a padded matrix, slot by slot.
+
+    ``encoded`` has ``doc_id, token_ids``, as token files do. A sequence whose document is missing
+    there, or has no id, is all padding and has length 0. The token budget bounds a batch's size.
+    """
+    encoded = one_row_per_id(encoded.select("doc_id", "token_ids"), content="token_ids")
+    start, count = (F.col(name).cast("int") for name in ("token_start", "n_tokens"))
+    ids = F.coalesce(F.slice("token_ids", start + 1, count), F.array())
+    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - F.size(ids))
+    row = F.struct("slot", F.size(ids).alias("length"), F.concat(ids, padding).alias("ids"))
+    return (
+        plan.join(encoded, "doc_id", "left")
+        .groupBy("batch_id")
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        .select(
+            "batch_id", F.col("rows.ids").alias("input_ids"), F.col("rows.length").alias("lengths")
+        )
+    )

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoptrail import settings
-from shoptrail.llm.length_buckets import Batching, optimal_boundaries, plan_batches
+from shoptrail.llm.length_buckets import Batching, fill_batches, optimal_boundaries, plan_batches
 from tests.comparison import tuples
 
 BATCHING = Batching(max_length=50, bucket_count=4, token_budget=200)
@@ -71,6 +71,25 @@ def test_every_token_has_one_place_and_batches_are_full(spark):
         assert tuples(plan_batches(lengths(spark, rows[::-1]), BATCHING)) == tuples(plan)
 
 
+def test_filled_batches_hold_the_planned_tokens_and_padding(spark):
+    tokens = {
+        number: list(range(100 * number, 100 * number + 11 * number)) for number in range(1, 9)
+    }
+    encoded = spark.createDataFrame(
+        [*tokens.items(), (1, tokens[1])], "doc_id long, token_ids array<int>"
+    )
+    plan = plan_batches(
+        lengths(spark, [(None, 5), *((one, len(ids)) for one, ids in tokens.items())]), BATCHING
+    )
+    batches = {row.batch_id: row for row in fill_batches(plan, encoded, pad_id=-1).collect()}
+
+    assert sum(len(batch.lengths) for batch in batches.values()) == plan.count()
+    for row in plan.collect():
+        batch, ids = batches[row.batch_id], tokens.get(row.doc_id, [])[row.token_start :][:50]
+        assert batch.lengths[row.slot] == len(ids)
+        assert batch.input_ids[row.slot] == ids + [-1] * (row.padded_length - len(ids))
+
+
 def test_an_empty_table_has_no_batches(spark):
     assert plan_batches(lengths(spark, []), BATCHING).collect() == []
 
