@@ -5,12 +5,17 @@ that the stage before it kept. All but the last return the columns that they wer
 those are called, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail import scratch
 from shoptrail.llm import corpus_queries, pii
 from shoptrail.llm.jaccard_join import drop_near_duplicates
-from shoptrail.scratch import materialize
+from shoptrail.session import start_session
+from shoptrail.sources.files import Folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +55,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the planned batches.
+
+    Each stage's result is written as Parquet to ``<target>/<name>``, by default in a new working
+    folder, and read from there by the next. Stages that an earlier run finished there are skipped.
+    """
+    results = Folder(spark, target or scratch.new_folder(spark, "pipeline"))
     docs = corpus_queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = results / name
+        if not result.is_complete():
+            result.swap_in(stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(result.path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and remove its working tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="receives one Parquet folder per stage")
+    args = parser.parse_args(argv)
+    with scratch.cleaned_up():
+        run(start_session("corpus pipeline"), args.data, args.out)
+
+
+if __name__ == "__main__":
+    main()
