@@ -62,9 +62,8 @@ def _listed(spans: Column) -> Column:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the pattern matches, and all spans as kind:start:end."""
-    found = read_table(spark, data_dir, "documents").select(
-        "doc_id", pii.personal_spans().alias("spans")
-    )
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", pii.personal_spans().alias("spans"))
     matches = F.filter("spans", lambda span: span["by_pattern"])
 
     def count(kind: str) -> Column:

@@ -72,9 +72,8 @@ class WordVectors:
         There follow the mean's length, how often vectors recur nearby and at all, and their number.
         """
         hashes, offsets = block.token_hashes(blocks.WORDS_AND_SYMBOL_RUNS)
-        slots, pooled = self.indexing.slots_of(hashes), np.zeros(
-            (len(block), self.pooled_size), np.float32
-        )
+        slots = self.indexing.slots_of(hashes)
+        pooled = np.zeros((len(block), self.pooled_size), np.float32)
         for number in np.flatnonzero(np.diff(offsets)):
             pooled[number] = self._pooled(slots[offsets[number] : offsets[number + 1]])
         return pooled

@@ -31,6 +31,7 @@ def test_blocks_hold_every_text_whole_and_in_order():
 
 
 def test_broken_utf8_is_replaced_before_a_task_sees_it(spark):
+    # The corrupted text is made up for the test.
     docs = spark.range(1).select(
         F.col("id").alias("doc_id"), F.lit(b"a\xff").cast("string").alias("text")
     )

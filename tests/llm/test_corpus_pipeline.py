@@ -3,7 +3,6 @@
 import pytest
 
 import corpus_pipeline
-from shoptrail.scratch import materialize
 from tests.comparison import tuples
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -30,9 +29,10 @@ def test_junk_and_copies_go_personal_data_is_redacted_and_the_rest_is_packed(spa
     folder = write_folder(
         [*(GOOD | JUNK | COPIES | PRIVATE).items(), *repeated, *odd_rows()], marks
     )
-    tables = [spark.read.parquet(f"{folder}/documents.parquet")]
-    for _, stage in corpus_pipeline.STAGES:
-        tables.append(materialize(stage(spark, tables[-1], folder)))
+    corpus_pipeline.main([f"--data={folder}", f"--out={folder}"])
+    names = ["documents.parquet", *dict(corpus_pipeline.STAGES)]
+    tables = [spark.read.parquet(f"{folder}/{name}") for name in names]
+    assert corpus_pipeline.run(spark, folder, folder).inputFiles() == tables[-1].inputFiles()
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
     filtered, unique, redacted = (

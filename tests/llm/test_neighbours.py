@@ -44,12 +44,9 @@ def clustered(count, dimensions):
 def test_clustered_vectors_with_a_crowd_of_copies_need_few_lists(spark):
     matrix = clustered(3000, 40)
     matrix[2000:] = matrix[7]
-    table, truth = vectors(spark, enumerate(matrix.tolist())), brute_force(
-        matrix, range(0, 3000, 23)
-    )
-    index, queries = VectorIndex.build(
-        table, IndexSettings(sample_rows=1000, tile_rows=100)
-    ), table.where("vec_id % 23 = 0")
+    table = vectors(spark, enumerate(matrix.tolist()))
+    queries, truth = table.where("vec_id % 23 = 0"), brute_force(matrix, range(0, 3000, 23))
+    index = VectorIndex.build(table, IndexSettings(sample_rows=1000, tile_rows=100))
 
     sizes = [len(ids) // 8 for (ids,) in index.tiles.select("ids").collect()]
     assert sum(sizes) == 3000 and max(sizes) < 250
@@ -65,9 +62,8 @@ def test_the_embeddings_of_a_folder_reach_the_recall(spark, medium_shop):
     matrix = np.array(
         [row[1] for row in read_table(spark, medium_shop, "embeddings").orderBy("vec_id").collect()]
     )
-    assert recall(
-        tuples(nearest_neighbours(spark, medium_shop)), brute_force(matrix, range(0, 500, 100))
-    ) >= 0.9
+    found = tuples(nearest_neighbours(spark, medium_shop))
+    assert recall(found, brute_force(matrix, range(0, 500, 100))) >= 0.9
 
 
 def test_far_candidates_are_abandoned_after_few_blocks_and_near_ones_are_not():
@@ -97,6 +93,5 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 
 
 def test_an_empty_index_finds_nothing(spark):
-    assert VectorIndex.build(vectors(spark, [])).search(
-        vectors(spark, [(1, [1.0])])
-    ).collect() == []
+    index = VectorIndex.build(vectors(spark, []))
+    assert index.search(vectors(spark, [(1, [1.0])])).collect() == []

@@ -49,9 +49,8 @@ def test_segmentations_are_the_best_ones_distinct_and_in_order(spark, vocabulary
 
     for number, text in enumerate(texts):
         own = [path for path in paths if path.doc_id == number]
-        assert [round(-path.score * UNITS_PER_NAT) for path in own] == least_costs(
-            text, model, vocabulary, 6
-        )
+        costs = [round(-path.score * UNITS_PER_NAT) for path in own]
+        assert costs == least_costs(text, model, vocabulary, 6)
         assert len({tuple(path.piece_ids) for path in own}) == len(own)
         for path in own:
             assert model.decode(path.piece_ids) == text

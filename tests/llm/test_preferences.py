@@ -1,6 +1,7 @@
 """Formatted pairs equal a plain rendering. All chat turns are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -32,10 +33,8 @@ def test_pairs_equal_a_plain_rendering_however_they_are_cut(spark, turns_per_par
         ]
 
     pairs = [(start + talk(4), start + talk(4)) for start in (talk(8) for _ in range(200))]
-    pairs += [
-        ([("user", "long " * 50_000), ("assistant", reply), *[("user", "and")] * 9])
-        for reply in "ab"
-    ],
+    question, afterwards = ("user", "long " * 50_000), [("user", "and")] * 9
+    pairs.append([[question, ("assistant", reply), *afterwards] for reply in "ab"])
     sides = [
         turns(
             spark,
@@ -90,16 +89,12 @@ def test_nulls_repeats_and_missing_sides_have_defined_results(spark):
 
 def test_tied_turns_are_ordered_alike_on_both_sides(spark):
     tied = [(1, 0, "user", text) for text in "abc"]
-    assert format_preferences(
-        turns(spark, tied), turns(spark, tied[::-1])
-    ).first().prompt_turns == 3
+    formatted = format_preferences(turns(spark, tied), turns(spark, tied[::-1]))
+    assert formatted.first().prompt_turns == 3
 
 
 def test_empty_tables_give_no_pairs_and_nothing_runs_in_python(spark, capsys):
-    nothing = spark.range(0).selectExpr(
-        "id AS pair_id", "id AS turn", "'user' AS role", "'' AS text"
-    )
-    formatted = format_preferences(nothing, nothing)
+    formatted = format_preferences(turns(spark, []), turns(spark, []))
     formatted.explain()
-    assert not any(word in capsys.readouterr().out for word in ("Python", "Pandas", "Arrow"))
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
     assert tuples(formatted) == []

@@ -45,9 +45,8 @@ def test_another_reader_finds_the_tokenizers_ids_in_order(spark, tmp_path, files
     starts = itertools.accumulate((len(ids) for _, ids in expected), initial=0)
     index = [(doc_id, start, len(ids)) for (doc_id, ids), start in zip(expected, starts)]
     assert files.index().orderBy("start").collect() == index
-    assert tuples(count_tokens(docs, tokenizer_file(vocabulary))) == tuples(
-        files.index().drop("start")
-    )
+    counts = count_tokens(docs, tokenizer_file(vocabulary))
+    assert tuples(counts) == tuples(files.index().drop("start"))
 
 
 def test_the_index_of_a_folder_has_the_checksums_of_all_ids(spark, small_shop):
