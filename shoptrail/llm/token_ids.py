@@ -1,7 +1,7 @@
 """Token ids of whole texts under a ready-made vocabulary of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ from shoptrail.llm import blocks
 from shoptrail.llm.blocks import Columns, TextBlock
 
 _BLOCK_BYTES = 4 << 20
-_MOST_REMEMBERED_WORDS = 1_000_000
+_MOST_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 500
 
 
@@ -27,7 +27,7 @@ class _Encoder:
     """Encodes blocks of texts without special tokens, padding or truncation.
 
     A tokenizer that drops white space encodes each word on its own. Then only the words that the
-    task has not met yet go through it, which is many times faster and gives the same ids.
+    worker has not met yet go through it, which is many times faster and gives the same ids.
     """
 
     def __init__(self, definition: str) -> None:
@@ -48,9 +48,11 @@ class _Encoder:
     def _learn(self, words: pa.Array) -> None:
         learnt = [self.word_ids]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
+            some = words[first : first + _WORDS_PER_CALL]
+            line = " ".join(some.to_numpy(zero_copy_only=False))
+            encoded = self.tokenizer.encode(line, add_special_tokens=False)
+            word_starts = blocks.offsets_of(np.asarray(pc.utf8_length(some)) + 1)
+            offsets = np.searchsorted([start for start, _ in encoded.offsets], word_starts)
             learnt.append(blocks.as_lists(np.array(encoded.ids, np.int32), offsets))
         self.words = pa.concat_arrays([self.words, words])
         self.word_ids = pa.concat_arrays(learnt)
@@ -60,10 +62,14 @@ class _Encoder:
         if len(self.words) > _MOST_REMEMBERED_WORDS:
             self._forget()
         split = pc.ascii_split_whitespace(block.strings())
-        numbered = pa.concat_arrays([self.words, split.values]).dictionary_encode()
-        numbers = np.asarray(numbered.indices)[len(self.words) :]
-        self._learn(numbered.dictionary[len(self.words) :])
-        return numbers, np.asarray(split.offsets)
+        numbered = split.values.dictionary_encode()
+        met = np.asarray(pc.index_in(self.words, numbered.dictionary).fill_null(-1))
+        places = np.full(len(numbered.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.words) + np.arange(len(new))
+        self._learn(numbered.dictionary.take(new))
+        return places[numbered.indices], np.asarray(split.offsets)
 
     def _id_offsets(self, numbers: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
         return blocks.offsets_of(np.diff(self.word_ids.offsets)[numbers])[word_offsets]
@@ -84,30 +90,38 @@ class _Encoder:
         return np.diff(self._id_offsets(*self._numbered_words(block)))
 
 
+def _workers_encoder(docs: DataFrame, vocabulary: Path) -> Callable[[], _Encoder]:
+    """A function that gives each Python worker one encoder for all its tasks of this job.
+
+    A worker unpacks a broadcast value once and keeps it until the job is over, so the encoder and
+    its remembered words are kept there too. Losing them costs only time.
+    """
+    definition = vocabulary.read_text(encoding="utf-8")
+    shelf = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> _Encoder:
+        if "encoder" not in shelf.value:
+            shelf.value["encoder"] = _Encoder(shelf.value["definition"])
+        return shelf.value["encoder"]
+
+    return encoder
+
+
 def encode_documents(docs: DataFrame, vocabulary: Path, end_id: int) -> DataFrame:
     """``doc_id, n_tokens, token_ids`` for each row in its order, with ``end_id`` appended."""
-    definition = vocabulary.read_text(encoding="utf-8")
+    encoder = _workers_encoder(docs, vocabulary)
 
-    def encode(chunks: Iterable[tuple[pa.Array, TextBlock]]) -> Iterator[Columns]:
-        encoder = None
-        for doc_ids, block in chunks:
-            encoder = encoder or _Encoder(definition)
-            ids, offsets = encoder.ids(block)
-            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            yield [doc_ids, np.diff(offsets), blocks.as_lists(ids, offsets)]
+    def encode(block: TextBlock) -> Columns:
+        ids, offsets = encoder().ids(block)
+        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return [np.diff(offsets), blocks.as_lists(ids, offsets)]
 
-    schema = "doc_id long, n_tokens long, token_ids array<int>"
-    return blocks.scan_blocks(docs, encode, schema, _BLOCK_BYTES)
+    return blocks.map_documents(docs, encode, "n_tokens long, token_ids array<int>", _BLOCK_BYTES)
 
 
 def count_tokens(docs: DataFrame, vocabulary: Path) -> DataFrame:
     """``doc_id, n_tokens`` for each row, counting one end token. An empty text has just that."""
-    definition = vocabulary.read_text(encoding="utf-8")
-
-    def count(chunks: Iterable[tuple[pa.Array, TextBlock]]) -> Iterator[Columns]:
-        encoder = None
-        for doc_ids, block in chunks:
-            encoder = encoder or _Encoder(definition)
-            yield [doc_ids, encoder.counts(block) + 1]
-
-    return blocks.scan_blocks(docs, count, "doc_id long, n_tokens long", _BLOCK_BYTES)
+    encoder = _workers_encoder(docs, vocabulary)
+    return blocks.map_documents(
+        docs, lambda block: [encoder().counts(block) + 1], "n_tokens long", _BLOCK_BYTES
+    )
