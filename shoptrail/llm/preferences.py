@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.tables import Counted
+from shoptrail.scratch import materialize
+
 MASK = "array<struct<start: bigint, end: bigint>>"
 
 _SIDES = ("chosen", "rejected")
@@ -51,37 +54,29 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance)["mask"]
 
 
-def _aligned(turns: DataFrame, text: Column) -> DataFrame:
+def _aligned(turns: DataFrame) -> DataFrame:
     """Per pair and part, both sides' turns in order and the length of their ``common`` prefix."""
 
     def in_order(side: str) -> Column:
-        own = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "digest", text)))
+        own = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))
         return F.transform(F.sort_array(own), lambda turn: turn.dropFields("turn")).alias(side)
 
     agree = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
     common = F.array_position(F.array_append(agree, False), False).cast("int") - 1
-    return turns.groupBy("pair_id", "part").agg(*map(in_order, _SIDES)).withColumn("common", common)
+    return turns.groupBy("pair", "part").agg(*map(in_order, _SIDES)).withColumn("common", common)
 
 
-def _continuations(turns: DataFrame) -> DataFrame:
-    """The aligned parts after the first, with no prefix once an earlier part has differed."""
-    later = turns.where("part > 0")
-    long_pairs = later.select(F.col("pair_id").alias("long_pair")).distinct()
+def _aligned_across_parts(turns: DataFrame) -> DataFrame:
+    """``_aligned``, with no common prefix left once an earlier part of the pair has differed."""
+    long_pairs = Counted.of(turns.where("part > 0").select("pair").distinct())
+    if not long_pairs.count:
+        return _aligned(turns)
+    parts = materialize(_aligned(long_pairs.attach_to(turns, "semi")))
     differs = F.col("common") < F.greatest(*map(F.size, _SIDES))
-    forks = (
-        _aligned(turns, F.lit("").alias("text"))
-        .where(differs)
-        .groupBy("pair_id")
-        .agg(F.min("part").alias("fork"))
-        .join(long_pairs, F.col("pair_id").eqNullSafe(F.col("long_pair")))
-        .drop("pair_id")
-    )
-    return (
-        _aligned(later, F.col("text"))
-        .join(forks, F.col("pair_id").eqNullSafe(F.col("long_pair")), "left")
-        .withColumn("common", F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common")))
-        .drop("long_pair", "fork")
-    )
+    forks = Counted.of(parts.where(differs).groupBy("pair").agg(F.min("part").alias("fork")))
+    common = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common"))
+    parts = forks.attach_to(parts, "left").withColumn("common", common).drop("fork")
+    return _aligned(long_pairs.attach_to(turns, "anti")).unionByName(parts)
 
 
 def format_preferences(
@@ -101,29 +96,27 @@ def format_preferences(
 
     A null text is empty, a null role is ``unknown``, a null turn comes first, and null is a
     ``pair_id`` like any other. A repeated row counts once, and turns with one number are ordered
-    by role and a digest of the text. Equal sides are all prompt, and a missing side leaves no
+    by role and text. Equal sides are all prompt, and a missing side leaves no
     prompt. Other columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
     chosen, rejected = (
         turns.select(
-            "pair_id",
+            # Within a struct, a null id matches itself in joins.
+            F.struct("pair_id").alias("pair"),
             F.expr(f"greatest(turn, 0) div {turns_per_part:d}").alias("part"),
             F.lit(side).alias("side"),
             "turn",
             F.coalesce("role", F.lit("unknown")).alias("role"),
-            F.unhex(F.sha2(text, 256)).alias("digest"),
-            text.alias("text"),
+            F.coalesce("text", F.lit("")).alias("text"),
         )
         for side, turns in zip(_SIDES, (chosen, rejected))
     )
-    turns = chosen.union(rejected)
-    parts = _aligned(turns.where("part = 0"), F.col("text")).unionByName(_continuations(turns))
+    parts = _aligned_across_parts(chosen.union(rejected))
 
     common = F.col("common")
     rests = {side: F.slice(side, common + 1, F.size(side)) for side in _SIDES}
     formatted = parts.select(
-        "pair_id",
+        "pair.pair_id",
         "part",
         common.alias("prompt_turns"),
         template.render(F.slice("chosen", 1, common)).alias("prompt"),
