@@ -9,6 +9,7 @@ against the whole catalogue.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail import settings
 from shoptrail.functions.pages import department, is_product
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.rows import repeat, stack
@@ -22,9 +23,6 @@ _WHOLE_SHOP = "/"
 # The whole shop weighs as much in a user's taste as this many viewed products.
 PRIOR_WEIGHT = 2.0
 
-# Products with equally many viewers are numbered in this many slices.
-_TIE_SLICES = 64
-
 
 def _on_shelves(products: DataFrame) -> DataFrame:
     shelves = F.array(department(F.col("page")), F.lit(_WHOLE_SHOP))
@@ -33,12 +31,14 @@ def _on_shelves(products: DataFrame) -> DataFrame:
 
 def _shelves(seen: DataFrame) -> DataFrame:
     """``shelf, position, page, share``: products by falling share of their shelf's viewers."""
-    viewers = F.col("count")
-    demand = -viewers * _TIE_SLICES + F.pmod(F.xxhash64("page"), F.lit(_TIE_SLICES))
+    viewers, lot = F.col("count"), F.shiftrightunsigned(F.xxhash64("page"), 32)
+    # Products with equally many viewers go by lot, in as many slices as there are tasks.
+    slices = settings.shuffle_partitions(seen.sparkSession)
+    demand = -viewers * slices + F.shiftright(lot * slices, 32)
     numbered = sliced_running(
-        _on_shelves(seen.groupBy("page").count()).withColumn("demand", demand),
+        _on_shelves(seen.groupBy("page").count()).withColumns({"demand": demand, "lot": lot}),
         ["shelf"],
-        ["demand", "page"],
+        ["demand", "lot", "page"],
         width=1,
         position=Running(F.sum, F.lit(1)),
         up_to_here=Running(F.sum, viewers),
