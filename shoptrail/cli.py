@@ -101,9 +101,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _process(spark: SparkSession, args: Namespace) -> None:
     """Replace the four result tables with those of everything in staging."""
-    publish.process(
-        _store(spark, args, args.staging), _store(spark, args, args.results), args.stamp
-    )
+    staging, results = _store(spark, args, args.staging), _store(spark, args, args.results)
+    publish.process(staging, results, args.stamp)
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:

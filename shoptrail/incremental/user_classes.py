@@ -27,9 +27,8 @@ class TrafficByUserClass(IncrementalReport):
         super().__init__(self._totals)
         user_class = F.when(F.bool_and("is_view"), "visitor").otherwise("buyer")
         classes = events(views, trans).groupBy("user_id").agg(user_class.alias("user_class"))
-        self._classes, self._class_schema = Ledger(
-            folder / "user_classes", ["user_id"]
-        ), classes.schema
+        self._class_schema = classes.schema
+        self._classes = Ledger(folder / "user_classes", ["user_id"])
         self._classes.record(0, classes)
 
     def merge(self, batch: int, rows: DataFrame) -> None:

@@ -62,9 +62,8 @@ def fit_habits(users: DataFrame) -> Habits:
     """Maximise the likelihood of all users, by compass search on the counts of their patterns."""
     # Rounding leaves a few hundred values per column, so the patterns do not grow with the users.
     counted = users.groupBy(*map(_rounded, _PATTERN)).count().toArrow()
-    *pattern, counts = map(
-        np.asarray, counted.sort_by([(n, "ascending") for n in _PATTERN]).columns
-    )
+    counted = counted.sort_by([(name, "ascending") for name in _PATTERN])
+    *pattern, counts = map(np.asarray, counted.columns)
 
     def merit(logs: np.ndarray) -> float:
         return counts @ Habits(*np.exp(logs)).log_likelihood(*pattern) - _PRIOR_WEIGHT * logs @ logs

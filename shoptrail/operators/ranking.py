@@ -59,11 +59,8 @@ def first_ranked_copies(rows: DataFrame, hot: HotKeys, order: Column) -> DataFra
     copies = F.count("*")
     if crowded is not None:
         in_parts = crowded.withColumn("_part", F.spark_partition_id())
-        local = (
-            first_ranked(in_parts, [*hot.keys, "_part"], order).groupBy(*in_parts.columns).count()
-        )
-        contenders, copies = stack([contenders.withColumn("count", F.lit(1)), local]), F.sum(
-            "count"
-        )
+        local = first_ranked(in_parts, [*hot.keys, "_part"], order)
+        counted = [contenders.withColumn("count", F.lit(1)), local.groupBy(local.columns).count()]
+        contenders, copies = stack(counted), F.sum("count")
     winners = first_ranked(contenders, hot.keys, order)
     return winners.groupBy(*rows.columns).agg(copies.alias("copies"))

@@ -78,10 +78,9 @@ def erase_users(warehouse: ParquetStore, users: DataFrame, stamp: datetime | Non
     """
     users = materialize(users.select(_USER).distinct())
     warehouse.ensure(*[log.staging for log in LOGS])
-    live = [
-        warehouse.folder(table.name) for table in (PURCHASE_TIME, *(log.staging for log in LOGS))
-    ]
-    derived = [live[0], *(one.replaced_versions for one in live), warehouse.folder(RUNNING_TOTALS)]
+    staging = [warehouse.folder(log.staging.name) for log in LOGS]
+    times, totals = warehouse.folder(PURCHASE_TIME.name), warehouse.folder(RUNNING_TOTALS)
+    derived = [times, totals, *(table.replaced_versions for table in (times, *staging))]
 
     def erase(table: Folder) -> None:
         journal = table.parent / f"{table.name}.erasing"
@@ -91,7 +90,7 @@ def erase_users(warehouse: ParquetStore, users: DataFrame, stamp: datetime | Non
             _rewrite(table, part, journal, users)
 
     # Staging goes last, so that a list of users that is derived from it survives a stop.
-    for tables in (derived, live[1:]):
+    for tables in (derived, staging):
         for_each(warehouse.spark, erase, tables)
     process(warehouse, warehouse, stamp)
 

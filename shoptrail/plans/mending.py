@@ -40,10 +40,9 @@ def mend(lines: DataFrame, log: Log) -> DataFrame:
     *_, time, detail = log.csv_header
     shorter = F.substring_index(detail, "?", 1) if log is VIEWS else F.trim(detail)
     detail_fits = fits(F.col(detail), log.staging.columns[log.detail])
+    time_fits = as_time(F.col(time)).isNotNull()
     mended = {
-        time: F.when(as_time(F.col(time)).isNull(), _mended_time(F.col(time))).otherwise(
-            F.col(time)
-        ),
+        time: F.when(time_fits, F.col(time)).otherwise(_mended_time(F.col(time))),
         detail: F.when(detail_fits, F.col(detail)).otherwise(shorter),
     }
     return split_lines(lines, log).withColumns(mended).select(*lines.columns, *typed_fields(log))

@@ -82,10 +82,8 @@ def _deliveries_by_day(
 
 
 def _stage_history(data_dir: str, store: Store) -> None:
-    spark = store.spark
-    for_each(
-        spark, lambda log: store.append(log.staging, tables.staged(spark, data_dir, log)), LOGS
-    )
+    history = ParquetStore(store.spark, data_dir)
+    for_each(store.spark, lambda log: store.append(log.staging, history.read(log.staging)), LOGS)
 
 
 def _staged(store: Store) -> DataFrame:

@@ -59,9 +59,8 @@ def _split_crowded(buckets: DataFrame, hashed: DataFrame, min_similarity: float)
     user, which is why users with too small a rest can be left out without losing a pair.
     """
     is_crowded = F.col("pages") > CROWDED_BUCKET
-    roomy, crowded = (
-        buckets.where(~is_crowded).withColumn("rest", F.lit(1.0)), buckets.where(is_crowded)
-    )
+    roomy = buckets.where(~is_crowded).withColumn("rest", F.lit(1.0))
+    crowded = buckets.where(is_crowded)
     if crowded.isEmpty():
         return roomy
     audiences = materialize(lookup(hashed, crowded.select("page").distinct(), ["page"], "semi"))

@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -109,6 +109,10 @@ class Folder:
         entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self) -> Sequence[JavaObject]:
+        """The Hadoop ``FileStatus`` of everything that the path names if read as a pattern."""
+        return self.file_system.globStatus(self.hadoop_path) or []
+
     def read_bytes(self, name: str, limit: int | None = None) -> bytes:
         """The content of a small file, or at most the first ``limit`` bytes of any file."""
         stream = self.file_system.open((self / name).hadoop_path)

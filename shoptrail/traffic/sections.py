@@ -10,14 +10,14 @@ from shoptrail.schema import SESSION
 
 _MEASURES = ("distinct_pages", "page_count", "session_count", "user_count", "trans_per_page")
 
+# Spark has no Unicode normalisation of its own, but it ships with the ICU library.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def canonical_address(page: Column) -> Column:
     """One spelling for all of a page's: ``/c/café`` for `` /C//Café/?page=2``, "" for the root."""
     address = F.lower(F.trim(F.substring_index(page, "?", 1)))
-    # Spark has no Unicode normalisation of its own, but it ships with the ICU library.
-    composed = F.reflect(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), address, F.lit(False)
-    )
+    composed = F.reflect(F.lit(_NORMALIZER), F.lit("compose"), address, F.lit(False))
     address = F.when(F.octet_length(page) == F.length(page), address).otherwise(composed)
     return F.array_join(F.array_prepend(F.array_remove(F.split(address, "/"), ""), ""), "/")
 

@@ -239,9 +239,8 @@ def test_forecast_learns_from_views_however_old(spark, quiet_days):
 def test_next_page_learns_from_repeated_rows(spark):
     past = [("U", "past", 1, "/a")] * 9 + [("U", "past", 2, "/b")]
     latest = [("U", "latest", CUTOFF, "/a"), ("U", "latest", CUTOFF + 1, "/c")]
-    assert next_page_prediction(
-        builders.views(spark, past + latest), CUTOFF
-    ).first().predicted_page == "/a"
+    predicted = next_page_prediction(builders.views(spark, past + latest), CUTOFF)
+    assert predicted.first().predicted_page == "/a"
 
 
 def test_churn_ranks_leavers_first_and_beats_their_share(spark, medium_shop):
