@@ -75,12 +75,13 @@ def _entries(groups: DataFrame, *carried: str) -> DataFrame:
 class _GroupedSets:
     """The distinct shingle sets of a corpus, each under the least id that has it."""
 
-    docs: DataFrame
     rule: JaccardRule
     # doc_id, size, set_id of every document.
     membership: DataFrame
     # doc_id, size, parity, shared, prefix, group of the distinct sets that have a prefix.
     members: DataFrame
+    # doc_id, shingles of the members.
+    contents: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, rule: JaccardRule) -> "_GroupedSets":
@@ -97,7 +98,10 @@ class _GroupedSets:
         distinct = sets.where("doc_id = set_id").select("doc_id", "size", "parity")
         group = F.unhex(F.md5(F.to_json(F.struct("size", "prefix"))))
         members = shingles.prefixes(docs, rule, census, distinct).withColumn("group", group)
-        return cls(docs, rule, sets.select("doc_id", "size", "set_id"), materialize(members))
+        members, member_count = materialize_counted(members)
+        texts = Counted(members.select("doc_id"), member_count).restrict(docs)
+        contents = materialize(shingles.with_shingles(texts, rule))
+        return cls(rule, sets.select("doc_id", "size", "set_id"), members, contents)
 
     def _may_link(self, one: str, other: str) -> Column:
         """The length and position filters, for two entries of their first common token."""
@@ -180,7 +184,7 @@ class _GroupedSets:
         ordered = candidates.toDF(*ends).select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
         pairs, pair_count = materialize_counted(ordered.where("left_id != right_id").distinct())
         needed = Counted.of(pairs.select(F.explode(F.array(*ends)).alias("doc_id")).distinct())
-        sets = materialize(shingles.with_shingles(needed.restrict(self.docs), self.rule))
+        sets = needed.restrict(self.contents)
 
         shared = F.size(F.array_intersect("left_set", "right_set")).cast("long").alias("n_shared")
         sizes = [F.size(f"{side}_set").cast("long").alias(side) for side in ("left", "right")]

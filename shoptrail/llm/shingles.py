@@ -1,6 +1,6 @@
 """Shingle sets of documents, and their prefixes in one corpus-wide order from rare to common.
 
-Shingles travel as arrays, one row per block and lane, which costs about five bytes each.
+Shingles travel as arrays, one row per block and lane, which costs a few bytes each.
 """
 
 import math
@@ -143,9 +143,8 @@ def take_census(docs: DataFrame, rule: JaccardRule) -> Census:
 def _dealt(lanes: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> list[pa.Array]:
     """One row per lane, with its documents and values as two arrays."""
     order = np.argsort(lanes.astype(np.min_scalar_type(lanes.max(initial=0))), kind="stable")
-    counts = np.bincount(lanes)
-    used = np.flatnonzero(counts)
-    offsets = blocks.offsets_of(counts[used])
+    firsts = np.flatnonzero(np.diff(lanes[order], prepend=-1))
+    used, offsets = lanes[order[firsts]], np.append(firsts, len(lanes))
     return [pa.array(used), *(blocks.as_lists(one[order], offsets) for one in (doc_ids, values))]
 
 
