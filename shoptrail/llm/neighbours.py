@@ -25,6 +25,9 @@ from shoptrail.scratch import materialize, materialize_counted
 
 _ROWS_PER_STEP = 1024
 
+# Stored rotations are rounded to single precision, so a radius is widened by a multiple of that.
+_SLACK = 16 * float(np.finfo(np.float32).eps)
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -75,6 +78,19 @@ def _steps(
             yield batch.slice(first, size)
 
 
+def _packed(numbers: np.ndarray, rounded: bool = False) -> bytes:
+    """In single precision if that loses nothing, or if they may be ``rounded`` and fit."""
+    if np.abs(numbers).max() <= np.finfo(np.float32).max:
+        singles = numbers.astype(np.float32)
+        if rounded or np.array_equal(singles, numbers):
+            return singles.tobytes()
+    return numbers.tobytes()
+
+
+def _unpacked(data: bytes, shape: tuple[int, ...]) -> np.ndarray:
+    return np.frombuffer(data, f"f{len(data) // math.prod(shape)}").reshape(shape).astype(float)
+
+
 def _remoteness(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances to all centroids, less each vector's own squared length."""
     return (centroids * centroids).sum(axis=1) - 2 * vectors @ centroids.T
@@ -100,6 +116,16 @@ class Tile:
     vectors: np.ndarray
     column_blocks: np.ndarray
 
+    @classmethod
+    def unpack(cls, row: dict, layout: "Layout") -> "Tile":
+        """The tile in a row that ``Layout.pack`` made."""
+        ids = np.frombuffer(row["ids"], np.int64)
+        by_block = (
+            -(-layout.dimensions // layout.block_dimensions), len(ids), layout.block_dimensions
+        )
+        vectors = _unpacked(row["vectors"], (len(ids), layout.dimensions))
+        return cls(ids, vectors, _unpacked(row["column_blocks"], by_block))
+
     def survivors(
         self, query_id: int, query_blocks: np.ndarray, limits: np.ndarray
     ) -> tuple[np.ndarray, int]:
@@ -172,8 +198,9 @@ class Layout:
     def pack(self, rows: pa.Table) -> pa.Table:
         """The assigned rows of one tile as a single row."""
         vectors = _matrix(rows["embedding"], self.dimensions)
-        stored = np.asarray(rows["vec_id"]), vectors, self.rotated(vectors).swapaxes(0, 1)
-        columns = [rows["tile"][:1], *([array.tobytes()] for array in stored)]
+        column_blocks = _packed(self.rotated(vectors).swapaxes(0, 1), rounded=True)
+        ids = np.asarray(rows["vec_id"]).tobytes()
+        columns = [rows["tile"][:1], [ids], [_packed(vectors)], [column_blocks]]
         return pa.table(columns, ["tile", "ids", "vectors", "column_blocks"])
 
     def route(
@@ -192,7 +219,8 @@ class Layout:
             ranks = np.argsort(remoteness, axis=1, kind="stable").argsort(axis=1)
             probed = (ranks >= first) & ((ranks < last) | (widen & np.isinf(radii)[:, None]))
             for number in np.flatnonzero(probed.any(axis=0)):
-                block = [[array[probed[:, number]].tobytes()] for array in (ids, vectors, radii)]
+                own = probed[:, number]
+                block = [ids[own].tobytes()], [_packed(vectors[own])], [radii[own].tobytes()]
                 for tile in range(*self.tile_offsets[number : number + 2]):
                     yield [[tile], *block]
 
@@ -203,17 +231,10 @@ class Layout:
         limits = self.test_limits(confidence)
         for batch in _steps(batches, size=1):
             (row,) = batch.to_pylist()
-            ids = np.frombuffer(row["ids"], np.int64)
-            tile = Tile(
-                ids,
-                np.frombuffer(row["vectors"]).reshape(len(ids), -1),
-                np.frombuffer(row["column_blocks"]).reshape(len(limits), len(ids), -1),
-            )
-            query_ids = np.frombuffer(row["query_ids"], np.int64)
-            queries = np.frombuffer(row["queries"]).reshape(len(query_ids), -1)
-            # The slack covers rounding in the rotation, so that exact ties are never lost.
-            slack = 1e-9 * np.linalg.norm(queries, axis=1)
-            reach = (np.frombuffer(row["radii"]) * (1 + 1e-9) + slack) ** 2
+            tile, query_ids = Tile.unpack(row, self), np.frombuffer(row["query_ids"], np.int64)
+            queries = _unpacked(row["queries"], (len(query_ids), self.dimensions))
+            slack = _SLACK * np.linalg.norm(queries, axis=1) + float(np.finfo(np.float32).tiny)
+            reach = (np.frombuffer(row["radii"]) * (1 + _SLACK) + slack) ** 2
             found = []
             for number, rotated in enumerate(self.rotated(queries)):
                 rows, _ = tile.survivors(query_ids[number], rotated, limits * reach[number])
