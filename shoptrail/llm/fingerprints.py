@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm import blocks, tables
+from shoptrail.llm import blocks
 from shoptrail.llm.blocks import Columns, TextBlock
+from shoptrail.llm.tables import ARRAY_SLICES, array_slices, sum_arrays
 
 WINDOW = 64
 MIN_VOTES = 16
@@ -79,10 +80,10 @@ class Fingerprinter:
                 for start in range(0, len(block.data), _STEP):
                     classes = _classes_at(block, start, start + _STEP)
                     counts += np.bincount(classes + 1, minlength=len(counts))
-            yield tables.array_slices(counts[1:])
+            yield array_slices(counts[1:])
 
-        slices = blocks.scan_blocks(docs, count, tables.ARRAY_SLICES)
-        counts = tables.sum_arrays(slices, [ENTROPY_CLASSES], np.int64)
+        slices = blocks.scan_blocks(docs, count, ARRAY_SLICES)
+        counts = sum_arrays(slices, [ENTROPY_CLASSES], np.int64)
         counts[:_WEAK_CLASSES] = np.inf
         return cls(np.argsort(np.argsort(counts, kind="stable")))
 

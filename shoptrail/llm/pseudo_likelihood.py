@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm import blocks, tables
+from shoptrail.llm import blocks
 from shoptrail.llm.blocks import Columns, TextBlock
+from shoptrail.llm.tables import ARRAY_SLICES, array_slices, sum_arrays
 from shoptrail.llm.window_network import WindowNetwork
 from shoptrail.scratch import materialize_measured
 
@@ -44,6 +45,12 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), offsets
 
 
+def _units(ranks: np.ndarray, words: np.ndarray, units: int) -> np.ndarray:
+    own = units - units // 4
+    found = np.where((ranks >= 0) & (ranks < own), ranks, own + words % (units // 4))
+    return found.astype(np.min_scalar_type(units))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """How the corpus' words map to the network's units, and their log share of their unit.
@@ -56,42 +63,36 @@ class Lexicon:
     log_counts: np.ndarray
     unit_counts: np.ndarray
 
-    @classmethod
-    def count(cls, docs: DataFrame, units: int, size: int) -> "Lexicon":
-        """Count every token of every document, and list the ``size`` commonest."""
-
-        def tally(chunks: Iterable[tuple[pa.Array, TextBlock]]) -> Iterator[Columns]:
-            return (np.unique(_tokens(block)[0], return_counts=True) for _, block in chunks)
-
-        tallies = blocks.scan_blocks(docs, tally, "word long, uses long", _COUNTING_BYTES)
-        counted, whole = materialize_measured(
-            tallies.groupBy("word").agg(F.sum("uses").alias("uses")),
-            words=F.count("*"),
-            uses=F.sum("uses"),
-        )
-        listed = counted.orderBy(F.desc("uses"), "word").limit(size).toArrow()
-        words, counts = np.asarray(listed["word"]), np.asarray(listed["uses"])
-
-        unlisted_uses = (whole["uses"] or 0) - counts.sum()
-        unlisted_count = max(unlisted_uses / max(whole["words"] - len(words), 1), 1)
-        listed_units = cls._units(np.arange(len(words)), words, units)
-        unit_counts = np.bincount(listed_units, counts, units).astype(float)
-        unit_counts[-(units // 4) :] += max(unlisted_uses / (units // 4), unlisted_count)
-        return cls(pd.Index(words), np.log(np.append(counts, unlisted_count)), unit_counts)
-
-    @staticmethod
-    def _units(ranks: np.ndarray, words: np.ndarray, units: int) -> np.ndarray:
-        own = units - units // 4
-        found = np.where((ranks >= 0) & (ranks < own), ranks, own + words % (units // 4))
-        return found.astype(np.min_scalar_type(units))
-
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's unit, and the log probability of the word given that unit."""
         ranks = self.words.get_indexer(words)
-        units = self._units(ranks, words, len(self.unit_counts))
+        units = _units(ranks, words, len(self.unit_counts))
         return units, self.log_counts[ranks] - np.log(np.maximum(self.unit_counts, 1))[units]
 
 
+def count_words(docs: DataFrame, units: int, size: int) -> Lexicon:
+    """Count every token of every document, and list the ``size`` commonest."""
+
+    def tally(chunks: Iterable[tuple[pa.Array, TextBlock]]) -> Iterator[Columns]:
+        return (np.unique(_tokens(block)[0], return_counts=True) for _, block in chunks)
+
+    tallies = blocks.scan_blocks(docs, tally, "word long, uses long", _COUNTING_BYTES)
+    counted, whole = materialize_measured(
+        tallies.groupBy("word").agg(F.sum("uses").alias("uses")),
+        words=F.count("*"),
+        uses=F.sum("uses"),
+    )
+    listed = counted.orderBy(F.desc("uses"), "word").limit(size).toArrow()
+    words, counts = np.asarray(listed["word"]), np.asarray(listed["uses"])
+
+    unlisted_uses = (whole["uses"] or 0) - counts.sum()
+    unlisted_count = max(unlisted_uses / max(whole["words"] - len(words), 1), 1)
+    listed_units = _units(np.arange(len(words)), words, units)
+    unit_counts = np.bincount(listed_units, counts, units).astype(float)
+    unit_counts[-(units // 4) :] += max(unlisted_uses / (units // 4), unlisted_count)
+    return Lexicon(pd.Index(words), np.log(np.append(counts, unlisted_count)), unit_counts)
+
+
 class _Windows:
     """The units around each token of a block. Beyond the edges of its text there is a marker."""
 
@@ -167,12 +168,12 @@ class MaskedLanguageModel:
                     weights -= training.learning_rate * gradient / np.sqrt(squares)
                     examples += len(targets)
             if examples:
-                yield tables.array_slices(
+                yield array_slices(
                     np.append(weights - self.weights, np.float32(1)) * examples
                 )
 
-        slices = blocks.scan_blocks(docs, train, tables.ARRAY_SLICES)
-        sums = tables.sum_arrays(slices, [len(self.weights) + 1], np.float32)
+        slices = blocks.scan_blocks(docs, train, ARRAY_SLICES)
+        sums = sum_arrays(slices, [len(self.weights) + 1], np.float32)
         return replace(
             self, weights=(self.weights + sums[:-1] / max(sums[-1], 1)).astype(np.float32)
         )
@@ -188,7 +189,7 @@ def fit_language_model(
     Without any token to learn from, the model finds all words equally likely. The weights depend a
     little on how the documents are divided among tasks, but not on retries.
     """
-    lexicon = Lexicon.count(docs, network.units, training.lexicon_size)
+    lexicon = count_words(docs, network.units, training.lexicon_size)
     weights = network.initial_weights(lexicon.unit_counts, training.seed)
     model = MaskedLanguageModel(lexicon, network, weights)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(training.stages))

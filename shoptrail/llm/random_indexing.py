@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shoptrail.llm import blocks, tables
+from shoptrail.llm import blocks
 from shoptrail.llm.blocks import Columns, TextBlock
+from shoptrail.llm.tables import ARRAY_SLICES, array_slices, sum_arrays
 
 
 @dataclass(frozen=True)
@@ -87,9 +88,9 @@ def learn_word_vectors(docs: DataFrame, indexing: RandomIndexing = RandomIndexin
         for _, block in chunks:
             indexing.add_contexts(block, sums)
         if sums.any():
-            yield tables.array_slices(sums[:-1, :-1])
+            yield array_slices(sums[:-1, :-1])
 
-    slices = blocks.scan_blocks(docs, accumulate, tables.ARRAY_SLICES)
-    sums = tables.sum_arrays(slices, (indexing.slots, indexing.dimensions), np.int32)
+    slices = blocks.scan_blocks(docs, accumulate, ARRAY_SLICES)
+    sums = sum_arrays(slices, (indexing.slots, indexing.dimensions), np.int32)
     lengths = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
     return WordVectors(indexing, (sums / lengths).astype(np.float32))
