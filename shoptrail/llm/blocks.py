@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType
 # A task's working memory is a multiple of this, or of its longest text. Texts are never cut.
 BLOCK_BYTES = 2 << 20
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Classes of bytes: gaps part tokens, a run of one class is a token, and so is each lone byte.
 GAP, WORD, SYMBOLS, LONE = range(4)
 
@@ -148,7 +150,9 @@ class TextBlock:
 def in_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, TextBlock]]:
     """Consecutive rows of a text column that hold about ``size`` bytes, and their block."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(texts)]
+    total = ends.max(initial=0) + 1
+    numbers = ends * max(round(total / size), 1) // total
+    cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(texts)]
     for first, last in zip(cuts, cuts[1:]):
         yield slice(first, last), TextBlock.of(texts[first:last])
 
@@ -163,6 +167,15 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Hand Python a few blocks at a time, unless the session has chosen a size of its own.
+
+    Spark's default suits short rows. Of texts it holds 64 MB, several times over, in every task.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(4 * BLOCK_BYTES))
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -173,7 +186,10 @@ def map_batches(
         for columns in work(batches):
             typed = [pa.array(column, kind) for column, kind in zip(columns, fields.types)]
             yield pa.RecordBatch.from_arrays(typed, schema=fields)
+        # The worker lives on, and would otherwise keep its peak memory through later jobs.
+        pa.default_memory_pool().release_unused()
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -214,4 +230,5 @@ def text_column(
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(work(block), kind) for _, block in in_blocks(texts)])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(run, returns)(clean_text(text))

@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 from shoptrail.llm import blocks
 from shoptrail.llm.blocks import Columns, TextBlock
 
-_BLOCK_BYTES = 4 << 20
 _MOST_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 500
 
@@ -116,12 +115,10 @@ def encode_documents(docs: DataFrame, vocabulary: Path, end_id: int) -> DataFram
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         return [np.diff(offsets), blocks.as_lists(ids, offsets)]
 
-    return blocks.map_documents(docs, encode, "n_tokens long, token_ids array<int>", _BLOCK_BYTES)
+    return blocks.map_documents(docs, encode, "n_tokens long, token_ids array<int>")
 
 
 def count_tokens(docs: DataFrame, vocabulary: Path) -> DataFrame:
     """``doc_id, n_tokens`` for each row, counting one end token. An empty text has just that."""
     encoder = _workers_encoder(docs, vocabulary)
-    return blocks.map_documents(
-        docs, lambda block: [encoder().counts(block) + 1], "n_tokens long", _BLOCK_BYTES
-    )
+    return blocks.map_documents(docs, lambda block: [encoder().counts(block) + 1], "n_tokens long")
