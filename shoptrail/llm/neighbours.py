@@ -265,7 +265,8 @@ class VectorIndex:
         vectors = vectors.where(F.size("embedding") == dimensions)
         sample = bounded_sample(vectors, "vec_id", row_count, settings.sample_rows).toArrow()
         fitted_on = _matrix(sample["embedding"], dimensions) if row_count else np.zeros((1, 1))
-        layout = Layout.fit(fitted_on, row_count, settings)
+        # The end of the sample gives the trial queries, which should not have shaped the lists.
+        layout = Layout.fit(fitted_on[: math.ceil(0.9 * len(fitted_on))], row_count, settings)
 
         assigned = blocks.map_batches(
             vectors, layout.assign, "tile long, vec_id long, embedding array<double>"
@@ -304,7 +305,7 @@ class VectorIndex:
 
         The trial queries are sampled rows, and their true neighbours come from a full scan.
         """
-        layout, trials = self.layout, self.sample[: settings.trial_queries]
+        layout, trials = self.layout, self.sample[-settings.trial_queries :]
         every_list = range(len(layout.centroids))
         queries = self.tiles.sparkSession.createDataFrame(trials).toDF("query_id", "embedding")
         queries = queries.coalesce(1).withColumn("radius", F.lit(math.inf))
