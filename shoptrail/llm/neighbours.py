@@ -23,7 +23,12 @@ from shoptrail.llm.blocks import Columns
 from shoptrail.llm.tables import bounded_sample, one_row_per_id
 from shoptrail.scratch import materialize, materialize_counted
 
+# Candidates as two arrays: the number of a query, and the row of a tile.
+Pairs = tuple[np.ndarray, np.ndarray]
+
 _ROWS_PER_STEP = 1024
+# Bounds the queries that meet a tile at once, for when no candidate can be abandoned.
+_NUMBERS_PER_STEP = 1 << 21
 
 # Stored rotations are rounded to single precision, so a radius is widened by a multiple of that.
 _SLACK = 16 * float(np.finfo(np.float32).eps)
@@ -96,6 +101,16 @@ def _remoteness(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids * centroids).sum(axis=1) - 2 * vectors @ centroids.T
 
 
+def _squared_distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return _remoteness(queries, vectors) + (queries * queries).sum(axis=1, keepdims=True)
+
+
+def _reach(queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """The squared radii as a column, widened so that rounding loses no row within them."""
+    slack = _SLACK * np.linalg.norm(queries, axis=1) + float(np.finfo(np.float32).tiny)
+    return (radii * (1 + _SLACK) + slack)[:, None] ** 2
+
+
 def _k_means(sample: np.ndarray, count: int, iterations: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``count`` distinct centroids, and how much of the sample each one has."""
     centroids = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[:count]]
@@ -126,26 +141,41 @@ class Tile:
         vectors = _unpacked(row["vectors"], (len(ids), layout.dimensions))
         return cls(ids, vectors, _unpacked(row["column_blocks"], by_block))
 
+    def contenders(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> Pairs:
+        """For queries without a radius to test against, the ``count`` nearest rows and all ties."""
+        others = query_ids[:, None] != self.ids
+        squared = np.where(others, _squared_distances(queries, self.vectors), math.inf)
+        last = min(count, len(self.ids)) - 1
+        radii = np.sqrt(np.partition(squared, last)[:, last].clip(0))
+        return np.nonzero(others & ~(squared > _reach(queries, radii)))
+
     def survivors(
-        self, query_id: int, query_blocks: np.ndarray, limits: np.ndarray
-    ) -> tuple[np.ndarray, int]:
-        """The rows whose partial squared distances keep within ``limits``, and the blocks read."""
-        rows = np.flatnonzero(self.ids != query_id)
-        partial, blocks_read = np.zeros(len(rows)), 0
-        for block, query_block, limit in zip(self.column_blocks, query_blocks, limits):
-            differences = block[rows] - query_block
+        self, query_ids: np.ndarray, query_blocks: np.ndarray, limits: np.ndarray
+    ) -> tuple[Pairs, int]:
+        """The pairs whose partial squared distances keep within ``limits``, and the blocks read.
+
+        ``limits`` is by query and block. Every pair needs the first block, so that is one matrix
+        product; each further block is fetched only for the pairs that have passed all tests so far.
+        """
+        partial = _squared_distances(query_blocks[:, 0], self.column_blocks[0])
+        owners, rows = np.nonzero((query_ids[:, None] != self.ids) & ~(partial > limits[:, :1]))
+        blocks_read, partial = partial.size, partial[owners, rows]
+        for number, block in enumerate(self.column_blocks[1:], start=1):
+            differences = block[rows]
+            differences -= query_blocks[owners, number]
             partial += np.einsum("ij,ij->i", differences, differences)
             blocks_read += len(rows)
-            rows, partial = rows[partial <= limit], partial[partial <= limit]
-        return rows, blocks_read
+            alive = ~(partial > limits[owners, number])
+            owners, rows, partial = owners[alive], rows[alive], partial[alive]
+        return (owners, rows), blocks_read
 
-    def nearest(
-        self, rows: np.ndarray, query: np.ndarray, count: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact distances of the ``count`` nearest of some rows, ties to the smaller id."""
-        distances = np.sqrt(np.cumsum((self.vectors[rows] - query) ** 2, axis=1)[:, -1])
-        best = np.lexsort((self.ids[rows], distances))[:count]
-        return self.ids[rows[best]], distances[best]
+    def nearest(self, pairs: Pairs, queries: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """Each query's ``count`` nearest pairs as number, id and exact distance; ties by id."""
+        owners, rows = pairs
+        distances = np.sqrt(np.cumsum((self.vectors[rows] - queries[owners]) ** 2, axis=1)[:, -1])
+        order = np.lexsort((self.ids[rows], distances, owners))
+        best = order[blocks.positions_within(np.bincount(owners)) < count]
+        return owners[best], self.ids[rows[best]], distances[best]
 
 
 @dataclass(frozen=True)
@@ -233,14 +263,17 @@ class Layout:
             (row,) = batch.to_pylist()
             tile, query_ids = Tile.unpack(row, self), np.frombuffer(row["query_ids"], np.int64)
             queries = _unpacked(row["queries"], (len(query_ids), self.dimensions))
-            slack = _SLACK * np.linalg.norm(queries, axis=1) + float(np.finfo(np.float32).tiny)
-            reach = (np.frombuffer(row["radii"]) * (1 + _SLACK) + slack) ** 2
-            found = []
-            for number, rotated in enumerate(self.rotated(queries)):
-                rows, _ = tile.survivors(query_ids[number], rotated, limits * reach[number])
-                found.append(tile.nearest(rows, queries[number], count))
-            owners = np.repeat(query_ids, [len(own) for own, _ in found])
-            yield [owners, *map(np.concatenate, zip(*found)), np.full(len(owners), row["tile"])]
+            radii, step = np.frombuffer(row["radii"]), _NUMBERS_PER_STEP // tile.vectors.size + 1
+            for first in range(0, len(queries), step):
+                some = slice(first, first + step)
+                ids, vectors = query_ids[some], queries[some]
+                if np.isinf(radii[some]).all():
+                    pairs = tile.contenders(ids, vectors, count)
+                else:
+                    bounds = limits * _reach(vectors, radii[some])
+                    pairs, _ = tile.survivors(ids, self.rotated(vectors), bounds)
+                owners, *found = tile.nearest(pairs, vectors, count)
+                yield [ids[owners], *found, np.full(len(owners), row["tile"])]
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:

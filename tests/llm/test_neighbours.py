@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.llm import neighbours
 from shoptrail.llm.corpus_queries import nearest_neighbours, read_table
 from shoptrail.llm.neighbours import IndexSettings, Layout, SearchSettings, Tile, VectorIndex
 from tests.comparison import tuples
@@ -71,13 +73,33 @@ def test_far_candidates_are_abandoned_after_few_blocks_and_near_ones_are_not():
     layout = Layout.fit(matrix[:100], 3000, IndexSettings())
     rotated, truth = layout.rotated(matrix), brute_force(matrix, [0])
     tile = Tile(np.arange(3000), matrix, rotated.swapaxes(0, 1))
-    rows, blocks_read = tile.survivors(
-        0, rotated[0], layout.test_limits(2.1) * (truth[-1][3] + 1e-6) ** 2
-    )
+    limits = layout.test_limits(2.1) * (truth[-1][3] + 1e-6) ** 2
+    (_, rows), blocks_read = tile.survivors(tile.ids[:1], rotated[:1], limits[None])
     assert sorted(rows) == sorted(row[2] for row in truth)
     assert blocks_read < 0.15 * 3000 * 16
 
 
+@pytest.mark.parametrize("offset", [0, 1e9], ids=["near the origin", "far from it"])
+@pytest.mark.parametrize("unbounded", [0, 25, 60])
+def test_a_scan_is_exact_however_its_queries_are_grouped(monkeypatch, offset, unbounded):
+    monkeypatch.setattr(neighbours, "_NUMBERS_PER_STEP", 100_000)
+    matrix = clustered(400, 40) + offset
+    matrix[300:] = matrix[7]
+    layout = Layout.fit(matrix[:50], 400, IndexSettings())
+    rows = {"tile": [0] * 400, "vec_id": range(400), "embedding": matrix.tolist()}
+    truth = brute_force(matrix, range(60))
+    radii = np.array([row[3] for row in truth[9::10]])
+    radii[:unbounded] = math.inf
+    asked = {"query_ids": np.arange(60), "queries": matrix[:60], "radii": radii}
+    (work,) = layout.pack(pa.table(rows)).to_pylist()
+    work |= {name: numbers.tobytes() for name, numbers in asked.items()}
+
+    scanned = layout.scan([pa.RecordBatch.from_pylist([work])], 10, math.inf)
+    query_ids, vec_ids, scores, _ = map(np.concatenate, zip(*scanned))
+    assert list(zip(query_ids, vec_ids)) == [row[::2] for row in truth]
+    assert scores == pytest.approx([row[3] for row in truth], rel=1e-12)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (3, [-2.0, -4.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0]]
