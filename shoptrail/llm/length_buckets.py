@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import settings
 from shoptrail.llm.tables import one_row_per_id, sums_before
+from shoptrail.operators.rows import repeat
 from shoptrail.scratch import materialize
 
 
@@ -53,13 +54,13 @@ def optimal_boundaries(histogram: dict[int, int], bucket_count: int) -> list[int
 
 def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     """``doc_id, token_start, n_tokens`` and a number that tells repeated rows apart."""
-    copies = (
+    distinct = (
         lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("total"))
         .where("total > 0")
         .groupBy("doc_id", "total")
         .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     )
+    copies = repeat(distinct, F.col("count"), "copy")
     starts = F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(max_length))
     return copies.withColumn("token_start", F.explode(starts)).select(
         "doc_id",

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoptrail import settings
+from shoptrail.llm import length_buckets
 from shoptrail.llm.length_buckets import Batching, fill_batches, optimal_boundaries, plan_batches
 from tests.comparison import tuples
 
@@ -71,6 +72,14 @@ def test_every_token_has_one_place_and_batches_are_full(spark):
         assert tuples(plan_batches(lengths(spark, rows[::-1]), BATCHING)) == tuples(plan)
 
 
+def test_a_crowd_of_equal_rows_is_numbered_by_several_tasks(spark):
+    with settings.overridden(spark, {settings.ROWS_PER_TASK: "50"}):
+        sequences = length_buckets._sequences(lengths(spark, [(None, 9)] * 2000), 50)
+        numbered = tuples(sequences.selectExpr("copy", "spark_partition_id()"))
+    assert [copy for copy, _ in numbered] == list(range(1, 2001))
+    assert max(Counter(task for _, task in numbered).values()) < 1000
+
+
 def test_filled_batches_hold_the_planned_tokens_and_padding(spark):
     tokens = {
         number: list(range(100 * number, 100 * number + 11 * number)) for number in range(1, 9)
