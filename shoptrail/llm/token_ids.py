@@ -16,6 +16,10 @@ from shoptrail.llm.blocks import Columns, TextBlock
 _MOST_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 500
 
+# Remembered words are found through a hash table. One that gets no slot is just encoded again.
+_SLOTS = 1 << 22
+_PROBES = 6
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
@@ -43,6 +47,7 @@ class _Encoder:
     def _forget(self) -> None:
         self.words = pa.array([], pa.large_string())
         self.word_ids = pa.array([], pa.list_(pa.int32()))
+        self.table = np.full(_SLOTS, -1, np.int32)
 
     def _learn(self, words: pa.Array) -> None:
         learnt = [self.word_ids]
@@ -56,19 +61,35 @@ class _Encoder:
         self.words = pa.concat_arrays([self.words, words])
         self.word_ids = pa.concat_arrays(learnt)
 
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the remembered ones, after learning the new ones."""
+        spelt = TextBlock.of(words)
+        hashes = spelt.hashes(spelt.offsets[:-1], spelt.offsets[1:])
+        probes = [(blocks.mix(hashes + turn) % _SLOTS).astype(np.int64) for turn in range(_PROBES)]
+        places, sought = np.full(len(words), -1), np.arange(len(words))
+        for slots in probes:
+            sought = sought[self.table[slots[sought]] >= 0]
+            held = self.table[slots[sought]]
+            same = np.asarray(pc.equal(self.words.take(held), words.take(sought)))
+            places[sought[same]] = held[same]
+            sought = sought[~same]
+
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.words) + np.arange(len(new))
+        self._learn(words.take(new))
+        for slots in probes:
+            fitting = new[self.table[slots[new]] < 0]
+            self.table[slots[fitting]] = places[fitting]
+            new = new[self.table[slots[new]] != places[new]]
+        return places
+
     def _numbered_words(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The place of each word among the remembered ones, and the offsets of the texts."""
         if len(self.words) > _MOST_REMEMBERED_WORDS:
             self._forget()
         split = pc.ascii_split_whitespace(block.strings())
         numbered = split.values.dictionary_encode()
-        met = np.asarray(pc.index_in(self.words, numbered.dictionary).fill_null(-1))
-        places = np.full(len(numbered.dictionary), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self.words) + np.arange(len(new))
-        self._learn(numbered.dictionary.take(new))
-        return places[numbered.indices], np.asarray(split.offsets)
+        return self._places(numbered.dictionary)[numbered.indices], np.asarray(split.offsets)
 
     def _id_offsets(self, numbers: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
         return blocks.offsets_of(np.diff(self.word_ids.offsets)[numbers])[word_offsets]
