@@ -17,7 +17,8 @@ from shoptrail.llm import blocks
 from shoptrail.llm.blocks import Columns, TextBlock
 from shoptrail.llm.tables import ARRAY_SLICES, array_slices, sum_arrays
 from shoptrail.llm.window_network import WindowNetwork
-from shoptrail.scratch import materialize_measured
+from shoptrail.operators.joins import lookup
+from shoptrail.scratch import materialize
 
 _TOKENS_PER_STEP = 8192
 _COUNTING_BYTES = 4 << 20
@@ -29,6 +30,7 @@ class MaskedTraining:
 
     An epoch has several ``stages``, each on its own share of the documents. Tasks start a stage
     from the same weights, train on their own by AdaGrad, and their changes are averaged.
+    ``lexicon_size`` words travel with the tasks and the others are joined; it changes no score.
     """
 
     lexicon_size: int = 200_000
@@ -55,42 +57,48 @@ def _units(ranks: np.ndarray, words: np.ndarray, units: int) -> np.ndarray:
 class Lexicon:
     """How the corpus' words map to the network's units, and their log share of their unit.
 
-    The commonest words have a unit each, and the last quarter of the units is shared by hash. Words
-    too rare to be listed all get the mean count of such words, so none is without a probability.
+    The commonest words have a unit each, and the last quarter of the units is shared by hash.
+    ``unit_counts`` covers every word of the corpus, listed here or not.
     """
 
     words: pd.Index
     log_counts: np.ndarray
     unit_counts: np.ndarray
 
-    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and the log probability of the word given that unit."""
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's unit, its log share of that unit, and whether it is unlisted.
+
+        An unlisted word has the share of one use, to which its log count remains to be added.
+        """
         ranks = self.words.get_indexer(words)
         units = _units(ranks, words, len(self.unit_counts))
-        return units, self.log_counts[ranks] - np.log(np.maximum(self.unit_counts, 1))[units]
+        shares = self.log_counts[ranks] - np.log(np.maximum(self.unit_counts, 1))[units]
+        return units, shares, ranks < 0
 
 
-def count_words(docs: DataFrame, units: int, size: int) -> Lexicon:
-    """Count every token of every document, and list the ``size`` commonest."""
+def count_words(docs: DataFrame, units: int, size: int) -> tuple[Lexicon, DataFrame]:
+    """Count every token of every document: a lexicon, and ``word, uses`` for all words.
+
+    The lexicon lists the ``size`` commonest, and at least those that have a unit of their own.
+    """
 
     def tally(chunks: Iterable[tuple[pa.Array, TextBlock]]) -> Iterator[Columns]:
         return (np.unique(_tokens(block)[0], return_counts=True) for _, block in chunks)
 
     tallies = blocks.scan_blocks(docs, tally, "word long, uses long", _COUNTING_BYTES)
-    counted, whole = materialize_measured(
-        tallies.groupBy("word").agg(F.sum("uses").alias("uses")),
-        words=F.count("*"),
-        uses=F.sum("uses"),
-    )
-    listed = counted.orderBy(F.desc("uses"), "word").limit(size).toArrow()
+    counted = materialize(tallies.groupBy("word").agg(F.sum("uses").alias("uses")))
+    shared = units // 4
+    own = units - shared
+    listed = counted.orderBy(F.desc("uses"), "word").limit(max(size, own)).toArrow()
     words, counts = np.asarray(listed["word"]), np.asarray(listed["uses"])
 
-    unlisted_uses = (whole["uses"] or 0) - counts.sum()
-    unlisted_count = max(unlisted_uses / max(whole["words"] - len(words), 1), 1)
-    listed_units = _units(np.arange(len(words)), words, units)
-    unit_counts = np.bincount(listed_units, counts, units).astype(float)
-    unit_counts[-(units // 4) :] += max(unlisted_uses / (units // 4), unlisted_count)
-    return Lexicon(pd.Index(words), np.log(np.append(counts, unlisted_count)), unit_counts)
+    # All words are totalled by hash, and those with a unit of their own are then taken out.
+    unit_counts = np.zeros(units)
+    for unit, uses in counted.groupBy(F.pmod("word", F.lit(shared))).sum("uses").collect():
+        unit_counts[own + unit] = uses
+    np.subtract.at(unit_counts, own + words[:own] % shared, counts[:own])
+    unit_counts[: len(counts[:own])] = counts[:own]
+    return Lexicon(pd.Index(words), np.log(np.append(counts, 1)), unit_counts), counted
 
 
 class _Windows:
@@ -107,40 +115,31 @@ class _Windows:
 
 
 @dataclass(frozen=True)
-class MaskedLanguageModel:
-    """A lexicon and a trained window network."""
+class _Predictor:
+    """The part of a model that travels with the tasks: a lexicon and a window network."""
 
     lexicon: Lexicon
     network: WindowNetwork
     weights: np.ndarray
 
-    def token_scores(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """The log probability of every token given its neighbours, and the offsets of the texts."""
-        words, offsets = _tokens(block)
-        units, scores = self.lexicon.look_up(words)
+    def scores(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens' log probabilities, and which of them still lack their word's log count."""
+        units, scores, unlisted = self.lexicon.look_up(words)
         windows = _Windows(self.network, units, offsets)
         for first in range(0, len(units), _TOKENS_PER_STEP):
             step = slice(first, first + _TOKENS_PER_STEP)
             scores[step] += self.network.log_probabilities(
                 self.weights, windows.around(step), units[step]
             )
-        return scores, offsets
+        return scores, unlisted
 
-    def _document_scores(self, block: TextBlock) -> Columns:
-        scores, offsets = self.token_scores(block)
+    def document_scores(self, block: TextBlock) -> Columns:
+        """Per text: the number of tokens, the sum of their ``scores``, and the unlisted tokens."""
+        words, offsets = _tokens(block)
+        scores, unlisted = self.scores(words, offsets)
         sums = np.bincount(blocks.owners_of(offsets), scores, len(block))
-        return [np.diff(offsets), sums.astype(float)]
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, n_tokens, log_likelihood, perplexity`` for every row, repeated or without id.
-
-        A lower pseudo-perplexity means more typical of the corpus. A text without tokens has a
-        log likelihood of 0 and a null perplexity.
-        """
-        scored = blocks.map_documents(
-            docs, self._document_scores, "n_tokens long, log_likelihood double"
-        )
-        return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+        pending = blocks.as_lists(words[unlisted], blocks.offsets_of(unlisted)[offsets])
+        return [np.diff(offsets), sums.astype(float), pending]
 
     def _masked_batches(
         self, block: TextBlock, training: MaskedTraining, random: np.random.Generator
@@ -153,9 +152,7 @@ class MaskedLanguageModel:
             batch = masked[first : first + training.batch_size]
             yield windows.around(batch), units[batch]
 
-    def trained_on(
-        self, docs: DataFrame, training: MaskedTraining, stage: int
-    ) -> "MaskedLanguageModel":
+    def trained_on(self, docs: DataFrame, training: MaskedTraining, stage: int) -> "_Predictor":
         """The model after one stage: the tasks' changes, weighted by their numbers of examples."""
 
         def train(chunks: Iterable[tuple[pa.Array, TextBlock]]) -> Iterator[Columns]:
@@ -179,6 +176,60 @@ class MaskedLanguageModel:
         )
 
 
+@dataclass(frozen=True)
+class MaskedLanguageModel:
+    """A trained predictor, and the working table ``word, uses`` of all words of its corpus.
+
+    A word that the corpus does not have is scored like one that it has once.
+    """
+
+    predictor: _Predictor
+    word_counts: DataFrame
+
+    def _with_log_counts(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``word`` has a ``log_count`` other than zero, with that column."""
+        recurring = self.word_counts.where("uses > 1")
+        return lookup(rows, recurring.select("word", F.log("uses").alias("log_count")), ["word"])
+
+    def token_scores(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of every token given its neighbours, and the offsets of the texts.
+
+        Unlisted words are looked up by a Spark job, so this cannot be called within a task.
+        """
+        words, offsets = _tokens(block)
+        scores, unlisted = self.predictor.scores(words, offsets)
+        if unlisted.any():
+            sought = pa.table({"token": np.flatnonzero(unlisted), "word": words[unlisted]})
+            spark = self.word_counts.sparkSession
+            found = self._with_log_counts(spark.createDataFrame(sought)).toArrow()
+            scores[np.asarray(found["token"])] += np.asarray(found["log_count"])
+        return scores, offsets
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``doc_id, n_tokens, log_likelihood, perplexity`` for every row, repeated or without id.
+
+        A lower pseudo-perplexity means more typical of the corpus. A text without tokens has a
+        log likelihood of 0 and a null perplexity. The rows keep their order.
+        """
+        schema = "n_tokens long, partial double, unlisted array<long>"
+        scored = blocks.map_documents(docs, self.predictor.document_scores, schema)
+        # Ids may repeat or be null, so rows are numbered; writing them fixes the numbers.
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        rests = (
+            self._with_log_counts(scored.select("row", F.explode("unlisted").alias("word")))
+            .groupBy("row")
+            # Decimals add up alike in any order, so equal texts get equal scores.
+            .agg(F.sum(F.col("log_count").cast("decimal(18, 15)")).cast("double").alias("rest"))
+        )
+        whole = F.col("partial") + F.coalesce("rest", F.lit(0.0))
+        return (
+            scored.join(rests, "row", "left")
+            .orderBy("row")
+            .select("doc_id", "n_tokens", whole.alias("log_likelihood"))
+            .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+        )
+
+
 def fit_language_model(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
@@ -189,10 +240,10 @@ def fit_language_model(
     Without any token to learn from, the model finds all words equally likely. The weights depend a
     little on how the documents are divided among tasks, but not on retries.
     """
-    lexicon = count_words(docs, network.units, training.lexicon_size)
+    lexicon, word_counts = count_words(docs, network.units, training.lexicon_size)
     weights = network.initial_weights(lexicon.unit_counts, training.seed)
-    model = MaskedLanguageModel(lexicon, network, weights)
+    model = _Predictor(lexicon, network, weights)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(training.stages))
     for stage in range(training.epochs * training.stages):
         model = model.trained_on(docs.where(turn == stage % training.stages), training, stage)
-    return model
+    return MaskedLanguageModel(model, word_counts)

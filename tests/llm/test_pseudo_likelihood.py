@@ -74,5 +74,30 @@ def test_odd_rows_have_defined_scores(spark, taught):
     assert trained.score(documents(spark, [])).collect() == []
 
 
+def test_words_beyond_the_lexicon_are_scored_by_their_exact_counts(spark):
+    """An untrained network predicts by frequency alone, so the scores follow from the counts."""
+    counts = {f"w{number}": 1 + number % 9 for number in range(400)}
+    words = [word for word, count in counts.items() for _ in range(count)]
+    rows = [(doc_id, " ".join(words[at::4])) for at, doc_id in enumerate([7, None, 7, None])]
+    docs = documents(spark, rows)
+    untrained = fit_language_model(docs, NETWORK, MaskedTraining(lexicon_size=60, epochs=0))
+
+    expected = [[math.log(counts[word] / len(words)) for word in text.split()] for _, text in rows]
+    scored = [row.log_likelihood for row in untrained.score(docs).collect()]
+    assert scored == pytest.approx([sum(own) for own in expected], rel=1e-4)
+    assert untrained.token_scores(block_of([rows[0][1]]))[0] == pytest.approx(expected[0], abs=2e-3)
+
+
+def test_the_size_of_the_lexicon_changes_no_score(spark):
+    docs = documents(spark, odd_rows())
+    few, every = (
+        fit_language_model(docs, NETWORK, MaskedTraining(lexicon_size=size, stages=1)).score(docs)
+        for size in (1, 100_000)
+    )
+    assert [row.log_likelihood for row in few.collect()] == pytest.approx(
+        [row.log_likelihood for row in every.collect()], rel=1e-9
+    )
+
+
 def test_every_document_of_a_folder_is_scored(spark, small_shop):
     assert language_model_scores(spark, small_shop).where("perplexity > 1").count() == 200
