@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents, and return the planned batches.
+    """Apply the stages to the folder's documents, and return the filled batches.
 
     Each stage's result is written as Parquet to ``<target>/<name>``, by default in a new working
     folder, and read from there by the next. Stages that an earlier run finished there are skipped.

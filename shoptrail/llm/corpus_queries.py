@@ -15,7 +15,7 @@ from shoptrail.llm.pii_patterns import PATTERN_KINDS
 from shoptrail.llm.pseudo_likelihood import fit_language_model
 from shoptrail.llm.quality import QualityModel, fit_quality_model
 from shoptrail.llm.token_files import TokenFiles
-from shoptrail.llm.token_ids import count_tokens, tokenizer_file
+from shoptrail.llm.token_ids import encode_documents, tokenizer_file
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -111,8 +111,12 @@ def token_file_index(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def batches_of(docs: DataFrame) -> DataFrame:
-    """The length-bucketed training batches of some documents, one row per sequence."""
-    return length_buckets.plan_batches(count_tokens(docs, tokenizer_file(WORD_VOCABULARY)))
+    """The length-bucketed training batches of some documents, one row per sequence.
+
+    Its ``input_ids`` are ``n_tokens`` ids of the document, and then end tokens as padding.
+    """
+    encoded = encode_documents(docs, tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT)
+    return length_buckets.packed_sequences(length_buckets.pack_batches(encoded, END_OF_DOCUMENT))
 
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Batches of sequences of similar length, under the bucket boundaries that need least padding."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import settings
 from shoptrail.llm.tables import one_row_per_id, sums_before
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.rows import repeat
 from shoptrail.scratch import materialize
 
@@ -52,12 +54,13 @@ def optimal_boundaries(histogram: dict[int, int], bucket_count: int) -> list[int
     return [lengths[end - 1] for end in reversed(ends) if end]
 
 
-def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
+def _sequences(lengths: DataFrame, max_length: int, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id, token_start, n_tokens`` and a number that tells repeated rows apart."""
+    total = F.col("n_tokens").cast("long").alias("total")
     distinct = (
-        lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("total"))
+        lengths.select(F.col("doc_id").cast("long"), total, *carried)
         .where("total > 0")
-        .groupBy("doc_id", "total")
+        .groupBy("doc_id", "total", *carried)
         .count()
     )
     copies = repeat(distinct, F.col("count"), "copy")
@@ -67,10 +70,13 @@ def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
         "token_start",
         F.least(F.col("total") - F.col("token_start"), F.lit(max_length)).alias("n_tokens"),
         "copy",
+        *carried,
     )
 
 
-def plan_batches(lengths: DataFrame, batching: Batching = Batching()) -> DataFrame:
+def plan_batches(
+    lengths: DataFrame, batching: Batching = Batching(), carried: Sequence[str] = ()
+) -> DataFrame:
     """Assign every token of ``lengths`` (``doc_id, n_tokens``) to one place in one batch.
 
     Returns a row per sequence: ``doc_id, token_start, n_tokens, bucket, padded_length, batch_id,
@@ -79,9 +85,9 @@ def plan_batches(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
     full. A crowded bucket is numbered in many lanes at once.
 
     Repeated rows and null ids are placed like any other. A null, zero or negative length has no
-    token to place and gives no row. Other columns are ignored.
+    token to place and gives no row. Of the other columns, only the ``carried`` ones are kept.
     """
-    sequences = materialize(_sequences(lengths, batching.max_length))
+    sequences = materialize(_sequences(lengths, batching.max_length, carried))
     # At most one row per length up to the maximum.
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     boundaries = np.array(optimal_boundaries(histogram, batching.bucket_count) or [1])
@@ -103,7 +109,8 @@ def plan_batches(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
     )
     # One row per bucket and shuffle partition.
     lanes = F.broadcast(sums_before(dealt, ["bucket"], "lane", F.lit(1)))
-    in_lane = F.row_number().over(Window.partitionBy("bucket", "lane").orderBy("lot", *order))
+    lane_order = Window.partitionBy("bucket", "lane").orderBy("lot", *order, *carried)
+    in_lane = F.row_number().over(lane_order)
     numbered = dealt.join(lanes, ["bucket", "lane"]).withColumns(
         {
             "place": F.col("before") + in_lane - 1,
@@ -120,25 +127,61 @@ def plan_batches(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
         "padded_length",
         "first_batch + place div batch_size AS batch_id",
         "int(place % batch_size) AS slot",
+        *carried,
     )
 
 
-def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
-    """``batch_id, input_ids, lengths``: each planned batch as a padded matrix, slot by slot.
+def fill_batches(
+    plan: DataFrame, encoded: DataFrame, pad_id: int, key: str = "doc_id"
+) -> DataFrame:
+    """``batch_id, input_ids, lengths, origins``: each planned batch as a padded matrix, by slot.
 
-    ``encoded`` has ``doc_id, token_ids``, as token files do. A sequence whose document is missing
-    there, or has no id, is all padding and has length 0. The token budget bounds a batch's size.
+    ``encoded`` has the ``key`` and ``token_ids``, as token files do. A sequence whose key is
+    missing there, or is null, is all padding and has length 0. An origin is a sequence's ``doc_id,
+    token_start, bucket``. The token budget bounds a batch's size.
     """
-    encoded = one_row_per_id(encoded.select("doc_id", "token_ids"), content="token_ids")
+    encoded = one_row_per_id(encoded.select(key, "token_ids"), key, content="token_ids")
     start, count = (F.col(name).cast("int") for name in ("token_start", "n_tokens"))
     ids = F.coalesce(F.slice("token_ids", start + 1, count), F.array())
     padding = F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - F.size(ids))
-    row = F.struct("slot", F.size(ids).alias("length"), F.concat(ids, padding).alias("ids"))
+    row = F.struct(
+        "slot",
+        F.concat(ids, padding).alias("input_ids"),
+        F.size(ids).alias("lengths"),
+        F.struct("doc_id", "token_start", "bucket").alias("origins"),
+    )
     return (
-        plan.join(encoded, "doc_id", "left")
+        lookup(plan, encoded, [key], "left")
+        .select("batch_id", row.alias("row"))
+        # A batch draws on all tasks, so collecting before the shuffle would only cost a sort.
+        .repartition("batch_id")
         .groupBy("batch_id")
-        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
-        .select(
-            "batch_id", F.col("rows.ids").alias("input_ids"), F.col("rows.length").alias("lengths")
-        )
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        .select("batch_id", "rows.input_ids", "rows.lengths", "rows.origins")
+    )
+
+
+def pack_batches(encoded: DataFrame, pad_id: int, batching: Batching = Batching()) -> DataFrame:
+    """Plan and fill the batches of all rows of ``encoded`` (``doc_id, n_tokens, token_ids``).
+
+    Rows are told apart by id and content, so those that share an id or have none keep their tokens.
+    """
+    source = F.struct("doc_id", "n_tokens", F.xxhash64("token_ids").alias("digest"))
+    encoded = materialize(encoded.select("doc_id", "n_tokens", "token_ids", source.alias("source")))
+    plan = materialize(plan_batches(encoded, batching, carried=["source"]))
+    return fill_batches(plan, encoded, pad_id, key="source")
+
+
+def packed_sequences(batches: DataFrame) -> DataFrame:
+    """A row per slot of filled batches: the columns of a plan, and the padded ``input_ids``."""
+    slots = F.posexplode(F.arrays_zip("origins", "lengths", "input_ids")).alias("slot", "row")
+    return batches.select("batch_id", slots).select(
+        "row.origins.doc_id",
+        "row.origins.token_start",
+        F.col("row.lengths").cast("long").alias("n_tokens"),
+        "row.origins.bucket",
+        F.size("row.input_ids").cast("long").alias("padded_length"),
+        "batch_id",
+        "slot",
+        "row.input_ids",
     )

@@ -8,11 +8,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shoptrail import settings
 from shoptrail.llm import length_buckets
+from shoptrail.llm.corpus_queries import END_OF_DOCUMENT, WORD_VOCABULARY, batches_of
 from shoptrail.llm.length_buckets import Batching, fill_batches, optimal_boundaries, plan_batches
+from shoptrail.llm.token_ids import count_tokens, tokenizer_file
 from tests.comparison import tuples
+from tests.llm.corpus import documents, odd_rows
 
 BATCHING = Batching(max_length=50, bucket_count=4, token_budget=200)
 
@@ -99,6 +103,29 @@ def test_filled_batches_hold_the_planned_tokens_and_padding(spark):
         assert batch.input_ids[row.slot] == ids + [-1] * (row.padded_length - len(ids))
 
 
+def test_documents_are_packed_with_their_own_tokens_whatever_their_ids(spark):
+    rows = [*odd_rows(), (5, "another text"), (6, "a"), (6, "b"), (None, "a"), (None, "b")]
+    docs, vocabulary = documents(spark, rows), tokenizer_file(WORD_VOCABULARY)
+    tokenizer, expected = Tokenizer.from_file(str(vocabulary)), Counter()
+    for doc_id, text in rows:
+        ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT)
+        expected.update((doc_id, at, ids[at : at + 4096]) for at in range(0, len(ids), 4096))
+
+    packed = batches_of(docs).collect()
+    assert expected == Counter(
+        (row.doc_id, row.token_start, tuple(row.input_ids[: row.n_tokens])) for row in packed
+    )
+    assert all(set(row.input_ids[row.n_tokens :]) <= {END_OF_DOCUMENT} for row in packed)
+    assert len({(row.batch_id, row.slot) for row in packed}) == len(packed)
+
+
+def test_packed_sequences_lie_where_the_plan_puts_them(spark):
+    docs = documents(spark, odd_rows())
+    plan = plan_batches(count_tokens(docs, tokenizer_file(WORD_VOCABULARY)))
+    packed = batches_of(docs).drop("input_ids")
+    assert (packed.dtypes, tuples(packed)) == (plan.dtypes, tuples(plan))
+
+
 def test_an_empty_table_has_no_batches(spark):
     assert plan_batches(lengths(spark, []), BATCHING).collect() == []
 
