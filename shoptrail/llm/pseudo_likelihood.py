@@ -28,6 +28,8 @@ _COUNTING_BYTES = 4 << 20
 class MaskedTraining:
     """Each epoch reads every document once and learns to fill in ``mask_rate`` of its tokens.
 
+    A window leaves out its own centre, so every token can be a target, and by default each is.
+
     An epoch has several ``stages``, each on its own share of the documents. Tasks start a stage
     from the same weights, train on their own by AdaGrad, and their changes are averaged.
     ``lexicon_size`` words travel with the tasks and the others are joined; it changes no score.
@@ -36,7 +38,7 @@ class MaskedTraining:
     lexicon_size: int = 200_000
     epochs: int = 1
     stages: int = 3
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     batch_size: int = 2048
     learning_rate: float = 0.1
     seed: int = 0

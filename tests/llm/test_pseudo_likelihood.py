@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shoptrail.llm.corpus_queries import language_model_scores
-from shoptrail.llm.pseudo_likelihood import MaskedTraining, fit_language_model
+from shoptrail.llm.pseudo_likelihood import MaskedTraining, _tokens, fit_language_model
 from shoptrail.llm.window_network import WindowNetwork
 from tests.comparison import tuples
 from tests.llm.corpus import block_of, documents, odd_rows
@@ -99,5 +99,12 @@ def test_the_size_of_the_lexicon_changes_no_score(spark):
     )
 
 
+def test_every_token_is_a_training_target_once_by_default(model):
+    block = block_of(counting(seed) for seed in range(100))
+    batches = model.predictor._masked_batches(block, MaskedTraining(), np.random.default_rng(0))
+    targets = np.concatenate([units for _, units in batches])
+    assert sorted(targets) == sorted(model.predictor.lexicon.look_up(_tokens(block)[0])[0])
+
+
 def test_every_document_of_a_folder_is_scored(spark, small_shop):
     assert language_model_scores(spark, small_shop).where("perplexity > 1").count() == 200
