@@ -8,9 +8,11 @@ import calendar
 import random
 import re
 import string
+from collections.abc import Sequence
 
 from shoptrail.llm.pii_patterns import Span, luhn_remainder
-from shoptrail.llm.semi_crf import Example
+
+Example = tuple[str, Sequence[Span]]
 
 # In a form, # is a digit and {name} is drawn by the method of _Writer with that name.
 # For each kind: the forms of its values, and the wordings that may introduce one.
@@ -39,7 +41,8 @@ _ENTITIES = {
     ),
     "access_key": ("AKIA{key}|ASIA{key}|ghp_{code}{code}|sk-{code}{code}", "|||key "),
     "secret": (
-        "{hex}|{hex}|{code}|{Word}####",
+        "{hex}|{hex}|{code}|{Word}####|{word}|{word}{word}|{Word}{Word}|{letters}"
+        "|{word}-{word}-{word}",
         'password=|password: |passwd=|password = "|token = "|token=|secret: |api_key="|Bearer ',
     ),
     "birth_date": ("{date}", "born |born on |DOB: |date of birth: |birthday "),
@@ -53,6 +56,7 @@ _ENTITIES = {
     ),
 }
 KINDS = tuple(_ENTITIES)
+WORDINGS = tuple(cue for _, cues in _ENTITIES.values() for cue in cues.split("|") if cue)
 
 _HARMLESS = (
     "{number}|{number}|{number} {number} {number}|{number}, {number}, {number}|19##|20##|#.#|#.##"
@@ -63,6 +67,8 @@ _HARMLESS = (
     "|{WORD}{WORD}{WORD}|{key}{WORD}|#.#.###.9##|9##.#.#.#"
     "|{number} {Word}|{Word} {number}|{number} {Word} {Word}"
     "|name {word}|name of {Word}|name. {Word}|dot {word}|password {word} #|token {number}|## ms"
+    "|password {word}|token {word}|secret {word}|key {word}|bearer {word}|secret. {Word}"
+    "|{word}={word}|{word}: {word}|{word} = \"{word}\"|{word}-{word} #"
 ).split("|")
 
 _SMALL_WORDS = (
@@ -100,6 +106,9 @@ class _Writer(random.Random):
     def code(self) -> str:
         return self._drawn(string.ascii_letters + string.digits, 8, 20) + self.filled("#")
 
+    def letters(self) -> str:
+        return self._drawn(string.ascii_letters, 8, 32)
+
     def domain(self) -> str:
         return self.choice(_DOMAINS)
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from shoptrail.llm import blocks
 from shoptrail.llm.blocks import TextBlock, Tokens
+from shoptrail.llm.pii_examples import WORDINGS
 from shoptrail.llm.pii_patterns import LUHN_DOUBLED
 
 # An entity has at most this many tokens: words, numbers and single symbols.
@@ -19,8 +20,8 @@ _MAX_SPACES = 6
 _LOOK_AROUND = 4
 _STARTS_PER_STEP = 8192
 
-# Words after which a name may follow, and one that spells out an address.
-_CUE_WORDS = ("mr", "mrs", "ms", "dr", "prof", "name", "dot")
+# Every wording that introduces an entity, up to its last word, and one that spells out an address.
+_CUES = sorted({cue.lower().rstrip(string.punctuation + " ") for cue in WORDINGS} | {"dot"})
 
 _DIGIT, _LOWER, _UPPER, _AT = 1, 2, 4, 8
 _JOINED, _SPACED, _NEW_LINE = range(3)
@@ -51,19 +52,30 @@ class Segments:
     features: np.ndarray
 
 
+def _cue_ends(words: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The last token of each occurrence of a cue."""
+    hashes, offsets = TextBlock.of(pa.array(_CUES)).token_hashes(blocks.WORDS_AND_SYMBOLS)
+    possible, found = np.flatnonzero(np.isin(words, hashes[offsets[1:] - 1])), []
+    for cue in np.split(hashes, offsets[1:-1]):
+        ends = possible[possible >= len(cue) - 1]
+        for back, word in enumerate(cue[::-1]):
+            ends = ends[(words[ends - back] == word) & (texts[ends - back] == texts[ends])]
+        found.append(ends)
+    return np.concatenate(found)
+
+
 def _anchors(block: TextBlock, tokens: Tokens, words: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Marks the tokens of which every entity has one; plain prose has none and costs nothing more.
 
-    They are tokens with a digit, @ signs, long words that start and end in capitals, cue words, and
-    the two tokens after a cue word.
+    They are tokens with a digit, @ signs, long words that start and end in capitals, the last word
+    of a cue, and the tokens after it as far as features look back.
     """
     is_anchor = np.zeros(len(words), bool)
     is_anchor[np.searchsorted(tokens.starts, has_digit_or_at(block), "right") - 1] = True
     long, flags = np.flatnonzero(tokens.ends - tokens.starts >= 16), block.translated(_FLAGS)
     is_anchor[long] |= (flags[tokens.starts[long]] & flags[tokens.ends[long] - 1]) == _UPPER
-    cue_words = TextBlock.of(pa.array(_CUE_WORDS)).token_hashes(blocks.WHOLE_WORDS)[0]
-    cues = np.flatnonzero(np.isin(words, cue_words))
-    for distance in range(3):
+    cues = _cue_ends(words, texts)
+    for distance in range(_LOOK_AROUND + 1):
         after = np.minimum(cues + distance, len(words) - 1)
         is_anchor[after[texts[after] == texts[cues]]] = True
     return is_anchor

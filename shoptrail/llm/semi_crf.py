@@ -14,13 +14,12 @@ import numpy as np
 import pyarrow as pa
 
 from shoptrail.llm.blocks import TextBlock
+from shoptrail.llm.pii_examples import Example
 from shoptrail.llm.pii_patterns import Span
 from shoptrail.llm.segment_features import FEATURE_SLOTS, MAX_TOKENS, Segments, candidate_segments
 
 _IMPOSSIBLE = -1e9
 
-Example = tuple[str, Sequence[Span]]
-
 
 class Entity(NamedTuple):
     """A typed segment: its tokens ``[first, stop)``, its score and its bytes in the block."""

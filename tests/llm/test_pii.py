@@ -14,9 +14,9 @@ import pytest
 
 from shoptrail.llm import pii, semi_crf
 from shoptrail.llm.corpus_queries import personal_data, read_table
-from shoptrail.llm.pii_examples import made_up_examples
+from shoptrail.llm.pii_examples import WORDINGS, made_up_examples
 from shoptrail.llm.pii_patterns import pattern_spans
-from shoptrail.llm.segment_features import Segments
+from shoptrail.llm.segment_features import Segments, candidate_segments
 from tests.llm.corpus import block_of, documents, odd_rows, prose
 
 
@@ -116,6 +116,26 @@ def test_the_model_finds_boundaries_and_kinds_in_unseen_sentences():
     assert alone == {number: labelled.get(number) for number in range(100)}
 
 
+def test_a_plain_word_after_any_introducing_wording_is_a_candidate():
+    for wording in WORDINGS:
+        [segments] = candidate_segments(block_of([f"{wording}plain"]))
+        assert (len(wording), len(wording) + 5) in zip(segments.start, segments.end), wording
+
+
+def test_secrets_without_digits_are_redacted_and_talk_of_secrets_is_not(spark):
+    # These credentials are made up for the test.
+    forms = ["password={}", "passwd={}", 'token = "{}"', "secret: {}", 'api_key="{}"', "Bearer {}"]
+    expected = {
+        f"it has {form.format(secret)} in it": f"it has {form.format('<SECRET>')} in it"
+        for form in forms
+        for secret in ("correcthorse", "BatteryStaple", "correct-horse-staple")
+    }
+    harmless = ["the password is long", "a token of thanks from the bearer of the secret garden key"]
+    expected |= dict(zip(harmless, harmless))
+    docs = documents(spark, enumerate(expected))
+    assert dict(docs.select("text", pii.redacted()).collect()) == expected
+
+
 def test_redaction_replaces_personal_data_and_nothing_else(spark):
     long = prose(1, 40_000)
     changed = {
