@@ -37,12 +37,13 @@ def _components_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _components(links: Counted) -> Counted:
-    """``doc_id, label`` for each linked document; the label is the least id that it reaches."""
+    """``doc_id, label`` for each linked document; the label is the least id that it reaches.
+
+    Each task first contracts its own links to stars, which leaves fewer levels to join across them.
+    """
     ends = links.rows.select("left_id", "right_id")
-    if links.is_small:
-        schema = "doc_id long, label long"
-        return Counted.of(map_batches(ends.coalesce(1), _components_in_task, schema))
-    labels = connected_components(ends.toDF("node", "neighbour"))
+    stars = map_batches(ends, _components_in_task, "node long, neighbour long")
+    labels = connected_components(stars)
     least = Counted.of(labels.groupBy("label").agg(F.min("node").alias("least")))
     return Counted.of(least.attach_to(labels).select("node", "least").toDF("doc_id", "label"))
 

@@ -108,5 +108,20 @@ def test_near_misses_without_their_original_are_told_apart_by_bitmap(spark, veri
     assert sum(verified_pairs) < 10 * len(rows)
 
 
+def test_a_chain_is_joined_across_tasks_that_each_see_a_part_of_it(spark, monkeypatch):
+    contract = jaccard_join._components_in_task
+
+    def of_a_part(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > 10:
+            raise ValueError("A task got the links of several partitions.")
+        return contract(batches)
+
+    monkeypatch.setattr(jaccard_join, "_components_in_task", of_a_part)
+    chain = spark.range(0, 40, 1, 4).selectExpr("id * 7 % 40 left_id", "id * 7 % 40 + 1 right_id")
+    labels = jaccard_join._components(tables.Counted(chain, 40))
+    assert tuples(labels.rows) == [(doc_id, 0) for doc_id in range(41)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join.near_duplicate_classes(documents(spark, [])).collect() == []
