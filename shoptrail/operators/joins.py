@@ -28,35 +28,42 @@ SAMPLED_ROWS_PER_HOT_KEY = 50
 PIECES_PER_FAIR_LOAD = 4
 
 
-def _overloaded(loads: DataFrame) -> tuple[DataFrame | None, float]:
-    """The keys whose ``_load`` exceeds a fair load, if any, and the size of piece to cut them to.
+def _overloaded(loads: DataFrame) -> tuple[DataFrame | None, float, float]:
+    """The keys whose ``_load`` exceeds a fair load, if any, the size to cut them to, and all load.
 
     A fair load is half that of an average shuffle partition, or more if that is not worth a task.
     """
     spark, load = loads.sparkSession, F.col("_load")
     fair = settings.min_hot_rows(spark)
     everything = Observation()
+    # Spark drops the observation if any step comes out empty, so a row without load passes all.
+    idle = spark.range(1, numPartitions=1).select(F.lit(None).cast("double").alias("_load"))
     heavy = (
-        loads.observe(everything, F.sum(load).alias("load"))
-        .where(load > fair)
+        stack([loads, idle])
+        .observe(everything, F.sum(load).alias("load"))
+        .where((load > fair) | load.isNull())
         .orderBy(load.desc())
         .limit(MAX_HOT_KEYS)
         .toArrow()
     )
-    if heavy.num_rows:
-        fair = max(fair, everything.get["load"] / (2 * settings.shuffle_partitions(spark)))
-        heavy = heavy.filter(pc.field("_load") > fair)
+    total = everything.get["load"] or 0.0
+    fair = max(fair, total / (2 * settings.shuffle_partitions(spark)))
+    heavy = heavy.filter(pc.field("_load") > fair)
     piece = fair / PIECES_PER_FAIR_LOAD
-    return (spark.createDataFrame(heavy) if heavy.num_rows else None), piece
+    return (spark.createDataFrame(heavy) if heavy.num_rows else None), piece, total
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that are too common for one task, with the ``_lanes`` of each."""
+    """The values of ``keys`` that are too common for one task, with the ``_lanes`` of each.
+
+    ``row_count`` estimates the rows of all keys, hot or not.
+    """
 
     keys: Sequence[str]
     values: DataFrame | None
     lane: str = "_lane"
+    row_count: float = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_count: float = math.inf) -> "HotKeys":
@@ -70,9 +77,9 @@ class HotKeys:
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / smallest)
         sample = rows.select(*keys).sample(fraction=fraction, seed=0)
         loads = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_load"))
-        hot, lane_size = _overloaded(loads)
+        hot, lane_size, total = _overloaded(loads)
         lanes = F.ceil(F.col("_load") / lane_size).alias("_lanes")
-        return cls(keys, None if hot is None else hot.select(*keys, lanes))
+        return cls(keys, None if hot is None else hot.select(*keys, lanes), row_count=total)
 
     @property
     def join_keys(self) -> list[str]:
@@ -86,6 +93,18 @@ class HotKeys:
         hot, keys = F.broadcast(self.values), [*self.keys]
         return rows.join(hot, keys, "anti"), rows.join(hot, keys, "semi")
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each ordinary key's rows together, in tasks that do not grow with the table.
+
+        Left alone, Spark sizes tasks by compressed bytes and makes no more than the session's
+        shuffle partitions. Narrow rows take tens of times those bytes to sort and to group.
+        """
+        spark = rows.sparkSession
+        tasks = math.ceil(self.row_count / settings.sorted_rows_per_task(spark))
+        if tasks <= 1:
+            return rows.repartition(*self.keys)
+        return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *self.keys)
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row in one of its key's lanes. The partition id separates identical rows."""
         spread = F.xxhash64(*rows.columns, F.spark_partition_id())
@@ -150,7 +169,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         .groupBy(*keys)
         .agg(*[F.count(side).alias(side) for side in sides])
     )
-    large, tile = _overloaded(sizes.withColumn("_load", F.col("_left") * 1.0 * F.col("_right")))
+    matches = F.col("_left") * 1.0 * F.col("_right")
+    large, tile, _ = _overloaded(sizes.withColumn("_load", matches))
 
     def lanes(side: str, other: str) -> HotKeys:
         edge = F.greatest(F.lit(math.sqrt(tile)), tile / F.col(other))

@@ -34,7 +34,7 @@ class Timelines:
     def of(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> "Timelines":
         """One timeline for each value of ``hot.keys``."""
         short, long = hot.split(rows)
-        return cls(hot.keys, order, short.repartition(*hot.keys), long)
+        return cls(hot.keys, order, hot.gather(short), long)
 
     @property
     def rows(self) -> DataFrame:

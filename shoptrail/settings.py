@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_HOT_ROWS = "spark.shoptrail.minHotRows"
 ROWS_PER_TASK = "spark.shoptrail.rowsPerTask"
+SORTED_ROWS_PER_TASK = "spark.shoptrail.sortedRowsPerTask"
 SLICE_SECONDS = "spark.shoptrail.sliceSeconds"
 LEDGER_SLICE_ROWS = "spark.shoptrail.ledgerSliceRows"
 KEPT_VERSIONS = "spark.shoptrail.keptVersions"
@@ -25,6 +26,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
+def sorted_rows_per_task(spark: SparkSession) -> int:
+    """About how many rows of ordinary sessions or users a single task sorts or groups."""
+    return int(spark.conf.get(SORTED_ROWS_PER_TASK, "400000"))
+
+
 def slice_seconds(spark: SparkSession) -> int:
     """How much of a hot session's or user's timeline is sorted in one task."""
     return int(spark.conf.get(SLICE_SECONDS, "900"))
