@@ -61,8 +61,9 @@ def traffic_cube(views: DataFrame) -> DataFrame:
     is as parallel as the rest. Counting by page hardly shrinks the views. Ordinary users are
     therefore shuffled once and counted in place; hot ones are spread by page and session.
     """
-    ordinary, hot = HotKeys.find(views, ["user_id"]).split(views)
-    by_user = [_weeks_by_user(views), _weeks_by_user(ordinary.repartition("user_id"), "page")]
+    users = HotKeys.find(views, ["user_id"])
+    ordinary, hot = users.split(views)
+    by_user = [_weeks_by_user(views), _weeks_by_user(users.gather(ordinary), "page")]
     if hot is not None:
         by_user.append(_weeks_by_user(hot, "page"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail import settings
 from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.timeline import Timelines
+from shoptrail.traffic.pages import traffic_cube
 from tests import plan_text
 
 
@@ -19,3 +20,7 @@ def test_no_task_sorts_much_more_than_its_share_of_timelines(views):
     timelines = Timelines.of(views, HotKeys.find(views, ["user_id"]), ["timestamp_page"])
     sizes = [size for _, size in timelines.rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000 and max(sizes) < 4000
+
+
+def test_the_cube_counts_users_in_many_tasks(views):
+    assert min(plan_text.shuffles_by(traffic_cube(views), "user_id")) >= 20
