@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import settings
+from shoptrail.models.next_page import _situations
 from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.timeline import Timelines
 from shoptrail.traffic.pages import traffic_cube
@@ -24,3 +25,7 @@ def test_no_task_sorts_much_more_than_its_share_of_timelines(views):
 
 def test_the_cube_counts_users_in_many_tasks(views):
     assert min(plan_text.shuffles_by(traffic_cube(views), "user_id")) >= 20
+
+
+def test_next_pages_are_found_in_many_tasks(views):
+    assert min(plan_text.shuffles_by(_situations(views), "user_id", "session_id")) >= 20
