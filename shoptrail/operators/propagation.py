@@ -1,17 +1,83 @@
 """Repeatedly passing values along the weighted links of a graph."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import repeated_lookup
+from shoptrail import settings
+from shoptrail.operators.joins import MAX_HOT_KEYS
 from shoptrail.operators.rows import stack
 from shoptrail.scratch import materialize, materialize_counted
 
 # How much work a lost executor can cost at most, and how deep a plan gets.
 STEPS_PER_CHECKPOINT = 5
 
+# Every task sends its own partial sum for a node, so there is one per core up to this many links.
+LINKS_PER_TASK = 5_000_000
+
+# A source with this many links for every task is a hub: copying its value saves more than it costs.
+HUB_LINKS_PER_TASK = 16
+
+_SAMPLED_LINKS_PER_TASK = 200
+
+# Lets a join use the partitioning that both sides have by one of its keys.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+def _range_of(node: Column, bounds: Sequence, first: int = 0) -> Column:
+    """``first`` plus the number of the ascending ``bounds`` that are below ``node``."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    above = _range_of(node, bounds[middle + 1 :], first + middle + 1)
+    return F.when(node > bounds[middle], above).otherwise(_range_of(node, bounds[:middle], first))
+
+
+@contextmanager
+def _placed(links: DataFrame, link_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a join of the links to values by ``source``, laid out to leave few partial sums.
+
+    A task has the links from a range of nodes, because pages with similar addresses tend to link
+    to each other. The links of a hub lie with their targets, and its value goes to all tasks.
+    Hubs and ranges only steer the layout: each link meets its source's value exactly once.
+    """
+    spark = links.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(link_count / LINKS_PER_TASK))
+    tasks = min(wanted, settings.partitions_for(spark, link_count))
+    busy = links.groupBy("source").count().where(F.col("count") >= HUB_LINKS_PER_TASK * tasks)
+    busiest = busy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    hubs = F.broadcast(materialize(busiest.select("source", F.lit(True).alias("_hub"))))
+
+    source, is_hub = F.col("source"), F.col("_hub")
+    marked = links.join(hubs, "source", "left")
+    home = F.when(is_hub, F.col("target")).otherwise(source)
+    fraction = min(1.0, _SAMPLED_LINKS_PER_TASK * tasks / max(link_count, 1))
+    sample = marked.select(home.alias("home")).dropna().sample(fraction=fraction, seed=0)
+    homes = sorted(row.home for row in sample.collect())
+    bounds = [homes[len(homes) * cut // tasks] for cut in range(1, tasks) if homes]
+
+    # Spark deals rows by hash, so each range gets a label that hashes to a task of its own.
+    trials = spark.range(0, 32 * tasks, numPartitions=1)
+    by_task = dict(trials.select(F.pmod(F.hash("id"), F.lit(tasks)), "id").collect())
+    labels = F.lit([by_task.get(task, -1 - task) for task in range(tasks)]).cast("array<long>")
+    dealt = marked.withColumn("_range", F.get(labels, _range_of(home, bounds))).drop("_hub")
+    keys = ["_range", "source"]
+    dealt = dealt.repartition(tasks, "_range").sortWithinPartitions(keys).persist()
+    ranges = F.when(is_hub, labels).otherwise(F.array(F.get(labels, _range_of(source, bounds))))
+
+    def join(values: DataFrame) -> DataFrame:
+        copied = values.join(hubs, "source", "left").withColumn("_range", F.explode(ranges))
+        return dealt.join(copied.drop("_hub").repartition(tasks, "_range").hint("merge"), keys)
+
+    try:
+        with settings.overridden(spark, _JOIN_IN_PLACE):
+            yield join
+    finally:
+        dealt.unpersist()
+
 
 def propagate(
     links: DataFrame,
@@ -25,12 +91,12 @@ def propagate(
     ``links`` has a ``source`` and a ``target``, and ``weights`` gives each vector's weight of a
     link. ``start``, ``constant`` and the result have a ``node`` and one column per vector; a
     missing node counts as 0. The links are partitioned once, after which a step shuffles only
-    partial sums.
+    values and partial sums.
     """
     links, link_count = materialize_counted(links)
     constant, values = materialize(constant), start
     passed_on = [(F.col(name) * weight).alias(name) for name, weight in weights.items()]
-    with repeated_lookup(links, ["source"], link_count) as along_links:
+    with _placed(links, link_count) as along_links:
         for step in range(1, steps + 1):
             sources = values.withColumnRenamed("node", "source")
             received = along_links(sources).select(F.col("target").alias("node"), *passed_on)
