@@ -1,5 +1,7 @@
 """The shapes of the logs that most session analyses start from."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,8 @@ def timed_views(views: DataFrame) -> DataFrame:
     return views.select(*SESSION, wide(VIEWS.time).alias("time"), "page")
 
 
-def _linked(timed: DataFrame, hot: HotKeys) -> DataFrame:
-    return Timelines.of(timed, hot, VIEW_ORDER).with_copies().with_next(*VIEW_ORDER).rows
+def _linked(sessions: Timelines) -> DataFrame:
+    return sessions.with_copies().with_next(*VIEW_ORDER).rows
 
 
 def linked_steps(views: DataFrame) -> DataFrame:
@@ -44,20 +46,31 @@ def linked_steps(views: DataFrame) -> DataFrame:
 
     A row stands for ``copies`` equal views in succession.
     """
-    return _linked(timed_views(views), HotKeys.find(views, SESSION))
+    return _linked(Timelines.of(timed_views(views), HotKeys.find(views, SESSION), VIEW_ORDER))
 
 
 def steps_until_purchase(views: DataFrame, trans: DataFrame, buying_only: bool) -> DataFrame:
     """``linked_steps`` of the views that are not after their session's first transaction.
 
-    ``bought`` says whether the session has one.
+    ``bought`` says whether the session has one. The views of an ordinary session meet its
+    transaction in the task that also sorts them, so they are shuffled once at any size.
     """
-    hot = HotKeys.find(views, SESSION)
-    first = trans.groupBy(*SESSION).agg(F.min(TRANS.time).alias("bought_at"))
+    hot = hot_sessions(views, trans)
+    sessions = Timelines.of(timed_views(views), hot, VIEW_ORDER)
+    ordinary, crowded = hot.split(trans.select(*SESSION, TRANS.time))
     bought = F.col("bought_at").isNotNull()
-    on_path = (
-        hot.join(timed_views(views), first, "inner" if buying_only else "left")
-        .where(~bought | (F.col("time") <= F.col("bought_at")))
-        .select(*SESSION, *VIEW_ORDER, bought.alias("bought"))
-    )
-    return _linked(on_path, hot)
+
+    def first(purchases: DataFrame) -> DataFrame:
+        return purchases.groupBy(*SESSION).agg(F.min(TRANS.time).alias("bought_at"))
+
+    def on_path(timed: DataFrame, first_purchases: DataFrame) -> DataFrame:
+        return (
+            timed.join(first_purchases, SESSION, "inner" if buying_only else "left")
+            .where(~bought | (F.col("time") <= F.col("bought_at")))
+            .select(*SESSION, *VIEW_ORDER, bought.alias("bought"))
+        )
+
+    short = on_path(sessions.short, first(hot.gather(ordinary)).hint("shuffle_hash"))
+    # At most one row per hot session is broadcast.
+    long = None if crowded is None else on_path(sessions.long, F.broadcast(first(crowded)))
+    return _linked(replace(sessions, short=short, long=long))
