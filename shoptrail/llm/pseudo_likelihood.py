@@ -20,7 +20,7 @@ from shoptrail.llm.window_network import WindowNetwork
 from shoptrail.operators.joins import lookup
 from shoptrail.scratch import materialize
 
-_TOKENS_PER_STEP = 8192
+_CACHED_WEIGHTS = 1 << 15
 _COUNTING_BYTES = 4 << 20
 
 
@@ -85,7 +85,7 @@ def count_words(docs: DataFrame, units: int, size: int) -> tuple[Lexicon, DataFr
     """
 
     def tally(chunks: Iterable[tuple[pa.Array, TextBlock]]) -> Iterator[Columns]:
-        return (np.unique(_tokens(block)[0], return_counts=True) for _, block in chunks)
+        return (pa.array(_tokens(block)[0]).value_counts().flatten() for _, block in chunks)
 
     tallies = blocks.scan_blocks(docs, tally, "word long, uses long", _COUNTING_BYTES)
     counted = materialize(tallies.groupBy("word").agg(F.sum("uses").alias("uses")))
@@ -103,17 +103,25 @@ def count_words(docs: DataFrame, units: int, size: int) -> tuple[Lexicon, DataFr
     return Lexicon(pd.Index(words), np.log(np.append(counts, 1)), unit_counts), counted
 
 
-class _Windows:
+def _contexts(network: WindowNetwork, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The units around each token of a block. Beyond the edges of its text there is a marker."""
+    radius = network.radius
+    padded = np.insert(units, np.repeat(offsets, radius), network.units)
+    places = np.flatnonzero(padded != network.units)
+    sides = np.r_[-radius:0, 1 : radius + 1]
+    return np.stack([np.roll(padded, -side).take(places) for side in sides], axis=1)
 
-    def __init__(self, network: WindowNetwork, units: np.ndarray, offsets: np.ndarray) -> None:
-        radius = network.radius
-        self.padded = np.insert(units, np.repeat(offsets, radius), network.units)
-        self.places = np.flatnonzero(self.padded != network.units)
-        self.sides = np.r_[-radius:0, 1 : radius + 1]
 
-    def around(self, tokens: np.ndarray | slice) -> np.ndarray:
-        return self.padded[self.places[tokens, None] + self.sides]
+def _descend(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """One step of AdaGrad, in place. It uses up the gradient."""
+    for first in range(0, len(weights), _CACHED_WEIGHTS):
+        part = slice(first, first + _CACHED_WEIGHTS)
+        step, summed = gradient[part], squares[part]
+        scale = np.square(step)
+        summed += scale
+        step *= rate
+        step /= np.sqrt(summed, out=scale)
+        weights[part] -= step
 
 
 @dataclass(frozen=True)
@@ -127,13 +135,8 @@ class _Predictor:
     def scores(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens' log probabilities, and which of them still lack their word's log count."""
         units, scores, unlisted = self.lexicon.look_up(words)
-        windows = _Windows(self.network, units, offsets)
-        for first in range(0, len(units), _TOKENS_PER_STEP):
-            step = slice(first, first + _TOKENS_PER_STEP)
-            scores[step] += self.network.log_probabilities(
-                self.weights, windows.around(step), units[step]
-            )
-        return scores, unlisted
+        contexts = _contexts(self.network, units, offsets)
+        return scores + self.network.log_probabilities(self.weights, contexts, units), unlisted
 
     def document_scores(self, block: TextBlock) -> Columns:
         """Per text: the number of tokens, the sum of their ``scores``, and the unlisted tokens."""
@@ -147,12 +150,12 @@ class _Predictor:
         self, block: TextBlock, training: MaskedTraining, random: np.random.Generator
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words, offsets = _tokens(block)
-        units = self.lexicon.look_up(words)[0]
-        windows = _Windows(self.network, units, offsets)
+        units = _units(self.lexicon.words.get_indexer(words), words, self.network.units)
+        contexts = _contexts(self.network, units, offsets)
         masked = random.permutation(np.flatnonzero(random.random(len(units)) < training.mask_rate))
         for first in range(0, len(masked), training.batch_size):
             batch = masked[first : first + training.batch_size]
-            yield windows.around(batch), units[batch]
+            yield contexts.take(batch, axis=0), units.take(batch)
 
     def trained_on(self, docs: DataFrame, training: MaskedTraining, stage: int) -> "_Predictor":
         """The model after one stage: the tasks' changes, weighted by their numbers of examples."""
@@ -163,8 +166,7 @@ class _Predictor:
             for _, block in chunks:
                 for contexts, targets in self._masked_batches(block, training, random):
                     gradient = self.network.gradient(weights, contexts, targets)
-                    squares += gradient * gradient
-                    weights -= training.learning_rate * gradient / np.sqrt(squares)
+                    _descend(weights, squares, gradient, training.learning_rate)
                     examples += len(targets)
             if examples:
                 yield array_slices(

@@ -5,40 +5,82 @@ the root of the vocabulary size. All weights lie in one flat array, so they are
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
+from shoptrail.llm.exponentials import FACTOR, MAX_EXPONENT, scaled_powers
+
+_BITS = math.log2(math.e)
+_TOKENS_PER_STEP = 1024
+
 
 class Layers(NamedTuple):
-    """Views of a flat array of weights, or of their gradients."""
+    """Views of a flat array of weights, or of their gradients.
+
+    The last row of ``groups``, and of each group's ``members``, holds the biases.
+    """
 
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     groups: np.ndarray
-    group_bias: np.ndarray
     members: np.ndarray
-    member_bias: np.ndarray
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overwrite columns of logits with odds; give their sums and ``chosen`` log chances."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    sums = np.exp(logits, out=logits).sum(axis=0)
-    return sums, picked - np.log(sums)
+def _are_moderate(*layers: np.ndarray) -> bool:
+    """Whether the weights alone show that no logit can be extreme, as no feature exceeds 1."""
+    return all(np.abs(layer).sum(axis=-2).max() * _BITS < MAX_EXPONENT for layer in layers)
 
 
-def _errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The gradient of the cross entropy by the logits, in their place."""
-    logits /= _softmax(logits, chosen)[0]
-    logits[chosen, np.arange(len(chosen))] -= 1
+def _as_given(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
+def _in_range(logits: np.ndarray) -> np.ndarray:
+    """Shift, in place, just those rows of logits whose powers would leave the range of floats."""
+    if logits.max() > MAX_EXPONENT or logits.min() < -MAX_EXPONENT:
+        extreme = np.abs(logits).max(axis=1) > MAX_EXPONENT
+        rows = logits[extreme]
+        logits[extreme] = rows - rows.max(axis=1, keepdims=True)
+        return np.maximum(logits, -MAX_EXPONENT)
+    return logits
+
+
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    odds = scaled_powers(logits)
+    return odds, odds @ np.ones(odds.shape[1], odds.dtype)
+
+
+def _cells(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return np.arange(0, logits.size, logits.shape[1]) + chosen
+
+
+def _log_chances(logits: np.ndarray, bounded: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The natural log of each row's ``chosen`` chance. It uses up the logits ``_in_range``."""
+    picked = logits.take(_cells(logits, chosen))
+    return picked / _BITS - np.log(_odds(bounded)[1] / FACTOR)
+
+
+def _errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chances, less 1 where ``chosen``. It uses up the logits, which must be in range."""
+    errors, sums = _odds(logits)
+    errors *= np.reciprocal(sums)[:, None]
+    errors.reshape(-1)[_cells(logits, chosen)] -= 1
+    return errors
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows to a table at places that may repeat; as complex numbers, two cells at a time."""
+    if table.shape[1] % 2 == 0:
+        pairs = np.result_type(table, np.complex64)
+        table, rows = table.view(pairs), rows.view(pairs)
+    cells = np.arange(table.size).reshape(table.shape).take(places, axis=0)
+    np.add.at(table.reshape(-1), cells.ravel(), rows.ravel())
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """The network's shape: ``radius`` tokens on each side, and ``group_size`` squared units."""
@@ -59,16 +101,16 @@ class WindowNetwork:
             (self.units + 1, self.embedding_size),
             (2 * self.radius * self.embedding_size, hidden),
             (hidden,),
-            (size, hidden),
-            (size, 1),
-            (size, size, hidden),
-            (size, size, 1),
+            (hidden + 1, size),
+            (size, hidden + 1, size),
         ]
 
     def layers(self, weights: np.ndarray) -> Layers:
         """The layers within a flat array."""
-        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in self._shapes()]))
-        return Layers(*(part.reshape(shape) for part, shape in zip(parts, self._shapes())))
+        shapes = self._shapes()
+        ends = [0, *accumulate(map(math.prod, shapes))]
+        parts = (weights[start:end] for start, end in zip(ends, ends[1:]))
+        return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
     def initial_weights(self, unit_counts: np.ndarray, seed: int) -> np.ndarray:
         """Weights that ignore the context and predict each unit by its smoothed frequency."""
@@ -76,42 +118,58 @@ class WindowNetwork:
         layers, random = self.layers(weights), np.random.default_rng(seed)
         layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
-        counts = unit_counts.reshape(layers.member_bias.shape) + 0.01
-        layers.group_bias[:] = np.log(counts.sum(axis=1) / counts.sum())
-        layers.member_bias[:] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        counts = unit_counts.reshape(self.group_size, self.group_size) + 0.01
+        layers.groups[-1] = np.log(counts.sum(axis=1) / counts.sum())
+        layers.members[:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
         return weights
 
-    def _runs(self, targets: np.ndarray) -> Iterator[tuple[int, slice]]:
+    def _runs(self, targets: np.ndarray) -> list[tuple[int, slice]]:
         """Each group that occurs among sorted targets, and where."""
         bounds = np.searchsorted(targets, self.group_size * np.arange(self.group_size + 1)).tolist()
-        for group, (first, last) in enumerate(zip(bounds, bounds[1:])):
-            if first < last:
-                yield group, slice(first, last)
+        return [
+            (group, slice(first, last))
+            for group, (first, last) in enumerate(zip(bounds, bounds[1:]))
+            if first < last
+        ]
 
     def _forward(
-        self, layers: Layers, contexts: np.ndarray, targets: np.ndarray
+        self, layers: Layers, summed: np.ndarray, runs: list[tuple[int, slice]]
     ) -> tuple[np.ndarray, ...]:
-        inputs = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
-        group_logits = layers.groups @ hidden.T + layers.group_bias
+        """From the hidden layer's ``summed`` input: its values, the features, both logits in bits.
+
+        The features are the hidden values and a 1 for the biases, all times ``_BITS``.
+        """
+        hidden = np.tanh(summed, out=summed)
+        features = np.empty((len(hidden), self.hidden_size + 1), hidden.dtype)
+        features[:, :-1], features[:, -1] = hidden, 1
+        features *= _BITS
+        group_logits = features @ layers.groups
         member_logits = np.empty_like(group_logits)
-        for group, rows in self._runs(targets):
-            member_logits[:, rows] = (
-                layers.members[group] @ hidden[rows].T + layers.member_bias[group]
-            )
-        return inputs, hidden, group_logits, member_logits
+        for group, rows in runs:
+            features[rows].dot(layers.members[group], member_logits[rows])
+        return hidden, features, group_logits, member_logits
 
     def log_probabilities(
         self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The log probability of each target unit, given its row of context units."""
         order = np.argsort(targets, kind="stable")
-        *_, group_logits, member_logits = self._forward(
-            self.layers(weights), contexts[order], targets[order]
-        )
-        groups, members = np.divmod(targets[order], self.group_size)
-        found = np.empty(len(targets))
-        found[order] = _softmax(group_logits, groups)[1] + _softmax(member_logits, members)[1]
+        contexts, targets = contexts.take(order, axis=0), targets[order]
+        layers, found = self.layers(weights), np.empty(len(targets))
+        groups, members = np.divmod(targets, self.group_size)
+        in_range = _as_given if _are_moderate(layers.groups, layers.members) else _in_range
+        # What each unit adds to the hidden layer from each place of the window.
+        effects = layers.embeddings @ layers.hidden.reshape(2 * self.radius, -1, self.hidden_size)
+        effects[0] += layers.hidden_bias
+        for first in range(0, len(targets), _TOKENS_PER_STEP):
+            step = slice(first, first + _TOKENS_PER_STEP)
+            summed, *others = (own.take(units, 0) for own, units in zip(effects, contexts[step].T))
+            for effect in others:
+                summed += effect
+            *_, of_groups, of_members = self._forward(layers, summed, self._runs(targets[step]))
+            by_group = _log_chances(of_groups, in_range(of_groups), groups[step])
+            by_member = _log_chances(of_members, in_range(of_members), members[step])
+            found[order[step]] = by_group + by_member
         return found
 
     def gradient(
@@ -119,24 +177,30 @@ class WindowNetwork:
     ) -> np.ndarray:
         """Of the negative sum of ``log_probabilities``, as a flat array."""
         order = np.argsort(targets, kind="stable")
-        contexts, targets, gradient = contexts[order], targets[order], np.zeros_like(weights)
+        contexts, targets = contexts.take(order, axis=0), targets[order]
+        gradient, runs = np.zeros(len(weights), weights.dtype), self._runs(targets)
         layers, slopes = self.layers(weights), self.layers(gradient)
-        inputs, hidden, group_logits, member_logits = self._forward(layers, contexts, targets)
-        group_errors = _errors(group_logits, targets // self.group_size)
-        member_errors = _errors(member_logits, targets % self.group_size)
-
-        slopes.groups[:] = group_errors @ hidden
-        slopes.group_bias[:, 0] = group_errors.sum(axis=1)
-        blame = group_errors.T @ layers.groups
-        for group, rows in self._runs(targets):
-            errors = member_errors[:, rows]
-            slopes.members[group] = errors @ hidden[rows]
-            slopes.member_bias[group, :, 0] = errors.sum(axis=1)
-            blame[rows] += errors.T @ layers.members[group]
-        blame *= 1 - hidden * hidden
+        inputs = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
+        summed = inputs @ layers.hidden
+        summed += layers.hidden_bias
+        hidden, features, group_logits, member_logits = self._forward(layers, summed, runs)
+        groups, members = np.divmod(targets, self.group_size)
+        features *= 1 / _BITS
+
+        errors, blame = _errors(_in_range(member_logits), members), np.empty_like(hidden)
+        backwards = layers.members[:, :-1].transpose(0, 2, 1)
+        for group, rows in runs:
+            own = errors[rows]
+            features[rows].T.dot(own, slopes.members[group])
+            own.dot(backwards[group], blame[rows])
+        in_range = _as_given if _are_moderate(layers.groups) else _in_range
+        errors = _errors(in_range(group_logits), groups)
+        slopes.groups[:] = features.T @ errors
+        blame += errors @ layers.groups[:-1].T
+
+        hidden *= hidden
+        blame *= np.subtract(1, hidden, out=hidden)
         slopes.hidden[:] = inputs.T @ blame
-        slopes.hidden_bias[:] = blame.sum(axis=0)
-        width = self.embedding_size
-        cells = contexts.astype(np.intp)[:, :, None] * width + np.arange(width)
-        np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), (blame @ layers.hidden.T).ravel())
+        slopes.hidden_bias[:] = np.ones(len(blame), blame.dtype) @ blame
+        _add_rows(slopes.embeddings, contexts, blame @ layers.hidden.T)
         return gradient
