@@ -115,7 +115,7 @@ def batches_of(docs: DataFrame) -> DataFrame:
 
     Its ``input_ids`` are ``n_tokens`` ids of the document, and then end tokens as padding.
     """
-    encoded = encode_documents(docs, tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT)
+    encoded = encode_documents(docs, tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT, compact=True)
     return length_buckets.packed_sequences(length_buckets.pack_batches(encoded, END_OF_DOCUMENT))
 
 

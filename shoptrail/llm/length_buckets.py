@@ -1,18 +1,26 @@
 """Batches of sequences of similar length, under the bucket boundaries that need least padding."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shoptrail import settings
+from shoptrail.llm import blocks, compact_ids
 from shoptrail.llm.tables import one_row_per_id, sums_before
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.rows import repeat
 from shoptrail.scratch import materialize
 
+_BATCHES = (
+    "batch_id long, input_ids array<array<int>>, lengths array<int>, "
+    "origins array<struct<doc_id: long, token_start: long, bucket: int>>"
+)
+
 
 @dataclass(frozen=True)
 class Batching:
@@ -131,6 +139,10 @@ def plan_batches(
     )
 
 
+def _compacted(token_ids: pa.Array) -> pa.Array:
+    return compact_ids.compacted(*blocks.from_lists(token_ids))
+
+
 def fill_batches(
     plan: DataFrame, encoded: DataFrame, pad_id: int, key: str = "doc_id"
 ) -> DataFrame:
@@ -139,27 +151,42 @@ def fill_batches(
     ``encoded`` has the ``key`` and ``token_ids``, as token files do. A sequence whose key is
     missing there, or is null, is all padding and has length 0. An origin is a sequence's ``doc_id,
     token_start, bucket``. The token budget bounds a batch's size.
+
+    The ids are shuffled in compact form, in which they may also be given, and padded afterwards.
     """
     encoded = one_row_per_id(encoded.select(key, "token_ids"), key, content="token_ids")
+    if isinstance(encoded.schema["token_ids"].dataType, ArrayType):
+        compact = F.arrow_udf(_compacted, compact_ids.COMPACT_IDS)
+        encoded = encoded.withColumn("token_ids", compact(F.col("token_ids").cast("array<int>")))
     start, count = (F.col(name).cast("int") for name in ("token_start", "n_tokens"))
-    ids = F.coalesce(F.slice("token_ids", start + 1, count), F.array())
-    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - F.size(ids))
     row = F.struct(
         "slot",
-        F.concat(ids, padding).alias("input_ids"),
-        F.size(ids).alias("lengths"),
+        "ids",
+        "padded_length",
+        compact_ids.length(F.col("ids")).alias("lengths"),
         F.struct("doc_id", "token_start", "bucket").alias("origins"),
     )
-    return (
+    collected = (
         lookup(plan, encoded, [key], "left")
+        .withColumn("ids", compact_ids.sliced(F.col("token_ids"), start, count))
         .select("batch_id", row.alias("row"))
         # A batch draws on all tasks, so collecting before the shuffle would only cost a sort.
         .repartition("batch_id")
         .groupBy("batch_id")
         .agg(F.sort_array(F.collect_list("row")).alias("rows"))
-        .select("batch_id", "rows.input_ids", "rows.lengths", "rows.origins")
+        .select("batch_id", "rows.ids", "rows.padded_length", "rows.lengths", "rows.origins")
     )
 
+    def pad(chunks: Iterable[pa.RecordBatch]) -> Iterator[blocks.Columns]:
+        for batch in (chunk.slice(at, 1) for chunk in chunks for at in range(len(chunk))):
+            padded_lengths, slots = blocks.from_lists(batch["padded_length"])
+            offsets = blocks.offsets_of(padded_lengths)
+            ids = compact_ids.padded(batch["ids"].flatten(), offsets, pad_id)
+            matrix = blocks.as_lists(blocks.as_lists(ids, offsets), slots)
+            yield [batch["batch_id"], matrix, batch["lengths"], batch["origins"]]
+
+    return blocks.map_batches(collected, pad, _BATCHES)
+
 
 def pack_batches(encoded: DataFrame, pad_id: int, batching: Batching = Batching()) -> DataFrame:
     """Plan and fill the batches of all rows of ``encoded`` (``doc_id, n_tokens, token_ids``).
@@ -167,7 +194,9 @@ def pack_batches(encoded: DataFrame, pad_id: int, batching: Batching = Batching(
     Rows are told apart by id and content, so those that share an id or have none keep their tokens.
     """
     source = F.struct("doc_id", "n_tokens", F.xxhash64("token_ids").alias("digest"))
-    encoded = materialize(encoded.select("doc_id", "n_tokens", "token_ids", source.alias("source")))
+    keyed = encoded.select("doc_id", "n_tokens", "token_ids", source.alias("source"))
+    # Ids repeat in no long runs, so only a codec with an entropy coder shrinks them.
+    encoded = materialize(keyed, compression="zstd")
     plan = materialize(plan_batches(encoded, batching, carried=["source"]))
     return fill_batches(plan, encoded, pad_id, key="source")
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from shoptrail.llm import blocks
 from shoptrail.llm.blocks import Columns, TextBlock
+from shoptrail.llm.compact_ids import COMPACT_IDS, compacted
 
 _MOST_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 500
@@ -127,16 +128,22 @@ def _workers_encoder(docs: DataFrame, vocabulary: Path) -> Callable[[], _Encoder
     return encoder
 
 
-def encode_documents(docs: DataFrame, vocabulary: Path, end_id: int) -> DataFrame:
-    """``doc_id, n_tokens, token_ids`` for each row in its order, with ``end_id`` appended."""
+def encode_documents(
+    docs: DataFrame, vocabulary: Path, end_id: int, compact: bool = False
+) -> DataFrame:
+    """``doc_id, n_tokens, token_ids`` for each row in its order, with ``end_id`` appended.
+
+    The ids are an array, or ``COMPACT_IDS`` if asked.
+    """
     encoder = _workers_encoder(docs, vocabulary)
+    as_column, kind = (compacted, COMPACT_IDS) if compact else (blocks.as_lists, "array<int>")
 
     def encode(block: TextBlock) -> Columns:
         ids, offsets = encoder().ids(block)
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        return [np.diff(offsets), blocks.as_lists(ids, offsets)]
+        return [np.diff(offsets), as_column(ids, offsets)]
 
-    return blocks.map_documents(docs, encode, "n_tokens long, token_ids array<int>")
+    return blocks.map_documents(docs, encode, f"n_tokens long, token_ids {kind}")
 
 
 def count_tokens(docs: DataFrame, vocabulary: Path) -> DataFrame:
