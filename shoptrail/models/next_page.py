@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import settings
 from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.pages import department, page_kind
 from shoptrail.operators.joins import HotKeys
@@ -12,7 +13,7 @@ from shoptrail.operators.rows import repeat
 from shoptrail.operators.slices import Running
 from shoptrail.operators.timeline import Timelines
 from shoptrail.schema import SESSION
-from shoptrail.scratch import materialize
+from shoptrail.scratch import materialize, materialize_counted
 from shoptrail.sessions.events import VIEW_ORDER, timed_views
 
 # The contexts that a prediction can rest on, the most specific first, and how often the favourite
@@ -22,6 +23,7 @@ CONTEXTS = (
     (("kind", "department"), 10),
     (("kind",), 1),
 )
+_CONTEXT = ("page", "kind", "department")
 
 
 def _situations(views: DataFrame) -> DataFrame:
@@ -61,35 +63,49 @@ def _favourites(moves: DataFrame, context: Sequence[str], min_moves: int) -> Dat
     )
 
 
-def next_page_prediction(views: DataFrame, cutoff: int) -> DataFrame:
-    """Every view that has a next one in the sessions from ``cutoff`` on, with ``predicted_page``.
-
-    The model backs off through ``CONTEXTS`` and, last, to the most viewed page. Repeated rows
-    count: a row of several copies is that many moves, all but the last from its page to itself.
-    """
-    situations = materialize(_situations(views))
-    is_past = F.col("started") < cutoff
+def _moves(situations: DataFrame) -> DataFrame:
+    """How often each page followed in each context."""
     onward = F.struct(F.col("next_page").alias("to"), F.lit(1).cast("long").alias("count"))
     again = F.struct(F.col("page").alias("to"), (F.col("copies") - 1).alias("count"))
-    moves = materialize(
-        situations.where(is_past)
-        .select("page", "kind", "department", F.inline(F.array(onward, again)))
+    return (
+        situations.select(*_CONTEXT, F.inline(F.array(onward, again)))
         .where("count > 0")
-        .groupBy("page", "kind", "department", F.col("to").alias("next_page"))
+        .groupBy(*_CONTEXT, F.col("to").alias("next_page"))
         .agg(F.sum("count").alias("count"))
     )
-    traffic = moves.groupBy("page").agg(F.sum("count").alias("views"))
-    busiest = traffic.orderBy(F.desc("views"), "page").first()
 
-    latest = situations.where(~is_past)
-    predicted = latest.withColumn("predicted_page", F.lit(None).cast("string"))
+
+def _choices(situations: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ``predicted_page``, if there is one, for each page and department among the steps."""
+    contexts, count = materialize_counted(situations.select(*_CONTEXT).distinct())
+    choices = contexts.withColumn("predicted_page", F.lit(None).cast("string"))
     for context, min_moves in CONTEXTS:
-        predicted = (
-            HotKeys.find(latest, context)
-            .join(predicted, _favourites(moves, context, min_moves), "left")
+        choices = (
+            HotKeys.find(contexts, context, count)
+            .join(choices, _favourites(moves, context, min_moves), "left")
             .withColumn("predicted_page", F.coalesce("predicted_page", "favourite"))
             .drop("favourite")
         )
+    return choices.drop("kind")
+
+
+def next_page_prediction(views: DataFrame, cutoff: int) -> DataFrame:
+    """Every view that has a next one in the sessions from ``cutoff`` on, with ``predicted_page``.
+
+    The model backs off through ``CONTEXTS`` and, last, to the most viewed page. Repeated rows
+    count: a row of several copies is that many moves, all but the last from its page to itself.
+    """
+    is_past = F.col("started") < cutoff
+    with settings.small_tasks(views.sparkSession, views.count()):
+        situations = materialize(_situations(views))
+        moves, latest = materialize(_moves(situations.where(is_past))), situations.where(~is_past)
+        traffic = moves.groupBy("page").agg(F.sum("count").alias("views"))
+        busiest = traffic.orderBy(F.desc("views"), "page").first()
+        hot = HotKeys.find(latest, ["page", "department"])
+        # A task holds its share of the choices; the steps pass through it unsorted.
+        choices = hot.copy(materialize(_choices(latest, moves))).hint("shuffle_hash")
+        joined = hot.deal(latest.drop("kind", "started")).join(choices, hot.join_keys, "left")
+        predicted = materialize(joined.drop("department", hot.lane))
 
     copies, copy_no = F.col("copies"), F.col("copy_no")
     with_successor = F.when(F.col("next_page").isNull(), copies - 1).otherwise(copies)

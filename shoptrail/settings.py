@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,8 @@ LEDGER_SLICE_ROWS = "spark.shoptrail.ledgerSliceRows"
 KEPT_VERSIONS = "spark.shoptrail.keptVersions"
 MAX_BYTES_PER_BATCH = "spark.shoptrail.maxBytesPerBatch"
 
+_COALESCING = "spark.sql.adaptive.coalescePartitions"
+
 
 def min_hot_rows(spark: SparkSession) -> int:
     """A key with fewer rows is never split, whatever its share of the data."""
@@ -82,3 +84,20 @@ def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def small_tasks(spark: SparkSession, row_count: float) -> AbstractContextManager[None]:
+    """Within the block, divide scans and shuffles of about ``row_count`` rows by rows, not bytes.
+
+    This is for groupings, which cannot be repartitioned by hand without losing the partial sums
+    that tame their hot keys. It holds only for what is computed before the block ends.
+    """
+    tasks = math.ceil(row_count / sorted_rows_per_task(spark))
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return nullcontext()
+    counts = {
+        "spark.sql.files.minPartitionNum": tasks,
+        f"{_COALESCING}.minPartitionNum": tasks,
+        f"{_COALESCING}.initialPartitionNum": max(tasks, shuffle_partitions(spark)),
+    }
+    return overridden(spark, {key: str(count) for key, count in counts.items()})

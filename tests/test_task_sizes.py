@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import settings
+from shoptrail.models import next_page
 from shoptrail.models.next_page import _situations
 from shoptrail.operators.joins import HotKeys
 from shoptrail.operators.timeline import Timelines
+from shoptrail.scratch import materialize
 from shoptrail.traffic.pages import traffic_cube
 from tests import plan_text
 
@@ -29,3 +31,20 @@ def test_the_cube_counts_users_in_many_tasks(views):
 
 def test_next_pages_are_found_in_many_tasks(views):
     assert min(plan_text.shuffles_by(_situations(views), "user_id", "session_id")) >= 20
+
+
+def test_moves_are_counted_and_looked_up_in_many_tasks(spark, views, monkeypatch):
+    counted, looked_up = [], []
+
+    def noting(rows):
+        counted.extend(plan_text.shuffles_by(rows, "page", "kind", "department", "to"))
+        looked_up.extend(plan_text.shuffles_by(rows, "page", "department"))
+        return materialize(rows)
+
+    monkeypatch.setattr(next_page, "materialize", noting)
+    with settings.overridden(spark, plan_text.NO_BROADCAST):
+        chosen = spark.conf.getAll
+        predicted = next_page.next_page_prediction(views, cutoff=50_000)
+        assert spark.conf.getAll == chosen
+    assert min(counted) >= 20 and min(looked_up) >= 20
+    assert predicted.where("predicted_page = next_page").count() == 9000
