@@ -11,13 +11,16 @@ from shoptrail.incremental.batches import IncrementalReport
 from shoptrail.sources.files import Folder
 from shoptrail.streaming.feed import Feed
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SAVE_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_COUNT_STATE = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+_JOIN_STATE_FORMAT = "spark.sql.streaming.join.stateFormatVersion"
+
 # Applied only where the session has not chosen a value.
 STREAMING_DEFAULTS = {
-    # State lies on disk, where it can outgrow the heap, and is saved as changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # State lies on disk, where it can outgrow the heap.
+    _STATE_STORE: _ROCKSDB,
     # Session windows are merged before the shuffle, so that a busy user sends few rows through it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -29,6 +32,7 @@ class StreamJob:
 
     ``feeds`` are those whose event time the job waits on. ``state_partitions`` defaults to the
     session's shuffle partitions, and Spark fixes it for good when the job first runs.
+    ``count_state`` reports the rows in state with each batch's progress, for a lookup per write.
     """
 
     folder: Folder
@@ -36,13 +40,22 @@ class StreamJob:
     result: Callable[[], DataFrame]
     feeds: Sequence[Feed] = ()
     state_partitions: int | None = None
+    count_state: bool = True
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries with a trigger, such as ``processingTime="1 minute"``."""
         spark = self.folder.spark
         partitions = self.state_partitions or settings.shuffle_partitions(spark)
         chosen = spark.conf.getAll
-        overrides = {key: value for key, value in STREAMING_DEFAULTS.items() if key not in chosen}
+        defaults = STREAMING_DEFAULTS | {
+            # Changes are cheaper to save than snapshots, but every restart has to repeat them.
+            _SAVE_CHANGES: str(not trigger.get("availableNow")).lower(),
+            _COUNT_STATE: str(self.count_state).lower(),
+        }
+        if chosen.get(_STATE_STORE, _ROCKSDB) == _ROCKSDB:
+            # A join keeps one store per partition instead of four.
+            defaults[_JOIN_STATE_FORMAT] = "3"
+        overrides = {key: value for key, value in defaults.items() if key not in chosen}
         with settings.overridden(spark, overrides | {settings.SHUFFLE_PARTITIONS: str(partitions)}):
             return [
                 writer.trigger(**trigger).start(

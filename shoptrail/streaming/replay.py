@@ -26,7 +26,7 @@ def replay_feeds(
     """Deliver recorded rows to the job's feeds in arrival order, and return its final result."""
     spark = job.folder.spark
     row_count = sum(rows.count() for rows in recordings.values())
-    job = replace(job, state_partitions=settings.partitions_for(spark, row_count))
+    job = replace(job, state_partitions=settings.partitions_for(spark, row_count), count_state=False)
 
     def deliver(period: Column) -> None:
         for_each(spark, lambda feed: feed.deliver(recordings[feed].where(period)), recordings)

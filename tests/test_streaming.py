@@ -1,6 +1,7 @@
 """How the streaming jobs behave between batches: what they hold back, forget and survive."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +20,8 @@ from tests.failures import Outage, fail, writing
 
 HOUR = 3600
 NOON = 1_713_182_400
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+SAVE_CHANGES = "stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @pytest.fixture
@@ -169,3 +172,34 @@ def test_each_landed_file_is_staged_exactly_once(spark, tmp_path, store, monkeyp
     builders.write_csv(tmp_path / "trans/orders.csv", EXAMPLE_TRANS)
     assert run() == {"first.csv": 12, "resent.csv": 12, "orders.csv": 7}
     assert [row[1] for row in tuples(store.read(VIEWS.rejected_lines))] == broken
+
+
+def test_a_stopped_join_resumes_from_one_snapshot_per_partition(folder, tmp_path, views, trans):
+    job = replace(windows.session_join(views, trans, folder / "job"), state_partitions=2)
+    deliver(views, ("U", 0, "/a", 0))
+    job.run_available()
+    state = tmp_path / "job/_progress/result/state"
+    assert len({file.parent for file in state.rglob("*.zip")}) == 2
+    assert not list(state.rglob("*.changelog"))
+
+    deliver(trans, ("U", 5, "A", 5))
+    job.finish()
+    assert tuples(job.result().select("page", "timestamp_delta")) == [("/a", 5)]
+
+
+@pytest.mark.parametrize(
+    "chosen",
+    [
+        {"join.stateFormatVersion": "2", SAVE_CHANGES: "true"},
+        {"stateStore.providerClass": HEAP_STORE},
+    ],
+    ids=["changelogs", "heap"],
+)
+def test_a_join_resumes_from_state_that_was_saved_otherwise(spark, folder, views, trans, chosen):
+    job = replace(windows.session_join(views, trans, folder / "job"), state_partitions=2)
+    deliver(views, ("U", 0, "/a", 0))
+    with settings.overridden(spark, {f"spark.sql.streaming.{k}": v for k, v in chosen.items()}):
+        job.run_available()
+    deliver(trans, ("U", 5, "A", 5))
+    job.finish()
+    assert tuples(job.result().select("page", "timestamp_delta")) == [("/a", 5)]
