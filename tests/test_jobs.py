@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from shoptrail.incremental.pages import PageHits
 from shoptrail.plans import maintenance, queries
 from shoptrail.plans.catch_up import catch_up
 from shoptrail.plans.ingest import InvalidRowsError, ingest
@@ -173,6 +174,17 @@ class TestCatchUp:
         )
         assert tuples(merged) == [("Page9", 1)]
 
+    def test_a_night_is_reported_from_its_own_staged_rows(self, store, landings, monkeypatch):
+        merge, folders = PageHits.merge, {}
+
+        def noting(report, batch, views):
+            folders[batch] = {Path(name).parent.name for name in views.inputFiles()}
+            merge(report, batch, views)
+
+        monkeypatch.setattr(PageHits, "merge", noting)
+        assert tuples(catch_up(landings, store, retries=0)) == self.RUNS
+        assert folders[1] == {"load=2024-05-03"}
+
     def test_rows_that_other_jobs_stage_between_runs_count(self, spark, store, landings, tmp_path):
         catch_up(landings, store, retries=0)
         store.append(VIEWS.staging, builders.views(spark, [("U5", "S6", 690, "Page9")]))
