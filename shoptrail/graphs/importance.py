@@ -52,7 +52,7 @@ def page_importance(views: DataFrame, iterations: int = 20, damping: float = 0.8
     )
     share = F.col("share")
     scores = propagate(
-        links.withColumnRenamed("node", "target"),
+        materialize(links.withColumnRenamed("node", "target")),
         weights={"importance": damping * share},
         start=evenly.select("node", share.alias("importance")),
         constant=evenly.select("node", ((1 - damping) * share).alias("importance")),

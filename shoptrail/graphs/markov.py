@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import sums
-from shoptrail.operators.joins import lookup
 from shoptrail.operators.propagation import propagate
 from shoptrail.operators.rows import stack
 from shoptrail.scratch import materialize
@@ -39,20 +38,14 @@ class PurchaseChain:
         totals = sums("steps", "path_views", "starts", "purchases")
         self.pages = materialize(followers.groupBy("page").agg(*totals))
 
-        onward = lookup(
-            followers.where(F.col("next_page").isNotNull()).select("page", "next_page", "steps"),
-            self.pages.select("page", "path_views"),
-            ["page"],
-        )
+        onward = followers.where(F.col("next_page").isNotNull())
         # The copies of a repeated view are moves from its page to itself.
         staying = self.pages.where("path_views > steps").withColumns(
             {"next_page": F.col("page"), "steps": F.col("path_views") - F.col("steps")}
         )
         # Chances flow against the walker: from the page that follows to the page before it.
         self._links = stack([onward, staying]).select(
-            F.col("next_page").alias("source"),
-            F.col("page").alias("target"),
-            (F.col("steps") / F.col("path_views")).alias("share"),
+            F.col("next_page").alias("source"), F.col("page").alias("target"), "steps"
         )
 
     def chances(self, moves: int, closed: Mapping[str, str | None]) -> DataFrame:
@@ -67,15 +60,19 @@ class PurchaseChain:
                 for name, closed_page in closed.items()
             }
 
+        # What flows is a page's chance times its views. A link then needs only the views of its
+        # source, which it meets anyway, and not those of its target, which would take a shuffle.
         buying_at_once = (
             self.pages.where("purchases > 0")
-            .withColumns(unless_closed("page", F.col("purchases") / F.col("path_views")))
+            .withColumns(unless_closed("page", F.col("purchases")))
             .select(F.col("page").alias("node"), *closed)
         )
-        weights = unless_closed("target", F.col("share"))
-        chances = propagate(self._links, weights, buying_at_once, buying_at_once, moves - 1)
-        joined = self.pages.join(chances.withColumnRenamed("node", "page"), "page", "left")
-        return joined.fillna(0.0, list(closed))
+        weights = unless_closed("target", F.col("steps") / F.col("path_views"))
+        sources = self.pages.select(F.col("page").alias("source"), "path_views")
+        buying = propagate(self._links, weights, buying_at_once, buying_at_once, moves - 1, sources)
+        joined = self.pages.join(buying.withColumnRenamed("node", "page"), "page", "left")
+        chances = joined.withColumns({name: F.col(name) / F.col("path_views") for name in closed})
+        return chances.fillna(0.0, list(closed))
 
 
 def page_purchase_probability(

@@ -4,13 +4,14 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import settings
 from shoptrail.operators.joins import MAX_HOT_KEYS
+from shoptrail.operators.link_blocks import link_blocks
 from shoptrail.operators.rows import stack
-from shoptrail.scratch import materialize, materialize_counted
+from shoptrail.scratch import materialize
 
 # How much work a lost executor can cost at most, and how deep a plan gets.
 STEPS_PER_CHECKPOINT = 5
@@ -36,17 +37,22 @@ def _range_of(node: Column, bounds: Sequence, first: int = 0) -> Column:
     return F.when(node > bounds[middle], above).otherwise(_range_of(node, bounds[:middle], first))
 
 
+def _task_count(spark: SparkSession, link_count: int) -> int:
+    cores = min(spark.sparkContext.defaultParallelism, settings.partitions_for(spark, link_count))
+    return max(cores, math.ceil(link_count / LINKS_PER_TASK))
+
+
 @contextmanager
-def _placed(links: DataFrame, link_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _placed(links: DataFrame, link_count: int) -> Iterator[Callable[..., DataFrame]]:
     """Yield a join of the links to values by ``source``, laid out to leave few partial sums.
 
     A task has the links from a range of nodes, because pages with similar addresses tend to link
     to each other. The links of a hub lie with their targets, and its value goes to all tasks.
     Hubs and ranges only steer the layout: each link meets its source's value exactly once.
+    Without values, the join gives the links alone. Either way they come with their ``_range``.
     """
     spark = links.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(link_count / LINKS_PER_TASK))
-    tasks = min(wanted, settings.partitions_for(spark, link_count))
+    tasks = _task_count(spark, link_count)
     busy = links.groupBy("source").count().where(F.col("count") >= HUB_LINKS_PER_TASK * tasks)
     busiest = busy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     hubs = F.broadcast(materialize(busiest.select("source", F.lit(True).alias("_hub"))))
@@ -64,19 +70,19 @@ def _placed(links: DataFrame, link_count: int) -> Iterator[Callable[[DataFrame],
     by_task = dict(trials.select(F.pmod(F.hash("id"), F.lit(tasks)), "id").collect())
     labels = F.lit([by_task.get(task, -1 - task) for task in range(tasks)]).cast("array<long>")
     dealt = marked.withColumn("_range", F.get(labels, _range_of(home, bounds))).drop("_hub")
-    keys = ["_range", "source"]
-    dealt = dealt.repartition(tasks, "_range").sortWithinPartitions(keys).persist()
+    dealt = dealt.repartition(tasks, "_range")
     ranges = F.when(is_hub, labels).otherwise(F.array(F.get(labels, _range_of(source, bounds))))
 
-    def join(values: DataFrame) -> DataFrame:
+    def join(values: DataFrame | None) -> DataFrame:
+        if values is None:
+            return dealt
         copied = values.join(hubs, "source", "left").withColumn("_range", F.explode(ranges))
-        return dealt.join(copied.drop("_hub").repartition(tasks, "_range").hint("merge"), keys)
+        copied = copied.drop("_hub").repartition(tasks, "_range")
+        return dealt.join(copied.hint("shuffle_hash"), ["_range", "source"])
 
-    try:
-        with settings.overridden(spark, _JOIN_IN_PLACE):
-            yield join
-    finally:
-        dealt.unpersist()
+    # Spark would deal both sides anew if they had fewer tasks than its shuffle partitions.
+    with settings.overridden(spark, _JOIN_IN_PLACE | {settings.SHUFFLE_PARTITIONS: str(tasks)}):
+        yield join
 
 
 def propagate(
@@ -85,26 +91,27 @@ def propagate(
     start: DataFrame,
     constant: DataFrame,
     steps: int,
+    sources: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``x <- W x + constant`` to ``start``, ``steps`` times, for several vectors at once.
 
-    ``links`` has a ``source`` and a ``target``, and ``weights`` gives each vector's weight of a
-    link. ``start``, ``constant`` and the result have a ``node`` and one column per vector; a
-    missing node counts as 0. The links are partitioned once, after which a step shuffles only
-    values and partial sums.
+    ``links`` has a ``source`` and a ``target``. It is read several times, so it should be stored.
+    ``weights`` gives each vector's weight of a link, and may also use the columns of ``sources``,
+    which has one row for every ``source``. ``start``, ``constant`` and the result have a ``node``
+    and one column per vector; a missing node counts as 0. The links are partitioned and packed
+    once, after which a step shuffles only arrays of partial sums.
     """
-    links, link_count = materialize_counted(links)
-    constant, values = materialize(constant), start
-    passed_on = [(F.col(name) * weight).alias(name) for name, weight in weights.items()]
-    with _placed(links, link_count) as along_links:
-        for step in range(1, steps + 1):
-            sources = values.withColumnRenamed("node", "source")
-            received = along_links(sources).select(F.col("target").alias("node"), *passed_on)
-            values = (
-                stack([received, constant])
-                .groupBy("node")
-                .agg(*[F.sum(name).alias(name) for name in weights])
-            )
-            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                values = materialize(values)
-    return values
+    if steps < 1:
+        return start
+    link_count, addends = links.count(), None
+    tasks = _task_count(links.sparkSession, link_count)
+    with (
+        _placed(links, link_count) as along_links,
+        link_blocks(along_links(sources), weights, start, constant, tasks) as blocks,
+    ):
+        for step in range(1, steps):
+            addends = blocks.send(addends)
+            if step % STEPS_PER_CHECKPOINT == 0:
+                addends = materialize(addends)
+        received = stack([blocks.partial_sums(addends), constant]).groupBy("node")
+        return materialize(received.agg(*[F.sum(name).alias(name) for name in weights]))

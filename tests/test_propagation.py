@@ -1,11 +1,13 @@
 """Links are laid out so that a step is exact and sends few partial sums."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import settings
-from shoptrail.operators.propagation import _placed
-from shoptrail.scratch import materialize_counted
+from shoptrail.operators import link_blocks, propagation
+from shoptrail.operators.propagation import _placed, propagate
+from shoptrail.scratch import materialize, materialize_counted
 from tests.comparison import tuples
 
 NODES = 2000
@@ -33,3 +35,52 @@ def test_every_link_is_followed_once_for_few_partial_sums(met):
 
 def test_a_step_takes_no_more_tasks_than_there_are_cores(spark, met):
     assert len({task for *_, task in met[1]}) <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("steps", [0, 1, 7])
+def test_steps_equal_products_with_a_dense_matrix(spark, monkeypatch, steps):
+    """Links repeat, node 0 is a hub, the last nodes are dead ends, and one vector avoids node 3."""
+    rng, size = np.random.default_rng(0), 300
+    pairs = [*rng.integers(0, [size - 20, size], (1500, 2)).tolist(), [1, 2], [1, 2]]
+    pairs += [pair for node in range(size - 20) for pair in ([0, node], [node, 0])]
+    rows = [(*pair, rng.random() / 9) for pair in pairs]
+    odd = [(None, 1, 0.5), (1, 4, None)]
+    links = spark.createDataFrame(rows + odd, "source long, target long, share double")
+    share = F.col("share")
+    weights = {"every": share, "avoiding": F.when(F.col("target") == 3, 0.0).otherwise(share)}
+    start = spark.createDataFrame([(1, 1.0, 2.0), (5, 3.0, 4.0)], ["node", *weights])
+    constant = spark.createDataFrame([(0, 0.5, 0.25), (size, 7.0, 8.0)], ["node", *weights])
+
+    def dense(values):
+        vectors = np.zeros((2, size + 1))
+        for node, *own in values.collect():
+            vectors[:, node] += own
+        return vectors
+
+    matrices, expected, added = np.zeros((2, size + 1, size + 1)), dense(start), dense(constant)
+    for source, target, weight in rows:
+        matrices[:, target, source] += [weight, weight * (target != 3)]
+    for _ in range(steps):
+        expected = np.einsum("vts,vs->vt", matrices, expected) + added
+
+    monkeypatch.setattr(link_blocks, "SLOTS_PER_ROW", 32)
+    with settings.overridden(spark, {settings.MIN_HOT_ROWS: "100"}):
+        found = dense(propagate(links, weights, start, constant, steps))
+    assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_steps_exchange_rows_by_task_rather_than_by_node(spark, monkeypatch):
+    written = []
+
+    def counting(rows):
+        table = materialize(rows)
+        written.append(table.count())
+        return table
+
+    ring = spark.range(NODES).selectExpr("id AS source", f"(id + 1) % {NODES} AS target")
+    ones = spark.range(NODES).selectExpr("id AS node", "1D AS value")
+    monkeypatch.setattr(propagation, "materialize", counting)
+    steps = propagation.STEPS_PER_CHECKPOINT + 1
+    found = propagate(ring, {"value": F.lit(1.0)}, ones, ones, steps)
+    assert tuples(found) == [(node, steps + 1) for node in range(NODES)]
+    assert written[0] <= 4
